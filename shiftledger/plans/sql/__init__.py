@@ -1,6 +1,7 @@
 """What each exact query returns, stated independently as DuckDB SQL over the input tables.
 
 Each `.sql` file is one SELECT, named for what it computes, and may read any other by that name.
+`cleaned(some_rows)` applies the cleaning rules in `cleaned.sql` to another SELECT's rows.
 """
 
 import re
@@ -32,8 +33,14 @@ def _reads(name: str) -> list[str]:
 
 @cache
 def _statements() -> dict[str, str]:
-    return {
+    written = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for file in resources.files(__name__).iterdir()
         if file.name.endswith(".sql")
     }
+    cleaning = written.pop("cleaned")
+
+    def clean(call: re.Match) -> str:
+        return f"({cleaning.replace('{rows}', call.group(1))})"
+
+    return {name: re.sub(r"cleaned\((\w+)\)", clean, text) for name, text in written.items()}
