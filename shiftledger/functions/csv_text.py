@@ -2,16 +2,13 @@
 
 Spark's CSV reader works on paths and on single lines. It cannot skip a preamble, judge a file as a
 whole or bind each file's own header, and it repairs what a validation has to reject. Report files
-are therefore split by the patterns below. They are possessive throughout, so matching takes linear
+are therefore split by the patterns below. They never backtrack, so matching takes linear
 time and constant stack however long the text is.
 
 A cell that starts with a double quote is quoted: delimiters and line ends in it are literal, two
 quotes mean one, and text after the closing quote is appended. Any other quote is literal.
 """
 
-import re
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,90 +16,80 @@ from shiftledger.functions.text import replace
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_DELIMITER = "<delimiter>"
 _LINE_END = r"(?>\r\n|\r|\n|\z)"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_BLANK_LINES = rf"(?:[ \t&&[^{_DELIMITER}]]*+{_LINE_END})*+"
+_CELL = rf'(?>(?:"(?>[^"]*)")*+(?!")[^{_DELIMITER}\r\n]*)'
+_RECORD = rf"{_CELL}(?:{_DELIMITER}{_CELL})*+"
+_NEXT_RECORD = rf"{_BLANK_LINES}(?!\z)({_RECORD}){_LINE_END}"
 
 
-@dataclass(frozen=True)
 class CsvDialect:
-    """Expressions over CSV text with one delimiter. Blank lines are no records."""
+    """Expressions over CSV text, whose delimiter may differ from row to row.
+
+    Lines of only spaces and tabs are no records.
+    """
 
-    delimiter: str = ","
+    def __init__(self, delimiter: Column | str = ",") -> None:
+        self._delimiter = F.lit(delimiter)
+        self._escaped = F.concat(F.lit("\\"), self._delimiter)
 
     def records(self, text: Column) -> Column:
         """The records without their line ends, up to any quoted cell that never closes."""
-        return F.regexp_extract_all(text, F.lit(rf"\G{self._next_record}"), 1)
+        return F.regexp_extract_all(text, self._pattern(rf"\G{_NEXT_RECORD}"), 1)
 
     def first_record(self, text: Column) -> Column:
-        """The first record, or empty text if there is none."""
-        return F.regexp_extract(text, rf"\A{self._next_record}", 1)
+        """The first record, or null if there is none."""
+        return F.get(F.regexp_extract_all(text, self._pattern(rf"\A{_NEXT_RECORD}"), 1), 0)
 
     def after_first_record(self, text: Column) -> Column:
-        return F.regexp_replace(text, rf"\A{self._next_record}", "")
+        return F.regexp_replace(text, self._pattern(rf"\A{_NEXT_RECORD}"), "")
 
     def blocks(self, text: Column, lines: int) -> Column:
         """The text in runs of whole records that can be split independently of each other."""
-        return F.regexp_extract_all(
-            text, F.lit(rf"\G(?!\z)(?:(?!\z){self._record}{_LINE_END}){{1,{lines}}}+"), 0
-        )
+        run = rf"\G(?:(?!\z){_RECORD}{_LINE_END}){{1,{lines}}}+"
+        return F.regexp_extract_all(text, self._pattern(run), 0)
 
     def cells(self, record: Column) -> Column:
-        """The cells of a record as written; `unquote` gives their values."""
-        ended = F.concat(record, F.lit(self.delimiter))
-        quoted = F.regexp_extract_all(ended, F.lit(rf"\G({self._cell}){self._separator}"), 1)
-        return F.when(record.contains('"'), quoted).otherwise(F.split(record, self._separator))
+        """The values of a record's cells."""
+        ended = F.concat(record, self._delimiter)
+        written = F.regexp_extract_all(ended, self._pattern(rf"\G({_CELL}){_DELIMITER}"), 1)
+        plain = F.split(record, self._escaped)
+        return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(plain)
 
     def is_empty(self, text: Column) -> Column:
-        return text.rlike(rf"\A[{self._padding}\r\n]*+\z")
+        return F.regexp_like(text, self._pattern(rf"\A{_BLANK_LINES}\z"))
 
     def is_closed(self, text: Column) -> Column:
         """True unless the text ends inside a quoted cell."""
-        return text.rlike(rf"\A(?:{self._record}{_LINE_END})*+\z")
+        return F.regexp_like(text, self._pattern(rf"\A(?:{_RECORD}{_LINE_END})*+\z"))
 
     def is_well_formed(self, text: Column, width: Column) -> Column:
         """True if every quoted cell closes and no record has more than `width` cells."""
         pattern = F.concat(
-            F.lit(rf"\A(?:{self._cell}(?:{self._separator}{self._cell}){{0,"),
-            F.greatest(width - 1, F.lit(0)).cast("string"),
+            self._pattern(rf"\A(?:{_CELL}(?:{_DELIMITER}{_CELL}){{0,"),
+            F.greatest(width - 1, F.lit(0)),
             F.lit(rf"}}+{_LINE_END})*+\z"),
         )
         return F.regexp_like(text, pattern)
 
-    @property
-    def _separator(self) -> str:
-        return re.escape(self.delimiter)
-
-    @property
-    def _padding(self) -> str:
-        return " \t".replace(self.delimiter, "")
-
-    @property
-    def _cell(self) -> str:
-        return rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{self._separator}\r\n]*+'
-
-    @property
-    def _record(self) -> str:
-        return rf"{self._cell}(?:{self._separator}{self._cell})*+"
+    def _pattern(self, template: str) -> Column:
+        return F.replace(F.lit(template), F.lit(_DELIMITER), self._escaped)
 
-    @property
-    def _next_record(self) -> str:
-        blank_lines = rf"(?:[{self._padding}]*+{_LINE_END})*+"
-        return rf"{blank_lines}(?!\z)({self._record}){_LINE_END}"
 
-
-def skip_preamble(text: Column, lines: int) -> Column:
+def skip_preamble(text: Column, lines: Column | int) -> Column:
     """Drop a leading byte-order mark and the first physical lines, whatever quotes they hold."""
-    return F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}?+" + rf"[^\r\n]*+{_LINE_END}" * lines, "")
-
-
-def unquote(cell: Column) -> Column:
-    """The value of a cell as written."""
-    pattern = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-    inside, after = F.regexp_extract(cell, pattern, 1), F.regexp_extract(cell, pattern, 2)
-    return F.when(cell.startswith('"'), F.concat(replace(inside, '""', '"'), after)).otherwise(cell)
+    line = rf"\A{BYTE_ORDER_MARK}?+(?:[^\r\n]*+{_LINE_END})"
+    return F.regexp_replace(text, F.concat(F.lit(line + "{0,"), F.lit(lines), F.lit("}+")), "")
 
 
 def quote(value: Column) -> Column:
     """A value as a comma-separated cell: quoted only where it must be, and empty for null."""
     quoted = F.concat(F.lit('"'), replace(value, '"', '""'), F.lit('"'))
-    return F.coalesce(F.when(value.rlike(r'\A[^,"\r\n]*+\z'), value), quoted, F.lit(""))
+    return F.coalesce(F.when(value.rlike(r'\A(?>[^,"\r\n]*)\z'), value), quoted, F.lit(""))
+
+
+def _unquote(cell: Column) -> Column:
+    """The value of a cell as written: its quoted runs, with a quote wherever two of them touch."""
+    unquoted = F.regexp_replace(cell, r'\G"([^"]*+)"(?=("?))', "$1$2")
+    return F.when(cell.startswith('"'), unquoted).otherwise(cell)

@@ -1,6 +1,7 @@
 """Production dates. A date form is the letters Y, M and D with separators, such as "D/M/Y"."""
 
 import re
+from itertools import zip_longest
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,34 +12,41 @@ from shiftledger.functions.text import trim
 DATE_FORMS = ("Y-M-D", "D/M/Y", "M/D/Y", "D-M-Y", "Y/M/D", "D.M.Y")
 UNDATED = "undated"
 
-_PARTS = {"Y": "(?<Y>(?!0000)[0-9]{4})", "M": "(?<M>[0-9]{1,2})", "D": "(?<D>[0-9]{1,2})"}
+_DIGITS = {"Y": "((?!0000)[0-9]{4})", "M": "([0-9]{1,2})", "D": "([0-9]{1,2})"}
 _ISO_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def read_date_as(cell: Column, form: str) -> Column:
-    """The date that the whole cell spells in `form`, white space around it aside; else null."""
-    if sorted(filter(str.isalpha, form)) != sorted(_PARTS):
-        raise ValueError(f"a date form holds Y, M and D once each and no other letter: {form!r}")
-    shape = "".join(_PARTS.get(character, re.escape(character)) for character in form)
-    pattern = rf"(?U)\A\s*+{shape}\s*+\z"
-    reordered = F.regexp_replace(cell, pattern, "${Y}-${M}-${D}")
-    return F.when(cell.rlike(pattern), F.try_to_date(reordered))
+def read_date(cell: Column, hint: str | None = None) -> Column:
+    """The cell as a date under the first form that gives a real one, `hint` first; else null."""
+    return F.coalesce(*(read_date_as(cell, *forms) for forms in _attempts(hint)))
 
 
-def read_date(cell: Column) -> Column:
-    """The cell as a date under the first form that gives a real one; else null."""
-    return F.coalesce(*(read_date_as(cell, form) for form in DATE_FORMS))
+def read_date_as(cell: Column, *forms: str) -> Column:
+    """The date that the whole cell spells in the first form of its shape; else null.
 
+    White space may surround the date. One pattern reorders the parts of all forms at once: the
+    groups of the forms that do not match stay empty.
+    """
+    for form in forms:
+        if sorted(filter(str.isalpha, form)) != sorted(_DIGITS):
+            raise ValueError(f"a date form holds Y, M and D once each, and no other letter: {form}")
+    groups = list(enumerate(filter(str.isalpha, "".join(forms)), start=1))
+    reordered = "-".join("".join(f"${no}" for no, held in groups if held == part) for part in "YMD")
+    pattern = rf"(?Us)\A(?:\s*+(?:{'|'.join(map(_shape, forms))})\s*+\z|.*+)"
+    return F.try_to_date(F.regexp_replace(cell, pattern, reordered))
 
-def normalize_date(cell: Column, hinted: Column | None = None) -> Column:
-    """Rewrite a date as yyyy-MM-dd, keeping the trimmed text of one that cannot be read.
 
-    `hinted` is a reading that takes precedence, such as `read_date_as(cell, "M/D/Y")`.
-    """
-    unhinted = F.when(cell.rlike(_ISO_SHAPE), cell).otherwise(
-        F.coalesce(read_date(cell).cast("string"), trim(cell))
-    )
-    return unhinted if hinted is None else F.coalesce(hinted.cast("string"), unhinted)
+def normalize_date(cell: Column, hint: str | None = None) -> Column:
+    """Rewrite a date as yyyy-MM-dd, keeping the trimmed text of one that cannot be read."""
+    normalized = F.coalesce(read_date(cell, hint).cast("string"), trim(cell))
+    if hint_matters(hint):
+        return normalized
+    return F.when(cell.rlike(_ISO_SHAPE), cell).otherwise(normalized)
+
+
+def hint_matters(hint: str | None) -> bool:
+    """False if trying the form first cannot change how any date is read."""
+    return _attempts(hint) != _attempts(None)
 
 
 def date_form(cell: Column) -> Column:
@@ -62,3 +70,15 @@ def work_month(day: Column) -> Column:
 def local_time(text: str) -> Column:
     """A plant-clock instant such as "2026-02-15 06:00", whatever the session's time zone."""
     return F.lit(text).cast("timestamp_ntz")
+
+
+def _shape(form: str) -> str:
+    return "".join(_DIGITS.get(character, re.escape(character)) for character in form)
+
+
+def _attempts(hint: str | None) -> list[list[str]]:
+    """The forms in order of precedence, with those that no text can confuse tried together."""
+    rivals: dict[str, list[str]] = {}
+    for form in dict.fromkeys([hint, *DATE_FORMS] if hint else DATE_FORMS):
+        rivals.setdefault(_shape(form), []).append(form)
+    return [sorted(filter(None, forms)) for forms in zip_longest(*rivals.values())]

@@ -12,7 +12,6 @@ UNIT_TEXT = r"(?U)[a-záéíóúñ\s/]+"
 
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN_INTEGER = r"\A\d{1,15}\z"
-_LARGEST_LONG = 2**63 - 1
 
 
 def read_quantity(cell: Column) -> Column:
@@ -56,6 +55,6 @@ def percent(part: Column, whole: Column) -> Column:
 def _whole_number(cell: Column, number_text: Column) -> Column:
     """Cast plain digits directly, since most cells are; go through a double for the rest."""
     truncated = number_text.try_cast("double").try_cast("long")
-    # Spark casts the double 2^63 to the largest long, although it is out of range.
-    in_range = F.nullif(truncated, F.lit(_LARGEST_LONG))
+    # The double 2^63 is out of range, but Spark casts it to the largest long. Adding 1 exposes it.
+    in_range = F.try_add(truncated, F.lit(1)) - 1
     return F.when(cell.rlike(_PLAIN_INTEGER), cell.try_cast("long")).otherwise(in_range)

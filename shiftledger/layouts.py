@@ -10,7 +10,7 @@ from shiftledger.functions.csv_text import CsvDialect
 from shiftledger.schema import RAW_FIELDS, RECORD_COLUMNS
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layout:
     """How one kind of report file is written.
 
@@ -32,15 +32,11 @@ class Layout:
     def __post_init__(self) -> None:
         if not set(RECORD_COLUMNS) <= set(self.headers) <= set(RAW_FIELDS):
             raise ValueError(f"headers must cover {RECORD_COLUMNS} and may add only 'rechazada'")
-        if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
-            raise ValueError("the delimiter must be one character, and no quote or line end")
+        if len(self.delimiter) != 1 or self.delimiter.isalnum() or self.delimiter in '"\r\n':
+            raise ValueError("the delimiter is one character: no letter, digit, quote or line end")
         if self.preamble_lines < 0:
             raise ValueError("preamble_lines must not be negative")
 
-    @property
-    def csv(self) -> CsvDialect:
-        return CsvDialect(self.delimiter)
-
     @property
     def reports_rejects(self) -> bool:
         return "rechazada" in self.headers
@@ -92,7 +88,12 @@ LAYOUT_C = Layout(
 LAYOUTS = (LAYOUT_A, LAYOUT_B, LAYOUT_C)
 
 
-def by_layout(layouts: Sequence[Layout], expression: Callable[[Layout], Column]) -> Column:
-    """Evaluate `expression` for the layout that a row's `layout` column names; else null."""
-    cases = [F.when(F.col("layout") == layout.name, expression(layout)) for layout in layouts]
-    return F.coalesce(*cases, F.lit(None))
+def layout_setting(layouts: Sequence[Layout], setting: Callable[[Layout], object]) -> Column:
+    """A setting of the layout that a row's `layout` column names; null for an unknown layout."""
+    entries = [F.lit(item) for layout in layouts for item in (layout.name, setting(layout))]
+    return F.try_element_at(F.create_map(*entries), "layout")
+
+
+def dialect(layouts: Sequence[Layout]) -> CsvDialect:
+    """The CSV syntax of each row's layout."""
+    return CsvDialect(layout_setting(layouts, lambda layout: layout.delimiter))

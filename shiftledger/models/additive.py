@@ -26,7 +26,7 @@ class AdditiveModel:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        reader = spark.read.schema("factors array<string>, mean double, residual_sd double")
+        reader = spark.read.schema("factors array<string>, mean double")
         self.summary: Row = reader.parquet(f"{folder}/summary").first()
 
     @classmethod
@@ -49,12 +49,8 @@ class AdditiveModel:
         for factor in factors:
             effects = replace_table(fitted.groupBy(factor).agg(effect), folder, f"{factor}_effects")
             fitted = _add_effects(fitted, effects, factor)
-        summary = fitted.agg(
-            F.lit(list(factors)).alias("factors"),
-            F.lit(mean).alias("mean"),
-            or_zero(F.stddev_pop(residual)).alias("residual_sd"),
-        )
-        replace_table(summary, folder, "summary")
+        summary = [F.lit(list(factors)).alias("factors"), F.lit(mean).alias("mean")]
+        replace_table(rows.sparkSession.range(1, numPartitions=1).select(summary), folder, "summary")
         return cls(rows.sparkSession, folder)
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
 """Predict which work is likely to have many rejects, to direct inspection."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.quantities import read_number
+from shiftledger.functions.quantities import or_zero, read_number
 from shiftledger.models.additive import AdditiveModel, with_line_factors
 from shiftledger.models.evaluation import Evaluated, area_under_roc, report
 from shiftledger.sources.store import replace_table
@@ -13,8 +11,8 @@ from shiftledger.sources.workspace import stage
 
 RISK_FACTORS = ("maquina", "producto", "operador")
 
-# Keeps the risk off 0 and 1 where the training lines leave no spread at all.
-_SMALLEST_SPREAD = 0.1
+# Keeps the risk from jumping between 0 and 1 where the training scores hardly vary.
+_SMALLEST_VARIANCE = 0.01
 
 
 def predict_reject_risk(
@@ -22,8 +20,8 @@ def predict_reject_risk(
 ) -> Evaluated:
     """The chance that more than one piece in `one_in` is rejected, for lines from `scored_from` on.
 
-    The model learns the log-odds of a piece being rejected from the earlier lines. A line's risk
-    is the chance that its log-odds, scattered as the training lines' were, exceed the limit.
+    The model learns the log-odds of a piece being rejected from the earlier lines. A logistic
+    curve, stored with it, turns that score into the risk.
     Writes `model`, `risks` and `metrics` under `output_dir`.
     """
     approved, rejected = F.col("approved"), F.col("rejected")
@@ -37,17 +35,24 @@ def predict_reject_risk(
             (F.col("received_at") < scored_from).alias("is_early"),
         )
     ).where((approved >= 0) & (rejected >= 0) & (F.greatest(approved, rejected) > 0))
+    lines = lines.withColumn("high_rejects", rejected.cast("decimal(20, 0)") * (one_in - 1) > approved)
 
     training = lines.where("is_early").withColumn("log_odds", F.log((rejected + 0.5) / (approved + 0.5)))
     model = AdditiveModel.fit(training, "log_odds", RISK_FACTORS, f"{output_dir}/model")
+    curve = replace_table(_risk_curve(model.predict(training)), model.folder, "risk_curve").first()
 
-    logistic_scale = max(model.summary.residual_sd, _SMALLEST_SPREAD) * math.sqrt(3) / math.pi
-    margin = (F.col("prediction") + math.log(one_in - 1)) / logistic_scale
-    scored = model.predict(lines.where(~F.col("is_early"))).select(
-        "report_id",
-        "line_no",
-        (rejected.cast("decimal(20, 0)") * (one_in - 1) > approved).alias("high_rejects"),
-        (1 / (1 + F.exp(-margin))).alias("risk"),
-    )
-    risks = replace_table(scored, output_dir, "risks")
+    risk = 1 / (1 + F.exp(-curve.intercept - curve.slope * F.col("prediction")))
+    scored = model.predict(lines.where(~F.col("is_early"))).withColumn("risk", risk)
+    risks = replace_table(scored.select("report_id", "line_no", "high_rejects", "risk"), output_dir, "risks")
     return report(risks, area_under_roc(risks, "high_rejects", "risk"), output_dir)
+
+
+def _risk_curve(scored: DataFrame) -> DataFrame:
+    """The logistic curve that follows from each outcome's scores being normal with one variance."""
+    score, is_high = F.col("prediction"), F.col("high_rejects")
+    high_mean, low_mean = F.avg(F.when(is_high, score)), F.avg(F.when(~is_high, score))
+    prior = (F.count_if(is_high) + 0.5) / (F.count("*") + 1)
+    within_outcomes = F.var_pop(score) - prior * (1 - prior) * (high_mean - low_mean) ** 2
+    slope = or_zero((high_mean - low_mean) / F.greatest(within_outcomes, F.lit(_SMALLEST_VARIANCE)))
+    intercept = F.log(prior / (1 - prior)) - or_zero(slope * (high_mean + low_mean) / 2)
+    return scored.agg(slope.alias("slope"), intercept.alias("intercept"))

@@ -36,10 +36,11 @@ def cluster_schedules(
     K-means can settle on a poor split, so the best of several starts is kept.
     """
     points = checkpoint(profiles.withColumn("features", array_to_vector(F.array(*WEEKDAYS))))
-    if points.isEmpty():
+    clusters = points.select(*WEEKDAYS).distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = points.withColumn("cluster_no", F.lit(0))
     else:
-        estimator = KMeans(k=clusters, predictionCol="cluster_no", initSteps=clusters - 1, maxIter=200)
+        estimator = KMeans(k=clusters, predictionCol="cluster_no", initSteps=clusters, maxIter=200)
         models = [estimator.fit(points, {estimator.seed: seed}) for seed in range(restarts)]
         assigned = min(models, key=_shortcomings).transform(points)
 

@@ -1,12 +1,12 @@
 """From raw cells in any layout to master rows."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.dates import normalize_date, read_date_as
+from shiftledger.functions.dates import hint_matters, normalize_date
 from shiftledger.functions.names import normalize_machine, normalize_product
 from shiftledger.functions.quantities import (
     clean_quantity,
@@ -16,7 +16,7 @@ from shiftledger.functions.quantities import (
     read_quantity,
 )
 from shiftledger.functions.text import capitalize, null_if_missing
-from shiftledger.layouts import LAYOUTS, Layout, by_layout
+from shiftledger.layouts import LAYOUTS, Layout
 from shiftledger.schema import MASTER_COLUMNS, RAW_FIELDS
 
 
@@ -32,7 +32,7 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def null_missing_cells(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({field: null_if_missing(F.col(field)) for field in RAW_FIELDS})
+    return rows.withColumns(_present_fields())
 
 
 def tag_origin(rows: DataFrame) -> DataFrame:
@@ -45,18 +45,7 @@ def clean_records(raw: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
 
     The worker stays as written. Works on streams too.
     """
-    fecha, cantidad = F.col("fecha"), F.col("cantidad")
-    hinting = [layout for layout in layouts if layout.date_hint]
-    hinted = by_layout(hinting, lambda layout: read_date_as(fecha, layout.date_hint))
-    net = net_quantity(coerce_numeric(cantidad), coerce_numeric(F.col("rechazada")))
-    return raw.withColumns(
-        {
-            "fecha": normalize_date(fecha, hinted),
-            "producto": normalize_product(F.col("producto")),
-            "cantidad": F.when(reports_rejects(layouts), net).otherwise(clean_quantity(cantidad)),
-            "maquina": normalize_machine(F.col("maquina")),
-        }
-    ).drop("rechazada")
+    return raw.withColumns(_cleaned_fields(tuple(layouts))).drop("rechazada")
 
 
 def deduplicate(records: DataFrame) -> DataFrame:
@@ -81,3 +70,26 @@ def is_zero_filled(layouts: Sequence[Layout] = LAYOUTS) -> Column:
     return F.when(reports_rejects(layouts), either_count).otherwise(
         read_quantity(cantidad).isNull()
     )
+
+
+# These expressions are kept once built: each takes hundreds of calls from Python to the JVM.
+@cache
+def _present_fields() -> dict[str, Column]:
+    return {field: null_if_missing(F.col(field)) for field in RAW_FIELDS}
+
+
+@cache
+def _cleaned_fields(layouts: tuple[Layout, ...]) -> dict[str, Column]:
+    cell, cantidad = F.col("fecha"), F.col("cantidad")
+    fecha = normalize_date(cell)
+    for layout in layouts:
+        if hint_matters(layout.date_hint):
+            hinted = normalize_date(cell, layout.date_hint)
+            fecha = F.when(F.col("layout") == layout.name, hinted).otherwise(fecha)
+    net = net_quantity(coerce_numeric(cantidad), coerce_numeric(F.col("rechazada")))
+    return {
+        "fecha": fecha,
+        "producto": normalize_product(F.col("producto")),
+        "cantidad": F.when(reports_rejects(layouts), net).otherwise(clean_quantity(cantidad)),
+        "maquina": normalize_machine(F.col("maquina")),
+    }

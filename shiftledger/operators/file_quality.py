@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.quantities import or_zero
-from shiftledger.layouts import LAYOUTS, Layout, by_layout
+from shiftledger.layouts import LAYOUTS, Layout, layout_setting
 from shiftledger.operators.conform import tag_origin
+from shiftledger.schema import RAW_FIELDS
 from shiftledger.sources.report_files import OK
 
 _RECONCILED = ("files_loaded", "rows_read", "rows_kept", "master_rows")
@@ -15,10 +16,9 @@ _RECONCILED = ("files_loaded", "rows_read", "rows_kept", "master_rows")
 
 def header_drift(inspected: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The columns that senders left out, renamed or added, with how often and since when."""
-    has_header = F.col("status").isin(OK, "missing_column")
-    findings = F.inline(F.when(has_header, by_layout(layouts, _header_findings)))
     return (
-        inspected.select("layout", "file_id", "received_at", findings)
+        inspected.where(F.col("status").isin(OK, "missing_column"))
+        .select("layout", "file_id", "received_at", F.inline(_header_findings(layouts)))
         .groupBy("layout", "column_name", "drift")
         .agg(
             F.count_distinct("file_id").alias("file_count"),
@@ -49,19 +49,17 @@ def reconcile_rows(statuses: DataFrame, counted_master: DataFrame) -> DataFrame:
     return sources.withColumn("status", status).unionByName(total, allowMissingColumns=True)
 
 
-def _header_findings(layout: Layout) -> Column:
+def _header_findings(layouts: Sequence[Layout]) -> Column:
     header = F.col("header")
+    required = layout_setting(layouts, lambda layout: list(map(layout.headers.get, RAW_FIELDS)))
+    bound = F.transform("positions", lambda position: F.get(header, position - 1))
 
     def finding(name: Column, drift: Column) -> Column:
         return F.struct(name.alias("column_name"), drift.alias("drift"))
 
-    bound_names, lacking = [], []
-    for field, required in layout.headers.items():
-        names = layout.accepted_headers(field)
-        bound = F.coalesce(*(F.when(F.array_contains(header, name), name) for name in names))
-        drift = F.when(bound.isNull(), "absent").otherwise("renamed")
-        lacking.append(F.when(~bound.eqNullSafe(required), finding(F.lit(required), drift)))
-        bound_names.append(bound)
-    unbound = F.array_except(header, F.array(*bound_names))
-    extra = F.transform(unbound, lambda name: finding(name, F.lit("extra")))
-    return F.concat(F.array_compact(F.array(*lacking)), extra)
+    def lack(name: Column, bound_name: Column) -> Column:
+        drift = F.when(bound_name.isNull(), "absent").otherwise("renamed")
+        return F.when(~bound_name.eqNullSafe(name), finding(name, drift))
+
+    extra = F.transform(F.array_except(header, bound), lambda name: finding(name, F.lit("extra")))
+    return F.concat(F.array_compact(F.zip_with(required, bound, lack)), extra)

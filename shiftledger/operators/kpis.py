@@ -43,16 +43,28 @@ def rank_by_total(totals: DataFrame, key: str) -> DataFrame:
 
 
 def summary(master: DataFrame) -> DataFrame:
-    """One row of headline figures. Dates compare as text, and distinct counts are exact."""
+    """One row of headline figures. Dates compare as text, and distinct counts are exact.
+
+    One pass counts the rows by each column's values, and all figures follow from those counts.
+    """
+    values = (
+        master.unpivot("cantidad", ["fecha", "producto", "maquina", "operador"], "field", "value")
+        .groupBy("field", "value")
+        .agg(F.count("*").alias("registros"), F.sum("cantidad").alias("piezas"))
+    )
+
+    def of(field: str, column: str = "value") -> Column:
+        return F.when(F.col("field") == field, F.col(column))
+
     return with_mean(
-        master.agg(
-            F.count("*").alias("registros"),
-            F.min("fecha").alias("first_fecha"),
-            F.max("fecha").alias("last_fecha"),
-            F.count_distinct("producto").alias("productos"),
-            F.count_distinct("maquina").alias("maquinas"),
-            F.count_distinct("operador").alias("operadores"),
-            or_zero(F.sum("cantidad")).alias("total_piezas"),
+        values.agg(
+            or_zero(F.sum(of("fecha", "registros"))).alias("registros"),
+            F.min(of("fecha")).alias("first_fecha"),
+            F.max(of("fecha")).alias("last_fecha"),
+            F.count(of("producto")).alias("productos"),
+            F.count(of("maquina")).alias("maquinas"),
+            F.count(of("operador")).alias("operadores"),
+            or_zero(F.sum(of("fecha", "piezas"))).alias("total_piezas"),
         )
     )
 

@@ -4,12 +4,12 @@ The files that do load are the training data: they show which words begin the na
 machines and workers, and which headers mark columns that nobody needs.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.csv_text import CsvDialect, skip_preamble, unquote
+from shiftledger.functions.csv_text import CsvDialect, skip_preamble
 from shiftledger.functions.dates import read_date
 from shiftledger.functions.names import fold_name
 from shiftledger.functions.quantities import read_quantity
@@ -42,7 +42,7 @@ def propose_layouts(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     mappings = _assign_fields(_describe_columns(tables, known, layouts), known, layouts)
 
     lacks_field = F.greatest(*(F.col(f"{field}_column").isNull() for field in RECORD_COLUMNS))
-    is_sound = _by_delimiter(lambda csv: csv.is_well_formed(F.col("text"), F.size("first_cells")))
+    is_sound = _csv().is_well_formed(F.col("text"), F.size("first_cells"))
     finding = (
         F.when(F.col("delimiter").isNull(), "no_table")
         .when(~F.col("is_sound"), "malformed")
@@ -58,9 +58,8 @@ def propose_layouts(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     )
 
 
-def _by_delimiter(expression: Callable[[CsvDialect], Column]) -> Column:
-    delimiter = F.col("delimiter")
-    return F.coalesce(*(F.when(delimiter == d, expression(CsvDialect(d))) for d in DELIMITERS))
+def _csv() -> CsvDialect:
+    return CsvDialect(F.col("delimiter"))
 
 
 def _decode(files: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def _find_tables(files: DataFrame) -> DataFrame:
     """Pick the delimiter that makes most lines look like a table, and cut off what precedes it."""
     text = F.col("text")
     lines = files.select("file_id", F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("no", "line"))
-    cells = _by_delimiter(lambda csv: csv.cells(F.col("line")))
+    cells = _csv().cells(F.col("line"))
     starts = (
         lines.withColumn("delimiter", F.explode(F.lit(list(DELIMITERS))))
         .where(F.size(F.array_remove(cells, "")) >= _TABLE_CELLS)
@@ -104,14 +103,13 @@ def _find_tables(files: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("lines", "delimiter", "preamble_lines")).alias("best"))
         .select("file_id", "best.delimiter", "best.preamble_lines")
     )
-    preamble = F.concat(F.lit(r"\A(?:[^\r\n]*+(?>\r\n|\r|\n)){"), "preamble_lines", F.lit("}+"))
-    first_cells = _by_delimiter(lambda csv: csv.cells(F.col("header_line")))
+    first_cells = _csv().cells(F.col("header_line"))
     is_data = F.exists("first_cells", lambda cell: cell.rlike(_STARTS_WITH_NUMBER))
     return (
         files.join(starts, "file_id", "left")
-        .withColumn("text", F.regexp_replace(text, preamble, F.lit("")))
-        .withColumn("header_line", _by_delimiter(lambda csv: csv.first_record(text)))
-        .withColumn("first_cells", F.transform(first_cells, unquote))
+        .withColumn("text", skip_preamble(text, F.col("preamble_lines")))
+        .withColumn("header_line", _csv().first_record(text))
+        .withColumn("first_cells", first_cells)
         .withColumn("header_line", F.when(~is_data, F.col("header_line")))
     )
 
@@ -137,13 +135,13 @@ def _describe_columns(tables: DataFrame, known: DataFrame, layouts: Sequence[Lay
     """For each column: its header, the field that most cells look like, their share and mean."""
     value, text = F.col("value"), F.col("text")
     has_header = F.col("header_line").isNotNull()
-    body = F.when(has_header, _by_delimiter(lambda csv: csv.after_first_record(text))).otherwise(text)
-    cells = _by_delimiter(lambda csv: csv.cells(F.col("record")))
+    body = F.when(has_header, _csv().after_first_record(text)).otherwise(text)
+    cells = _csv().cells(F.col("record"))
     values = (
         tables.select("file_id", "delimiter", F.when(has_header, F.col("first_cells")).alias("names"), body.alias("text"))
-        .withColumn("record", F.explode(_by_delimiter(lambda csv: csv.records(text))))
+        .withColumn("record", F.explode(_csv().records(text)))
         .select("file_id", "names", F.posexplode(cells).alias("index", "value"))
-        .select("file_id", "index", F.get("names", "index").alias("name"), unquote(value).alias("value"))
+        .select("file_id", "index", F.get("names", "index").alias("name"), value)
         .groupBy("file_id", "index", "name", "value")
         .agg(F.count(null_if_missing(value)).alias("cells"))
     )

@@ -45,7 +45,7 @@ def master_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master's size and its total and mean output, without the cost of distinct counts."""
+    """The master's size and its total and mean output."""
     return master_summary(spark, data_dir).select("registros", "total_piezas", "promedio")
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftledger.layouts import Layout, by_layout
+from shiftledger.layouts import Layout, dialect
 from shiftledger.sources.workspace import stage
 
 PIECE_LINES = 20_000
@@ -72,9 +72,8 @@ def _quoted_spans(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     A span that never closes is left out: its first piece is malformed as it stands.
     """
     text, piece_no = F.col("text"), F.col("piece_no")
-    continued = F.concat(F.lit('"'), text)
-    opens = by_layout(layouts, lambda layout: ~layout.csv.is_closed(text))
-    stays_open = by_layout(layouts, lambda layout: ~layout.csv.is_closed(continued))
+    csv = dialect(layouts)
+    opens, stays_open = ~csv.is_closed(text), ~csv.is_closed(F.concat(F.lit('"'), text))
 
     # A piece either ends the same way however it began, or keeps the state, or flips it.
     so_far = Window.partitionBy(*_FILE).orderBy("piece_no")
@@ -100,10 +99,9 @@ def _quoted_spans(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 def _repeat_header(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     text = F.col("text")
-    first_record = by_layout(layouts, lambda layout: layout.csv.first_record(text))
     headers = (
-        pieces.select(*_FILE, "piece_no", first_record.alias("record"))
-        .where(F.col("record") != "")
+        pieces.select(*_FILE, "piece_no", dialect(layouts).first_record(text).alias("record"))
+        .where(F.col("record").isNotNull())
         .groupBy(*_FILE)
         .agg(F.min("piece_no").alias("header_no"), F.min_by("record", "piece_no").alias("record"))
     )

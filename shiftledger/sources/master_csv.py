@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.csv_text import (
-    BYTE_ORDER_MARK,
-    CsvDialect,
-    quote,
-    skip_preamble,
-    unquote,
-)
+from shiftledger.functions.csv_text import BYTE_ORDER_MARK, CsvDialect, quote, skip_preamble
 from shiftledger.schema import MASTER_COLUMNS
 
 FOLDER_NAME = "master_csv"
@@ -23,8 +17,6 @@ _MOST_PARTITIONS = 100_000
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
-_CSV = CsvDialect(",")
-
 
 def write_master_csv(
     master: DataFrame, output_dir: str, records_per_file: int = RECORDS_PER_FILE
@@ -38,11 +30,11 @@ def write_master_csv(
     cells = [quote(F.col(column).cast("string")) for column in MASTER_COLUMNS]
     lines = master.select("fecha", F.concat_ws(",", *cells).alias("line"))
     # This row sorts first and holds no record, so that even an empty master gets its header.
-    opening = spark.range(1).select(F.lit("").alias("fecha"), F.lit(None).alias("line"))
+    opening = spark.range(1, numPartitions=1).select(F.lit("").alias("fecha"), F.lit(None).alias("line"))
 
     # Ordering by the whole line lets the records of one busy day span several tasks.
     order = [F.asc_nulls_last("fecha"), F.asc_nulls_first("line")]
-    ordered = lines.unionByName(opening).orderBy(*order)
+    ordered = opening.unionByName(lines).orderBy(*order)
     if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_PARTITIONS:
         ordered = ordered.repartitionByRange(_MOST_PARTITIONS, *order).sortWithinPartitions(*order)
 
@@ -59,15 +51,15 @@ def write_master_csv(
 def read_csv_records(spark: SparkSession, output_dir: str) -> DataFrame:
     """The text of each exported record as `csv_record`, without its line end."""
     files = spark.read.text(f"{output_dir}/{FOLDER_NAME}", wholetext=True)
-    records = _CSV.records(skip_preamble(F.col("value"), lines=1))
+    records = CsvDialect().records(skip_preamble(F.col("value"), lines=1))
     return files.select(F.explode(records).alias("csv_record"))
 
 
 def read_master_csv(spark: SparkSession, output_dir: str) -> DataFrame:
     """An exported master as a table again. CSV cannot tell empty text from null: both are null."""
-    cells = read_csv_records(spark, output_dir).select(_CSV.cells(F.col("csv_record")).alias("cells"))
+    cells = read_csv_records(spark, output_dir).select(CsvDialect().cells(F.col("csv_record")).alias("cells"))
     values = [
-        F.nullif(unquote(F.col("cells")[index]), F.lit("")).alias(column)
+        F.nullif(F.col("cells")[index], F.lit("")).alias(column)
         for index, column in enumerate(MASTER_COLUMNS)
     ]
     return cells.select(*values).withColumn("cantidad", F.col("cantidad").cast("long"))

@@ -5,6 +5,7 @@ large for one task (see `large_files`). Inspecting it replaces the bytes by
 
 * `status`: "ok", or the first reason to reject the file as a whole;
 * `header`: the names in its first record;
+* `positions`: where each raw field stands in the records, counting from 1;
 * `body`: the text of the other records;
 * `body_bytes`: an upper bound on the size of `body`.
 
@@ -12,15 +13,14 @@ Any other column is carried along, down to the file's records.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.csv_text import skip_preamble, unquote
+from shiftledger.functions.csv_text import skip_preamble
 from shiftledger.functions.text import null_if_missing
-from shiftledger.layouts import LAYOUTS, Layout, by_layout
+from shiftledger.layouts import LAYOUTS, Layout, dialect, layout_setting
 from shiftledger.schema import RAW_FIELDS
 from shiftledger.sources.large_files import make_self_contained
 from shiftledger.sources.workspace import stage
@@ -32,6 +32,7 @@ NO_LAYOUT = "no_layout"
 SHARE_OUT_ABOVE_BYTES = 16 * 2**20
 BLOCK_LINES = 2_000
 
+_CONTENTS = ("header", "positions", "body")
 # A file in pieces gets the first of these that any piece has: it is empty only if all are.
 _PIECE_STATUSES = ["unknown_layout", "bad_encoding", "malformed", "missing_column", OK, "empty"]
 
@@ -47,8 +48,7 @@ def inspect_registered(
 def inspect_files(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Check each file to its end under the layout that its `layout` column names."""
     whole, pieces = _whole_files_and_pieces(files)
-    text = by_layout(layouts, _text_after_preamble)
-    inspected = _inspect_text(_with_text(whole, text), layouts)
+    inspected = _inspect_text(whole.withColumn("text", _text(layouts)), layouts).drop("file_bytes")
     if pieces is None:
         return inspected
     return inspected.unionByName(_inspect_pieces(pieces, layouts))
@@ -60,12 +60,20 @@ def detect_layouts(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
     A file that none accepts gets a null `layout` and the status "no_layout".
     """
     whole, pieces = _whole_files_and_pieces(inbox)
-    detected = _detect_whole_files(whole, layouts)
+    fit, text = F.col("fit"), _text(layouts)
+    first_fit = F.coalesce(fit, F.when(F.col("status") == OK, F.struct("layout", *_CONTENTS)))
+    tried = whole.withColumn("fit", F.lit(None))
+    for layout in layouts:
+        pending = tried.withColumn("layout", F.when(fit.isNull(), layout.name))
+        inspected = _inspect_text(pending.withColumn("text", text), layouts)
+        tried = inspected.select(*whole.columns, first_fit.alias("fit"))
+    detected = tried.select(*whole.columns, _as_columns(fit)).drop("file_bytes")
+
     if pieces is not None:
-        tried = pieces.withColumn("layout", F.explode(F.lit([layout.name for layout in layouts])))
+        names = F.explode(F.lit([layout.name for layout in layouts]))
+        fitted = _inspect_pieces(pieces.withColumn("layout", names), layouts)
         accepted = F.when(F.col("status") == OK, F.col("layout"))
-        fitted = _inspect_pieces(tried, layouts).withColumn("layout", accepted)
-        detected = detected.unionByName(fitted.drop("status"))
+        detected = detected.unionByName(fitted.withColumn("layout", accepted).drop("status"))
     return detected.withColumn("status", F.when(F.col("layout").isNull(), NO_LAYOUT).otherwise(OK))
 
 
@@ -73,9 +81,8 @@ def count_records(
     inspected: DataFrame, *carried: str, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
     """One row per file with its status and `rows_read`, which is null for a rejected file."""
-    records = by_layout(layouts, lambda layout: F.size(layout.csv.records(F.col("body"))))
-    rows_read = F.sum(F.when(F.col("status") == OK, records)).alias("rows_read")
-    return inspected.groupBy("file_id", *carried, "status").agg(rows_read)
+    records = F.when(F.col("status") == OK, F.size(dialect(layouts).records(F.col("body"))))
+    return inspected.groupBy("file_id", *carried, "status").agg(F.sum(records).alias("rows_read"))
 
 
 def file_statuses(
@@ -95,53 +102,34 @@ def scan_records(
 
     Cells are bound by each file's own header. Only the text of large files is shuffled.
     """
-    body, record = F.col("body"), F.col("record")
-    bound = inspected.withColumns(
-        {"body": F.when(F.col("status") == OK, body), "positions": by_layout(layouts, _positions)}
-    )
+    csv, body = dialect(layouts), F.col("body")
+    accepted = inspected.where(F.col("status") == OK)
     is_large = F.col("body_bytes") > share_out_above_bytes
-    blocks = by_layout(layouts, lambda layout: layout.csv.blocks(body, BLOCK_LINES))
-    shared_out = bound.where(is_large).withColumn("body", F.explode(blocks)).hint("rebalance")
-
-    records = by_layout(layouts, lambda layout: layout.csv.records(body))
-    written = {
-        field: F.try_element_at("cells", F.col("positions")[index])
-        for index, field in enumerate(RAW_FIELDS)
-    }
-    return (
-        bound.where(~is_large)
-        .unionByName(shared_out)
-        .withColumn("record", F.explode(records))
-        .withColumn("cells", by_layout(layouts, lambda layout: layout.csv.cells(record)))
-        .withColumns(written)
-        .withColumns({field: unquote(F.col(field)) for field in RAW_FIELDS})
-        .withColumns({field: null_if_missing(F.col(field)) for field in RAW_FIELDS})
-        .drop("status", "header", "body", "body_bytes", "positions", "record", "cells")
+    blocks = accepted.where(is_large).withColumn("body", F.explode(csv.blocks(body, BLOCK_LINES)))
+    records = (
+        accepted.where(~is_large)
+        .unionByName(blocks.hint("rebalance"))
+        .withColumn("record", F.explode(csv.records(body)))
+        .withColumn("cells", csv.cells(F.col("record")))
     )
+    for step in _field_steps():
+        records = records.withColumns(step)
+    return records.drop("status", *_CONTENTS, "body_bytes", "record", "cells")
 
 
 def _whole_files_and_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    files = files.withColumn("body_bytes", F.length("file_bytes"))
     if "piece_no" not in files.columns:
         return files, None
     is_whole = F.col("piece_no").isNull()
     return files.where(is_whole).drop("piece_no"), files.where(~is_whole)
 
 
-def _with_text(files: DataFrame, text: Column) -> DataFrame:
-    sized = files.withColumns({"text": text, "body_bytes": F.length("file_bytes")})
-    return sized.drop("file_bytes")
-
-
 def _inspect_text(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    text, header = F.col("text"), F.col("header")
-    status = by_layout(layouts, lambda layout: _status(layout, text, header))
-    body = by_layout(layouts, lambda layout: layout.csv.after_first_record(text))
-    return (
-        files.withColumn("header", by_layout(layouts, lambda layout: layout.csv.first_record(text)))
-        .withColumn("header", by_layout(layouts, lambda layout: _names(layout, header)))
-        .withColumns({"status": F.coalesce(status, F.lit("unknown_layout")), "body": body})
-        .drop("text")
-    )
+    carried = [column for column in files.columns if column != "text"]
+    for name, step in _inspection_steps(tuple(layouts)).items():
+        files = files.withColumn(name, step)
+    return files.select(*carried, _as_columns(F.col("findings")))
 
 
 def _inspect_pieces(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -149,9 +137,9 @@ def _inspect_pieces(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
     A file that was tried under several layouts keeps the first that accepts it.
     """
-    is_first = F.col("piece_no") == 0
-    text = F.when(is_first, by_layout(layouts, _text_after_preamble)).otherwise(_decoded())
-    parts = stage(_inspect_text(make_self_contained(_with_text(pieces, text), layouts), layouts))
+    text = F.when(F.col("piece_no") == 0, _text(layouts)).otherwise(_decoded())
+    texts = make_self_contained(pieces.withColumn("text", text).drop("file_bytes"), layouts)
+    parts = stage(_inspect_text(texts, layouts))
 
     severity = F.array_position(F.lit(_PIECE_STATUSES), F.col("status"))
     precedence = F.array_position(F.lit([layout.name for layout in layouts]), F.col("layout"))
@@ -166,63 +154,58 @@ def _inspect_pieces(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return parts.drop("status").join(stage(verdicts), ["file_id", "layout"])
 
 
-def _detect_whole_files(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    texts, headers = F.col("texts"), F.col("headers")
-    numbered = list(enumerate(layouts))
-    fits = [
-        F.when(
-            _status(layout, texts[index], headers[index]) == OK,
-            F.struct(
-                F.lit(layout.name).alias("layout"),
-                headers[index].alias("header"),
-                layout.csv.after_first_record(texts[index]).alias("body"),
-            ),
-        )
-        for index, layout in numbered
-    ]
-    first_records = [layout.csv.first_record(texts[index]) for index, layout in numbered]
-    carried = [column for column in files.columns if column != "file_bytes"]
-    return (
-        files.withColumn("texts", F.array(*map(_text_after_preamble, layouts)))
-        .withColumn("headers", F.array(*first_records))
-        .withColumn("headers", F.array(*(_names(layout, headers[i]) for i, layout in numbered)))
-        .withColumn("body_bytes", F.length("file_bytes"))
-        .select(*carried, "body_bytes", F.inline(F.array(F.coalesce(*fits))))
-    )
-
-
 def _decoded() -> Column:
     """The file's text, or null if it is not valid UTF-8."""
     return F.try_validate_utf8(F.col("file_bytes").cast("string"))
 
 
-def _text_after_preamble(layout: Layout) -> Column:
-    return skip_preamble(_decoded(), layout.preamble_lines)
+def _text(layouts: Sequence[Layout]) -> Column:
+    return skip_preamble(_decoded(), layout_setting(layouts, lambda layout: layout.preamble_lines))
 
 
-def _names(layout: Layout, header_record: Column) -> Column:
-    return F.transform(layout.csv.cells(header_record), unquote)
+def _as_columns(struct: Column) -> Column:
+    """Unpack a struct through a generator.
 
+    Spark pushes a filter below a projection by copying the projection into it, which here would
+    parse every file again. It pushes none below the generator that yields the filtered column.
+    """
+    return F.inline(F.array(struct))
 
-def _status(layout: Layout, text: Column, header: Column) -> Column:
-    lacking = [_position(layout, field, header).isNull() for field in layout.headers]
-    return (
-        F.when(text.isNull(), "bad_encoding")
-        .when(layout.csv.is_empty(text), "empty")
-        .when(~layout.csv.is_well_formed(text, F.size(header)), "malformed")
-        .when(reduce(or_, lacking), "missing_column")
-        .otherwise(OK)
-    )
 
+@cache
+def _inspection_steps(layouts: tuple[Layout, ...]) -> dict[str, Column]:
+    """The columns that lead from `text` to `findings`, each building on those before it."""
+    csv, text, header = dialect(layouts), F.col("text"), F.col("header")
+
+    def headers_by_field(layout: Layout) -> list[list[str] | None]:
+        return [list(layout.accepted_headers(f)) if f in layout.headers else None for f in RAW_FIELDS]
 
-def _positions(layout: Layout) -> Column:
-    """Where each raw field stands in the file's records, counting from 1."""
-    header, nowhere = F.col("header"), F.lit(None)
-    return F.array(
-        *(_position(layout, f, header) if f in layout.headers else nowhere for f in RAW_FIELDS)
-    ).cast("array<int>")
+    def position(names: Column) -> Column:
+        own, stand_in = (F.array_position(header, F.element_at(names, end)) for end in (1, -1))
+        return F.when(own > 0, own).otherwise(stand_in).cast("int")
 
+    status = (
+        F.when(F.col("positions").isNull(), "unknown_layout")
+        .when(text.isNull(), "bad_encoding")
+        .when(header.isNull() & csv.is_empty(text), "empty")
+        .when(~csv.is_well_formed(text, F.size(header)), "malformed")
+        .when(F.array_contains("positions", 0), "missing_column")
+        .otherwise(OK)
+    )
+    body = csv.after_first_record(text)
+    return {
+        "first_record": csv.first_record(text),
+        "header": csv.cells(F.col("first_record")),
+        "positions": F.transform(layout_setting(layouts, headers_by_field), position),
+        "findings": F.struct(status.alias("status"), header, "positions", body.alias("body")),
+    }
 
-def _position(layout: Layout, field: str, header: Column) -> Column:
-    names = layout.accepted_headers(field)
-    return F.coalesce(*(F.nullifzero(F.array_position(header, name)) for name in names))
+
+@cache
+def _field_steps() -> list[dict[str, Column]]:
+    """The columns that lead from a record's `cells` to its raw fields."""
+    positions = F.col("positions")
+    return [
+        {field: F.try_element_at("cells", positions[no]) for no, field in enumerate(RAW_FIELDS)},
+        {field: null_if_missing(F.col(field)) for field in RAW_FIELDS},
+    ]

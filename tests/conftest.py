@@ -8,6 +8,14 @@ from tests.awkward_tables import awkward_tables, write_tables
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        default="awkward",
+        help="where to compare all queries with their SQL: awkward, empty, or a folder in TEST_DATA_DIR",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -15,6 +23,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Queries this small are over before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Results must not depend on the zone, so the tests use one with daylight saving time.
@@ -25,14 +35,9 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +48,13 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def chosen_dir(request):
+    name = request.config.getoption("--tables")
+    return request.getfixturevalue(f"{name}_dir") if name in ("awkward", "empty") else _supplied(name)
+
+
+def _supplied(name):
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

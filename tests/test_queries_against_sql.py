@@ -1,21 +1,24 @@
 """Every exact query returns what its SQL returns."""
 
-import inspect
-
 import pytest
 
-from shiftledger.plans import cleaning, files, history, kpis, maintenance, master, quality, streams
+from shiftledger.plans.catalog import QUERIES
 from shiftledger.plans.sql import sql_for, sql_names
 from tests.support import assert_matches_sql
 
-QUERIES = {
-    name: function
-    for module in (files, cleaning, master, kpis, quality, maintenance, history, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and name in sql_names()
-}
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_names()])
+def test_query_matches_its_sql(spark, chosen_dir, name):
+    assert_matches_sql(QUERIES[name](spark, chosen_dir), chosen_dir, sql_for(name))
+
+
+@pytest.mark.parametrize("name", ["ingest_status", "ingest_sources", "sort_by_date", "kpi_by_machine"])
+def test_core_queries_on_realistic_tables(spark, medium_dir, name):
+    assert_matches_sql(QUERIES[name](spark, medium_dir), medium_dir, sql_for(name))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_for(name))
+@pytest.mark.parametrize(
+    "name", ["master_summary", "row_reconciliation", "missing_cell_profile", "conform_layout_a", "kpi_by_machine"]
+)
+def test_empty_tables(spark, empty_dir, name):
+    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql_for(name))
