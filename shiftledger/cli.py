@@ -81,7 +81,9 @@ def queries(options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shiftledger", description="Consolidate production reports.")
+    parser = argparse.ArgumentParser(
+        prog="shiftledger", description="Consolidate production reports."
+    )
     choices = parser.add_subparsers(required=True)
     commands = {}
     for command in (run, detect, load, watch, query, queries):
@@ -93,11 +95,17 @@ def _parser() -> argparse.ArgumentParser:
         add("--inbox", required=True, help="folder of report files")
         add("--output", required=True, help="folder under which the results are written")
     for command in (run, detect, load, watch, query):
-        commands[command].add_argument("--rows", type=int, default=20, help="rows to print per table")
-    commands[watch].add_argument("--every", help="an interval such as '1 minute'; else catch up once")
+        commands[command].add_argument(
+            "--rows", type=int, default=20, help="rows to print per table"
+        )
+    commands[watch].add_argument(
+        "--every", help="an interval such as '1 minute'; else catch up once"
+    )
     commands[query].add_argument("name", choices=QUERIES, metavar="name")
     commands[query].add_argument("--data-dir", required=True, help="folder of the input tables")
-    commands[query].add_argument("--output", help="new folder for the result as Parquet; else print")
+    commands[query].add_argument(
+        "--output", help="new folder for the result as Parquet; else print"
+    )
     return parser
 
 

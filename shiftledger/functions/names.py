@@ -18,7 +18,7 @@ _NEEDS_NO_HYPHEN = r"(?U)\A\S++(?: \p{L}\S++)*+\z"
 
 
 def normalize_product(cell: Column) -> Column:
-    """Trim, drop inch marks and put in title case: 'LEVA DE LATÓN m6x25' is 'Leva de Latón M6X25'.
+    """Trim, drop inch marks and put in title case: 'EJE DE ACERO m6x25' is 'Eje de Acero M6X25'.
 
     `initcap` starts a word only after a space, but here any uncased character ends one. Runs of
     letters are therefore set off by a marker, which holds a quote so that no name contains it.

@@ -24,8 +24,7 @@ def master_table(spark: SparkSession, path: str) -> LoadTable:
 
 def merge_records(master: LoadTable, records: DataFrame, load_no: int) -> None:
     """Insert those of the distinct `records` that the master lacks. No stored row is rewritten."""
-    is_first = not master.loads()
-    master.commit(load_no, records if is_first else rows_not_in(records, master.read(), MASTER_COLUMNS))
+    master.commit(load_no, rows_not_in(records, master.read(), MASTER_COLUMNS))
 
 
 def merge_outcomes(master: LoadTable, records: DataFrame, load_no: int) -> DataFrame:
@@ -67,11 +66,12 @@ def add_to_worker_kpis(table: KeyedTable, new_records: DataFrame, load_no: int)
     """Add master rows that were not counted before, such as those that a merge inserted."""
     added = stage(output_by(new_records, ["operador"]))
     stored = table.read(among=added.select("operador"))
+    sums = [F.sum(name).alias(name) for name in ("total_piezas", "registros", "added_registros")]
     totals = (
         added.withColumn("added_registros", F.col("registros"))
         .unionByName(stored.drop("changed_in", "added_registros"), allowMissingColumns=True)
         .groupBy("operador")
-        .agg(*(F.sum(name).alias(name) for name in ("total_piezas", "registros", "added_registros")))
+        .agg(*sums)
     )
     table.commit(load_no, with_mean(totals).withColumn("changed_in", F.lit(load_no)))
 

@@ -19,7 +19,7 @@ class Triage(NamedTuple):
 
 
 def quarantine(cells: DataFrame, output_dir: str, layouts: Sequence[Layout] = LAYOUTS) -> Triage:
-    """Write each row to `quarantine`, with its cells as written and its flags, or cleaned to `valid`."""
+    """Write each row either to `quarantine`, uncleaned and with its flags, or to `valid`."""
     carried = [column for column in cells.columns if column not in RAW_FIELDS]
     is_flagged = F.col("is_flagged")
     validated = validate_records(cells, layouts)

@@ -49,8 +49,10 @@ class AdditiveModel:
         for factor in factors:
             effects = replace_table(fitted.groupBy(factor).agg(effect), folder, f"{factor}_effects")
             fitted = _add_effects(fitted, effects, factor)
-        summary = [F.lit(list(factors)).alias("factors"), F.lit(mean).alias("mean")]
-        replace_table(rows.sparkSession.range(1, numPartitions=1).select(summary), folder, "summary")
+        summary = rows.sparkSession.range(1, numPartitions=1).select(
+            F.lit(list(factors)).alias("factors"), F.lit(mean).alias("mean")
+        )
+        replace_table(summary, folder, "summary")
         return cls(rows.sparkSession, folder)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -58,10 +60,12 @@ class AdditiveModel:
         predicted = rows.withColumn("prediction", F.lit(self.summary.mean))
         for factor in self.summary.factors:
             reader = self.spark.read.schema(f"{factor} string, effect double")
-            predicted = _add_effects(predicted, reader.parquet(f"{self.folder}/{factor}_effects"), factor)
+            effects = reader.parquet(f"{self.folder}/{factor}_effects")
+            predicted = _add_effects(predicted, effects, factor)
         return predicted
 
 
 def _add_effects(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     joined = join_on_values(rows, effects, [factor], "left")
-    return joined.withColumn("prediction", F.col("prediction") + or_zero(F.col("effect"))).drop("effect")
+    prediction = F.col("prediction") + or_zero(F.col("effect"))
+    return joined.withColumn("prediction", prediction).drop("effect")

@@ -35,15 +35,19 @@ def predict_reject_risk(
             (F.col("received_at") < scored_from).alias("is_early"),
         )
     ).where((approved >= 0) & (rejected >= 0) & (F.greatest(approved, rejected) > 0))
-    lines = lines.withColumn("high_rejects", rejected.cast("decimal(20, 0)") * (one_in - 1) > approved)
+    is_high = rejected.cast("decimal(20, 0)") * (one_in - 1) > approved
+    log_odds = F.log((rejected + 0.5) / (approved + 0.5))
+    lines = lines.withColumns({"high_rejects": is_high, "log_odds": log_odds})
 
-    training = lines.where("is_early").withColumn("log_odds", F.log((rejected + 0.5) / (approved + 0.5)))
+    training = lines.where("is_early")
     model = AdditiveModel.fit(training, "log_odds", RISK_FACTORS, f"{output_dir}/model")
     curve = replace_table(_risk_curve(model.predict(training)), model.folder, "risk_curve").first()
 
     risk = 1 / (1 + F.exp(-curve.intercept - curve.slope * F.col("prediction")))
     scored = model.predict(lines.where(~F.col("is_early"))).withColumn("risk", risk)
-    risks = replace_table(scored.select("report_id", "line_no", "high_rejects", "risk"), output_dir, "risks")
+    risks = replace_table(
+        scored.select("report_id", "line_no", "high_rejects", "risk"), output_dir, "risks"
+    )
     return report(risks, area_under_roc(risks, "high_rejects", "risk"), output_dir)
 
 

@@ -46,7 +46,9 @@ def describe_deliveries(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -
 
 def learn_norms(deliveries: DataFrame) -> DataFrame:
     """For each layout, the quartiles of every level and the rate of every fault."""
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in LEVELS]
+    quartiles = [
+        F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in LEVELS
+    ]
     rates = [(F.sum(name) / F.sum("lines")).alias(f"usual_{name}") for name in FAULTS]
     return deliveries.groupBy("layout").agg(*quartiles, *rates)
 

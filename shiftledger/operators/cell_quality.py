@@ -82,11 +82,13 @@ def date_form_profile(raw: DataFrame) -> DataFrame:
         )
     )
     share = percent(rows_read, F.sum(rows_read).over(Window.partitionBy("layout")))
-    return forms.select("layout", "date_form", rows_read, share.alias("share_pct"), "ambiguous_rows")
+    return forms.select(
+        "layout", "date_form", rows_read, share.alias("share_pct"), "ambiguous_rows"
+    )
 
 
 def validate_records(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Clean the rows and add `FLAGS`, `is_flagged`, and the cells as written in the struct `raw`."""
+    """Clean the rows and add `FLAGS`, `is_flagged`, and the cells as written as `raw`."""
     raw = null_missing_cells(cells.withColumn("raw", F.struct(*RAW_FIELDS)))
     cleaned = clean_records(raw.withColumn("bad_quantity", is_zero_filled(layouts)), layouts)
     flags = {

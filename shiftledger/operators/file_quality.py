@@ -1,4 +1,4 @@
-"""Audits of report files: changed headers, and rows lost between reading and cleaning."""
+"""Audits of report files: changed headers, copies, register errors and lost rows."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shiftledger.functions.quantities import or_zero
 from shiftledger.layouts import LAYOUTS, Layout, layout_setting
 from shiftledger.operators.conform import tag_origin
+from shiftledger.operators.joins import join_on_values
 from shiftledger.schema import RAW_FIELDS
 from shiftledger.sources.report_files import OK
+from shiftledger.sources.workspace import checkpoint
 
 _RECONCILED = ("files_loaded", "rows_read", "rows_kept", "master_rows")
 
@@ -28,6 +30,42 @@ def header_drift(inspected: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> D
     )
 
 
+def register_mismatches(register: DataFrame, detected: DataFrame) -> DataFrame:
+    """The files on which the register and the inbox disagree, each with its gravest `finding`."""
+    expected = register.select(
+        "file_id",
+        F.col("file_name").alias("registered_name"),
+        F.col("layout").alias("registered_layout"),
+    )
+    arrived = detected.select(
+        "file_id",
+        F.col("file_name").alias("arrived_name"),
+        F.col("layout").alias("detected_layout"),
+    )
+    finding = (
+        F.when(F.col("arrived_name").isNull(), "never_arrived")
+        .when(F.col("registered_name").isNull(), "unregistered")
+        .when(F.col("detected_layout") != F.col("registered_layout"), "other_layout")
+        .when(F.col("arrived_name") != F.col("registered_name"), "other_name")
+    )
+    compared = expected.join(arrived.distinct(), "file_id", "full")
+    return compared.withColumn("finding", finding).where(F.col("finding").isNotNull())
+
+
+def duplicate_files(inbox: DataFrame) -> DataFrame:
+    """The non-empty files with the same bytes as an earlier one. Only digests are shuffled."""
+    digests = checkpoint(
+        inbox.where(F.length("file_bytes") > 0).select(
+            "file_id", "received_at", F.sha2("file_bytes", 256).alias("digest")
+        )
+    )
+    originals = digests.groupBy("digest").agg(
+        F.min(F.struct("received_at", "file_id"))["file_id"].alias("original_id")
+    )
+    copies = join_on_values(digests, originals, ["digest"]).drop("digest")
+    return copies.where(F.col("file_id") != F.col("original_id"))
+
+
 def reconcile_rows(statuses: DataFrame, counted_master: DataFrame) -> DataFrame:
     """Compare, per source and in a "TOTAL" row, the rows read with those that came out clean.
 

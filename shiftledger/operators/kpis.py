@@ -1,4 +1,4 @@
-"""Output per machine, worker and product. Names compare exactly, and ties go to the smaller name."""
+"""Output per machine, worker and product. Names compare exactly; ties go to the smaller."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -23,7 +23,9 @@ def output_by(master: DataFrame, keys: Sequence[str], *other_figures: Column) ->
     # cleaning that produces them, and would clean every name a second time.
     named = reduce(and_, (F.col(key).isNotNull() for key in keys))
     totals = master.groupBy(*keys).agg(
-        F.sum("cantidad").alias("total_piezas"), F.count_if(named).alias("registros"), *other_figures
+        F.sum("cantidad").alias("total_piezas"),
+        F.count_if(named).alias("registros"),
+        *other_figures,
     )
     return with_mean(totals.where(F.col("registros") > 0))
 

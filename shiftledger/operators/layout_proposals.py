@@ -14,7 +14,7 @@ from shiftledger.functions.dates import read_date
 from shiftledger.functions.names import fold_name
 from shiftledger.functions.quantities import read_quantity
 from shiftledger.functions.text import null_if_missing
-from shiftledger.layouts import LAYOUTS, Layout
+from shiftledger.layouts import LAYOUT_A, LAYOUT_C, LAYOUTS, Layout
 from shiftledger.operators.joins import join_on_values
 from shiftledger.schema import RAW_FIELDS, RECORD_COLUMNS
 from shiftledger.sources.report_files import OK, detect_layouts, scan_records
@@ -35,27 +35,45 @@ def propose_layouts(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     the proposed columns, whose content looks like their field. `finding` is "readable" if the
     proposal would load the file, else "no_table", "malformed" or "missing_column".
     """
-    detected = detect_layouts(inbox.select("file_id", "file_bytes", F.col("file_bytes").alias("raw")), layouts)
-    unknown = detected.where(F.col("layout").isNull()).select("file_id", "raw")
+    return _propose(inbox, layouts).drop("names", "body")
+
+
+def recover_records(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The cleaned records of the files that fit no layout but whose proposal is "readable"."""
+    fields = {
+        field: null_if_missing(F.try_element_at("cells", f"{field}_column")) for field in RAW_FIELDS
+    }
+    cleaned_like = F.when(F.col("rechazada_column").isNull(), LAYOUT_A.name).otherwise(
+        LAYOUT_C.name
+    )
+    raw = (
+        _propose(inbox, layouts)
+        .where(F.col("finding") == "readable")
+        .withColumn("record", F.explode(_csv().records(F.col("body"))))
+        .withColumn("cells", _csv().cells(F.col("record")))
+        .withColumns({**fields, "layout": cleaned_like})
+    )
+    return clean_records(raw).select("file_id", *RECORD_COLUMNS)
+
+
+def _propose(inbox: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    files = inbox.select("file_id", "file_bytes", F.col("file_bytes").alias("raw"))
+    detected = detect_layouts(files, layouts)
+    unknown = detected.where(F.col("status") != OK).select("file_id", "raw")
+    known = detected.where(F.col("status") == OK).drop("raw")
+
     tables = checkpoint(_find_tables(checkpoint(_decode(unknown))))
-    known = detected.drop("raw")
-    mappings = _assign_fields(_describe_columns(tables, known, layouts), known, layouts)
+    columns = _describe_columns(tables, _vocabulary(known, layouts))
+    mappings = _assign_fields(columns, known, layouts)
 
     lacks_field = F.greatest(*(F.col(f"{field}_column").isNull() for field in RECORD_COLUMNS))
-    is_sound = _csv().is_well_formed(F.col("text"), F.size("first_cells"))
     finding = (
         F.when(F.col("delimiter").isNull(), "no_table")
         .when(~F.col("is_sound"), "malformed")
         .when(lacks_field, "missing_column")
         .otherwise("readable")
     )
-    settings = ["file_id", "encoding", "delimiter", "preamble_lines", "header_line"]
-    return (
-        tables.select(*settings, is_sound.alias("is_sound"))
-        .join(mappings, "file_id", "left")
-        .withColumn("finding", finding)
-        .drop("is_sound")
-    )
+    return tables.join(mappings, "file_id", "left").withColumn("finding", finding).drop("is_sound")
 
 
 def _csv() -> CsvDialect:
@@ -103,14 +121,21 @@ def _find_tables(files: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("lines", "delimiter", "preamble_lines")).alias("best"))
         .select("file_id", "best.delimiter", "best.preamble_lines")
     )
-    first_cells = _csv().cells(F.col("header_line"))
-    is_data = F.exists("first_cells", lambda cell: cell.rlike(_STARTS_WITH_NUMBER))
+    has_header = ~F.exists("names", lambda cell: cell.rlike(_STARTS_WITH_NUMBER))
     return (
         files.join(starts, "file_id", "left")
         .withColumn("text", skip_preamble(text, F.col("preamble_lines")))
         .withColumn("header_line", _csv().first_record(text))
-        .withColumn("first_cells", first_cells)
-        .withColumn("header_line", F.when(~is_data, F.col("header_line")))
+        .withColumn("names", _csv().cells(F.col("header_line")))
+        .withColumns(
+            {
+                "is_sound": _csv().is_well_formed(text, F.size("names")),
+                "header_line": F.when(has_header, F.col("header_line")),
+                "names": F.when(has_header, F.col("names")),
+                "body": F.when(has_header, _csv().after_first_record(text)).otherwise(text),
+            }
+        )
+        .drop("text")
     )
 
 
@@ -131,17 +156,14 @@ def _vocabulary(known: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return words.groupBy("word").agg(F.when(F.col("word") != "", likeliest).alias("word_field"))
 
 
-def _describe_columns(tables: DataFrame, known: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def _describe_columns(tables: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For each column: its header, the field that most cells look like, their share and mean."""
-    value, text = F.col("value"), F.col("text")
-    has_header = F.col("header_line").isNotNull()
-    body = F.when(has_header, _csv().after_first_record(text)).otherwise(text)
-    cells = _csv().cells(F.col("record"))
+    value = F.col("value")
+    cells = F.posexplode(_csv().cells(F.col("record"))).alias("index", "value")
     values = (
-        tables.select("file_id", "delimiter", F.when(has_header, F.col("first_cells")).alias("names"), body.alias("text"))
-        .withColumn("record", F.explode(_csv().records(text)))
-        .select("file_id", "names", F.posexplode(cells).alias("index", "value"))
-        .select("file_id", "index", F.get("names", "index").alias("name"), value)
+        tables.withColumn("record", F.explode(_csv().records(F.col("body"))))
+        .select("file_id", "names", cells)
+        .withColumn("name", F.get("names", "index"))
         .groupBy("file_id", "index", "name", "value")
         .agg(F.count(null_if_missing(value)).alias("cells"))
     )
@@ -154,7 +176,7 @@ def _describe_columns(tables: DataFrame, known: DataFrame, layouts: Sequence[Lay
     )
     described = values.withColumns({"word": _first_word(value), "number": number})
     votes = (
-        join_on_values(described, _vocabulary(known, layouts), ["word"], "left")
+        join_on_values(described, vocabulary, ["word"], "left")
         .groupBy("file_id", "index", "name", looks_like.alias("looks_like"))
         .agg(F.sum("cells").alias("cells"), F.avg("number").alias("mean"))
     )
@@ -180,7 +202,7 @@ def _assign_fields(columns: DataFrame, known: DataFrame, layouts: Sequence[Layou
         )
     )
     seen_headers = (
-        known.select(F.explode(F.when(F.col("status") == OK, F.col("header"))).alias("name"))
+        known.select(F.explode("header").alias("name"))
         .select(fold_name(name).alias("name"), F.lit(True).alias("is_seen"))
         .distinct()
     )
@@ -202,7 +224,9 @@ def _assign_fields(columns: DataFrame, known: DataFrame, layouts: Sequence[Layou
     content_field = F.when(field == "rechazada", "cantidad").otherwise(field)
     agreement = F.when(F.col("looks_like") == content_field, F.col("share")).otherwise(0.0)
     positions = [
-        F.min_by(F.col("index") + 1, F.when(field == raw_field, choice)).alias(f"{raw_field}_column")
+        F.min_by(F.col("index") + 1, F.when(field == raw_field, choice)).alias(
+            f"{raw_field}_column"
+        )
         for raw_field in RAW_FIELDS
     ]
     return (

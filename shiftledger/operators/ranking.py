@@ -2,15 +2,18 @@
 
 A window puts each of its groups into one task, and the whole table if there are no groups. Here the
 rows are range-partitioned into slices instead, so a large group spans many tasks. Each slice is
-numbered on its own, and only one summary row per slice and group passes through a window.
+numbered on its own, and then shifted by the sizes of the slices before it.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftledger.functions.partitions import row_in_partition
 from shiftledger.operators.joins import join_on_values
 from shiftledger.sources.workspace import checkpoint
 
@@ -29,7 +32,7 @@ def with_position(
 def with_running_total(
     rows: DataFrame, order: Order, value: str, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of `value` up to each row as `name`, and the whole sum as `group_total`."""
+    """Sum the integers in `value` up to each row as `name`, and in all as `group_total`."""
     sliced = _sorted_slices(rows, order, within)
     in_slice = Window.partitionBy("_slice", *within).orderBy("_index")
     summed = sliced.withColumn(name, F.sum(value).over(in_slice))
@@ -40,8 +43,8 @@ def with_running_total(
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     """The first `count` rows with their position; each task passes on only its own first rows."""
-    first = rows.orderBy(*order).limit(count)
-    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    first = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn(name, row_in_partition() + 1)
 
 
 def top_rows_per_group(
@@ -76,23 +79,31 @@ def exact_quantiles(
 def _sorted_slices(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
     """Range bounds come from a sample, so the slices are stored before anything relies on them."""
     ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    ids = {"_slice": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
+    ids = {"_slice": F.spark_partition_id(), "_index": row_in_partition()}
     return checkpoint(ordered.withColumns(ids))
 
 
 def _with_slice_offsets(sliced: DataFrame, weight: Column, within: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy(*within)
-    offsets = (
-        sliced.groupBy("_slice", *within)
-        .agg(F.sum(weight).alias("_weight"), F.min("_index").alias("_first_index"))
-        .withColumns(
-            {
-                "_before": F.sum("_weight").over(group.orderBy("_slice")) - F.col("_weight"),
-                "group_total": F.sum("_weight").over(group),
-            }
-        )
+    """Add the group's weight in earlier slices and in all, and where it starts in this slice."""
+    sizes = sliced.groupBy("_slice", *within).agg(
+        F.sum(weight).alias("_weight"), F.min("_index").alias("_first_index")
     )
-    if within:
-        return join_on_values(sliced, offsets, ["_slice", *within])
-    # One row per shuffle partition, however large the input is.
-    return sliced.join(F.broadcast(offsets), "_slice", "left")
+    if not within:
+        return sliced.withColumns(_whole_table_offsets(sizes))
+    group = Window.partitionBy(*within)
+    before = F.sum("_weight").over(group.orderBy("_slice")) - F.col("_weight")
+    offsets = sizes.withColumns({"_before": before, "group_total": F.sum("_weight").over(group)})
+    return join_on_values(sliced, offsets, ["_slice", *within])
+
+
+def _whole_table_offsets(sizes: DataFrame) -> dict[str, Column]:
+    """Collects one number per shuffle partition, however large the table is."""
+    weights = dict(sizes.select("_slice", "_weight").collect())
+    in_order = (weights.get(number, 0) for number in range(max(weights, default=0) + 1))
+    *before, total = accumulate(in_order, initial=0)
+    offsets = F.from_json(F.lit(json.dumps(before)), "array<bigint>")
+    return {
+        "_before": F.get(offsets, "_slice"),
+        "_first_index": F.lit(0),
+        "group_total": F.lit(total).cast("long"),
+    }

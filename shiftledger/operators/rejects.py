@@ -53,10 +53,11 @@ def control_chart(counts: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
     inspected, rechazadas, rate = F.col("inspected"), F.col("rechazadas"), F.col("machine_rate")
     all_days = Window.partitionBy("maquina")
+    overall_rate = F.sum(rechazadas).over(all_days) / F.sum(inspected).over(all_days)
     return (
         days.where(inspected > 0)
         .withColumn("reject_rate", rechazadas / inspected)
-        .withColumn("machine_rate", F.sum(rechazadas).over(all_days) / F.sum(inspected).over(all_days))
+        .withColumn("machine_rate", overall_rate)
         .withColumn("upper_limit", rate + sigmas * F.sqrt(rate * (1 - rate) / inspected))
         .withColumn("out_of_control", F.col("reject_rate") > F.col("upper_limit"))
     )

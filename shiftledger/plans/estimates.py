@@ -17,9 +17,10 @@ from shiftledger.sources.workspace import checkpoint, new_folder
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct names and records per source and overall, from stored sketches that can be merged."""
+    """Distinct names and records per source and overall, from stored, mergeable sketches."""
     per_source = sketches.distinct_sketches(HISTORY.read(spark, data_dir))
-    return sketches.estimate_distinct(replace_table(per_source, new_folder(spark, "distinct"), "sketches"))
+    stored = replace_table(per_source, new_folder(spark, "distinct"), "sketches")
+    return sketches.estimate_distinct(stored)
 
 
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +80,7 @@ def flag_unusual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All deliveries ranked by how far they are from normal for their layout, with the reason."""
     lines = inputs.cells(spark, data_dir).drop("source_label").distinct()
     deliveries = checkpoint(unusual_reports.describe_deliveries(lines))
-    norms = replace_table(unusual_reports.learn_norms(deliveries), new_folder(spark, "unusual"), "norms")
+    norms = replace_table(
+        unusual_reports.learn_norms(deliveries), new_folder(spark, "unusual"), "norms"
+    )
     return unusual_reports.rank_deliveries(deliveries, norms)

@@ -8,7 +8,7 @@ from shiftledger.jobs.production_run import run_production_report
 from shiftledger.layouts import LAYOUT_A, LAYOUT_B, LAYOUT_C, Layout
 from shiftledger.operators import file_quality
 from shiftledger.operators.conform import clean_records, count_copies, tag_origin
-from shiftledger.operators.layout_proposals import propose_layouts
+from shiftledger.operators.layout_proposals import propose_layouts, recover_records
 from shiftledger.plans import inputs
 from shiftledger.schema import MASTER_COLUMNS, RAW_FIELDS
 from shiftledger.sources.report_files import (
@@ -41,7 +41,9 @@ def consolidate_detected_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each expected file, whether it can be loaded and why not, with its number of records."""
-    statuses = file_statuses(inputs.register(spark, data_dir), inputs.inspected_files(spark, data_dir))
+    statuses = file_statuses(
+        inputs.register(spark, data_dir), inputs.inspected_files(spark, data_dir)
+    )
     return statuses.select("file_id", "file_name", "status", "rows_read")
 
 
@@ -98,10 +100,26 @@ def detect_file_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_unknown_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each file that fits no layout, a proposed encoding, delimiter, preamble and column map."""
+    """For each file that fits no layout, a likely encoding, delimiter, preamble and column map."""
     return propose_layouts(inputs.inbox(spark, data_dir))
 
 
+def recover_unmapped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records that the proposed layouts would win back from rejected files."""
+    return recover_records(inputs.inbox(spark, data_dir))
+
+
+def register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that never came, were not expected, or came in another layout or name."""
+    register, inbox = _register_and_inbox(spark, data_dir)
+    return file_quality.register_mismatches(register, detect_layouts(inbox))
+
+
+def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox files that are exact copies of an earlier one, which they name."""
+    return file_quality.duplicate_files(inputs.inbox(spark, data_dir))
+
+
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that senders drop, rename or add in each layout, and since when."""
     return file_quality.header_drift(inputs.inspected_files(spark, data_dir))

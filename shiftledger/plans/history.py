@@ -39,7 +39,7 @@ def machine_idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose quantity is implausible for their machine."""
-    return record_quality.quantity_outliers(inputs.history(spark, data_dir))
+    return record_quality.quantity_outliers(HISTORY.read(spark, data_dir))
 
 
 def machine_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ ALL_LAYOUTS = tuple(REPORTS)
 
 def combine(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Report tables or streams, keyed by layout, as one under the standard column names."""
-    return union_all([rename_cells(rows, name, REPORTS[name].cells) for name, rows in reports.items()])
+    return union_all(
+        [rename_cells(rows, name, REPORTS[name].cells) for name, rows in reports.items()]
+    )
 
 
 def cells(spark: SparkSession, data_dir: str, layouts: Sequence[str] = ALL_LAYOUTS) -> DataFrame:
@@ -29,7 +31,9 @@ def cells(spark: SparkSession, data_dir: str, layouts: Sequence[str] = ALL_LAYOU
     return combine({name: REPORTS[name].read(spark, data_dir) for name in layouts})
 
 
-def spread_cells(spark: SparkSession, data_dir: str, layouts: Sequence[str] = ALL_LAYOUTS) -> DataFrame:
+def spread_cells(
+    spark: SparkSession, data_dir: str, layouts: Sequence[str] = ALL_LAYOUTS
+) -> DataFrame:
     """`cells`, for queries that do enough work per row to want every core."""
     return spread(cells(spark, data_dir, layouts), "report_id", "line_no")
 

@@ -83,7 +83,9 @@ def top_worker_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_label_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output of the sources January, February and March, in calendar order."""
-    return kpis.in_label_order(kpis.output_by(inputs.master(spark, data_dir), ["origen"]), FIRST_QUARTER)
+    return kpis.in_label_order(
+        kpis.output_by(inputs.master(spark, data_dir), ["origen"]), FIRST_QUARTER
+    )
 
 
 def reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,9 @@ def resume_interrupted_load(
 
     restarted = FileLoader(register, folder)
     restarted.load(inbox)
-    return restarted.ledger.read().select("file_id", "load_no", "status", "rows_stored", "piezas_stored")
+    return restarted.ledger.read().select(
+        "file_id", "load_no", "status", "rows_stored", "piezas_stored"
+    )
 
 
 def publish_monthly_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def summary_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of products, machines and workers in the master."""
-    return kpis.summary(inputs.records(spark, data_dir)).select("productos", "maquinas", "operadores")
+    figures = kpis.summary(inputs.records(spark, data_dir))
+    return figures.select("productos", "maquinas", "operadores")
 
 
 def _export(spark: SparkSession, data_dir: str) -> str:

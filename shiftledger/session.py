@@ -38,5 +38,7 @@ def side_by_side(
 ) -> dict[str, DataFrame]:
     """Do independent work for each name at the same time, so that small jobs share the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names
+        }
     return {name: outcome.result() for name, outcome in running.items()}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.text import replace
 from shiftledger.sources.large_files import PIECE_LINES, read_pieces
+from shiftledger.sources.workspace import stage
 
 WHOLE_FILE_BYTES = 128 * 2**20
 
@@ -50,16 +51,17 @@ def _contents(files: DataFrame) -> DataFrame:
         "_metadata.file_path",
         "_metadata.file_modification_time",
         F.col("content").alias("file_bytes"),
+        F.col("length").alias("byte_count"),
     )
 
 
 def _zero_byte_files(files: DataFrame) -> DataFrame:
     """Spark lists empty files but yields no row for them, which would make them look missing."""
-    listing = F.lit("\n".join(path.rpartition("/")[2] for path in files.inputFiles()))
-    names = F.regexp_extract_all(listing, F.lit(r"[^\n]+"), 0)
-    listed = files.sparkSession.range(1).select(F.explode(names).alias("file_path"))
-    scanned = files.select(F.substring_index("_metadata.file_path", "/", -1).alias("file_path"))
-    return listed.join(scanned, "file_path", "left_anti").withColumn("file_bytes", F.lit(b""))
+    listed = files.sparkSession.createDataFrame(zip(files.inputFiles()), "file_path string")
+    scanned = files.select("_metadata.file_path")
+    name = F.substring_index("file_path", "/", -1).alias("file_path")
+    empty = stage(listed.select(name).subtract(scanned.select(name)))
+    return empty.withColumns({"file_bytes": F.lit(b""), "byte_count": F.lit(0)})
 
 
 def _named(files: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ def read_pieces(
         .groupBy("file_path", "file_modification_time", "file_block_start", "piece_in_split")
         .agg(F.array_join(in_order, "").cast("binary").alias("file_bytes"))
         .withColumn("piece_no", F.col("file_block_start") + F.col("piece_in_split"))
+        .withColumn("byte_count", F.length("file_bytes"))
         .drop("file_block_start", "piece_in_split")
     )
 
@@ -49,7 +50,7 @@ def make_self_contained(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFra
     """Join the pieces of `text` that a quoted cell spans, and put the header before each."""
     pieces = stage(pieces)
     text = F.col("text")
-    carried = [name for name in pieces.columns if name not in ("piece_no", "text", "body_bytes")]
+    carried = [name for name in pieces.columns if name not in ("piece_no", "text", "byte_count")]
     in_order = F.sort_array(F.collect_list(F.struct("piece_no", "text")))["text"]
 
     boundaries = stage(_quoted_spans(pieces, layouts))
@@ -59,7 +60,7 @@ def make_self_contained(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFra
         .groupBy(*carried, "span_start")
         .agg(
             F.when(F.bool_and(text.isNotNull()), F.array_join(in_order, "")).alias("text"),
-            F.sum("body_bytes").cast("int").alias("body_bytes"),
+            F.sum("byte_count").alias("byte_count"),
         )
         .withColumnRenamed("span_start", "piece_no")
     )

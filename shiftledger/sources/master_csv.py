@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.csv_text import BYTE_ORDER_MARK, CsvDialect, quote, skip_preamble
+from shiftledger.functions.partitions import row_in_partition
 from shiftledger.schema import MASTER_COLUMNS
 
 FOLDER_NAME = "master_csv"
@@ -14,8 +15,6 @@ LINE_END = "\r\n"
 RECORDS_PER_FILE = 500_000
 # Spark numbers part files with five digits, so more would no longer sort by name.
 _MOST_PARTITIONS = 100_000
-# `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
-_ROW_IN_PARTITION = 2**33 - 1
 
 
 def write_master_csv(
@@ -30,7 +29,9 @@ def write_master_csv(
     cells = [quote(F.col(column).cast("string")) for column in MASTER_COLUMNS]
     lines = master.select("fecha", F.concat_ws(",", *cells).alias("line"))
     # This row sorts first and holds no record, so that even an empty master gets its header.
-    opening = spark.range(1, numPartitions=1).select(F.lit("").alias("fecha"), F.lit(None).alias("line"))
+    opening = spark.range(1, numPartitions=1).select(
+        F.lit("").alias("fecha"), F.lit(None).alias("line")
+    )
 
     # Ordering by the whole line lets the records of one busy day span several tasks.
     order = [F.asc_nulls_last("fecha"), F.asc_nulls_first("line")]
@@ -38,8 +39,7 @@ def write_master_csv(
     if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_PARTITIONS:
         ordered = ordered.repartitionByRange(_MOST_PARTITIONS, *order).sortWithinPartitions(*order)
 
-    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    header = F.when(row % records_per_file == 0, BYTE_ORDER_MARK + HEADER)
+    header = F.when(row_in_partition() % records_per_file == 0, BYTE_ORDER_MARK + HEADER)
     (
         ordered.select(F.concat_ws(LINE_END, header, "line"))
         .write.mode("overwrite")
@@ -57,7 +57,9 @@ def read_csv_records(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_master_csv(spark: SparkSession, output_dir: str) -> DataFrame:
     """An exported master as a table again. CSV cannot tell empty text from null: both are null."""
-    cells = read_csv_records(spark, output_dir).select(CsvDialect().cells(F.col("csv_record")).alias("cells"))
+    cells = read_csv_records(spark, output_dir).select(
+        CsvDialect().cells(F.col("csv_record")).alias("cells")
+    )
     values = [
         F.nullif(F.col("cells")[index], F.lit("")).alias(column)
         for index, column in enumerate(MASTER_COLUMNS)

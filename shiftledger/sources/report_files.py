@@ -7,7 +7,7 @@ large for one task (see `large_files`). Inspecting it replaces the bytes by
 * `header`: the names in its first record;
 * `positions`: where each raw field stands in the records, counting from 1;
 * `body`: the text of the other records;
-* `body_bytes`: an upper bound on the size of `body`.
+* `byte_count`: how many bytes there were, unless the source has said so already.
 
 Any other column is carried along, down to the file's records.
 """
@@ -104,7 +104,7 @@ def scan_records(
     """
     csv, body = dialect(layouts), F.col("body")
     accepted = inspected.where(F.col("status") == OK)
-    is_large = F.col("body_bytes") > share_out_above_bytes
+    is_large = F.col("byte_count") > share_out_above_bytes
     blocks = accepted.where(is_large).withColumn("body", F.explode(csv.blocks(body, BLOCK_LINES)))
     records = (
         accepted.where(~is_large)
@@ -114,11 +114,12 @@ def scan_records(
     )
     for step in _field_steps():
         records = records.withColumns(step)
-    return records.drop("status", *_CONTENTS, "body_bytes", "record", "cells")
+    return records.drop("status", *_CONTENTS, "byte_count", "record", "cells")
 
 
 def _whole_files_and_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    files = files.withColumn("body_bytes", F.length("file_bytes"))
+    if "byte_count" not in files.columns:
+        files = files.withColumn("byte_count", F.length("file_bytes"))
     if "piece_no" not in files.columns:
         return files, None
     is_whole = F.col("piece_no").isNull()
@@ -178,7 +179,9 @@ def _inspection_steps(layouts: tuple[Layout, ...]) -> dict[str, Column]:
     csv, text, header = dialect(layouts), F.col("text"), F.col("header")
 
     def headers_by_field(layout: Layout) -> list[list[str] | None]:
-        return [list(layout.accepted_headers(f)) if f in layout.headers else None for f in RAW_FIELDS]
+        return [
+            list(layout.accepted_headers(f)) if f in layout.headers else None for f in RAW_FIELDS
+        ]
 
     def position(names: Column) -> Column:
         own, stand_in = (F.array_position(header, F.element_at(names, end)) for end in (1, -1))

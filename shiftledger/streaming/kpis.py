@@ -52,7 +52,9 @@ def worker_leaderboard(records: DataFrame, folder: str, places: int = 10) -> Str
 
     def apply_batch(changed: DataFrame, batch_no: int) -> None:
         store_batch(totals, changed, batch_no)
-        best = top_rows_per_group(totals.read(), most_first("operador"), places, "place", ["origen"])
+        best = top_rows_per_group(
+            totals.read(), most_first("operador"), places, "place", ["origen"]
+        )
         boards.commit(batch_no, best)
 
     return StreamingJob(changes, apply_batch, boards.read_last_load, folder)

@@ -18,7 +18,7 @@ from shiftledger.streaming.job import StreamingJob, upsert_job
 def ingest_files(
     register: DataFrame, arrivals: DataFrame, folder: str, layouts: Sequence[Layout] = LAYOUTS
 ) -> StreamingJob:
-    """Add the new records of arriving files to `master`, and list the others in `rejected_files`."""
+    """Add the new records of arriving files to `master`, and list bad files in `rejected_files`."""
     inspected = inspect_registered(register, arrivals, layouts)
     master = master_table(register.sparkSession, f"{folder}/master")
     rejected = rejected_files(register, folder)

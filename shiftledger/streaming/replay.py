@@ -14,13 +14,14 @@ def replay(spark: SparkSession, table: Table, data_dir: str, batches: int = BATC
     """Stream a table's rows, unchanged and in no particular order, in about `batches` batches.
 
     A batch consists of whole files. The table is read where it lies, unless it has too few files:
-    then its rows are first dealt out over more.
+    then they are first cut into smaller ones.
     """
     stored, path = table.read(spark, data_dir), table.path(data_dir)
     files = len(stored.inputFiles())
     if files <= batches:
         files = batches * max(spark.sparkContext.defaultParallelism // 2, 1)
         path = new_folder(spark, f"{table.name}-replay")
-        stored.repartition(files, *stored.columns).write.parquet(path)
+        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / files)).parquet(path)
+        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)

@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. Every value, corrupted ones too, is made up for the tests."""
+"""Small tables full of edge cases. Every value, corrupted ones too, is made up for the tests."""
 
 import datetime
 import random
@@ -53,7 +53,9 @@ def write_tables(folder, rows_by_table):
     for table in TABLES:
         fields = [field.split() for field in table.schema.split(",")]
         schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
-        rows = [dict(zip(schema.names, row, strict=True)) for row in rows_by_table.get(table.name, [])]
+        rows = [
+            dict(zip(schema.names, row, strict=True)) for row in rows_by_table.get(table.name, [])
+        ]
         pq.write_table(pa.Table.from_pylist(rows, schema), table.path(folder))
     return str(folder)
 
@@ -80,20 +82,26 @@ def _cell(chance, field):
 
 def _arrival(chance):
     """On a six-hour grid, or a microsecond off it, so that boundaries are hit exactly."""
-    offset = datetime.timedelta(hours=6 * chance.randrange(160), microseconds=chance.choice([0, 0, 1]))
+    offset = datetime.timedelta(
+        hours=6 * chance.randrange(160), microseconds=chance.choice([0, 0, 1])
+    )
     return MORNING + offset
 
 
 def _reports(chance, fields):
     rows = []
     for report_id in range(25):
-        lines = {no: [_cell(chance, field) for field in fields] for no in range(chance.randint(1, 12))}
+        lines = {
+            no: [_cell(chance, field) for field in fields] for no in range(chance.randint(1, 12))
+        }
         for received_at in sorted({_arrival(chance) for _ in range(chance.choice([1, 1, 2, 3]))}):
             label = chance.choice(_LABELS)
             for line_no, cells in lines.items():
                 if chance.random() < 0.15:
                     cells = [_cell(chance, field) for field in fields]
-                rows += [(report_id, line_no, label, received_at, *cells)] * chance.choice([0, 1, 1, 1, 2])
+                rows += [(report_id, line_no, label, received_at, *cells)] * chance.choice(
+                    [0, 1, 1, 1, 2]
+                )
     chance.shuffle(rows)
     return rows
 
@@ -125,38 +133,45 @@ def _files(chance):
         layout = chance.choice(LAYOUTS)
         if chance.random() < 0.9:
             registered = chance.choices([layout.name, "A", "C", "a", "D"], [30, 1, 1, 1, 1])[0]
-            register.append((file_id, f"día_{file_id}.csv", chance.choice(_LABELS), registered))
+            register.append((file_id, f"{file_id % 140}.csv", chance.choice(_LABELS), registered))
         if chance.random() < 0.95:
             inbox.append((file_id, f"{file_id}.csv", _arrival(chance), _file(chance, layout)))
+    inbox += [(200 + no, name, _arrival(chance), content) for no, name, _, content in inbox[:4]]
     return register, inbox
 
 
 def _file(chance, layout):
     fields = list(layout.headers)
     columns = [(chance.choice(layout.accepted_headers(field)), field) for field in fields]
-    for name in chance.sample(["Turno", "", "Cantidad", "Fecha", "FECHA", " Item"], chance.choice([0, 0, 2])):
+    for name in chance.sample(
+        ["Turno", "", "Cantidad", "Fecha", "FECHA", " Item"], chance.choice([0, 0, 2])
+    ):
         columns.append((name, "operador"))
     chance.shuffle(columns)
     if chance.random() < 0.08:
         columns.pop()
 
+    def written(value):
+        must_quote = value.startswith('"') or {layout.delimiter, "\r", "\n"} & set(value)
+        is_quoted = must_quote or chance.random() < 0.2
+        return '"' + value.replace('"', '""') + '"' if is_quoted else value
+
     def line(values):
-        needs_quotes = [layout.delimiter, "\r", "\n"]
-        return layout.delimiter.join(
-            '"' + value.replace('"', '""') + '"'
-            if value.startswith('"') or any(c in value for c in needs_quotes) or chance.random() < 0.2
-            else value
-            for value in values
-        )
+        return layout.delimiter.join(map(written, values))
 
-    lines = ['BITACORA "X,,,', "Corte,,,", ""][: layout.preamble_lines] + chance.choice([[], [], [" \t"]])
+    lines = ['BITACORA "X,,,', "Corte,,,", ""][: layout.preamble_lines] + chance.choice(
+        [[], [], [" \t"]]
+    )
     lines.append(line([name for name, _ in columns]))
     for _ in range(chance.choice([0, 3, 8])):
         width = chance.choices([len(columns), 2, len(columns) + 1], [60, 4, 1])[0]
         lines.append(line([_cell(chance, field) or "" for _, field in (columns * 2)[:width]]))
-    lines += chance.choices([[], ["", " "], ['""'], ['"a"b"c'], [lines[-1]], ['"cut']], [9, 1, 1, 1, 1, 1])[0]
+    footers = [[], ["", " "], ['""'], ['"a"b"c'], [lines[-1]], ['"cut']]
+    lines += chance.choices(footers, [9, 1, 1, 1, 1, 1])[0]
 
     ending = chance.choice(["\r\n", "\n", "\r"])
-    text = chance.choice(["", "", "\N{BYTE ORDER MARK}"]) + ending.join(lines) + chance.choice([ending, ""])
+    text = chance.choice(["", "", "\N{BYTE ORDER MARK}"]) + ending.join(lines) + chance.choice(
+        [ending, ""]
+    )
     whole = [text.encode(), text.encode("utf-16"), text.encode() + b"\xf1", b"", b"\r\n \n"]
     return chance.choices(whole, [30, 1, 1, 1, 1])[0]

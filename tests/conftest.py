@@ -12,7 +12,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="awkward",
-        help="where to compare all queries with their SQL: awkward, empty, or a folder in TEST_DATA_DIR",
+        help="where queries are compared with SQL: awkward, empty, or a folder in TEST_DATA_DIR",
     )
 
 
@@ -24,7 +24,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             # Queries this small are over before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Results must not depend on the zone, so the tests use one with daylight saving time.
@@ -53,7 +55,9 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def chosen_dir(request):
     name = request.config.getoption("--tables")
-    return request.getfixturevalue(f"{name}_dir") if name in ("awkward", "empty") else _supplied(name)
+    return request.getfixturevalue(f"{name}_dir") if name in ("awkward", "empty") else _supplied(
+        name
+    )
 
 
 def _supplied(name):

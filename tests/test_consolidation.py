@@ -66,7 +66,9 @@ def exported_files(output_dir):
 
 
 def test_consolidation_skips_bad_files_and_replaces_earlier_output(spark, tmp_path):
-    write_master_csv(master_frame(spark, [("1999-01-01", "Viejo", 1, "M", "W", "Mayo")]), str(tmp_path))
+    write_master_csv(
+        master_frame(spark, [("1999-01-01", "Viejo", 1, "M", "W", "Mayo")]), str(tmp_path)
+    )
     (tmp_path / "notes.txt").write_text("not ours")
 
     outcome = consolidate(*register_and_inbox(spark, FILES), str(tmp_path))
@@ -94,7 +96,8 @@ def test_a_failing_report_leaves_the_master_in_place(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("layout", "expected"), [(LAYOUT_A, [3, 1, 0, 0]), (LAYOUT_B, [1, 0, 1, 0]), (LAYOUT_C, [1, 0, 0, 8])]
+    ("layout", "expected"),
+    [(LAYOUT_A, [3, 1, 0, 0]), (LAYOUT_B, [1, 0, 1, 0]), (LAYOUT_C, [1, 0, 0, 8])],
 )
 def test_loading_a_layout_reports_its_figures(spark, tmp_path, layout, expected):
     records, figures = load_layout(*register_and_inbox(spark, FILES), layout, str(tmp_path))
@@ -104,16 +107,35 @@ def test_loading_a_layout_reports_its_figures(spark, tmp_path, layout, expected)
 
 
 def test_reconciliation_shows_lost_rows(spark):
-    statuses = frame(spark, [("enero", "ok", 5), ("mayo", "ok", 0)], "source_label string, status string, rows_read bigint")
+    statuses = frame(
+        spark,
+        [("enero", "ok", 5), ("mayo", "ok", 0)],
+        "source_label string, status string, rows_read bigint",
+    )
     counted = frame(spark, [("Enero", 2)], "origen string, copies bigint")
-    expected = [("Enero", 1, 5, 2, 1, "-3"), ("Mayo", 1, 0, 0, 0, "OK"), ("TOTAL", 2, 5, 2, 1, None)]
+    expected = [
+        ("Enero", 1, 5, 2, 1, "-3"), ("Mayo", 1, 0, 0, 0, "OK"), ("TOTAL", 2, 5, 2, 1, None)
+    ]
     assert_same_rows(reconcile_rows(statuses, counted), expected)
 
 
 def test_every_csv_file_has_a_header_and_dates_ascend_across_files(spark, tmp_path):
-    odd = ["#x", " pad ", 'say "hi"', "a,b", "a\nb", "a\r\nb", "a\rb", "back\\slash", "ñ\N{GRINNING FACE}", None]
+    odd = [
+        "#x",
+        " pad ",
+        'say "hi"',
+        "a,b",
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "back\\slash",
+        "ñ\N{GRINNING FACE}",
+        None,
+    ]
     days = [None, "########", *(f"2026-01-{day:02}" for day in (9, 3, 3, 3, 3, 27))]
-    rows = [(day, value, -no, value, value, "Enero") for no, day in enumerate(days) for value in odd]
+    rows = [
+        (day, value, -no, value, value, "Enero") for no, day in enumerate(days) for value in odd
+    ]
     with as_on_a_cluster(spark):
         write_master_csv(master_frame(spark, rows), str(tmp_path), records_per_file=4)
 
@@ -139,7 +161,9 @@ def test_quarantine_stores_each_row_once_and_keeps_cells_as_written(spark, awkwa
     cells = inputs.cells(spark, awkward_dir)
     quarantined, valid = quarantine(cells, str(tmp_path))
     line = ["layout", "report_id", "received_at", "line_no"]
-    assert_same_rows(quarantined.select(*line).union(valid.select(*line)), tuples(cells.select(*line)))
+    assert_same_rows(
+        quarantined.select(*line).union(valid.select(*line)), tuples(cells.select(*line))
+    )
     assert quarantined.select(*cells.columns).exceptAll(cells).isEmpty()
     assert valid.agg(F.min("cantidad")).first()[0] >= 0
 
@@ -166,7 +190,9 @@ def test_the_command_line_runs_from_folder_to_reports(spark, tmp_path, folder_op
     assert "missing_column" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("command", "printed"), [("watch", "Sierra-A"), ("load", "missing_column")])
+@pytest.mark.parametrize(
+    ("command", "printed"), [("watch", "Sierra-A"), ("load", "missing_column")]
+)
 def test_the_command_line_loads_a_folder_incrementally(folder_options, capsys, command, printed):
     assert cli.main([command, *folder_options]) == 0
     assert printed in capsys.readouterr().out

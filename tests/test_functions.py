@@ -31,7 +31,9 @@ def check(spark, function, expected):
 
 
 def test_missing_cells_must_match_a_marker_exactly(spark):
-    expected = {None: None, "": None, "N/A": None, "nan": None, "NAN": "NAN", " NA": " NA", " ": " "}
+    expected = {
+        None: None, "": None, "N/A": None, "nan": None, "NAN": "NAN", " NA": " NA", " ": " "
+    }
     check(spark, text.null_if_missing, expected)
 
 
@@ -63,12 +65,18 @@ def test_clean_quantity(spark):
     unreadable = [None, "", ".", "sin dato", "1,200", "aprox. 100.", "10%", "1_000", "١٢", "1-2"]
     too_large = ["9223372036854775807", "9223372036854775808", "9" * 400]
     check(spark, quantities.clean_quantity, expected | dict.fromkeys(unreadable + too_large, 0))
-    check(spark, quantities.read_quantity, {"0": 0, "aprox. 100": 0} | dict.fromkeys(unreadable + too_large))
+    check(
+        spark,
+        quantities.read_quantity,
+        {"0": 0, "aprox. 100": 0} | dict.fromkeys(unreadable + too_large),
+    )
 
 
 def test_coerce_numeric(spark):
     expected = {"325": 325, " 7\t": 7, "12.9": 12, "-3": -3, "1e3": 1000, "+.5E+1": 5, "7\n": 7}
-    unreadable = [None, "78 pzas", "5d", "5f", "0x1p3", "1,200", "7\xa0", "NaN", "inf", "1e19", "1e"]
+    unreadable = [
+        None, "78 pzas", "5d", "5f", "0x1p3", "1,200", "7\xa0", "NaN", "inf", "1e19", "1e"
+    ]
     check(spark, quantities.coerce_numeric, expected | dict.fromkeys(unreadable, 0))
 
 
@@ -79,8 +87,25 @@ def test_net_quantity_may_be_negative_but_never_overflows(spark):
 
 
 def test_normalize_date(spark):
-    same_day = ["2026-01-15", "2026-1-15", "15/01/2026", "01/15/2026", "15-01-2026", "2026/01/15", "15.1.2026"]
-    kept = ["31/02/2026", "2026-02-30", "05/02/26", "2026-01-15 08:00", "0000-01-01", "1/1/0000", "5/2-2026", None]
+    same_day = [
+        "2026-01-15",
+        "2026-1-15",
+        "15/01/2026",
+        "01/15/2026",
+        "15-01-2026",
+        "2026/01/15",
+        "15.1.2026",
+    ]
+    kept = [
+        "31/02/2026",
+        "2026-02-30",
+        "05/02/26",
+        "2026-01-15 08:00",
+        "0000-01-01",
+        "1/1/0000",
+        "5/2-2026",
+        None,
+    ]
     expected = {
         "05/02/2026": "2026-02-05",
         "\xa05/2/2026\t": "2026-02-05",
@@ -113,7 +138,9 @@ def test_dates_agree_with_trying_each_form_in_turn(spark, hint):
         for a, b, c in itertools.product(numbers, repeat=3)
         for gaps in ("--", "//", "..", "/-")
     ]
-    check(spark, lambda cell: dates.normalize_date(cell, hint), {c: first_reading(c) for c in cells})
+    check(
+        spark, lambda cell: dates.normalize_date(cell, hint), {c: first_reading(c) for c in cells}
+    )
 
 
 def test_a_hint_must_be_a_date_form(spark):
@@ -185,5 +212,9 @@ def test_machine_gaps_agree_with_judging_each_gap(spark, cells):
 
 def test_folded_names(spark):
     check(spark, names.fold_machine, {"Láser - 07_b": "láser07b", "?": ""})
-    check(spark, names.fold_name, {"Láser - 07_b": "laser07b", "LA\N{COMBINING ACUTE ACCENT}SER": "laser"})
+    check(
+        spark,
+        names.fold_name,
+        {"Láser - 07_b": "laser07b", "LA\N{COMBINING ACUTE ACCENT}SER": "laser"},
+    )
     check(spark, names.fold_worker, {"\tÑOÑO\xa0 Güe\N{COMBINING ACUTE ACCENT}l ": "nono guel"})

@@ -2,13 +2,29 @@
 
 import random
 
-from shiftledger.operators.layout_proposals import propose_layouts
+from shiftledger import LAYOUT_C
+from shiftledger.operators.conform import clean_records
+from shiftledger.operators.layout_proposals import propose_layouts, recover_records
 from shiftledger.plans import files
-from shiftledger.schema import RAW_FIELDS
-from tests.support import register_and_inbox, tuples
+from shiftledger.schema import RAW_FIELDS, RECORD_COLUMNS
+from shiftledger.sources.report_files import detect_layouts, scan_records
+from tests.support import assert_same_rows, register_and_inbox, tuples
 
-STANDARD = {"Fecha": "fecha", "Producto": "producto", "Cantidad": "cantidad", "Maquina": "maquina", "Operador": "operador"}
-FOREIGN = {"Who": "operador", "Bad": "rechazada", "On": "maquina", "Good": "cantidad", "When": "fecha", "What": "producto"}
+STANDARD = {
+    "Fecha": "fecha",
+    "Producto": "producto",
+    "Cantidad": "cantidad",
+    "Maquina": "maquina",
+    "Operador": "operador",
+}
+FOREIGN = {
+    "Who": "operador",
+    "Bad": "rechazada",
+    "On": "maquina",
+    "Good": "cantidad",
+    "When": "fecha",
+    "What": "producto",
+}
 
 
 def table(columns, delimiter=",", with_header=True):
@@ -38,12 +54,24 @@ def test_proposals_recover_how_files_were_written(spark):
     partial = {"Fecha": "fecha", "Cantidad": "cantidad", "Maquina": "maquina"}
     cases = [
         (table(FOREIGN, "|"), ("UTF-8", "|", 0, *positions(FOREIGN), "readable")),
-        ("Title\t\t\n\n" + table(FOREIGN, "\t"), ("UTF-8", "\t", 2, *positions(FOREIGN), "readable")),
-        (table(FOREIGN, ";", with_header=False), ("UTF-8", ";", 0, *positions(FOREIGN), "readable")),
+        (
+            "Title\t\t\n\n" + table(FOREIGN, "\t"),
+            ("UTF-8", "\t", 2, *positions(FOREIGN), "readable"),
+        ),
+        (
+            table(FOREIGN, ";", with_header=False),
+            ("UTF-8", ";", 0, *positions(FOREIGN), "readable"),
+        ),
         (table(lower_case), ("UTF-8", ",", 0, *positions(lower_case), "readable")),
-        (table(STANDARD).encode("latin-1"), ("ISO-8859-1", ",", 0, *positions(STANDARD), "readable")),
+        (
+            table(STANDARD).encode("latin-1"),
+            ("ISO-8859-1", ",", 0, *positions(STANDARD), "readable"),
+        ),
         (table(STANDARD).encode("utf-16"), ("UTF-16LE", ",", 0, *positions(STANDARD), "readable")),
-        (table(STANDARD).encode("utf-16-be") + b"\xd8", ("UTF-16BE", ",", 0, *positions(STANDARD), "readable")),
+        (
+            table(STANDARD).encode("utf-16-be") + b"\xd8",
+            ("UTF-16BE", ",", 0, *positions(STANDARD), "readable"),
+        ),
         (table(STANDARD) + '"cut', ("UTF-8", ",", 0, *positions(STANDARD), "malformed")),
         (table(partial), ("UTF-8", ",", 0, *positions(partial), "missing_column")),
         ("only a title\n", ("UTF-8", None, None, *positions({}), "no_table")),
@@ -52,11 +80,30 @@ def test_proposals_recover_how_files_were_written(spark):
     contents = [content for content, _ in cases] + [table(STANDARD | {"Turno": None})]
     _, inbox = register_and_inbox(spark, [("", "", content) for content in contents])
 
-    columns = ["encoding", "delimiter", "preamble_lines", *(f"{field}_column" for field in RAW_FIELDS), "finding"]
-    assert tuples(propose_layouts(inbox).orderBy("file_id").select(*columns)) == [proposal for _, proposal in cases]
+    columns = [
+        "encoding",
+        "delimiter",
+        "preamble_lines",
+        *(f"{field}_column" for field in RAW_FIELDS),
+        "finding",
+    ]
+    proposals = propose_layouts(inbox).orderBy("file_id").select(*columns)
+    assert tuples(proposals) == [proposal for _, proposal in cases]
+
+
+def test_recovered_records_equal_those_of_the_same_report_in_a_known_layout(spark):
+    known = table({LAYOUT_C.headers[field]: field for field in FOREIGN.values()})
+    contents = [
+        "\n\n\n" + known, ("Title\n" + table(FOREIGN, "|")).encode("utf-16"), known + '"cut'
+    ]
+    _, inbox = register_and_inbox(spark, [("", "", content) for content in contents])
+
+    loaded = tuples(clean_records(scan_records(detect_layouts(inbox))).select(*RECORD_COLUMNS))
+    assert len(loaded) == 12
+    assert_same_rows(recover_records(inbox), [(1, *record) for record in loaded])
 
 
 def test_exactly_the_files_without_a_layout_get_a_proposal(spark, awkward_dir):
     undetected = files.detect_file_layout(spark, awkward_dir).where("layout IS NULL")
     proposals = files.map_unknown_layouts(spark, awkward_dir)
-    assert sorted(row.file_id for row in proposals.collect()) == sorted(row.file_id for row in undetected.collect())
+    assert_same_rows(proposals.select("file_id"), tuples(undetected.select("file_id")))

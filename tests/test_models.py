@@ -16,6 +16,7 @@ from shiftledger.models.forecast import backtest_forecast, forecast_output
 from shiftledger.models.imputation import impute_quantities
 from shiftledger.models.reject_risk import predict_reject_risk
 from shiftledger.plans import estimates, inputs
+from shiftledger.schema import DELIVERY_KEY
 from tests.awkward_tables import MORNING, write_tables
 from tests.support import assert_same_rows, frame, master_frame, tuples
 
@@ -25,7 +26,9 @@ START = datetime.date(2025, 12, 8)
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
 def test_effects_match_the_exact_ridge_solution(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    rows = inputs.history(spark, data_dir).toPandas().dropna(subset=["maquina", "operador"]).query("cantidad > 0")
+    rows = inputs.history(spark, data_dir).toPandas().dropna(subset=["maquina", "operador"]).query(
+        "cantidad > 0"
+    )
     design = pd.get_dummies(rows[["operador", "maquina"]], dtype=float)
     x, y = design.to_numpy(), np.log(rows.cantidad) - np.log(rows.cantidad).mean()
     exact = np.linalg.solve(x.T @ x + 10 * np.eye(x.shape[1]), x.T @ y)
@@ -39,7 +42,9 @@ def test_effects_match_the_exact_ridge_solution(spark, request, tables):
 def test_a_stored_model_predicts_unseen_and_missing_names(spark, tmp_path):
     rows = frame(spark, [("a", 1.0), ("a", 1.0), ("b", 4.0)], "maquina string, y double")
     AdditiveModel.fit(rows, "y", ["maquina"], str(tmp_path), shrinkage=1.0)
-    predicted = AdditiveModel(spark, str(tmp_path)).predict(frame(spark, zip(["b", "new", None]), "maquina string"))
+    predicted = AdditiveModel(spark, str(tmp_path)).predict(
+        frame(spark, zip(["b", "new", None]), "maquina string")
+    )
     assert_same_rows(predicted, [("b", 3.0), ("new", 2.0), (None, 2.0)])
 
 
@@ -50,7 +55,8 @@ def test_imputation_beats_the_mean_on_held_out_lines(spark, medium_dir, tmp_path
     assert np.isfinite(found.estimate).all() and (found.estimate >= 0).all()
     assert not found.duplicated(["report_id", "line_no"]).any()
     assert metrics["held_out_lines"] == found.actual.count() > 1_000
-    assert metrics["mean_absolute_error"] == pytest.approx((found.actual - found.estimate).abs().mean())
+    errors = (found.actual - found.estimate).abs()
+    assert metrics["mean_absolute_error"] == pytest.approx(errors.mean())
     assert metrics["mean_absolute_error"] < 0.5 * metrics["baseline_error"]
 
 
@@ -58,7 +64,8 @@ def test_reject_risk_ranks_held_out_lines_and_is_calibrated(spark, medium_dir, t
     lines = inputs.current_raw(spark, medium_dir, "C")
     predictions, metrics = predict_reject_risk(lines, local_time("2026-03-01"), str(tmp_path))
     found = predictions.toPandas()
-    high, low = found.risk[found.high_rejects].to_numpy(), found.risk[~found.high_rejects].to_numpy()
+    high = found.risk[found.high_rejects].to_numpy()
+    low = found.risk[~found.high_rejects].to_numpy()
     area = (np.sign(high[:, None] - low).mean() + 1) / 2
     assert found.risk.between(0, 1).all()
     assert metrics["area_under_roc"] == pytest.approx(area) and area > 0.8
@@ -66,9 +73,12 @@ def test_reject_risk_ranks_held_out_lines_and_is_calibrated(spark, medium_dir, t
 
 
 @pytest.mark.parametrize(
-    ("model", "layout", "prediction"), [(impute_quantities, "A", "estimate"), (predict_reject_risk, "C", "risk")]
+    ("model", "layout", "prediction"),
+    [(impute_quantities, "A", "estimate"), (predict_reject_risk, "C", "risk")],
 )
-def test_held_out_counts_influence_no_prediction(spark, awkward_dir, tmp_path, model, layout, prediction):
+def test_held_out_counts_influence_no_prediction(
+    spark, awkward_dir, tmp_path, model, layout, prediction
+):
     cut_off = local_time("2026-03-10")
     lines = inputs.current_raw(spark, awkward_dir, layout)
     is_changed = (F.col("received_at") >= cut_off) & F.col("cantidad").isin("10", "20")
@@ -76,7 +86,9 @@ def test_held_out_counts_influence_no_prediction(spark, awkward_dir, tmp_path, m
     assert lines.where(is_changed).count() > 0
 
     before, after = (
-        model(rows, cut_off, str(tmp_path / name)).predictions.select("report_id", "line_no", prediction)
+        model(rows, cut_off, str(tmp_path / name)).predictions.select(
+            "report_id", "line_no", prediction
+        )
         for name, rows in {"before": lines, "after": changed}.items()
     )
     assert all(math.isfinite(row[2]) and row[2] >= 0 for row in tuples(before))
@@ -87,7 +99,8 @@ def test_the_forecast_beats_the_baseline(spark, medium_dir, tmp_path):
     forecasts, metrics = backtest_forecast(inputs.history(spark, medium_dir), START, str(tmp_path))
     found = forecasts.toPandas()
     assert (found.forecast >= 0).all() and set(found.groupby("maquina").size()) == {14}
-    assert metrics["forecast_error"] ** 2 == pytest.approx(((found.forecast - found.actual) ** 2).mean())
+    squared_errors = (found.forecast - found.actual) ** 2
+    assert metrics["forecast_error"] ** 2 == pytest.approx(squared_errors.mean())
     assert metrics["forecast_error"] < 0.9 * metrics["baseline_error"]
 
 
@@ -96,8 +109,12 @@ def test_the_forecast_repeats_a_weekly_schedule_and_ignores_the_future(spark):
         return (str(START + datetime.timedelta(offset)), None, pieces, machine, None, "Mayo")
 
     rows = [record("weekly", -7 * week, 70) for week in range(1, 7)]
-    rows += [record("weekly", 1, 9_000), record("weekly", -20_000, 9_000), record("retired", -29, 5)]
-    rows += [record("scrap", -28, -56), record(None, -1, 5), ("ayer", None, 5, "undated", None, "Mayo")]
+    rows += [
+        record("weekly", 1, 9_000), record("weekly", -20_000, 9_000), record("retired", -29, 5)
+    ]
+    rows += [
+        record("scrap", -28, -56), record(None, -1, 5), ("ayer", None, 5, "undated", None, "Mayo")
+    ]
     next_day = START + datetime.timedelta(1)
     assert_same_rows(
         forecast_output(master_frame(spark, rows), START, days=2),
@@ -110,7 +127,9 @@ def test_the_forecast_repeats_a_weekly_schedule_and_ignores_the_future(spark):
     )
 
 
-def test_schedule_clusters_are_tight_and_each_machine_is_in_its_nearest(spark, medium_dir, tmp_path):
+def test_schedule_clusters_are_tight_and_each_machine_is_in_its_nearest(
+    spark, medium_dir, tmp_path
+):
     profiles = schedules.weekly_profiles(inputs.history(spark, medium_dir))
     found = schedules.cluster_schedules(profiles, str(tmp_path)).toPandas()
     centres = spark.read.parquet(str(tmp_path / "centres")).orderBy("cluster_no").toPandas()
@@ -125,7 +144,10 @@ def test_schedule_clusters_are_tight_and_each_machine_is_in_its_nearest(spark, m
 
 @pytest.mark.parametrize("weekdays", [[0], [0] * 20 + [1, 2, 3]])
 def test_every_distinct_schedule_gets_a_cluster_while_there_are_enough(spark, tmp_path, weekdays):
-    rows = [(str(START + datetime.timedelta(day)), None, 1, f"M-{no}", None, "Mayo") for no, day in enumerate(weekdays)]
+    rows = [
+        (str(START + datetime.timedelta(day)), None, 1, f"M-{no}", None, "Mayo")
+        for no, day in enumerate(weekdays)
+    ]
     profiles = schedules.weekly_profiles(master_frame(spark, rows), min_records=1)
     clustered = schedules.cluster_schedules(profiles, str(tmp_path))
     assert {row.cluster_no for row in clustered.collect()} == set(weekdays)
@@ -137,23 +159,40 @@ def test_planted_faults_rank_first_with_their_reasons(spark, tmp_path):
 
     def report(report_id, lines=30, fecha="2026-02-09", scale=1, operador="Ana Sol"):
         return [
-            (report_id, no, "febrero", MORNING, fecha, "Eje", str(scale * chance.randint(90, 110)), "M-1", operador)
+            (
+                report_id,
+                no,
+                "febrero",
+                MORNING,
+                fecha,
+                "Eje",
+                str(scale * chance.randint(90, 110)),
+                "M-1",
+                operador,
+            )
             for no in range(lines)
         ]
 
-    rows = report(0, scale=100) + report(1, fecha="ayer") + report(2, operador=None) + report(3, lines=900)
+    rows = report(0, scale=100) + report(1, fecha="ayer") + report(2, operador=None) + report(
+        3, lines=900
+    )
     for report_id in range(4, 80):
         rows += report(report_id, lines=chance.randint(25, 35))
     ranked = estimates.flag_unusual_reports(spark, write_tables(tmp_path, {"report_a": rows}))
     assert_same_rows(
         ranked.where("is_unusual OR place <= 4").select("report_id", "reason", "is_unusual"),
-        [(0, "quantity_level", True), (1, "bad_dates", True), (2, "missing_names", True), (3, "size", True)],
+        [
+            (0, "quantity_level", True),
+            (1, "bad_dates", True),
+            (2, "missing_names", True),
+            (3, "size", True),
+        ],
     )
 
 
 def test_every_delivery_gets_a_score_however_odd_its_cells(spark, awkward_dir):
     ranked = estimates.flag_unusual_reports(spark, awkward_dir).toPandas()
-    deliveries = inputs.cells(spark, awkward_dir).select("layout", "report_id", "received_at").distinct()
+    deliveries = inputs.cells(spark, awkward_dir).select(*DELIVERY_KEY).distinct()
     assert sorted(ranked.place) == list(range(1, deliveries.count() + 1))
     assert np.isfinite(ranked.score).all()
 

@@ -43,7 +43,14 @@ def hot_report(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["ingest_sources", "detect_file_layout", "row_reconciliation", "top_worker_rows", "dashboard_cube"]
+    "name",
+    [
+        "ingest_sources",
+        "detect_file_layout",
+        "row_reconciliation",
+        "top_worker_rows",
+        "dashboard_cube",
+    ],
 )
 def test_plans_stay_in_the_jvm_and_small(spark, medium_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, medium_dir))
@@ -60,12 +67,14 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, medium_dir, pl
 
 def test_scans_read_only_the_columns_needed(spark, medium_dir, plan_of):
     plan = plan_of(QUERIES["date_format_profile"](spark, medium_dir))
-    assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {"fecha:string", "dia_de_produccion:string"}
+    columns_read = set(re.findall(r"ReadSchema: struct<(.*)>", plan))
+    assert columns_read == {"fecha:string", "dia_de_produccion:string"}
 
 
 def test_top_rows_are_found_without_a_full_sort(spark, medium_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["preview_head"](spark, medium_dir))
-    assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["top_workers_per_machine"](spark, medium_dir)))
+    per_group = plan_of(QUERIES["top_workers_per_machine"](spark, medium_dir))
+    assert re.search("WindowGroupLimit.*Partial", per_group)
 
 
 def test_a_table_with_enough_splits_is_not_shuffled_for_cleaning(spark, medium_dir, plan_of):

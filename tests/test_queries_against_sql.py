@@ -12,13 +12,22 @@ def test_query_matches_its_sql(spark, chosen_dir, name):
     assert_matches_sql(QUERIES[name](spark, chosen_dir), chosen_dir, sql_for(name))
 
 
-@pytest.mark.parametrize("name", ["ingest_status", "ingest_sources", "sort_by_date", "kpi_by_machine"])
+@pytest.mark.parametrize(
+    "name", ["ingest_status", "ingest_sources", "sort_by_date", "kpi_by_machine"]
+)
 def test_core_queries_on_realistic_tables(spark, medium_dir, name):
     assert_matches_sql(QUERIES[name](spark, medium_dir), medium_dir, sql_for(name))
 
 
 @pytest.mark.parametrize(
-    "name", ["master_summary", "row_reconciliation", "missing_cell_profile", "conform_layout_a", "kpi_by_machine"]
+    "name",
+    [
+        "master_summary",
+        "row_reconciliation",
+        "missing_cell_profile",
+        "conform_layout_a",
+        "kpi_by_machine",
+    ],
 )
 def test_empty_tables(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql_for(name))

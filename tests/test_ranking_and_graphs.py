@@ -48,7 +48,11 @@ def test_positions_over_many_partitions(spark, skewed):
         )
         assert_same_rows(
             ranking.with_position(rows, ["score"], "place", within=["team"]),
-            [(t, s, no) for t, scores in scores_by_team(skewed).items() for no, s in enumerate(scores, 1)],
+            [
+                (t, s, no)
+                for t, scores in scores_by_team(skewed).items()
+                for no, s in enumerate(scores, 1)
+            ],
         )
 
 
@@ -60,7 +64,9 @@ def test_running_totals_over_many_partitions(spark, skewed):
         for score, so_far in zip(scores, itertools.accumulate(scores), strict=True)
     ]
     with as_on_a_cluster(spark):
-        assert_same_rows(ranking.with_running_total(rows, ["score"], "score", "so_far", ["team"]), expected)
+        assert_same_rows(
+            ranking.with_running_total(rows, ["score"], "score", "so_far", ["team"]), expected
+        )
 
 
 def test_exact_quantiles_over_many_partitions(spark, skewed):
@@ -72,14 +78,19 @@ def test_exact_quantiles_over_many_partitions(spark, skewed):
         for team, scores in scores_by_team(tied).items()
     ]
     with as_on_a_cluster(spark):
-        assert_same_rows(ranking.exact_quantiles(frequencies, "score", quantiles, ["team"]), expected)
+        assert_same_rows(
+            ranking.exact_quantiles(frequencies, "score", quantiles, ["team"]), expected
+        )
 
 
 def test_ties_go_to_the_smaller_name_and_zero_totals_have_no_share(spark):
-    rows = [(None, None, 0, machine, worker, "Enero") for machine in "ba" for worker in ("ana", "Zoe")]
+    rows = [
+        (None, None, 0, machine, worker, "Enero") for machine in "ba" for worker in ("ana", "Zoe")
+    ]
     master = master_frame(spark, rows)
     assert_same_rows(
-        kpis.machine_kpis(master), [("a", 1, 0, 2, 0.0, 0, None, None), ("b", 2, 0, 2, 0.0, 0, None, None)]
+        kpis.machine_kpis(master),
+        [("a", 1, 0, 2, 0.0, 0, None, None), ("b", 2, 0, 2, 0.0, 0, None, None)],
     )
     assert tuples(kpis.top_worker_profile(master)) == [("Zoe", 0, 2, 0.0, "a", 0)]
 
@@ -100,16 +111,26 @@ def test_worker_groups_agree_with_comparing_all_pairs(spark):
     def is_one_edit_apart(a, b):
         a, b = sorted((a, b), key=len)
         shortened = [b[:at] + b[at + 1 :] for at in range(len(b))]
-        return a in shortened or any(a[:at] + a[at + 1 :] == rest for at, rest in enumerate(shortened))
+        return a in shortened or any(
+            a[:at] + a[at + 1 :] == rest for at, rest in enumerate(shortened)
+        )
 
     chance = random.Random(4)
     letters = "aábAn\N{GRINNING FACE} "
     names = ["".join(chance.choices(letters, k=chance.randint(1, 7))) for _ in range(250)]
     names += [" ", "x" * 300 + "a", "x" * 300 + "b", "x" * 300 + "ccc"]
-    master = master_frame(spark, [(None, None, no, None, name, "Enero") for no, name in enumerate([None, *names])])
+    master = master_frame(
+        spark, [(None, None, no, None, name, "Enero") for no, name in enumerate([None, *names])]
+    )
 
-    folded = {name: " ".join(name.lower().replace("á", "a").split()) for name in names if name.strip()}
-    links = [(a, b) for a, b in itertools.combinations(folded, 2) if is_one_edit_apart(folded[a], folded[b])]
+    folded = {
+        name: " ".join(name.lower().replace("á", "a").split()) for name in names if name.strip()
+    }
+    links = [
+        (a, b)
+        for a, b in itertools.combinations(folded, 2)
+        if is_one_edit_apart(folded[a], folded[b])
+    ]
     counts, expected = Counter(names), []
     for group in groups_of(folded, links):
         preferred = min(group, key=lambda name: (-counts[name], name))
@@ -128,6 +149,10 @@ def test_staffing_groups_follow_chains_of_regulars(spark):
         ("d", "Ciro"): 5,
         ("e", "a"): 4,
     }
-    rows = [(None, None, no, *pair, "Enero") for pair, count in shifts.items() for no in range(count)]
-    expected = [("a", "a", 3, 3), ("b", "a", 3, 3), ("c", "a", 3, 3), ("d", "d", 1, 0), ("e", "e", 1, 0)]
+    rows = [
+        (None, None, no, *pair, "Enero") for pair, count in shifts.items() for no in range(count)
+    ]
+    expected = [
+        ("a", "a", 3, 3), ("b", "a", 3, 3), ("c", "a", 3, 3), ("d", "d", 1, 0), ("e", "e", 1, 0)
+    ]
     assert_same_rows(staffing_groups(master_frame(spark, rows)), expected)

@@ -1,4 +1,4 @@
-"""Validating and splitting files. All file contents, sound or corrupted, are made up for the tests."""
+"""Validating and splitting files. All contents, sound or corrupted, are made up for the tests."""
 
 import random
 
@@ -51,7 +51,10 @@ def judge(text, layout):
         if not found:
             return "missing_column", []
         positions[field] = found[0]
-    present = [{at: v for at, v in enumerate(cells) if v and v not in MISSING_MARKERS} for cells in records[1:]]
+    present = [
+        {at: v for at, v in enumerate(cells) if v and v not in MISSING_MARKERS}
+        for cells in records[1:]
+    ]
     return "ok", [[cells.get(positions.get(field)) for field in RAW_FIELDS] for cells in present]
 
 
@@ -61,9 +64,12 @@ def scrambled_files(count, length):
         layout = chance.choice(LAYOUTS)
         ends = ["\r\n", "\n", "\r"]
         noise = [layout.delimiter, '"', '""', ',"', "x", "ñ", "NA", " ", "\t", *ends]
-        preamble = "".join(chance.choice(['"t', "", "t,,"]) + chance.choice(ends) for _ in range(layout.preamble_lines))
+        preamble = "".join(
+            chance.choice(['"t', "", "t,,"]) + chance.choice(ends)
+            for _ in range(layout.preamble_lines)
+        )
         header = layout.delimiter.join(layout.headers.values()) + chance.choice(ends)
-        opening = chance.choices([preamble + header, preamble + "\n \n\n" + header, preamble], [8, 1, 1])[0]
+        opening = preamble + chance.choices([header, "\n \n\n" + header, ""], [8, 1, 1])[0]
         yield layout, opening + "".join(chance.choices(noise, k=chance.randrange(length)))
 
 
@@ -73,7 +79,10 @@ def assert_read_like_by_character(register, inbox, files, **scan_options):
     assert {"ok", "malformed"} <= {status for status, _ in judged.values()}
     assert_same_rows(
         report_files.file_statuses(register, inspected).select("file_id", "status", "rows_read"),
-        [(key, status, len(rows) if status == "ok" else None) for key, (status, rows) in judged.items()],
+        [
+            (key, status, len(rows) if status == "ok" else None)
+            for key, (status, rows) in judged.items()
+        ],
     )
     assert_same_rows(
         report_files.scan_records(inspected, **scan_options).select("file_id", *RAW_FIELDS),
@@ -87,7 +96,9 @@ def write_folder(spark, tmp_path, files):
     for name, (layout, content) in files.items():
         entries.append(f"{name},enero,{layout.name}")
         if content is not None:
-            (tmp_path / "inbox" / name).write_bytes(content.encode() if isinstance(content, str) else content)
+            (tmp_path / "inbox" / name).write_bytes(
+                content.encode() if isinstance(content, str) else content
+            )
     (tmp_path / "register.csv").write_text("\n".join(entries))
     return read_register(spark, str(tmp_path / "register.csv")), str(tmp_path / "inbox")
 
@@ -111,22 +122,31 @@ def test_each_status_and_their_precedence(spark):
         ("C", f'"title\r\r\r{HEADER_C}\r{HEADER_C}', "ok", 1),
     ]
     register, inbox = register_and_inbox(spark, [("enero", case[0], case[1]) for case in cases])
-    statuses = report_files.file_statuses(register, report_files.inspect_registered(register, inbox))
-    assert tuples(statuses.orderBy("file_id").select("status", "rows_read")) == [c[2:] for c in cases]
+    statuses = report_files.file_statuses(
+        register, report_files.inspect_registered(register, inbox)
+    )
+    found = tuples(statuses.orderBy("file_id").select("status", "rows_read"))
+    assert found == [case[2:] for case in cases]
 
 
 @pytest.mark.parametrize("share_out_above_bytes", [report_files.SHARE_OUT_ABOVE_BYTES, 0])
 def test_scrambled_files_are_read_like_by_character(spark, monkeypatch, share_out_above_bytes):
     monkeypatch.setattr(report_files, "BLOCK_LINES", 2)
     files = dict(enumerate(scrambled_files(count=1500, length=30)))
-    register, inbox = register_and_inbox(spark, [("", layout.name, text) for layout, text in files.values()])
-    assert_read_like_by_character(register, inbox, files, share_out_above_bytes=share_out_above_bytes)
+    register, inbox = register_and_inbox(
+        spark, [("", layout.name, text) for layout, text in files.values()]
+    )
+    assert_read_like_by_character(
+        register, inbox, files, share_out_above_bytes=share_out_above_bytes
+    )
 
 
 def test_files_in_pieces_are_read_like_by_character(spark, tmp_path):
     files = {f"{no}.csv": file for no, file in enumerate(scrambled_files(count=120, length=120))}
     register, folder = write_folder(spark, tmp_path, files)
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.maxPartitionNum": "8"}
+    tiny_splits = {
+        "spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.maxPartitionNum": "8"
+    }
     with settings(spark, tiny_splits):
         inbox = read_inbox(spark, folder, whole_file_bytes=80, piece_lines=3)
         assert inbox.where("piece_no >= 100").count() > 100
@@ -141,15 +161,25 @@ def test_one_bad_piece_rejects_its_file_and_layouts_are_detected_in_pieces(spark
         "small.csv": (LAYOUT_A, f"{HEADER_A}\n1"),
     }
     _, folder = write_folder(spark, tmp_path, files)
-    detected = report_files.detect_layouts(read_inbox(spark, folder, whole_file_bytes=80, piece_lines=5))
+    detected = report_files.detect_layouts(
+        read_inbox(spark, folder, whole_file_bytes=80, piece_lines=5)
+    )
     assert_same_rows(
         report_files.count_records(detected, "layout"),
-        [("sound.csv", "C", "ok", 20), ("late_byte.csv", None, "no_layout", None), ("small.csv", "A", "ok", 1)],
+        [
+            ("sound.csv", "C", "ok", 20),
+            ("late_byte.csv", None, "no_layout", None),
+            ("small.csv", "A", "ok", 1),
+        ],
     )
 
 
 def test_a_folder_tells_empty_files_from_missing_ones(spark, tmp_path):
-    files = {"no bytes+%.csv": (LAYOUT_A, ""), "lost.csv": (LAYOUT_A, None), "a b+[1].csv": (LAYOUT_A, HEADER_A)}
+    files = {
+        "no bytes+%.csv": (LAYOUT_A, ""),
+        "lost.csv": (LAYOUT_A, None),
+        "a b+[1].csv": (LAYOUT_A, HEADER_A),
+    }
     register, folder = write_folder(spark, tmp_path, files)
     inspected = report_files.inspect_registered(register, read_inbox(spark, folder))
     assert_same_rows(
@@ -178,18 +208,28 @@ def test_a_new_layout_is_only_data(spark):
     headers = dict(zip(RECORD_COLUMNS, ["Day", "Part", "Made", "Cell", "Who"], strict=True))
     layouts = [*LAYOUTS, Layout("US", headers, delimiter="\t", preamble_lines=1, date_hint="M/D/Y")]
     files = [
-        ("", "US", 'Plant 9\nWho\tDay\tPart\tMade\tCell\nAl\t05/02/2026\t"a\tb"\t3 pcs\tCNC 1\n\t\n'),
+        (
+            "",
+            "US",
+            'Plant 9\nWho\tDay\tPart\tMade\tCell\nAl\t05/02/2026\t"a\tb"\t3 pcs\tCNC 1\n\t\n',
+        ),
         ("", "A", f"{HEADER_A}\n05/02/2026"),
     ]
     inspected = report_files.inspect_registered(*register_and_inbox(spark, files), layouts)
     records = clean_records(report_files.scan_records(inspected, layouts), layouts)
     assert_same_rows(
         records.select(*RECORD_COLUMNS),
-        [("2026-05-02", "A\tB", 3, "CNC-1", "Al"), (None, None, 0, None, None), ("2026-02-05", None, 0, None, None)],
+        [
+            ("2026-05-02", "A\tB", 3, "CNC-1", "Al"),
+            (None, None, 0, None, None),
+            ("2026-02-05", None, 0, None, None),
+        ],
     )
 
 
-@pytest.mark.parametrize("fault", [{"headers": {}}, {"delimiter": '"'}, {"delimiter": "d"}, {"preamble_lines": -1}])
+@pytest.mark.parametrize(
+    "fault", [{"headers": {}}, {"delimiter": '"'}, {"delimiter": "d"}, {"preamble_lines": -1}]
+)
 def test_an_unusable_layout_is_refused(fault):
     with pytest.raises(ValueError):
         Layout(**{"name": "X", "headers": LAYOUT_A.headers, **fault})

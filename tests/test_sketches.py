@@ -15,11 +15,16 @@ DISTINCT_COUNTS = """
            count(DISTINCT operador), count(DISTINCT master_history)
     FROM master_history GROUP BY ROLLUP (origen)
 """
+QUANTITIES = """
+    SELECT maquina, list(cantidad) FROM master_history WHERE maquina IS NOT NULL GROUP BY maquina
+"""
 
 
 def test_distinct_counts_are_within_five_percent(spark, medium_dir, awkward_dir, empty_dir):
     for data_dir in (medium_dir, awkward_dir, empty_dir):
-        found = {row[0]: row[1:] for row in estimates.approx_distinct_counts(spark, data_dir).collect()}
+        found = {
+            row[0]: row[1:] for row in estimates.approx_distinct_counts(spark, data_dir).collect()
+        }
         exact = {row[0]: row[1:] for row in run_sql(data_dir, DISTINCT_COUNTS)[1]}
         assert found.keys() == exact.keys()
         for origen, (rows_read, *counts) in exact.items():
@@ -28,18 +33,24 @@ def test_distinct_counts_are_within_five_percent(spark, medium_dir, awkward_dir,
 
 
 def test_records_that_differ_only_in_where_null_stands_are_distinct(spark):
-    rows = [("x", None, 1, None, None, "Mayo"), (None, "x", 1, None, None, "Mayo"), (None, "", 1, None, None, "Mayo")]
+    rows = [
+        ("x", None, 1, None, None, "Mayo"),
+        (None, "x", 1, None, None, "Mayo"),
+        (None, "", 1, None, None, "Mayo"),
+    ]
     counts = sketches.estimate_distinct(sketches.distinct_sketches(master_frame(spark, rows)))
     assert_same_rows(counts, [("Mayo", 3, 2, 0, 0, 3), (None, 3, 2, 0, 0, 3)])
 
 
 def test_quantiles_are_within_half_a_percent_of_the_rows(spark, medium_dir):
-    statement = "SELECT maquina, list(cantidad) FROM master_history WHERE maquina IS NOT NULL GROUP BY 1"
-    quantities = {machine: np.array(values) for machine, values in run_sql(medium_dir, statement)[1]}
+    quantities = {
+        machine: np.array(values) for machine, values in run_sql(medium_dir, QUANTITIES)[1]
+    }
     found = estimates.approx_quantity_quantiles(spark, medium_dir).collect()
-    assert {row.maquina: row.rows_read for row in found} == {m: len(v) for m, v in quantities.items()}
+    assert sorted(row.maquina for row in found) == sorted(quantities)
     for row in found:
         values = quantities[row.maquina]
+        assert row.rows_read == len(values)
         for name, share in sketches.QUANTILES.items():
             assert row[name] in values
             assert (values < row[name]).sum() <= (share + 0.005) * len(values) + 1
@@ -52,17 +63,25 @@ def test_frequent_values_stand_out_from_far_more_values_than_counters(spark):
     values = [*counts.elements(), *[None] * 9_000]
     random.Random(6).shuffle(values)
 
-    found = sketches.frequent_values(frame(spark, zip(values), "producto string"), "producto").collect()
+    products = frame(spark, zip(values), "producto string")
+    found = sketches.frequent_values(products, "producto").collect()
     assert {row.producto for row in found} == {"hot", "", "just enough"}
     for product, estimate, rows_read in found:
         assert rows_read == 150_000 and abs(estimate - counts[product]) <= 150
 
 
 def test_frequent_products_of_few_or_no_rows_are_exact(spark, awkward_dir, empty_dir):
-    counts = Counter(row.producto for row in inputs.records(spark, awkward_dir).dropna(subset="producto").collect())
+    counts = Counter(
+        row.producto
+        for row in inputs.records(spark, awkward_dir).dropna(subset="producto").collect()
+    )
     assert_same_rows(
         estimates.approx_frequent_products(spark, awkward_dir),
-        [(product, count, counts.total()) for product, count in counts.items() if 200 * count >= counts.total()],
+        [
+            (product, count, counts.total())
+            for product, count in counts.items()
+            if 200 * count >= counts.total()
+        ],
     )
     assert estimates.approx_frequent_products(spark, empty_dir).isEmpty()
 
@@ -79,13 +98,20 @@ def test_the_audit_sample_is_exact_in_size_fair_and_repeatable(spark, medium_dir
         assert set(drawn.source_rows) == {len(source)}
         for column in ("cantidad", "fecha"):
             everyone, chosen = (np.sort(rows[column].dropna()) for rows in (source, drawn))
-            shares = [np.searchsorted(values, everyone, "right") / len(values) for values in (everyone, chosen)]
+            shares = [
+                np.searchsorted(values, everyone, "right") / len(values)
+                for values in (everyone, chosen)
+            ]
             assert np.abs(shares[0] - shares[1]).max() <= 3 / math.sqrt(size)
     with as_on_a_cluster(spark):
         assert_same_rows(sampling.audit_sample(history.repartition(5)), tuples(sample))
 
 
 def test_a_tiny_source_still_gets_one_pick(spark):
-    rows = [(None, None, no, None, None, origen) for origen, n in {"a": 1, "b": 50, "c": 51}.items() for no in range(n)]
+    rows = [
+        (None, None, no, None, None, origen)
+        for origen, n in {"a": 1, "b": 50, "c": 51}.items()
+        for no in range(n)
+    ]
     sample = sampling.audit_sample(master_frame(spark, rows))
     assert_same_rows(sample.select("origen", "pick_no"), [("a", 1), ("b", 1), ("c", 1), ("c", 2)])

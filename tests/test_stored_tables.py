@@ -43,8 +43,12 @@ def test_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path)
     for load_no in range(6):
         *written, removed = chance.sample(["a", "b", "c", "", None], 3)
         rows = dict.fromkeys(written, load_no)
-        table.commit(load_no, frame(spark, rows.items(), schema), frame(spark, [(removed,)], "name string"))
-        states.append({name: value for name, value in (states[-1] | rows).items() if name != removed})
+        table.commit(
+            load_no, frame(spark, rows.items(), schema), frame(spark, [(removed,)], "name string")
+        )
+        states.append(
+            {name: value for name, value in (states[-1] | rows).items() if name != removed}
+        )
     for load_no, state in enumerate(states):
         assert_same_rows(table.read(before=load_no), state.items())
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 2
@@ -57,7 +61,9 @@ def test_keyed_table_refuses_a_load_from_the_past(spark, tmp_path):
         table.commit(4, spark.range(1))
 
 
-def test_a_stopped_merge_leaves_the_old_master_and_a_rerun_completes_it(spark, tmp_path, monkeypatch):
+def test_a_stopped_merge_leaves_the_old_master_and_a_rerun_completes_it(
+    spark, tmp_path, monkeypatch
+):
     master = incremental.master_table(spark, str(tmp_path))
     incremental.merge_records(master, master_frame(spark, [OLD, BLANK]), 1)
     untouched = files_in(tmp_path)
@@ -74,7 +80,9 @@ def test_a_stopped_merge_leaves_the_old_master_and_a_rerun_completes_it(spark, t
     assert untouched.items() <= files_in(tmp_path).items()
 
 
-def test_upserts_do_not_depend_on_how_lines_are_split_ordered_or_replayed(spark, awkward_dir, tmp_path):
+def test_upserts_do_not_depend_on_how_lines_are_split_ordered_or_replayed(
+    spark, awkward_dir, tmp_path
+):
     table = incremental.current_lines_table(spark, str(tmp_path))
     records = workspace.stage(inputs.records(spark, awkward_dir))
     part = F.pmod(F.hash("report_id", "received_at", "line_no"), 3)
@@ -125,6 +133,11 @@ def test_a_restarted_load_keeps_to_its_files_and_never_reads_one_twice(spark, tm
     assert [loader.load(spoiled), loader.load(spoiled)] == [2, 3]
     assert_same_rows(
         loader.ledger.read(),
-        [(0, "ok", 2, 2, 1), (1, "ok", 1, 10, 2), (2, "missing_column", 0, 0, 2), (3, "ok", 1, 100, 3)],
+        [
+            (0, "ok", 2, 2, 1),
+            (1, "ok", 1, 10, 2),
+            (2, "missing_column", 0, 0, 2),
+            (3, "ok", 1, 100, 3),
+        ],
     )
     assert loader.records.read().count() == 4

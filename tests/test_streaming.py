@@ -51,9 +51,10 @@ def deliver_and_crash(deliver, monkeypatch):
         raise OSError("power cut")
 
     def run(job, rows):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch:
             patch.setattr(filesystem, "touch", touch_and_die)
-            deliver(job, rows)
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                deliver(job, rows)
 
     return run
 
@@ -70,7 +71,10 @@ def test_a_date_far_ahead_closes_no_day(deliver):
     days = deliver(kpis.daily_output, [line(cantidad=5, hours=1), line(hours=700)])
     assert_same_rows(
         days,
-        [("M-1", datetime.date(2026, 2, 9), 15, 2, after(700)), ("M-1", datetime.date(2062, 1, 1), 10, 1, after(0))],
+        [
+            ("M-1", datetime.date(2026, 2, 9), 15, 2, after(700)),
+            ("M-1", datetime.date(2062, 1, 1), 10, 1, after(0)),
+        ],
     )
 
 
@@ -99,16 +103,22 @@ def test_a_late_arrival_unites_two_runs(deliver):
     assert_same_rows(runs, [("M-1", after(0), after(96), 3)])
 
 
-def test_bad_files_are_listed_and_do_not_stop_the_ingest(spark, tmp_path, deliver, deliver_and_crash):
+def test_bad_files_are_listed_and_do_not_stop_the_ingest(
+    spark, tmp_path, deliver, deliver_and_crash
+):
     # Made-up files: one that is not UTF-8, and two with the same record.
     sound = "Fecha,Producto,Cantidad,Maquina,Operador\n,eje,3"
-    register, inbox = register_and_inbox(spark, [("enero", "A", text) for text in (b"\xff", sound, sound)])
+    register, inbox = register_and_inbox(
+        spark, [("enero", "A", text) for text in (b"\xff", sound, sound)]
+    )
 
     def job(arrivals, folder):
         return master.ingest_files(register, arrivals, folder)
 
     assert deliver(job, inbox.where("file_id = 0")).isEmpty()
     deliver_and_crash(job, inbox.where("file_id = 1"))
-    assert_same_rows(deliver(job, inbox.where("file_id = 2")), [(None, "Eje", 3, None, None, "Enero")])
+    assert_same_rows(
+        deliver(job, inbox.where("file_id = 2")), [(None, "Eje", 3, None, None, "Enero")]
+    )
     rejected = master.rejected_files(register, str(tmp_path / "job"))
     assert_same_rows(rejected.read(), [(0, "0.csv", "bad_encoding", 0)])
