@@ -15,6 +15,11 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def is_local(spark: SparkSession, location: str) -> bool:
+    file_system, _ = _resolve(spark, location)
+    return file_system.getUri().getScheme() == "file"
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

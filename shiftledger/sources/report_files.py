@@ -105,10 +105,15 @@ def scan_records(
     csv, body = dialect(layouts), F.col("body")
     accepted = inspected.where(F.col("status") == OK)
     is_large = F.col("byte_count") > share_out_above_bytes
-    blocks = accepted.where(is_large).withColumn("body", F.explode(csv.blocks(body, BLOCK_LINES)))
+    blocks = (
+        accepted.where(is_large)
+        .select("*", F.posexplode(csv.blocks(body, BLOCK_LINES)).alias("block_no", "block"))
+        .withColumn("body", F.col("block"))
+        .drop("block")
+    )
     records = (
         accepted.where(~is_large)
-        .unionByName(blocks.hint("rebalance"))
+        .unionByName(blocks.repartition("file_id", "block_no").drop("block_no"))
         .withColumn("record", F.explode(csv.records(body)))
         .withColumn("cells", csv.cells(F.col("record")))
     )

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as reports arrive.
 
 Reports come weeks late and copies come months apart, and all of them must count. No job therefore
-sets a watermark. State is keyed by record or by day, so that no one key's state can grow large.
+sets a watermark. State is keyed by record or period, so that no one key's state can grow large.
 """

@@ -3,50 +3,57 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.operators.conform import union_all
-from shiftledger.operators.deliveries import in_deliveries, latest_deliveries
+from shiftledger.operators.joins import join_on_values
 from shiftledger.schema import DELIVERY_KEY, REPORT_KEY
-from shiftledger.sources.store import KeyedTable
-from shiftledger.sources.workspace import checkpoint
-from shiftledger.streaming.job import StreamingJob, store_batch, table_for
+from shiftledger.sources.store import KeyedTable, LoadTable
+from shiftledger.streaming.counting import accumulated, first_copies
+from shiftledger.streaming.job import StreamingJob, store_batch
 
 _PAIR = ["origen", "maquina"]
-_FIGURES = ("total_piezas", "registros")
 _TOTALS_SCHEMA = "origen string, maquina string, total_piezas bigint, registros bigint"
+_DELIVERY_SCHEMA = "layout string, report_id bigint, received_at timestamp_ntz"
 
 
 def corrected_totals(records: DataFrame, folder: str) -> StreamingJob:
     """Pieces and lines per source and machine, over the latest delivery of each report.
 
-    The stream sums each delivery's lines per source and machine. For the reports that a batch
+    Each batch stores what its new lines contribute, summed per delivery. For the reports that it
     touches, the totals then lose what was current before it and gain what is current after it.
     """
-    contribution_key = [*DELIVERY_KEY, *_PAIR]
-    changes = (
-        records.select(*contribution_key, "line_no", "cantidad")
-        .dropDuplicates([*DELIVERY_KEY, "line_no"])
-        .groupBy(*contribution_key)
-        .agg(F.sum("cantidad").alias("total_piezas"), F.count("*").alias("registros"))
+    spark = records.sparkSession
+    totals = KeyedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, _PAIR)
+    contributions = LoadTable(
+        spark, f"{folder}/contributions", f"{_DELIVERY_SCHEMA}, {_TOTALS_SCHEMA}"
     )
-    contributions = table_for(changes, contribution_key, folder, "contributions")
-    totals = KeyedTable(records.sparkSession, f"{folder}/totals", _TOTALS_SCHEMA, _PAIR)
 
-    def current(reports: DataFrame, before: int, sign: int) -> DataFrame:
-        rows = contributions.read(before, among=reports)
-        signed = [(F.col(name) * sign).alias(name) for name in _FIGURES]
-        return in_deliveries(rows, latest_deliveries(rows)).select(*_PAIR, *signed)
-
-    def apply_batch(changed: DataFrame, batch_no: int) -> None:
-        store_batch(contributions, changed, batch_no)
+    def apply_batch(new_lines: DataFrame, batch_no: int) -> None:
+        added = new_lines.groupBy(*DELIVERY_KEY, *_PAIR).agg(
+            F.sum("cantidad").alias("total_piezas"), F.count("*").alias("registros")
+        )
+        store_batch(contributions, added, batch_no)
         reports = contributions.read_load(batch_no).select(*REPORT_KEY).distinct()
-        moves = [current(reports, batch_no, -1), current(reports, batch_no + 1, +1)]
-        differences = checkpoint(_summed(moves).where(F.col("maquina").isNotNull()))
-        updated = _summed([differences, totals.read(batch_no, among=differences.select(*_PAIR))])
+        touched = contributions.read().join(reports, list(REPORT_KEY), "left_semi")
+
+        updated = accumulated(totals, _net_changes(touched, batch_no), batch_no)
         is_gone = F.col("registros") == 0
         totals.commit(batch_no, updated.where(~is_gone), removed=updated.where(is_gone))
 
+    changes = first_copies(records, [*DELIVERY_KEY, "line_no", *_PAIR, "cantidad"])
     return StreamingJob(changes, apply_batch, totals.read, folder)
 
 
-def _summed(parts: list[DataFrame]) -> DataFrame:
-    return union_all(parts).groupBy(*_PAIR).agg(*(F.sum(name).alias(name) for name in _FIGURES))
+def _net_changes(contributions: DataFrame, batch_no: int) -> DataFrame:
+    received_at, was_known = F.col("received_at"), F.col("load_no") < batch_no
+    latest = contributions.groupBy(*REPORT_KEY).agg(
+        F.max(received_at).alias("latest_now"),
+        F.max(F.when(was_known, received_at)).alias("latest_before"),
+    )
+    is_current = received_at == F.col("latest_now")
+    was_current = was_known & (received_at == F.col("latest_before"))
+    sign = is_current.cast("int") - was_current.cast("int")
+    return (
+        join_on_values(contributions, latest, REPORT_KEY)
+        .where(F.col("maquina").isNotNull() & (sign != 0))
+        .groupBy(*_PAIR)
+        .agg(*(F.sum(sign * F.col(name)).alias(name) for name in ("total_piezas", "registros")))
+    )

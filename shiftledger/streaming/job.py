@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftledger.sources import filesystem
 from shiftledger.sources.store import KeyedTable, LoadTable
 
 # State outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
@@ -17,6 +18,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk Spark's default starts several processes for each checkpoint file, and adds a
+# second checksum to the one that Hadoop keeps.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -45,7 +55,9 @@ class StreamingJob:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply_batch)
         )
-        with _defaults(self.changes.sparkSession, STATE_SETTINGS):
+        spark = self.changes.sparkSession
+        disk_settings = LOCAL_DISK_SETTINGS if filesystem.is_local(spark, self.folder) else {}
+        with _defaults(spark, STATE_SETTINGS | disk_settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -56,14 +68,10 @@ class StreamingJob:
 
 def upsert_job(changes: DataFrame, key: list[str], folder: str, name: str) -> StreamingJob:
     """A job that mirrors a streaming aggregation in the table `<folder>/<name>`."""
-    table = table_for(changes, key, folder, name)
+    table = KeyedTable(changes.sparkSession, f"{folder}/{name}", changes.schema, key)
     return StreamingJob(changes, lambda rows, no: store_batch(table, rows, no), table.read, folder)
 
 
-def table_for(changes: DataFrame, key: list[str], folder: str, name: str) -> KeyedTable:
-    return KeyedTable(changes.sparkSession, f"{folder}/{name}", changes.schema, key)
-
-
 def store_batch(table: LoadTable, rows: DataFrame, batch_no: int) -> None:
     """Commit a batch of a stateful stream, evaluating it exactly once."""
     if table.has(batch_no):

@@ -3,40 +3,53 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.operators.conform import deduplicate
-from shiftledger.operators.kpis import most_first, output_by
+from shiftledger.operators.kpis import most_first, output_by, with_mean
 from shiftledger.operators.ranking import top_rows_per_group
 from shiftledger.operators.trends import with_work_day
-from shiftledger.sources.store import LoadTable
-from shiftledger.streaming.job import StreamingJob, store_batch, table_for, upsert_job
+from shiftledger.schema import MASTER_COLUMNS
+from shiftledger.sources.store import KeyedTable, LoadTable
+from shiftledger.streaming.counting import accumulated, first_copies, sightings
+from shiftledger.streaming.job import StreamingJob
 
-_BOARD_SCHEMA = "origen string, place int, operador string, total_piezas bigint, registros bigint"
+_TOTALS = "total_piezas bigint, registros bigint"
 
 
 def machine_kpis(records: DataFrame, folder: str) -> StreamingJob:
     """Pieces, records and their mean per machine. A record counts once, however often it comes."""
-    totals = output_by(deduplicate(records), ["maquina"])
-    return upsert_job(totals, ["maquina"], folder, "machine_kpis")
+    schema = f"maquina string, {_TOTALS}, promedio double"
+    table = KeyedTable(records.sparkSession, f"{folder}/machine_kpis", schema, ["maquina"])
+
+    def apply_batch(new_records: DataFrame, batch_no: int) -> None:
+        totals = accumulated(table, output_by(new_records, table.key), batch_no)
+        table.commit(batch_no, with_mean(totals))
+
+    return StreamingJob(first_copies(records, MASTER_COLUMNS), apply_batch, table.read, folder)
 
 
 def daily_output(records: DataFrame, folder: str) -> StreamingJob:
-    """Output per machine and production day; a late record corrects the day it belongs to."""
+    """Output per machine and production day; a late record corrects the day it belongs to.
+
+    Only a record's first copy counts towards the output, but every copy is an arrival.
+    """
     key = ["maquina", "work_day"]
-    # Only a record's first copy counts towards the output, but every copy is an arrival.
-    counted = with_work_day(deduplicate(records)).select(*key, "cantidad")
-    arrivals = with_work_day(records).select(*key, "received_at")
-    is_known = F.col("maquina").isNotNull() & F.col("work_day").isNotNull()
-    days = (
-        counted.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            F.sum("cantidad").alias("total_piezas"),
-            F.count(F.when(is_known, F.col("cantidad"))).alias("registros"),
-            F.max("received_at").alias("last_received_at"),
+    schema = f"maquina string, work_day date, {_TOTALS}, last_received_at timestamp_ntz"
+    table = KeyedTable(records.sparkSession, f"{folder}/daily_output", schema, key)
+    seen = sightings(records, MASTER_COLUMNS, F.max("received_at").alias("received_at"))
+
+    def apply_batch(arrived: DataFrame, batch_no: int) -> None:
+        days = (
+            with_work_day(arrived)
+            .dropna(subset=key)
+            .groupBy(*key)
+            .agg(
+                F.sum(F.when(F.col("is_new"), F.col("cantidad"))).alias("total_piezas"),
+                F.count_if("is_new").alias("registros"),
+                F.max("received_at").alias("last_received_at"),
+            )
         )
-        .where(F.col("registros") > 0)
-    )
-    return upsert_job(days, key, folder, "daily_output")
+        table.commit(batch_no, accumulated(table, days, batch_no, last_received_at=F.max))
+
+    return StreamingJob(seen, apply_batch, table.read, folder)
 
 
 def worker_leaderboard(records: DataFrame, folder: str, places: int = 10) -> StreamingJob:
@@ -45,16 +58,16 @@ def worker_leaderboard(records: DataFrame, folder: str, places: int = 10) -> Str
     All workers' totals are kept, since a negative quantity can push one off the board and let
     another on.
     """
-    key = ["origen", "operador"]
-    changes = output_by(deduplicate(records), key)
-    totals = table_for(changes, key, folder, "worker_totals")
-    boards = LoadTable(records.sparkSession, f"{folder}/leaderboard", _BOARD_SCHEMA)
-
-    def apply_batch(changed: DataFrame, batch_no: int) -> None:
-        store_batch(totals, changed, batch_no)
-        best = top_rows_per_group(
-            totals.read(), most_first("operador"), places, "place", ["origen"]
-        )
-        boards.commit(batch_no, best)
+    spark, key = records.sparkSession, ["origen", "operador"]
+    worker = f"operador string, {_TOTALS}"
+    totals = KeyedTable(spark, f"{folder}/worker_totals", f"origen string, {worker}", key)
+    boards = LoadTable(spark, f"{folder}/leaderboard", f"origen string, place int, {worker}")
+
+    def apply_batch(new_records: DataFrame, batch_no: int) -> None:
+        totals.commit(batch_no, accumulated(totals, output_by(new_records, key), batch_no))
+        order = most_first("operador")
+        board = top_rows_per_group(totals.read(), order, places, "place", ["origen"])
+        boards.commit(batch_no, board)
 
+    changes = first_copies(records, MASTER_COLUMNS)
     return StreamingJob(changes, apply_batch, boards.read_last_load, folder)

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from shiftledger.functions.dates import read_date
 from shiftledger.functions.names import normalize_machine
 from shiftledger.functions.quantities import holds_letters
-from shiftledger.sources.store import KeyedTable
+from shiftledger.sources.store import KeyedTable, LoadTable
 from shiftledger.sources.workspace import checkpoint
-from shiftledger.streaming.job import StreamingJob, store_batch, table_for, upsert_job
+from shiftledger.streaming.counting import first_copies
+from shiftledger.streaming.job import StreamingJob, store_batch, upsert_job
 
 _RUN_KEY = ["maquina", "run_start"]
 _RUN_SCHEMA = "maquina string, run_start timestamp_ntz, run_end timestamp_ntz, arrivals bigint"
+_SLOT_SCHEMA = f"slot timestamp_ntz, {_RUN_SCHEMA}"
 
 
 def feed_quality(
@@ -36,47 +38,45 @@ def feed_quality(
 def reporting_runs(raw: DataFrame, folder: str, gap_hours: int = 48) -> StreamingJob:
     """Track the runs in which reports on a machine arrive no more than `gap_hours` apart.
 
-    The stream sums up arrivals in slots as long as the gap, so a run never breaks inside a slot.
-    After each batch, the runs of the machines it touched are put together again from their slots.
+    Each batch stores its new arrivals summed up in slots as long as the gap, inside which no run
+    can break. The runs of the machines it touched are then put together again from their slots.
     That lets a late arrival unite two runs, and costs a busy machine no more than a quiet one.
     """
-    slot = F.window("received_at", f"{gap_hours} hours")
-    changes = (
-        raw.where(F.col("maquina").isNotNull())
-        .select(normalize_machine(F.col("maquina")).alias("maquina"), "received_at")
-        .distinct()
-        .groupBy("maquina", slot.alias("slot"))
-        .agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.count("*").alias("arrivals"),
-        )
-        .withColumn("slot", F.col("slot.start"))
-    )
-    slots = table_for(changes, ["maquina", "slot"], folder, "arrival_slots")
+    slots = LoadTable(raw.sparkSession, f"{folder}/arrival_slots", _SLOT_SCHEMA)
     runs = KeyedTable(raw.sparkSession, f"{folder}/runs", _RUN_SCHEMA, _RUN_KEY)
 
-    def apply_batch(changed: DataFrame, batch_no: int) -> None:
-        store_batch(slots, changed, batch_no)
+    def apply_batch(new_arrivals: DataFrame, batch_no: int) -> None:
+        instants = new_arrivals.select(
+            "maquina",
+            F.window("received_at", f"{gap_hours} hours")["start"].alias("slot"),
+            F.col("received_at").alias("run_start"),
+            F.col("received_at").alias("run_end"),
+            F.lit(1).alias("arrivals"),
+        )
+        store_batch(slots, _united(instants, "slot"), batch_no)
+
         machines = slots.read_load(batch_no).select("maquina").distinct()
-        rebuilt = checkpoint(_join_slots(slots.read(among=machines), gap_hours))
+        touched = _united(slots.read().join(machines, "maquina", "left_semi"), "slot")
+        rebuilt = checkpoint(_united(_with_run_no(touched, gap_hours), "run_no"))
         absorbed = runs.read(batch_no, among=machines).join(rebuilt, _RUN_KEY, "left_anti")
         runs.commit(batch_no, rebuilt, removed=absorbed)
 
+    named = raw.dropna(subset="maquina").withColumn("maquina", normalize_machine(F.col("maquina")))
+    changes = first_copies(named, ["maquina", "received_at"])
     return StreamingJob(changes, apply_batch, runs.read, folder)
 
 
-def _join_slots(slots: DataFrame, gap_hours: int) -> DataFrame:
+def _with_run_no(slots: DataFrame, gap_hours: int) -> DataFrame:
     so_far = Window.partitionBy("maquina").orderBy("slot")
     gap = F.make_dt_interval(hours=F.lit(gap_hours))
-    follows_silence = F.col("first_at") > F.lag("last_at").over(so_far) + gap
-    return (
-        slots.withColumn("follows_silence", follows_silence)
-        .withColumn("run_no", F.count_if("follows_silence").over(so_far))
-        .groupBy("maquina", "run_no")
-        .agg(
-            F.min("first_at").alias("run_start"),
-            F.max("last_at").alias("run_end"),
-            F.sum("arrivals").alias("arrivals"),
-        )
+    follows_silence = F.col("run_start") > F.lag("run_end").over(so_far) + gap
+    marked = slots.withColumn("follows_silence", follows_silence)
+    return marked.withColumn("run_no", F.count_if("follows_silence").over(so_far))
+
+
+def _united(spans: DataFrame, by: str) -> DataFrame:
+    return spans.groupBy("maquina", by).agg(
+        F.min("run_start").alias("run_start"),
+        F.max("run_end").alias("run_end"),
+        F.sum("arrivals").alias("arrivals"),
     )
