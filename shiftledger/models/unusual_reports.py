@@ -94,8 +94,12 @@ def _unknown_names(lines: DataFrame) -> DataFrame:
 
 
 def _level_deviation(name: str, least_spread: float) -> Column:
+    """The distance from the median. A mean over unusually few lines may stray further by chance."""
     low, median, high = (F.col(f"usual_{name}")[index] for index in range(3))
     spread = F.greatest((high - low) / _QUARTILE_RANGE_IN_SIGMAS, F.lit(least_spread))
+    if name != "size":
+        shortness = F.exp(F.col("usual_size")[1]) / F.col("lines")
+        spread *= F.sqrt(F.greatest(shortness, F.lit(1.0)))
     return F.abs(F.col(name) - median) / spread
 
 

@@ -4,6 +4,7 @@ The files that do load are the training data: they show which words begin the na
 machines and workers, and which headers mark columns that nobody needs.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +19,8 @@ from shiftledger.layouts import LAYOUT_A, LAYOUT_C, LAYOUTS, Layout
 from shiftledger.operators.conform import clean_records
 from shiftledger.operators.joins import join_on_values
 from shiftledger.schema import RAW_FIELDS, RECORD_COLUMNS
-from shiftledger.sources.report_files import OK, detect_layouts, scan_records
-from shiftledger.sources.workspace import checkpoint
+from shiftledger.sources.report_files import OK, detect_layouts, scan_records, split_records
+from shiftledger.sources.workspace import stage
 
 DELIMITERS = (",", ";", "\t", "|")
 NAME_FIELDS = ("producto", "maquina", "operador")
@@ -36,7 +37,7 @@ def propose_layouts(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     the proposed columns, whose content looks like their field. `finding` is "readable" if the
     proposal would load the file, else "no_table", "malformed" or "missing_column".
     """
-    return _propose(inbox, layouts).drop("names", "body")
+    return _propose(inbox, layouts).drop("names", "body", "byte_count")
 
 
 def recover_records(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -44,26 +45,21 @@ def recover_records(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     fields = {
         field: null_if_missing(F.try_element_at("cells", f"{field}_column")) for field in RAW_FIELDS
     }
-    cleaned_like = F.when(F.col("rechazada_column").isNull(), LAYOUT_A.name).otherwise(
-        LAYOUT_C.name
-    )
-    raw = (
-        _propose(inbox, layouts)
-        .where(F.col("finding") == "readable")
-        .withColumn("record", F.explode(_csv().records(F.col("body"))))
-        .withColumn("cells", _csv().cells(F.col("record")))
-        .withColumns({**fields, "layout": cleaned_like})
-    )
+    has_rejects = F.col("rechazada_column").isNotNull()
+    cleaned_like = F.when(has_rejects, LAYOUT_C.name).otherwise(LAYOUT_A.name)
+    readable = _propose(inbox, layouts).where(F.col("finding") == "readable")
+    raw = split_records(stage(readable), _csv()).withColumns({**fields, "layout": cleaned_like})
     return clean_records(raw).select("file_id", *RECORD_COLUMNS)
 
 
 def _propose(inbox: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     files = inbox.select("file_id", "file_bytes", F.col("file_bytes").alias("raw"))
-    detected = detect_layouts(files, layouts)
-    unknown = detected.where(F.col("status") != OK).select("file_id", "raw")
-    known = detected.where(F.col("status") == OK).drop("raw")
+    is_known = F.col("status") == OK
+    unknown_bytes = F.when(~is_known, F.col("raw"))
+    detected = stage(detect_layouts(files, layouts).withColumn("raw", unknown_bytes))
+    known = detected.where(is_known).drop("raw")
 
-    tables = checkpoint(_find_tables(checkpoint(_decode(unknown))))
+    tables = stage(_find_tables(_decode(detected.where(~is_known))))
     columns = _describe_columns(tables, _vocabulary(known, layouts))
     mappings = _assign_fields(columns, known, layouts)
 
@@ -104,27 +100,30 @@ def _decode(files: DataFrame) -> DataFrame:
         .otherwise(octets)
     )
     return files.withColumn("encoding", guess).select(
-        "file_id", encoding, skip_preamble(text, lines=0).alias("text")
+        "file_id", "byte_count", encoding, skip_preamble(text, lines=0).alias("text")
     )
 
 
 def _find_tables(files: DataFrame) -> DataFrame:
     """Pick the delimiter that makes most lines look like a table, and cut off what precedes it."""
     text = F.col("text")
-    lines = files.select("file_id", F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("no", "line"))
-    cells = _csv().cells(F.col("line"))
-    starts = (
-        lines.withColumn("delimiter", F.explode(F.lit(list(DELIMITERS))))
-        .where(F.size(F.array_remove(cells, "")) >= _TABLE_CELLS)
-        .groupBy("file_id", "delimiter")
-        .agg(F.count("*").alias("lines"), F.min("no").alias("preamble_lines"))
-        .groupBy("file_id")
-        .agg(F.max(F.struct("lines", "delimiter", "preamble_lines")).alias("best"))
-        .select("file_id", "best.delimiter", "best.preamble_lines")
-    )
+
+    def table_lines(delimiter: str) -> Column:
+        gap = re.escape(delimiter)
+        filled_cells = f"{gap}++".join([rf"[^{gap}\r\n]++"] * _TABLE_CELLS)
+        table_line = F.lit(rf"(?<![^\r\n]){gap}*+{filled_cells}")
+        preamble = F.left(text, F.regexp_instr(text, table_line) - 1)
+        return F.struct(
+            F.regexp_count(text, table_line).alias("lines"),
+            F.lit(delimiter).alias("delimiter"),
+            F.regexp_count(preamble, F.lit(r"\r\n|\r|\n")).alias("preamble_lines"),
+        )
+
+    best = F.when(F.col("best.lines") > 0, F.col("best"))
     has_header = ~F.exists("names", lambda cell: cell.rlike(_STARTS_WITH_NUMBER))
     return (
-        files.join(starts, "file_id", "left")
+        files.withColumn("best", F.greatest(*map(table_lines, DELIMITERS)))
+        .withColumns({name: best[name] for name in ("delimiter", "preamble_lines")})
         .withColumn("text", skip_preamble(text, F.col("preamble_lines")))
         .withColumn("header_line", _csv().first_record(text))
         .withColumn("names", _csv().cells(F.col("header_line")))
@@ -136,7 +135,7 @@ def _find_tables(files: DataFrame) -> DataFrame:
                 "body": F.when(has_header, _csv().after_first_record(text)).otherwise(text),
             }
         )
-        .drop("text")
+        .drop("text", "best")
     )
 
 
@@ -160,10 +159,9 @@ def _vocabulary(known: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 def _describe_columns(tables: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For each column: its header, the field that most cells look like, their share and mean."""
     value = F.col("value")
-    cells = F.posexplode(_csv().cells(F.col("record"))).alias("index", "value")
     values = (
-        tables.withColumn("record", F.explode(_csv().records(F.col("body"))))
-        .select("file_id", "names", cells)
+        split_records(tables, _csv())
+        .select("file_id", "names", F.posexplode("cells").alias("index", "value"))
         .withColumn("name", F.get("names", "index"))
         .groupBy("file_id", "index", "name", "value")
         .agg(F.count(null_if_missing(value)).alias("cells"))
@@ -225,10 +223,8 @@ def _assign_fields(columns: DataFrame, known: DataFrame, layouts: Sequence[Layou
     content_field = F.when(field == "rechazada", "cantidad").otherwise(field)
     agreement = F.when(F.col("looks_like") == content_field, F.col("share")).otherwise(0.0)
     positions = [
-        F.min_by(F.col("index") + 1, F.when(field == raw_field, choice)).alias(
-            f"{raw_field}_column"
-        )
-        for raw_field in RAW_FIELDS
+        (F.min_by("index", F.when(field == wanted, choice)) + 1).alias(f"{wanted}_column")
+        for wanted in RAW_FIELDS
     ]
     return (
         candidates.where(field.isNotNull())

@@ -26,22 +26,23 @@ def write_master_csv(
     here because Spark's CSV writer also quotes a leading "#" and rewrites line ends inside values.
     """
     spark = master.sparkSession
-    cells = [quote(F.col(column).cast("string")) for column in MASTER_COLUMNS]
-    lines = master.select("fecha", F.concat_ws(",", *cells).alias("line"))
+    records = master.select(*MASTER_COLUMNS, F.lit(True).alias("is_record"))
     # This row sorts first and holds no record, so that even an empty master gets its header.
     opening = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("fecha"), F.lit(None).alias("line")
+        F.lit("").alias("fecha"), F.lit(False).alias("is_record")
     )
 
-    # Ordering by the whole line lets the records of one busy day span several tasks.
-    order = [F.asc_nulls_last("fecha"), F.asc_nulls_first("line")]
-    ordered = opening.unionByName(lines).orderBy(*order)
+    # Ordering by every column lets the records of one busy day span several tasks.
+    order = [F.asc_nulls_last(name) for name in ("fecha", "is_record", *MASTER_COLUMNS[1:])]
+    ordered = opening.unionByName(records, allowMissingColumns=True).orderBy(*order)
     if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_PARTITIONS:
         ordered = ordered.repartitionByRange(_MOST_PARTITIONS, *order).sortWithinPartitions(*order)
 
+    cells = [quote(F.col(column).cast("string")) for column in MASTER_COLUMNS]
+    line = F.when(F.col("is_record"), F.concat_ws(",", *cells))
     header = F.when(row_in_partition() % records_per_file == 0, BYTE_ORDER_MARK + HEADER)
     (
-        ordered.select(F.concat_ws(LINE_END, header, "line"))
+        ordered.select(F.concat_ws(LINE_END, header, line))
         .write.mode("overwrite")
         .options(maxRecordsPerFile=records_per_file, compression="none")
         .text(f"{output_dir}/{FOLDER_NAME}", lineSep=LINE_END)

@@ -18,7 +18,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.csv_text import skip_preamble
+from shiftledger.functions.csv_text import CsvDialect, skip_preamble
 from shiftledger.functions.text import null_if_missing
 from shiftledger.layouts import LAYOUTS, Layout, dialect, layout_setting
 from shiftledger.schema import RAW_FIELDS
@@ -100,26 +100,34 @@ def scan_records(
 ) -> DataFrame:
     """One row of raw fields for each record of the accepted files; missing cells are null.
 
-    Cells are bound by each file's own header. Only the text of large files is shuffled.
+    Cells are bound by each file's own header.
     """
-    csv, body = dialect(layouts), F.col("body")
     accepted = inspected.where(F.col("status") == OK)
-    is_large = F.col("byte_count") > share_out_above_bytes
+    records = split_records(accepted, dialect(layouts), share_out_above_bytes)
+    for step in _field_steps():
+        records = records.withColumns(step)
+    return records.drop("status", "header", "positions", "cells")
+
+
+def split_records(
+    files: DataFrame, csv: CsvDialect, share_out_above_bytes: int = SHARE_OUT_ABOVE_BYTES
+) -> DataFrame:
+    """Turn each `body` into a row of `cells` per record. Only large files' text is shuffled."""
+    body, is_large = F.col("body"), F.col("byte_count") > share_out_above_bytes
     blocks = (
-        accepted.where(is_large)
+        files.where(is_large)
         .select("*", F.posexplode(csv.blocks(body, BLOCK_LINES)).alias("block_no", "block"))
         .withColumn("body", F.col("block"))
-        .drop("block")
+        .repartition("file_id", "block_no")
+        .drop("block_no", "block")
     )
-    records = (
-        accepted.where(~is_large)
-        .unionByName(blocks.repartition("file_id", "block_no").drop("block_no"))
+    return (
+        files.where(~is_large)
+        .unionByName(blocks)
         .withColumn("record", F.explode(csv.records(body)))
         .withColumn("cells", csv.cells(F.col("record")))
+        .drop("body", "byte_count", "record")
     )
-    for step in _field_steps():
-        records = records.withColumns(step)
-    return records.drop("status", *_CONTENTS, "byte_count", "record", "cells")
 
 
 def _whole_files_and_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:

@@ -2,14 +2,21 @@
 
 import pytest
 
+from shiftledger.jobs.consolidate import NothingLoadedError
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.plans.sql import sql_for, sql_names
 from tests.support import assert_matches_sql
 
+NEED_A_FILE = {"consolidate_report_files", "consolidate_detected_files", "production_run_report"}
+
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_names()])
-def test_query_matches_its_sql(spark, chosen_dir, name):
-    assert_matches_sql(QUERIES[name](spark, chosen_dir), chosen_dir, sql_for(name))
+def test_query_matches_its_sql(spark, chosen_dir, empty_dir, name):
+    if chosen_dir == empty_dir and name in NEED_A_FILE:
+        with pytest.raises(NothingLoadedError):
+            QUERIES[name](spark, chosen_dir)
+    else:
+        assert_matches_sql(QUERIES[name](spark, chosen_dir), chosen_dir, sql_for(name))
 
 
 @pytest.mark.parametrize(
