@@ -22,7 +22,7 @@ from shiftledger.sources.report_files import (
     scan_records,
 )
 from shiftledger.sources.store import replace_table
-from shiftledger.sources.workspace import checkpoint
+from shiftledger.sources.workspace import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +59,10 @@ def consolidate(
 ) -> Consolidation:
     """Load the registered files and write `master_csv` and `failed_files` under `output_dir`.
 
-    A file is accepted or rejected whole. If none is accepted, nothing is written and
-    `NothingLoadedError` is raised.
+    Each file is read once, and accepted or rejected whole. If none is accepted, there is no output
+    and `NothingLoadedError` is raised.
     """
-    inspected = inspect_registered(register, inbox, layouts)
+    inspected = stage(inspect_registered(register, inbox, layouts))
     statuses = checkpoint(file_statuses(register, inspected, layouts))
     _require_a_loadable_file(statuses)
 
@@ -82,7 +82,7 @@ def consolidate_detected(
     The register only supplies the source, which is null for a file that it does not list.
     """
     labelled = inbox.join(register.select("file_id", "source_label"), "file_id", "left")
-    detected = detect_layouts(labelled, layouts)
+    detected = stage(detect_layouts(labelled, layouts))
     statuses = checkpoint(count_records(detected, "file_name", layouts=layouts))
     _require_a_loadable_file(statuses)
 

@@ -46,11 +46,11 @@ def upsert_deliveries(table: KeyedTable, records: DataFrame, load_no: int) -> No
     A newer delivery replaces the stored lines and removes those that it no longer has. An older
     one is ignored, and further lines of the stored delivery are added to it.
     """
-    arrived = stage(records.select(*table.schema.names))
+    arrived = stage(records.select(*table.schema.names).distinct())
     stored = table.read(among=arrived.select(*REPORT_KEY).distinct())
     latest = stage(latest_deliveries(arrived.unionByName(stored)))
 
-    current = in_deliveries(arrived, latest).distinct()
+    current = in_deliveries(arrived, latest)
     outdated = join_on_values(stored, latest, latest.columns, "left_anti")
     table.commit(load_no, current, removed=outdated.join(current, list(LINE_KEY), "left_anti"))
 

@@ -7,7 +7,7 @@ from shiftledger.functions.dates import work_month
 from shiftledger.operators.conform import deduplicate
 from shiftledger.operators.trends import with_work_day
 from shiftledger.schema import MASTER_COLUMNS, MASTER_SCHEMA
-from shiftledger.sources.store import replace_table
+from shiftledger.sources.store import claim_folder, replace_table
 
 BY_MONTH = "master_by_month"
 BY_SOURCE = "master_by_source"
@@ -40,9 +40,11 @@ def reload_source(records: DataFrame, origen: str, output_dir: str) -> None:
 
     No file of another source is read or written. After a stop, run the reload again.
     """
-    key = records.sparkSession.range(1).select(_folder_key(F.lit(origen))).first()[0]
+    spark = records.sparkSession
+    table = claim_folder(spark, output_dir, BY_SOURCE)
+    key = spark.range(1, numPartitions=1).select(_folder_key(F.lit(origen))).first()[0]
     rows = deduplicate(records.where(F.col("origen") == origen))
-    replace_table(rows, f"{output_dir}/{BY_SOURCE}", f"source={key}")
+    rows.write.mode("overwrite").parquet(f"{table}/source={key}")
 
 
 def read_by_source(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def in_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def current_lines(rows: DataFrame) -> DataFrame:
     """The lines of each report's latest delivery, each once."""
-    return in_deliveries(rows, latest_deliveries(rows)).distinct()
+    return in_deliveries(rows.distinct(), latest_deliveries(rows))
 
 
 def resends(rows: DataFrame) -> DataFrame:

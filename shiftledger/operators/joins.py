@@ -15,9 +15,9 @@ def join_on_values(
     key only where both sides were shuffled for the join itself. A plain join would reuse the
     shuffle that aggregated the figures, and so forgo the split; a null-safe one never does.
     """
-    renamed = {key: f"right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    condition = [F.col(f"left.{key}").eqNullSafe(F.col(f"right.{key}")) for key in keys]
+    joined = left.alias("left").join(right.alias("right"), condition, how)
+    return joined.drop(*(F.col(f"right.{key}") for key in keys))
 
 
 def rows_not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ def machine_variants(master: DataFrame) -> DataFrame:
     """The machine spellings that differ from another only in case, gaps or punctuation."""
     spellings = output_by(master, ["maquina"]).withColumn("folded", fold_machine(F.col("maquina")))
     return (
-        _with_group_figures(spellings, "maquina", "folded")
+        _with_group_figures(checkpoint(spellings), "maquina", "folded")
         .where((F.col("spellings") > 1) & (F.col("folded") != ""))
         .select("maquina", "folded", "preferred", "registros", "total_piezas", "group_piezas")
     )

@@ -18,7 +18,7 @@ from shiftledger.sources.report_files import (
     inspect_registered,
     scan_records,
 )
-from shiftledger.sources.workspace import new_folder
+from shiftledger.sources.workspace import new_folder, stage
 
 
 def consolidate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def conform_layout_c(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per source and in total that cleaning lost none of the rows read."""
-    inspected = inputs.inspected_files(spark, data_dir)
+    inspected = stage(inputs.inspected_files(spark, data_dir))
     statuses = file_statuses(inputs.register(spark, data_dir), inspected)
     return file_quality.reconcile_rows(statuses, count_copies(_cleaned(inspected)))
 

@@ -35,7 +35,10 @@ def spread_cells(
     spark: SparkSession, data_dir: str, layouts: Sequence[str] = ALL_LAYOUTS
 ) -> DataFrame:
     """`cells`, for queries that do enough work per row to want every core."""
-    return spread(cells(spark, data_dir, layouts), "report_id", "line_no")
+    # A row's place in its file spreads even copies evenly, and is the same when a task is retried.
+    tables = {name: REPORTS[name].read(spark, data_dir) for name in layouts}
+    indexed = {name: table.select("*", "_metadata.row_index") for name, table in tables.items()}
+    return spread(combine(indexed), "row_index").drop("row_index")
 
 
 def as_raw(lines: DataFrame) -> DataFrame:

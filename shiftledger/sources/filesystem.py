@@ -9,6 +9,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, which appears at once or not at all."""
     file_system, path = _resolve(spark, file)

@@ -19,7 +19,10 @@ def read_register(spark: SparkSession, path: str) -> DataFrame:
     """Read the expected files from a CSV file with the header file_name,source_label,layout."""
     schema = "file_name string, source_label string, layout string"
     entries = spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False)
-    return entries.select(F.col("file_name").alias("file_id"), "*").distinct()
+    repeated = entries.groupBy("file_name").count().where(F.col("count") > 1).first()
+    if repeated:
+        raise ValueError(f"the register lists {repeated.file_name} more than once")
+    return entries.select(F.col("file_name").alias("file_id"), "*")
 
 
 def read_inbox(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.csv_text import BYTE_ORDER_MARK, CsvDialect, quote, skip_preamble
 from shiftledger.functions.partitions import row_in_partition
 from shiftledger.schema import MASTER_COLUMNS
+from shiftledger.sources.store import claim_folder
 
 FOLDER_NAME = "master_csv"
 HEADER = ",".join(column.capitalize() for column in MASTER_COLUMNS)
@@ -45,7 +46,7 @@ def write_master_csv(
         ordered.select(F.concat_ws(LINE_END, header, line))
         .write.mode("overwrite")
         .options(maxRecordsPerFile=records_per_file, compression="none")
-        .text(f"{output_dir}/{FOLDER_NAME}", lineSep=LINE_END)
+        .text(claim_folder(spark, output_dir, FOLDER_NAME), lineSep=LINE_END)
     )
 
 

@@ -18,9 +18,19 @@ _COMMITTED = "_COMMITTED"
 _COMMITTED_IN_FULL = "_COMMITTED_IN_FULL"
 
 
+def claim_folder(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The path `<output_dir>/<name>`, provided that nothing but this library has written there."""
+    path, claim = f"{output_dir}/{name}", f"{output_dir}/.{name}.shiftledger"
+    if not filesystem.exists(spark, claim):
+        if filesystem.exists(spark, path):
+            raise FileExistsError(f"{path} was not written by shiftledger, so it is not replaced")
+        filesystem.touch(spark, claim)
+    return path
+
+
 def replace_table(rows: DataFrame, output_dir: str, name: str, *partition_by: str) -> DataFrame:
     """Write `rows` as `<output_dir>/<name>` in place of an earlier run's, and read them back."""
-    path = f"{output_dir}/{name}"
+    path = claim_folder(rows.sparkSession, output_dir, name)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -152,6 +152,15 @@ def test_every_csv_file_has_a_header_and_dates_ascend_across_files(spark, tmp_pa
     assert_same_rows(read_master_csv(spark, str(tmp_path)), rows)
 
 
+def test_a_folder_that_someone_else_wrote_is_never_replaced(spark, tmp_path):
+    theirs = tmp_path / "master_csv" / "notes.txt"
+    theirs.parent.mkdir()
+    theirs.write_text("not ours")
+    with pytest.raises(FileExistsError):
+        write_master_csv(master_frame(spark, MASTER), str(tmp_path))
+    assert theirs.exists()
+
+
 def test_an_empty_master_is_a_header(spark, tmp_path):
     write_master_csv(master_frame(spark, []), str(tmp_path))
     assert exported_files(tmp_path) == [CSV_OPENING]
@@ -184,7 +193,8 @@ def test_the_command_line_runs_from_folder_to_reports(spark, tmp_path, folder_op
     assert cli.main(["run", *folder_options]) == 0
 
     output = tmp_path / "output"
-    assert {path.name for path in output.iterdir()} == {"master_csv", "failed_files", *REPORTS}
+    folders = {path.name for path in output.iterdir() if path.is_dir()}
+    assert folders == {"master_csv", "failed_files", *REPORTS}
     summary = spark.read.parquet(str(output / "run_summary"))
     assert tuples(summary) == [(5, 2, 5, 1, 1, 8, 4, 1, 144, "Sierra-A", "Ana Sol")]
     assert "missing_column" in capsys.readouterr().out

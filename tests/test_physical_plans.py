@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shiftledger.operators.deliveries import current_lines
 from shiftledger.operators.joins import join_on_values
 from shiftledger.operators.ranking import with_position
+from shiftledger.plans import inputs
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.sources.tables import REPORTS, spread
+from tests.awkward_tables import MORNING, write_tables
 from tests.support import settings
 
 EAGER_SKEW_HANDLING = {
@@ -82,6 +84,13 @@ def test_a_table_with_enough_splits_is_not_shuffled_for_cleaning(spark, medium_d
         assert "Exchange" not in plan_of(spread(REPORTS["A"].read(spark, medium_dir), "report_id"))
 
 
+def test_copies_of_one_line_are_cleaned_by_all_cores(spark, tmp_path):
+    copies = [(1, 1, "enero", MORNING, "2026-01-05", "Eje", "5", "M-1", "Ana")] * 1_000
+    lines = inputs.spread_cells(spark, write_tables(tmp_path, {"report_a": copies}), ["A"])
+    tasks = lines.select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
 def test_a_hot_key_is_split_when_its_figures_are_joined_back(spark, hot_report, plan_of):
     with settings(spark, EAGER_SKEW_HANDLING):
         joined = join_on_values(hot_report, hot_report.groupBy("report_id").count(), ["report_id"])

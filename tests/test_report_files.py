@@ -188,6 +188,12 @@ def test_a_folder_tells_empty_files_from_missing_ones(spark, tmp_path):
     )
 
 
+def test_a_register_may_list_a_file_only_once(spark, tmp_path):
+    (tmp_path / "register").write_text("file_name,source_label,layout\na.csv,enero,A\na.csv,mayo,A")
+    with pytest.raises(ValueError, match="a.csv"):
+        read_register(spark, str(tmp_path / "register"))
+
+
 def test_very_long_cells_and_files_need_no_deep_stack(spark):
     remark = 'a "b",\n' * 50_000
     quoted = '"' + remark.replace('"', '""') + '"'
