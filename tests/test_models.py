@@ -16,9 +16,10 @@ from shiftledger.models.forecast import backtest_forecast, forecast_output
 from shiftledger.models.imputation import impute_quantities
 from shiftledger.models.reject_risk import predict_reject_risk
 from shiftledger.plans import estimates, inputs
+from shiftledger.plans.sql import sql_for
 from shiftledger.schema import DELIVERY_KEY
 from tests.awkward_tables import MORNING, write_tables
-from tests.support import assert_same_rows, frame, master_frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame, master_frame, tuples
 
 START = datetime.date(2025, 12, 8)
 
@@ -104,6 +105,11 @@ def test_the_forecast_beats_the_baseline(spark, medium_dir, tmp_path):
     assert metrics["forecast_error"] < 0.9 * metrics["baseline_error"]
 
 
+def test_the_forecast_covers_the_right_machines_and_days(spark, awkward_dir):
+    forecasts = estimates.forecast_machine_output(spark, awkward_dir)
+    assert_matches_sql(forecasts.drop("forecast"), awkward_dir, sql_for("forecast_baselines"))
+
+
 def test_the_forecast_repeats_a_weekly_schedule_and_ignores_the_future(spark):
     def record(machine, offset, pieces):
         return (str(START + datetime.timedelta(offset)), None, pieces, machine, None, "Mayo")

@@ -1,6 +1,7 @@
 """Tables that are updated load by load, including loads that stop midway or are repeated."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path)
     assert files_in(tmp_path)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
+        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
     schema = "name string, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["name"], loads_per_snapshot=2)

@@ -7,9 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from shiftledger.schema import MASTER_SCHEMA
 from shiftledger.sources import filesystem
+from shiftledger.sources.store import LoadTable
+from shiftledger.sources.tables import HISTORY
 from shiftledger.streaming import corrections, kpis, master, monitoring
+from shiftledger.streaming.job import StreamingJob
+from shiftledger.streaming.replay import replay
 from tests.awkward_tables import MORNING
-from tests.support import assert_same_rows, frame, register_and_inbox, settings
+from tests.support import assert_same_rows, frame, register_and_inbox, settings, tuples
 
 SCHEMA = f"layout string, report_id bigint, line_no int, received_at timestamp_ntz, {MASTER_SCHEMA}"
 
@@ -59,6 +63,21 @@ def deliver_and_crash(deliver, monkeypatch):
     return run
 
 
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_brings_every_row_once_in_several_batches(spark, awkward_dir, tmp_path, files):
+    history = HISTORY.read(spark, awkward_dir)
+    history.repartition(files).write.parquet(HISTORY.path(tmp_path))
+    stored = LoadTable(spark, str(tmp_path / "stored"), HISTORY.schema)
+    job = StreamingJob(
+        replay(spark, HISTORY, str(tmp_path)),
+        lambda rows, batch_no: stored.commit(batch_no, rows),
+        stored.read,
+        str(tmp_path / "job"),
+    )
+    assert_same_rows(job.catch_up().drop("load_no"), tuples(history))
+    assert stored.loads() == [0, 1, 2]
+
+
 def test_a_copy_is_recognised_across_a_crash(deliver, deliver_and_crash):
     assert_same_rows(deliver(kpis.machine_kpis, [line()]), [("M-1", 10, 1, 10.0)])
     deliver_and_crash(kpis.machine_kpis, [line(cantidad=20)])
