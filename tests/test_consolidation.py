@@ -201,13 +201,20 @@ def test_the_command_line_runs_from_folder_to_reports(spark, tmp_path, folder_op
 
 
 @pytest.mark.parametrize(
-    ("command", "printed"), [("watch", "Sierra-A"), ("load", "missing_column")]
+    ("command", "printed"),
+    [("watch", "Sierra-A"), ("load", "missing_column"), ("detect", "Sierra-A")],
 )
-def test_the_command_line_loads_a_folder_incrementally(folder_options, capsys, command, printed):
+def test_the_command_line_has_other_ways_to_load_a_folder(folder_options, capsys, command, printed):
     assert cli.main([command, *folder_options]) == 0
     assert printed in capsys.readouterr().out
 
 
+def test_the_command_line_stores_a_query(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "result")
+    assert cli.main(["query", "dedup_exact", "--data-dir", awkward_dir, "--output", output]) == 0
+    assert_same_rows(spark.read.parquet(output), tuples(inputs.history(spark, awkward_dir)))
+
+
 def test_the_command_line_fails_if_nothing_loads(tmp_path, folder_options, capsys):
     (tmp_path / "register").write_text("file_name,source_label,layout\n3.csv,enero,A")
     assert cli.main(["run", *folder_options]) == 1
