@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -16,8 +18,14 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, which appears at once or not at all."""
+    create(spark, file, b"")
+
+
+def create(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
     file_system, path = _resolve(spark, file)
-    file_system.create(path, False).close()
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
 
 
 def is_local(spark: SparkSession, location: str) -> bool:
