@@ -66,3 +66,25 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
     """The values in all rows of a binary column, end to end."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code numbers below 2**35 in seven bits a byte; returns the bytes and each number's bounds.
+
+    The lowest bits come first, in a byte that has its eighth bit set.
+    """
+    sizes = 1 + sum(values >> bits > 0 for bits in (7, 14, 21, 28))
+    bounds = bounds_of(sizes)
+    coded = (np.repeat(values, sizes) >> 7 * ranks(sizes) & 127).astype(np.uint8)
+    coded[bounds[:-1]] |= 128
+    return coded, bounds
+
+
+def from_varints(coded: np.ndarray) -> np.ndarray:
+    starts = np.flatnonzero(coded >= 128)
+    sizes = np.diff(starts, append=len(coded))
+    values = (coded[starts] & 127).astype(np.int64)
+    for place in range(1, sizes.max(initial=1)):
+        longer = np.flatnonzero(sizes > place)
+        values[longer] |= coded[starts[longer] + place].astype(np.int64) << 7 * place
+    return values

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm.arrays import run_sums
 from shiftledger.llm.tables import whole_text
-from shiftledger.llm.tasks import ROW_BYTES, drop_where, utf8, with_computed
+from shiftledger.llm.tasks import ROW_BYTES, as_strings, drop_where, utf8, with_computed
 from shiftledger.llm.words import ASCII_NON_ALPHANUMERIC, SPANS, Words
 from shiftledger.operators.ranking import with_running_total
 from shiftledger.sources.workspace import stage
@@ -120,7 +120,8 @@ def _scan(windows: Broadcast, batch: pa.RecordBatch) -> tuple:
         item_ids[words.texts_of(first)] |= found
     clean_texts, spans = words.cut(texts, hit)
     n_hit = run_sums(hit, words.bounds).astype(np.int64)
-    return words.counts, n_hit, [sorted(ids - {None}) for ids in item_ids], spans, clean_texts
+    listed = [sorted(ids - {None}) for ids in item_ids]
+    return words.counts, n_hit, listed, spans, as_strings(clean_texts)
 
 
 def _normalised(texts: list[bytes]) -> Words:

@@ -14,7 +14,9 @@ from shiftledger.llm.chat_templates import DEFAULT_TEMPLATE, format_conversation
 from shiftledger.llm.decontamination import with_contamination
 from shiftledger.llm.exact_duplicates import exact_duplicate_groups
 from shiftledger.llm.languages import fit_language_model, with_language
+from shiftledger.llm.near_duplicates import Similarity, near_duplicate_groups
 from shiftledger.llm.quality import fit_quality_model, with_quality
+from shiftledger.llm.repeated_spans import remove_repeated_spans
 from shiftledger.llm.secrets import GENERIC_RULES, with_secrets
 from shiftledger.llm.sentence_pieces import with_piece_ids
 from shiftledger.llm.tables import BENCHMARK, DOCUMENTS, LABELS
@@ -31,6 +33,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by shingles of four words."""
+    return near_duplicate_groups(_texts(spark, data_dir), Similarity(shingle_words=4))
+
+
 def token_offsets(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Write the corpus as token files, and read each document's place and checksum back."""
     folder, vocabulary = new_folder(spark, "tokens"), tokenizer_file(WORD_TOKENIZER, tokenizers)
@@ -103,6 +110,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat an earlier document, and a digest of the others."""
+    kept_words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    return remove_repeated_spans(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", _digest(kept_words, " ").alias("kept_sha256")
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model from which a quarter of the documents is held out."""
     docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))

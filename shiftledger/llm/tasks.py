@@ -20,7 +20,8 @@ from shiftledger.sources import filesystem
 from shiftledger.sources.workspace import new_folder
 
 BATCH_BYTES = 1 << 19
-ROW_BYTES = 256
+BATCH_ROWS = 2048
+ROW_BYTES = BATCH_BYTES // BATCH_ROWS
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,6 +50,11 @@ def strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in utf8(texts)]
 
 
+def as_strings(texts: Sequence[bytes]) -> pa.Array:
+    """The inverse of `utf8`. Like Spark, it lets bytes that are not UTF-8 pass."""
+    return pa.array(texts, pa.binary()).view(pa.string())
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:

@@ -11,6 +11,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 SPANS = "array<struct<start: int, end: int>>"
 
+# Bytes past a word's end read as 0. So that no byte inside a word does, space and NUL trade places.
+_SPACES = int.from_bytes(b" " * 8)
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -45,7 +47,8 @@ class Words:
         pieces = (self.sizes + 7) >> 3
         place = ranks(pieces)
         at = np.repeat(self._starts, pieces) + 8 * place
-        values = octets[at] & _FIRST_BYTES[np.minimum(np.repeat(self._ends, pieces) - at, 8)]
+        values = octets[at] ^ _SPACES
+        values &= _FIRST_BYTES[np.minimum(np.repeat(self._ends, pieces) - at, 8)]
         values += (place + 1).view(np.uint64) * GOLDEN
         return np.add.reduceat(mix(values), bounds_of(pieces)[:-1])
 
