@@ -13,6 +13,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.llm.tables import packed_row, unpacked
+
 TURNS = "array<struct<role: string, text: string>>"
 
 
@@ -88,7 +90,7 @@ def with_turns(rows: DataFrame, record: Column, layouts: Layouts = LAYOUTS) -> D
     readers = _layouts_by_paths(layouts)
     known = sorted({path for paths in readers for path in paths})
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
-    parsed = rows.select(F.struct("*").alias("row"), F.try_parse_json(record).alias("record"))
+    parsed = rows.select(packed_row(), F.try_parse_json(record).alias("record"))
 
     found = F.transform(_paths(F.col("record"), depth), lambda path: F.substr(path, F.lit(2)))
     fingerprint = F.md5(F.array_join(F.array_intersect(F.lit(known), found), "\n"))
@@ -99,11 +101,12 @@ def with_turns(rows: DataFrame, record: Column, layouts: Layouts = LAYOUTS) -> D
         mapped = F.concat(*(part.turns(F.col("record")) for part in parts))
         turns = F.when(F.col("layout") == name, mapped).otherwise(turns)
 
-    row = F.col("row")
-    layout = F.try_element_at(lookup, F.col("fingerprint"))
-    for name, value in {"fingerprint": fingerprint, "layout": layout, "turns": turns}.items():
-        parsed, row = parsed.withColumn(name, value), row.withField(name, F.col(name))
-    return parsed.select(F.inline(F.array(row)))
+    mapped_rows = (
+        parsed.withColumn("fingerprint", fingerprint)
+        .withColumn("layout", F.try_element_at(lookup, F.col("fingerprint")))
+        .withColumn("turns", turns)
+    )
+    return unpacked(mapped_rows, "fingerprint", "layout", "turns")
 
 
 def as_record(*columns: str) -> Column:

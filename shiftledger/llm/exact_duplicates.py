@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.llm.tables import whole_text
+from shiftledger.llm.tables import packed_row, unpacked, whole_text
 from shiftledger.operators.ranking import top_rows_per_group
 from shiftledger.sources.workspace import stage
 
@@ -36,11 +36,11 @@ def exact_duplicate_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFra
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Keep exactly one row of each text, even where several rows carry the winning id."""
-    rows = docs.select("doc_id", text_digest().alias(DIGEST), F.struct("*").alias("row"))
+    rows = docs.select("doc_id", text_digest().alias(DIGEST), packed_row())
     frequent = F.broadcast(frequent_winners(stage(rows.drop("row")), counters))
     contenders = rows.join(frequent, DIGEST, "left").where(F.col("group_size").isNull() | _wins())
     order = [F.desc("doc_id"), F.xxhash64("row.text")]
-    return top_rows_per_group(contenders, order, 1, "place", [DIGEST]).select("row.*")
+    return unpacked(top_rows_per_group(contenders, order, 1, "place", [DIGEST]))
 
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:

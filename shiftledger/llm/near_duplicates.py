@@ -29,7 +29,7 @@ from shiftledger.llm import hyperminhash
 from shiftledger.llm.arrays import bounds_of, from_binary, owners, to_binary
 from shiftledger.llm.groups import components, look_up, with_group_figures
 from shiftledger.llm.prefix_filter import pairs_across_groups
-from shiftledger.llm.tables import whole_text
+from shiftledger.llm.tables import packed_row, unpacked, whole_text
 from shiftledger.llm.tasks import Batches, map_partitions, utf8, with_computed
 from shiftledger.llm.words import Words
 from shiftledger.operators.ranking import top_rows_per_group
@@ -78,9 +78,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     row_key = _row_key(F.col("digest"))
     alone = F.when(F.col("component").isNull(), row_key)
     keys = firsts.groupBy("component", alone).agg(F.min(row_key).alias("key")).select("key")
-    rows = docs.select(_row_key(_text_digest()), F.struct("*").alias("row"))
+    rows = docs.select(_row_key(_text_digest()), packed_row())
     kept = rows.join(keys, "key", "left_semi")
-    return top_rows_per_group(kept, ["row.doc_id"], 1, "place", ["key"]).select("row.*")
+    return unpacked(top_rows_per_group(kept, ["row.doc_id"], 1, "place", ["key"]))
 
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:

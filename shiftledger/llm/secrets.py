@@ -14,7 +14,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.llm.tables import whole_text
+from shiftledger.llm.tables import packed_row, unpacked, whole_text
 from shiftledger.llm.trigram_queries import ANYTHING, Query, trigram_query
 
 SECRETS = "array<struct<kind: string, start: int, end: int>>"
@@ -70,7 +70,7 @@ def with_secrets(
     if index is None:
         index = trigram_index(docs, wanted)
     candidates = _candidates(index.where(F.col("trigram").isin(sorted(wanted))), queries)
-    rows = docs.select(_doc_key(), F.struct("*").alias("row")).join(candidates, "doc_key", "left")
+    rows = docs.select(_doc_key(), packed_row()).join(candidates, "doc_key", "left")
 
     def verified(number: int) -> Column:
         scan = F.lit(queries[number] == ANYTHING) | F.get("admitted", number)
@@ -78,8 +78,7 @@ def with_secrets(
 
     found = F.flatten(F.array_compact(F.array(*map(verified, range(len(rules))))))
     secrets = F.transform(F.array_sort(found), lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    row = F.col("row").withField("secrets", secrets.cast(SECRETS))
-    return rows.select(F.inline(F.array(row)))
+    return unpacked(rows.withColumn("secrets", secrets.cast(SECRETS)), "secrets")
 
 
 def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The Parquet tables of a corpus folder."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.sources.tables import Table
@@ -16,3 +16,14 @@ LABELS = Table("labels", "doc_id bigint, quality bigint, toxic bigint")
 def whole_text() -> Column:
     """The `text` column, with null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def packed_row() -> Column:
+    """All columns in a struct named `row`, where no working column can clash with them."""
+    return F.struct("*").alias("row")
+
+
+def unpacked(rows: DataFrame, *added: str) -> DataFrame:
+    """The columns of `packed_row` again, and the `added` ones in place of any namesakes."""
+    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
