@@ -39,12 +39,16 @@ class LanguageModel:
     reliability: np.ndarray
 
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest language to each row of margins, and its share of the belief."""
+        """The nearest language to each row of margins, and its share of the belief.
+
+        All bits see the same evidence, and two codewords differ in about half of them. So the log
+        odds between two languages are twice the difference in mean loss, however long the code is.
+        """
         losses = sum(
             np.logaddexp(0, -sign * margins) @ (self.reliability * (self.codewords == sign)).T
             for sign in (1, -1)
         )
-        odds = np.exp((losses.min(axis=1, keepdims=True) - losses) * margins.shape[1])
+        odds = np.exp(2 * (losses.min(axis=1, keepdims=True) - losses))
         return losses.argmin(axis=1), 1 / odds.sum(axis=1)
 
 

@@ -71,7 +71,7 @@ def test_decoding_corrects_a_wrong_bit_and_doubts_a_draw():
     code = language_codewords(4)
     decoder = LanguageModel(tuple("abcd"), code, np.zeros(0), np.full(code.shape, 1 / 7))
     flipped = code[2] * (1 - 2 * np.eye(7))
-    nearest, scores = decoder.decode(5 * np.vstack([flipped, code[1] + code[3]]))
+    nearest, scores = decoder.decode(20 * np.vstack([flipped, code[1] + code[3]]))
     assert nearest[:7].tolist() == [2] * 7
     assert scores[:7].min() > 0.99
     assert scores[7] == pytest.approx(0.5, abs=0.001)
