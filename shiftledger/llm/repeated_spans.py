@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from shiftledger.llm.arrays import bounds_of, covered, equal_runs, mix, ranks, run_sums
 from shiftledger.llm.kmer_packets import BLOCK_SPAN, PACKETS, pack, unpack
 from shiftledger.llm.tables import whole_text
-from shiftledger.llm.tasks import as_strings, ship_package, utf8
+from shiftledger.llm.tasks import as_strings, utf8
 from shiftledger.llm.words import Words
+from shiftledger.sources.shipping import ship_package
 
 WINDOW = 13
 BLOCK_BYTES = 6 << 20

@@ -1,23 +1,18 @@
 """Running numpy code inside Spark tasks, on batches of a bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shiftledger.llm.arrays import bounds_of, equal_runs
-from shiftledger.sources import filesystem
-from shiftledger.sources.workspace import new_folder
+from shiftledger.sources.shipping import ship_package
 
 BATCH_BYTES = 1 << 19
 BATCH_ROWS = 2048
@@ -123,19 +118,3 @@ def sum_over_partitions(
     total = np.zeros(shape)
     total.flat[summed["cell"].to_numpy()] = summed["value"].to_numpy()
     return total
-
-
-@lru_cache(maxsize=1)
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it already came as an archive."""
-    package = Path(__file__).parents[1]
-    shipped = f"{package.name}.zip"
-    if not package.is_dir() or any(f.endswith(shipped) for f in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    file = f"{new_folder(spark, 'code')}/{shipped}"
-    filesystem.create(spark, file, content.getvalue())
-    spark.sparkContext.addPyFile(file)
