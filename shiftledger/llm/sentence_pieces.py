@@ -16,6 +16,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -27,7 +28,8 @@ from shiftledger.llm.word_memo import WordMemo
 REMEMBERED_PAIRS = 1 << 17
 REMEMBERED_WORDS = 340_000
 
-_WORD = re.compile("▁*[^▁]+|▁+")
+_SPACE = "▁".encode()
+_CUT = b"\xff"
 _CROSSES_WORDS = re.compile("[^▁]▁")
 
 
@@ -82,10 +84,9 @@ class BacktrackingEncoder:
         self._memo = WordMemo(lambda words: map(self._packed_ids, words), REMEMBERED_WORDS)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        normalised = map(self.model.normalize, texts)
-        packed = self._memo.packed_ids(
-            [_WORD.findall(text) if self._by_word else [text] for text in normalised]
-        )
+        normalised = [self.model.normalize(text).encode() for text in texts]
+        marked = list(map(_mark_words, normalised)) if self._by_word else normalised
+        packed = self._memo.packed_ids(pc.split_pattern(pa.array(marked, pa.binary()), _CUT))
         bounds = bounds_of([len(ids) // 4 for ids in packed]).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
 
@@ -119,8 +120,8 @@ class BacktrackingEncoder:
         if self.encode(probes).to_pylist() != self.model.encode(probes, num_threads=1):
             raise ValueError("only BPE models without user-defined or unused pieces are supported")
 
-    def _packed_ids(self, word: str) -> bytes:
-        pieces = self.pieces(word)
+    def _packed_ids(self, word: bytes) -> bytes:
+        pieces = self.pieces(word.decode())
         if not self._byte_ids:
             pieces = self._without_unknown_runs(pieces)
         return b"".join([self._ids.get(piece) or self._fallback(piece) for piece in pieces])
@@ -173,5 +174,10 @@ def _decoded(model: SentencePieceProcessor, ids: pa.ListArray) -> list[str]:
     return [model.decode(row.values.to_numpy().tolist()) if row.values else "" for row in ids]
 
 
+def _mark_words(text: bytes) -> bytes:
+    """Put a byte that UTF-8 never uses before each run of spaces."""
+    return text.replace(_SPACE, _CUT + _SPACE).replace(_SPACE + _CUT, _SPACE)
+
+
 def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()

@@ -9,10 +9,9 @@ A folder holds two Parquet tables, so Spark's committer keeps it whole when task
 """
 
 import os
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import accumulate
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from shiftledger.llm.arrays import bounds_of, to_binary
 from shiftledger.llm.elias_fano import EliasFano
 from shiftledger.llm.tables import whole_text
-from shiftledger.llm.tasks import Batches, map_partitions, utf8
+from shiftledger.llm.tasks import Batches, map_partitions, strings
 from shiftledger.llm.word_memo import WordMemo
 
 CHUNKS = (
@@ -42,6 +41,7 @@ _FILE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
 }
+_WORD_END = "\n"
 _PROBE = "It's  two\twords,\n\nor 3 4 \r\n more.\x0b\x0cEnd "
 
 
@@ -91,21 +91,35 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else 4
-        self._type_code = "H" if self.id_bytes == 2 else "I"
-        self._end = array(self._type_code, [end_id]).tobytes()
-        self._memo = WordMemo(self._packed) if by_word else None
+        self._end = self._packed([end_id])
+        self._memo = None
+        if by_word:
+            self._memo = WordMemo(self._encode_words)
+            self._tokenizer.add_special_tokens([AddedToken(_WORD_END, normalized=False)])
 
-    def documents(self, texts: list[bytes]) -> list[bytes]:
+    def documents(self, texts: pa.Array) -> list[bytes]:
         if self._memo:
-            packed = self._memo.packed_ids([text.split() for text in texts])
+            packed = self._memo.packed_ids(pc.ascii_split_whitespace(texts))
         else:
-            packed = self._packed(texts)
+            packed = map(self._packed, self._ids(strings(texts)))
         return [ids + self._end for ids in packed]
 
-    def _packed(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array(self._type_code, encoding.ids).tobytes() for encoding in encodings]
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """A text costs the library as much as a word does, so words go in as marked-off lists."""
+        marked = [word.decode(errors="replace") + _WORD_END for word in words]
+        lists = ["".join(marked[start : start + 64]) for start in range(0, len(words), 64)]
+        ids = np.fromiter(chain.from_iterable(self._ids(lists)), np.int64)
+        is_mark = ids == self._tokenizer.token_to_id(_WORD_END)
+        packed = self._packed(ids[~is_mark])
+        ends = (np.flatnonzero(is_mark) - np.arange(len(words))) * self.id_bytes
+        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return (encoding.ids for encoding in encodings)
+
+    def _packed(self, ids: Sequence[int]) -> bytes:
+        return np.array(ids, f"<u{self.id_bytes}").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -120,7 +134,7 @@ def _encode_shard(definition: Broadcast, end_id: int, by_word: bool, batches: Ba
     encoder = _worker_encoder(definition.value, end_id, by_word)
     shard, offset = TaskContext.get().partitionId(), 0
     for batch in batches:
-        documents = encoder.documents(utf8(batch["text"]))
+        documents = encoder.documents(batch["text"])
         bounds = bounds_of([len(ids) // encoder.id_bytes for ids in documents])
         span = pc.min_max(batch["doc_id"]).as_py()
         place = shard, offset, bounds[-1], span["min"], span["max"], batch["doc_id"].to_pylist()

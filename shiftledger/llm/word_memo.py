@@ -1,29 +1,35 @@
 """Remembering the token ids of words, since a corpus keeps repeating the same ones."""
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, filterfalse
-from typing import AnyStr
+from collections.abc import Callable, Iterable
+from itertools import islice
 
-CAPACITY = 650_000
+import pyarrow as pa
+import pyarrow.compute as pc
+
+CAPACITY = 1_200_000
 
 
 class WordMemo:
     """Encodes texts word by word, and asks `encode` only for words that it does not remember.
 
-    Above `capacity` it forgets the words learned last: common words show up early, so they stay.
+    At `capacity` it forgets the half that it learned last: common words show up early and stay.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[bytes]], capacity: int = CAPACITY):
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], capacity: int = CAPACITY):
         self._encode = encode
         self._capacity = capacity
         self._known = {}
 
-    def packed_ids(self, texts: Sequence[Sequence[AnyStr]]) -> list[bytes]:
-        """For each text, given as its words, their packed ids end to end."""
-        known = self._known
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
-        known.update(zip(new, self._encode(new), strict=True))
-        packed = [b"".join(map(known.__getitem__, words)) for words in texts]
-        while len(known) > self._capacity:
-            known.popitem()
-        return packed
+    def packed_ids(self, texts: pa.ListArray) -> list[bytes]:
+        """For each text, given as a list of its words, their packed ids end to end."""
+        coded = pc.dictionary_encode(texts.values.cast(pa.binary()))
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._known.get, words))
+        places = [place for place, ids in enumerate(packed) if ids is None]
+        unknown = [words[place] for place in places]
+        for place, word, ids in zip(places, unknown, self._encode(unknown), strict=True):
+            packed[place] = self._known[word] = ids
+        if len(self._known) > self._capacity:
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
+        by_word = pa.array(packed, pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, by_word), b"").to_pylist()

@@ -3,6 +3,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,7 +46,7 @@ def test_the_code_is_near_the_least_possible_size():
 def test_a_full_memo_still_answers_rightly():
     memo = WordMemo(lambda words: [word.upper() for word in words], capacity=2)
     for _ in range(2):
-        assert memo.packed_ids([[b"a", b"b", b"a"], [], [b"c", b"d"]]) == [b"ABA", b"", b"CD"]
+        assert memo.packed_ids(pa.array([["a", "b", "a"], [], ["c", "d"]])) == [b"ABA", b"", b"CD"]
 
 
 @pytest.mark.parametrize(
