@@ -11,7 +11,6 @@ from shiftledger.operators.trends import machine_days
 from shiftledger.sources.store import replace_table
 
 BASELINE_WEEKS = 4
-MEMORY_WEEKS = 18
 WEEKLY_DECAY = 0.95
 
 
@@ -19,16 +18,16 @@ def forecast_output(master: DataFrame, start: datetime.date, days: int = 14) ->
     """Forecast `days` days from `start` for each machine active in the four weeks before.
 
     Machines keep weekly schedules, so a day's `forecast` is the weighted mean of the same weekday
-    in earlier weeks, with recent weeks counting more and days without records as 0. `baseline` is
-    the plain daily mean of the last four weeks, and `actual` is what the master shows for the day.
+    over all earlier weeks in which the machine has records, with recent weeks counting more and
+    days without records as 0. `baseline` is the plain daily mean of the last four weeks, and
+    `actual` is what the master shows for the day.
     """
     offset, pieces = F.col("offset"), F.col("total_piezas")
-    weeks_back = F.floor((-offset - 1) / 7)
-    is_remembered = offset.between(-7 * MEMORY_WEEKS, -1)
+    weeks_back = F.when(offset < 0, F.floor((-offset - 1) / 7))
+    weight = F.pow(WEEKLY_DECAY, weeks_back)
 
     def weighted_pieces(weekday: int) -> Column:
-        on_weekday = is_remembered & (F.pmod(offset, 7) == weekday)
-        return F.sum(F.when(on_weekday, pieces * F.pow(WEEKLY_DECAY, weeks_back)))
+        return F.sum(F.when(F.pmod(offset, 7) == weekday, pieces * weight))
 
     ahead = F.when(offset.between(0, days - 1), F.struct(offset, pieces))
     machines = (
@@ -38,14 +37,13 @@ def forecast_output(master: DataFrame, start: datetime.date, days: int = 14) ->
         .agg(
             F.sum(F.when(offset.between(-7 * BASELINE_WEEKS, -1), pieces)).alias("recent"),
             F.array(*map(weighted_pieces, range(7))).alias("by_weekday"),
-            F.max(F.when(is_remembered, weeks_back + 1)).alias("weeks_known"),
+            F.collect_set(weight).alias("week_weights"),
             F.map_from_entries(F.collect_list(ahead)).alias("actuals"),
         )
         .where(F.col("recent").isNotNull())
     )
 
-    weeks = F.greatest("weeks_known", F.lit(BASELINE_WEEKS))
-    total_weight = (1 - F.pow(WEEKLY_DECAY, weeks)) / (1 - WEEKLY_DECAY)
+    total_weight = F.aggregate(F.sort_array("week_weights"), F.lit(0.0), lambda a, b: a + b)
     return machines.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
         "maquina",
         F.date_add(F.lit(start), offset).alias("work_day"),

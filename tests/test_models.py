@@ -110,6 +110,17 @@ def test_the_forecast_covers_the_right_machines_and_days(spark, awkward_dir):
     assert_matches_sql(forecasts.drop("forecast"), awkward_dir, sql_for("forecast_baselines"))
 
 
+def test_all_history_weighs_on_the_forecast_by_its_age(spark):
+    def record(machine, weeks_back, pieces):
+        day = START - datetime.timedelta(weeks=weeks_back)
+        return (str(day), None, pieces, machine, None, "Mayo")
+
+    rows = [record("july", 1, 100), record("july", 22, 400)]
+    rows += [record("1970", 1, 100), record("1970", 2900, 400)]
+    found = forecast_output(master_frame(spark, rows), START, days=1).select("maquina", "forecast")
+    assert_same_rows(found, [("july", (100 + 400 * 0.95**21) / (1 + 0.95**21)), ("1970", 100.0)])
+
+
 def test_the_forecast_repeats_a_weekly_schedule_and_ignores_the_future(spark):
     def record(machine, offset, pieces):
         return (str(START + datetime.timedelta(offset)), None, pieces, machine, None, "Mayo")
