@@ -4,27 +4,57 @@ Each function commits one numbered load. Repeating a load changes nothing, and a
 stopped has changed nothing either.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.functions.dates import work_day, work_month
 from shiftledger.functions.quantities import or_zero
 from shiftledger.operators.deliveries import in_deliveries, latest_deliveries
 from shiftledger.operators.joins import join_on_values, rows_not_in
 from shiftledger.operators.kpis import output_by, with_mean
 from shiftledger.schema import MASTER_COLUMNS, MASTER_SCHEMA, REPORT_KEY
-from shiftledger.sources.store import KeyedTable, LoadTable
+from shiftledger.sources.store import CompactedTable, KeyedTable, LoadTable
 from shiftledger.sources.workspace import stage
 
 LINE_KEY = (*REPORT_KEY, "line_no")
 
+# Reports are numbered as they come, so a load's reports fall into few ranges.
+REPORTS_PER_RANGE = 4096
+REPORT_RANGES = 256
 
-def master_table(spark: SparkSession, path: str) -> LoadTable:
-    return LoadTable(spark, path, MASTER_SCHEMA)
+
+def master_table(spark: SparkSession, path: str) -> CompactedTable:
+    """The stored master, in parts by production month."""
+    return CompactedTable(spark, path, MASTER_SCHEMA, work_month(work_day(F.col("fecha"))))
+
+
+def report_range() -> Column:
+    """The part of a stored table in which a report's rows lie."""
+    return F.pmod(F.floor(F.col("report_id") / REPORTS_PER_RANGE), F.lit(REPORT_RANGES))
 
 
 def merge_records(master: LoadTable, records: DataFrame, load_no: int) -> None:
-    """Insert those of the distinct `records` that the master lacks. No stored row is rewritten."""
-    master.commit(load_no, rows_not_in(records, master.read(), MASTER_COLUMNS))
+    """Insert those of the distinct `records` that the master lacks.
+
+    Only the months in which they were made are read, and no stored row is rewritten.
+    """
+    master.commit(load_no, rows_not_in(records, master.read(near=records), MASTER_COLUMNS))
+
+
+def storage_figures(master: CompactedTable) -> DataFrame:
+    """What each month's segment and each load holds, in a master whose loads are numbered by day."""
+    day = F.date_from_unix_date("load_no").cast("string")
+    months = master.read_segments().withColumns({"kind": F.lit("month"), "segment": master.partition})
+    loads = master.read_unmerged().withColumns({"kind": F.lit("load"), "segment": day})
+    return (
+        months.unionByName(loads)
+        .groupBy("kind", "segment")
+        .agg(
+            F.count_distinct("load_no").alias("loads"),
+            F.count("*").alias("registros"),
+            F.sum("cantidad").alias("total_piezas"),
+        )
+    )
 
 
 def merge_outcomes(master: LoadTable, records: DataFrame, load_no: int) -> DataFrame:
@@ -37,7 +67,8 @@ def merge_outcomes(master: LoadTable, records: DataFrame, load_no: int) -> DataF
 
 def current_lines_table(spark: SparkSession, path: str) -> KeyedTable:
     envelope = "layout string, report_id bigint, line_no int, received_at timestamp_ntz"
-    return KeyedTable(spark, path, f"{envelope}, {MASTER_SCHEMA}", LINE_KEY)
+    schema = f"{envelope}, {MASTER_SCHEMA}"
+    return KeyedTable(spark, path, schema, LINE_KEY, partition=report_range())
 
 
 def upsert_deliveries(table: KeyedTable, records: DataFrame, load_no: int) -> None:
@@ -47,7 +78,7 @@ def upsert_deliveries(table: KeyedTable, records: DataFrame, load_no: int) -> No
     one is ignored, and further lines of the stored delivery are added to it.
     """
     arrived = stage(records.select(*table.schema.names).distinct())
-    stored = table.read(among=arrived.select(*REPORT_KEY).distinct())
+    stored = stage(table.read(among=arrived.select(*REPORT_KEY).distinct()))
     latest = stage(latest_deliveries(arrived.unionByName(stored)))
 
     current = in_deliveries(arrived, latest)

@@ -2,9 +2,12 @@
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+Outcome = TypeVar("Outcome")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,11 +37,16 @@ def build_session(
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[str], DataFrame], names: Collection[str]
-) -> dict[str, DataFrame]:
+    spark: SparkSession, work: Callable[[str], Outcome], names: Collection[str]
+) -> dict[str, Outcome]:
     """Do independent work for each name at the same time, so that small jobs share the cluster."""
     with ThreadPoolExecutor() as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names
         }
     return {name: outcome.result() for name, outcome in running.items()}
+
+
+def together(spark: SparkSession, **steps: Callable[[], Outcome]) -> dict[str, Outcome]:
+    """`side_by_side` for steps that differ from each other."""
+    return side_by_side(spark, lambda name: steps[name](), steps)

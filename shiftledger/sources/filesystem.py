@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -28,6 +28,26 @@ def create(spark: SparkSession, file: str, content: bytes) -> None:
         stream.write(content)
 
 
+def rename(spark: SparkSession, file: str, new_file: str) -> None:
+    file_system, path = _resolve(spark, file)
+    if not file_system.rename(path, _resolve(spark, new_file)[1]):
+        raise OSError(f"{file} could not be renamed to {new_file}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that is in it. Only for folders that this very run has written."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """Spark's own listing of the files behind a scan, as a column `value`. It stays in the JVM."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark)
+
+
 def is_local(spark: SparkSession, location: str) -> bool:
     file_system, _ = _resolve(spark, location)
     return file_system.getUri().getScheme() == "file"

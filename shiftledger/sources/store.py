@@ -3,19 +3,25 @@
 A load is one folder, written by Spark and then committed by creating a marker file in it. Readers
 ignore folders without a marker, so a job that stops midway leaves the table as it was, and running
 it again is safe. Each table expects one writer at a time.
+
+A table removes superseded folders only if it wrote them itself. Those that an earlier run wrote are
+no longer read, and `superseded` lists them for whoever looks after the storage.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from shiftledger.sources import filesystem
 
+LOADS_BEFORE_MERGE = 50
+
 _COMMITTED = "_COMMITTED"
 _COMMITTED_IN_FULL = "_COMMITTED_IN_FULL"
+_ALL_PARTS = "*"
 
 
 def claim_folder(spark: SparkSession, output_dir: str, name: str) -> str:
@@ -31,65 +37,197 @@ def claim_folder(spark: SparkSession, output_dir: str, name: str) -> str:
 def replace_table(rows: DataFrame, output_dir: str, name: str, *partition_by: str) -> DataFrame:
     """Write `rows` as `<output_dir>/<name>` in place of an earlier run's, and read them back."""
     path = claim_folder(rows.sparkSession, output_dir, name)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    _overwrite(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class LoadTable:
-    """A table to which loads only add rows."""
+    """A table to which loads only add rows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    With a `partition`, an expression that has a bounded number of plain, non-null values, each load
+    is stored in parts by that value, and a reader can keep to the parts it needs.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition: Column | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition = partition
+        self._written: set[str] = set()
 
     def loads(self) -> list[int]:
-        """The numbers of the committed loads, in ascending order."""
-        return self._marked(f"{_COMMITTED}*")
+        """The numbers of the committed loads that are stored apart, in ascending order."""
+        return self._marked(self._folder("*"), f"{_COMMITTED}*")
 
     def next_load(self) -> int:
         return max(self.loads(), default=0) + 1
 
     def has(self, load_no: int) -> bool:
-        return bool(filesystem.glob(self.spark, f"{self._folder(load_no)}/{_COMMITTED}*"))
+        return bool(self._marked(self._folder(load_no), f"{_COMMITTED}*"))
 
     def commit(self, load_no: int, rows: DataFrame) -> None:
         """Store `rows` as a load, unless that load is committed already."""
         if not self.has(load_no):
-            self._write(load_no, rows.select(*self.schema.names), _COMMITTED)
+            self._write(self._folder(load_no), rows.select(*self.schema.names), _COMMITTED)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows with their `load_no`, optionally as they stood before some load."""
-        return self._scan(self._loads_before(before))
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows with their `load_no`, optionally as they stood before some load.
+
+        With `near`, only the parts in which those rows would be stored are read.
+        """
+        return self._scan(self._loads_before(before), self._parts_of(near))
 
     def read_load(self, load_no: int) -> DataFrame:
-        """The rows that one committed load wrote."""
+        """The rows of one of the `loads`."""
         return self._scan([load_no]).drop("load_no")
 
     def read_last_load(self) -> DataFrame:
         return self._scan(self.loads()[-1:]).drop("load_no")
 
+    def superseded(self) -> list[str]:
+        """The folders that reading the current rows no longer needs."""
+        return []
+
+    def tidy(self) -> None:
+        """Keep the table cheap to read, after a load. Earlier reads of it must be over."""
+        for folder in self.superseded():
+            if folder in self._written or folder.rpartition("/")[0] in self._written:
+                filesystem.remove(self.spark, folder)
+                self._written.discard(folder)
+
     def _folder(self, load_no: int | str) -> str:
         return f"{self.path}/load_no={load_no}"
 
-    def _marked(self, marker: str) -> list[int]:
-        markers = filesystem.glob(self.spark, f"{self._folder('*')}/{marker}")
-        return sorted(int(re.search(r"=(\d+)/[^/]+$", path).group(1)) for path in markers)
+    def _marked(self, folders: str, marker: str) -> list[int]:
+        markers = filesystem.glob(self.spark, f"{folders}/{marker}")
+        return sorted(int(re.search(r"=(-?\d+)/[^/]+$", path).group(1)) for path in markers)
 
     def _loads_before(self, before: int | None) -> list[int]:
         return [load_no for load_no in self.loads() if before is None or load_no < before]
 
-    def _write(self, load_no: int, rows: DataFrame, marker: str) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(load_no))
-        filesystem.touch(self.spark, f"{self._folder(load_no)}/{marker}")
+    def _parts_of(self, rows: DataFrame | None) -> str:
+        """A pattern for the names of the parts in which `rows` belong."""
+        if rows is None or self.partition is None:
+            return _ALL_PARTS
+        parts = rows.select(self.partition.cast("string")).distinct().collect()
+        return "{" + ",".join(part for (part,) in parts) + "}"
+
+    def _write(self, folder: str, rows: DataFrame, marker: str) -> None:
+        if self.partition is None:
+            _overwrite(rows, folder)
+        else:
+            _overwrite(self._in_parts(rows), folder, "part")
+        self._mark(folder, marker)
+
+    def _in_parts(self, rows: DataFrame, *within: str) -> DataFrame:
+        """Rebalancing gives a thin part one file, and splits a busy one over many tasks."""
+        return rows.withColumn("part", self.partition).hint("rebalance", *within, "part")
+
+    def _mark(self, folder: str, marker: str) -> None:
+        self._written.add(folder)
+        filesystem.touch(self.spark, f"{folder}/{marker}")
+
+    def _scan(self, loads: Sequence[int], parts: str = _ALL_PARTS, *extra: StructField) -> DataFrame:
+        folders = list(map(self._folder, loads))
+        if parts != _ALL_PARTS:
+            patterns = (f"{folder}/part={parts}" for folder in folders)
+            folders = [path for pattern in patterns for path in filesystem.glob(self.spark, pattern)]
+        return self._read_folders(self.path, folders, *extra)
+
+    def _read_folders(self, base: str, folders: Sequence[str], *extra: StructField) -> DataFrame:
+        schema = StructType([*self.schema, *extra]).add("load_no", "integer")
+        reader = self.spark.read.schema(StructType([*schema]).add("part", "string"))
+        if not folders:
+            return reader.parquet().limit(0).select(schema.names)
+        return reader.option("basePath", base).parquet(*folders).select(schema.names)
 
-    def _scan(self, loads: Sequence[int], *extra: StructField) -> DataFrame:
-        schema = StructType([*self.schema, *extra, StructField("load_no", IntegerType())])
-        reader = self.spark.read.schema(schema)
-        if not loads:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*map(self._folder, loads))
+
+class CompactedTable(LoadTable):
+    """A `LoadTable` whose older loads are merged into one segment for each part.
+
+    A compaction rewrites only the parts that gain rows, and is committed like a load. Rows keep
+    their `load_no`, and every load up to the last one merged counts as committed from then on.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition: Column | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, F.lit("all") if partition is None else partition)
+
+    def loads(self) -> list[int]:
+        merged = self._compactions()[-1:]
+        return [load_no for load_no in super().loads() if all(load_no > last for last in merged)]
+
+    def next_load(self) -> int:
+        return max(self.loads() + self._compactions(), default=0) + 1
+
+    def has(self, load_no: int) -> bool:
+        return any(load_no <= last for last in self._compactions()) or super().has(load_no)
+
+    def create(self, rows: DataFrame) -> None:
+        """Start a new table with many loads at once, which the rows name in `load_no`."""
+        parts = self._in_parts(rows.select(*self.schema.names, "load_no"), "load_no")
+        parts.write.partitionBy("load_no", "part").parquet(self.path)
+        for folder in filesystem.glob(self.spark, self._folder("*")):
+            self._mark(self._folder(folder.rpartition("=")[2]), _COMMITTED)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        parts = self._parts_of(near)
+        rows = self.read_segments(parts).unionByName(self._scan(self.loads(), parts))
+        return rows if before is None else rows.where(F.col("load_no") < before)
+
+    def read_segments(self, parts: str = _ALL_PARTS) -> DataFrame:
+        """The rows that compactions have merged."""
+        newest = {part: folder for _, part, folder in self._segments(parts)}
+        return self._read_folders(f"{self.path}/segments", list(newest.values()))
+
+    def read_unmerged(self) -> DataFrame:
+        return self._scan(self.loads())
+
+    def compact(self, before: int) -> None:
+        """Merge the loads before a load number into the segments."""
+        if loads := self._loads_before(before):
+            rows = self._scan(loads)
+            merged = rows.unionByName(self.read_segments(self._parts_of(rows)))
+            self._write(self._compaction(loads[-1]), merged, _COMMITTED)
+        super().tidy()
+
+    def tidy(self) -> None:
+        if len(loads := self.loads()) > LOADS_BEFORE_MERGE:
+            self.compact(before=loads[-1])
+
+    def superseded(self) -> list[str]:
+        merged = sorted(set(super().loads()) - set(self.loads()))
+        segments = self._segments(_ALL_PARTS)
+        newest = {part: last for last, part, _ in segments}
+        replaced = [folder for last, part, folder in segments if last < newest[part]]
+        emptied = [last for last in self._compactions()[:-1] if last not in newest.values()]
+        return [*map(self._folder, merged), *replaced, *map(self._compaction, emptied)]
+
+    def _compaction(self, last_load: int | str) -> str:
+        return f"{self.path}/segments/through={last_load}"
+
+    def _compactions(self) -> list[int]:
+        return self._marked(self._compaction("*"), _COMMITTED)
+
+    def _segments(self, parts: str) -> list[tuple[int, str, str]]:
+        """The compaction, part and folder of each stored segment, oldest first."""
+        return [
+            (last, part, f"{self._compaction(last)}/{part}")
+            for last in self._compactions()
+            for path in filesystem.glob(self.spark, f"{self._compaction(last)}/part={parts}")
+            for part in path.split("/")[-1:]
+        ]
 
 
 class KeyedTable(LoadTable):
@@ -97,7 +235,7 @@ class KeyedTable(LoadTable):
 
     A load holds only what it changed, and reading picks each key's newest row. Once
     `loads_per_snapshot` loads have piled up, the next is written in full, and the earlier ones are
-    no longer read.
+    no longer read. A `partition` must follow from the key.
     """
 
     _REMOVED = StructField("removed", BooleanType())
@@ -108,11 +246,12 @@ class KeyedTable(LoadTable):
         path: str,
         schema: StructType | str,
         key: Sequence[str],
-        loads_per_snapshot: int = 50,
+        loads_per_snapshot: int | None = None,
+        partition: Column | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition)
         self.key = list(key)
-        self.loads_per_snapshot = loads_per_snapshot
+        self.loads_per_snapshot = loads_per_snapshot or LOADS_BEFORE_MERGE
 
     def commit(self, load_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Upsert `rows` and remove the keys in `removed`, unless the load is committed already."""
@@ -126,28 +265,40 @@ class KeyedTable(LoadTable):
             tombstones = removed.select(*self.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         if len(live) < self.loads_per_snapshot:
-            self._write(load_no, changes, _COMMITTED)
+            self._write(self._folder(load_no), changes, _COMMITTED)
         else:
             newest = changes.withColumn("load_no", F.lit(load_no))
-            snapshot = self._current(self._scan(live, self._REMOVED).unionByName(newest))
-            self._write(load_no, snapshot.drop("load_no"), _COMMITTED_IN_FULL)
+            snapshot = self._current(self._versions(live, None).unionByName(newest))
+            self._write(self._folder(load_no), snapshot.drop("load_no"), _COMMITTED_IN_FULL)
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally as they stood before some load.
+    def read(
+        self, before: int | None = None, among: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The current rows, optionally as they stood before some load that `tidy` has spared.
 
         `among` holds non-null values of some of the key columns. Only rows that match one of them
-        are returned, and only those are shuffled.
+        are returned, only those are shuffled, and only their parts are read. `where` is pushed to
+        the files, so it must stay true for a key once any of its rows has met it.
         """
         live = self._live_loads(before)
-        versions = self._scan(live, self._REMOVED)
+        versions = self._versions(live, among)
+        if where is not None:
+            versions = versions.where(where | F.col("removed"))
         if among is not None:
             versions = versions.join(among, among.columns, "left_semi")
         current = self._current(versions) if len(live) > 1 else versions.where(~F.col("removed"))
         return current.select(*self.schema.names)
 
+    def superseded(self) -> list[str]:
+        return [self._folder(no) for no in sorted(set(self.loads()) - set(self._live_loads(None)))]
+
+    def _versions(self, loads: Sequence[int], near: DataFrame | None) -> DataFrame:
+        return self._scan(loads, self._parts_of(near if loads else None), self._REMOVED)
+
     def _live_loads(self, before: int | None) -> list[int]:
         loads = self._loads_before(before)
-        start = max(set(self._marked(_COMMITTED_IN_FULL)).intersection(loads), default=0)
+        snapshots = self._marked(self._folder("*"), _COMMITTED_IN_FULL)
+        start = max(set(snapshots).intersection(loads), default=0)
         return [load_no for load_no in loads if load_no >= start]
 
     def _current(self, versions: DataFrame) -> DataFrame:
@@ -157,3 +308,8 @@ class KeyedTable(LoadTable):
             .where((F.col("age") == 1) & ~F.col("removed"))
             .drop("age")
         )
+
+
+def _overwrite(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(folder)

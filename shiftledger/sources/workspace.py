@@ -5,11 +5,18 @@ Nothing is kept only on an executor, so losing one costs no more than its runnin
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftledger.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may leave it unset."""
@@ -42,5 +49,18 @@ def stage(rows: DataFrame) -> DataFrame:
     knows the true size when it decides whether the rows are small enough to broadcast.
     """
     folder = new_folder(rows.sparkSession, "stage")
+    _temporary_folders.get([]).append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread stages inside the block when the block ends."""
+    token = _temporary_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in folders:
+            filesystem.remove(spark, folder)

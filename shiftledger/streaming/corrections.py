@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.jobs.incremental import report_range
 from shiftledger.operators.joins import join_on_values
 from shiftledger.schema import DELIVERY_KEY, REPORT_KEY
-from shiftledger.sources.store import KeyedTable, LoadTable
+from shiftledger.sources.store import CompactedTable, KeyedTable
 from shiftledger.streaming.counting import accumulated, first_copies
 from shiftledger.streaming.job import StreamingJob, store_batch
 
@@ -22,8 +23,8 @@ def corrected_totals(records: DataFrame, folder: str) -> StreamingJob:
     """
     spark = records.sparkSession
     totals = KeyedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, _PAIR)
-    contributions = LoadTable(
-        spark, f"{folder}/contributions", f"{_DELIVERY_SCHEMA}, {_TOTALS_SCHEMA}"
+    contributions = CompactedTable(
+        spark, f"{folder}/contributions", f"{_DELIVERY_SCHEMA}, {_TOTALS_SCHEMA}", report_range()
     )
 
     def apply_batch(new_lines: DataFrame, batch_no: int) -> None:
@@ -32,14 +33,14 @@ def corrected_totals(records: DataFrame, folder: str) -> StreamingJob:
         )
         store_batch(contributions, added, batch_no)
         reports = contributions.read_load(batch_no).select(*REPORT_KEY).distinct()
-        touched = contributions.read().join(reports, list(REPORT_KEY), "left_semi")
+        touched = contributions.read(near=reports).join(reports, list(REPORT_KEY), "left_semi")
 
         updated = accumulated(totals, _net_changes(touched, batch_no), batch_no)
         is_gone = F.col("registros") == 0
         totals.commit(batch_no, updated.where(~is_gone), removed=updated.where(is_gone))
 
     changes = first_copies(records, [*DELIVERY_KEY, "line_no", *_PAIR, "cantidad"])
-    return StreamingJob(changes, apply_batch, totals.read, folder)
+    return StreamingJob(changes, apply_batch, totals.read, folder, [totals, contributions])
 
 
 def _net_changes(contributions: DataFrame, batch_no: int) -> DataFrame:

@@ -1,14 +1,16 @@
 """What all streaming jobs share: a checkpoint, and one committed load per micro-batch."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.sources import filesystem
 from shiftledger.sources.store import KeyedTable, LoadTable
+from shiftledger.sources.workspace import temporary_stages
 
 # State outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
 STATE_SETTINGS = {
@@ -18,14 +20,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# On a local disk Spark's default starts several processes for each checkpoint file, and adds a
-# second checksum to the one that Hadoop keeps.
+# On a local disk, Spark's default starts several processes for each checkpoint file.
 LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -41,19 +41,21 @@ class StreamingJob:
         apply_batch: Stores one batch, given its rows and its number.
         result: Reads the job's stored result as it stands.
         folder: Where the checkpoint lies, beside the job's tables.
+        tables: The tables to tidy after each batch. What a batch staged is removed too.
     """
 
     changes: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     folder: str
+    tables: Sequence[LoadTable] = ()
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as `processingTime="1 minute"`."""
         writer = (
             self.changes.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._run_batch)
         )
         spark = self.changes.sparkSession
         disk_settings = LOCAL_DISK_SETTINGS if filesystem.is_local(spark, self.folder) else {}
@@ -65,11 +67,17 @@ class StreamingJob:
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
+    def _run_batch(self, rows: DataFrame, batch_no: int) -> None:
+        with temporary_stages(self.changes.sparkSession):
+            self.apply_batch(rows, batch_no)
+        for table in self.tables:
+            table.tidy()
+
 
 def upsert_job(changes: DataFrame, key: list[str], folder: str, name: str) -> StreamingJob:
     """A job that mirrors a streaming aggregation in the table `<folder>/<name>`."""
     table = KeyedTable(changes.sparkSession, f"{folder}/{name}", changes.schema, key)
-    return StreamingJob(changes, lambda rows, no: store_batch(table, rows, no), table.read, folder)
+    return StreamingJob(changes, partial(store_batch, table), table.read, folder, [table])
 
 
 def store_batch(table: LoadTable, rows: DataFrame, batch_no: int) -> None:

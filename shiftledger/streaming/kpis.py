@@ -7,7 +7,7 @@ from shiftledger.operators.kpis import most_first, output_by, with_mean
 from shiftledger.operators.ranking import top_rows_per_group
 from shiftledger.operators.trends import with_work_day
 from shiftledger.schema import MASTER_COLUMNS
-from shiftledger.sources.store import KeyedTable, LoadTable
+from shiftledger.sources.store import CompactedTable, KeyedTable
 from shiftledger.streaming.counting import accumulated, first_copies, sightings
 from shiftledger.streaming.job import StreamingJob
 
@@ -23,7 +23,8 @@ def machine_kpis(records: DataFrame, folder: str) -> StreamingJob:
         totals = accumulated(table, output_by(new_records, table.key), batch_no)
         table.commit(batch_no, with_mean(totals))
 
-    return StreamingJob(first_copies(records, MASTER_COLUMNS), apply_batch, table.read, folder)
+    changes = first_copies(records, MASTER_COLUMNS)
+    return StreamingJob(changes, apply_batch, table.read, folder, [table])
 
 
 def daily_output(records: DataFrame, folder: str) -> StreamingJob:
@@ -49,7 +50,7 @@ def daily_output(records: DataFrame, folder: str) -> StreamingJob:
         )
         table.commit(batch_no, accumulated(table, days, batch_no, last_received_at=F.max))
 
-    return StreamingJob(seen, apply_batch, table.read, folder)
+    return StreamingJob(seen, apply_batch, table.read, folder, [table])
 
 
 def worker_leaderboard(records: DataFrame, folder: str, places: int = 10) -> StreamingJob:
@@ -61,7 +62,7 @@ def worker_leaderboard(records: DataFrame, folder: str, places: int = 10) -> Str
     spark, key = records.sparkSession, ["origen", "operador"]
     worker = f"operador string, {_TOTALS}"
     totals = KeyedTable(spark, f"{folder}/worker_totals", f"origen string, {worker}", key)
-    boards = LoadTable(spark, f"{folder}/leaderboard", f"origen string, place int, {worker}")
+    boards = CompactedTable(spark, f"{folder}/leaderboard", f"origen string, place int, {worker}")
 
     def apply_batch(new_records: DataFrame, batch_no: int) -> None:
         totals.commit(batch_no, accumulated(totals, output_by(new_records, key), batch_no))
@@ -70,4 +71,4 @@ def worker_leaderboard(records: DataFrame, folder: str, places: int = 10) -> Str
         boards.commit(batch_no, board)
 
     changes = first_copies(records, MASTER_COLUMNS)
-    return StreamingJob(changes, apply_batch, boards.read_last_load, folder)
+    return StreamingJob(changes, apply_batch, boards.read_last_load, folder, [totals, boards])

@@ -1,19 +1,18 @@
 """Streaming jobs that watch the feeds themselves. Each takes a stream of raw rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.dates import read_date
+from shiftledger.functions.dates import local_time, read_date
 from shiftledger.functions.names import normalize_machine
 from shiftledger.functions.quantities import holds_letters
-from shiftledger.sources.store import KeyedTable, LoadTable
-from shiftledger.sources.workspace import checkpoint
+from shiftledger.sources.store import KeyedTable
+from shiftledger.sources.workspace import stage
 from shiftledger.streaming.counting import first_copies
-from shiftledger.streaming.job import StreamingJob, store_batch, upsert_job
+from shiftledger.streaming.job import StreamingJob, upsert_job
 
 _RUN_KEY = ["maquina", "run_start"]
 _RUN_SCHEMA = "maquina string, run_start timestamp_ntz, run_end timestamp_ntz, arrivals bigint"
-_SLOT_SCHEMA = f"slot timestamp_ntz, {_RUN_SCHEMA}"
 
 
 def feed_quality(
@@ -38,12 +37,12 @@ def feed_quality(
 def reporting_runs(raw: DataFrame, folder: str, gap_hours: int = 48) -> StreamingJob:
     """Track the runs in which reports on a machine arrive no more than `gap_hours` apart.
 
-    Each batch stores its new arrivals summed up in slots as long as the gap, inside which no run
-    can break. The runs of the machines it touched are then put together again from their slots.
-    That lets a late arrival unite two runs, and costs a busy machine no more than a quiet one.
+    A batch sums its new arrivals up in slots as long as the gap, inside which no run can break, so
+    a busy machine costs no more than a quiet one. It then reads only the stored runs within a gap
+    of its own times, and joins what touches. That lets a late arrival unite two runs.
     """
-    slots = LoadTable(raw.sparkSession, f"{folder}/arrival_slots", _SLOT_SCHEMA)
     runs = KeyedTable(raw.sparkSession, f"{folder}/runs", _RUN_SCHEMA, _RUN_KEY)
+    gap = F.make_dt_interval(hours=F.lit(gap_hours))
 
     def apply_batch(new_arrivals: DataFrame, batch_no: int) -> None:
         instants = new_arrivals.select(
@@ -53,24 +52,23 @@ def reporting_runs(raw: DataFrame, folder: str, gap_hours: int = 48) -> Streamin
             F.col("received_at").alias("run_end"),
             F.lit(1).alias("arrivals"),
         )
-        store_batch(slots, _united(instants, "slot"), batch_no)
-
-        machines = slots.read_load(batch_no).select("maquina").distinct()
-        touched = _united(slots.read().join(machines, "maquina", "left_semi"), "slot")
-        rebuilt = checkpoint(_united(_with_run_no(touched, gap_hours), "run_no"))
-        absorbed = runs.read(batch_no, among=machines).join(rebuilt, _RUN_KEY, "left_anti")
-        runs.commit(batch_no, rebuilt, removed=absorbed)
+        slots = stage(_united(instants, "slot").drop("slot"))
+        times = slots.agg(F.min("run_start").cast("string"), F.max("run_end").cast("string"))
+        first, last = map(local_time, times.first())
+        is_near = (F.col("run_end") >= first - gap) & (F.col("run_start") <= last + gap)
+        near = stage(runs.read(batch_no, among=slots.select("maquina").distinct(), where=is_near))
+        rebuilt = stage(_united(_with_run_no(slots.unionByName(near), gap), "run_no"))
+        runs.commit(batch_no, rebuilt, removed=near.join(rebuilt, _RUN_KEY, "left_anti"))
 
     named = raw.dropna(subset="maquina").withColumn("maquina", normalize_machine(F.col("maquina")))
     changes = first_copies(named, ["maquina", "received_at"])
-    return StreamingJob(changes, apply_batch, runs.read, folder)
+    return StreamingJob(changes, apply_batch, runs.read, folder, [runs])
 
 
-def _with_run_no(slots: DataFrame, gap_hours: int) -> DataFrame:
-    so_far = Window.partitionBy("maquina").orderBy("slot")
-    gap = F.make_dt_interval(hours=F.lit(gap_hours))
-    follows_silence = F.col("run_start") > F.lag("run_end").over(so_far) + gap
-    marked = slots.withColumn("follows_silence", follows_silence)
+def _with_run_no(spans: DataFrame, gap: Column) -> DataFrame:
+    so_far = Window.partitionBy("maquina").orderBy("run_start")
+    last_heard = F.max("run_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("follows_silence", F.col("run_start") > last_heard + gap)
     return marked.withColumn("run_no", F.count_if("follows_silence").over(so_far))
 
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shiftledger.schema import MASTER_SCHEMA
-from shiftledger.sources import filesystem
+from shiftledger.sources import filesystem, store
 from shiftledger.sources.store import LoadTable
 from shiftledger.sources.tables import HISTORY
+from shiftledger.sources.workspace import shared_folder
 from shiftledger.streaming import corrections, kpis, master, monitoring
 from shiftledger.streaming.job import StreamingJob
 from shiftledger.streaming.replay import replay
@@ -85,9 +86,42 @@ def test_a_copy_is_recognised_across_a_crash(deliver, deliver_and_crash):
     assert_same_rows(totals, [("M-1", 30, 3, 10.0)])
 
 
-def test_a_date_far_ahead_closes_no_day(deliver):
+def test_the_master_keeps_first_and_last_arrivals_across_a_crash(deliver, deliver_and_crash):
+    deliver_and_crash(master.maintain_master, [line(hours=5)])
+    stored = deliver(master.maintain_master, [line(hours=2), line(cantidad=1)])
+    assert_same_rows(
+        stored.select("cantidad", "first_received_at", "last_received_at"),
+        [(10, after(2), after(5)), (1, after(0), after(0))],
+    )
+
+
+def test_feed_quality_counts_a_replayed_batch_once(deliver, deliver_and_crash):
+    deliver_and_crash(monitoring.feed_quality, [line(), line(fecha="ayer")])
+    periods = deliver(monitoring.feed_quality, [line(cantidad=None, maquina=None)])
+    assert_same_rows(periods.drop("period_start"), [("A", 3, 1, 0, 1, 1)] * 4)
+
+
+def test_folders_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "LOADS_BEFORE_MERGE", 2)
+    feed, scratch = str(tmp_path / "feed"), f"{shared_folder(spark)}/stage-*"
+    lines = [line(line_no=no) for no in range(5)] + [line(line_no=0), line(hours=1, cantidad=7)]
+    frame(spark, lines, SCHEMA).write.option("maxRecordsPerFile", 1).parquet(feed)
+    staged_before = filesystem.glob(spark, scratch)
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed)
+
+    totals = corrections.corrected_totals(stream, str(tmp_path)).catch_up()
+
+    assert_same_rows(totals, [("Febrero", "M-1", 7, 1)])
+    assert filesystem.glob(spark, scratch) == staged_before
+    for table in ("totals", "contributions"):
+        assert len(list((tmp_path / table).glob("load_no=*"))) <= 2
+    assert len(list((tmp_path / "contributions/segments").iterdir())) == 1
+
+
+def test_a_date_far_ahead_closes_no_day(deliver, deliver_and_crash):
     deliver(kpis.daily_output, [line(), line(fecha="2062-01-01")])
-    days = deliver(kpis.daily_output, [line(cantidad=5, hours=1), line(hours=700)])
+    deliver_and_crash(kpis.daily_output, [line(cantidad=5, hours=1)])
+    days = deliver(kpis.daily_output, [line(hours=700)])
     assert_same_rows(
         days,
         [
@@ -115,11 +149,12 @@ def test_a_resent_report_takes_back_its_earlier_delivery(deliver, deliver_and_cr
     assert_same_rows(totals, [("Febrero", "M-2", 20, 2)])
 
 
-def test_a_late_arrival_unites_two_runs(deliver):
+def test_a_late_arrival_unites_two_runs(deliver, deliver_and_crash):
     runs = deliver(monitoring.reporting_runs, [line(), line(hours=96)])
     assert_same_rows(runs, [("M-1", after(0), after(0), 1), ("M-1", after(96), after(96), 1)])
-    runs = deliver(monitoring.reporting_runs, [line(hours=48), line(hours=96)])
-    assert_same_rows(runs, [("M-1", after(0), after(96), 3)])
+    deliver_and_crash(monitoring.reporting_runs, [line(hours=48)])
+    runs = deliver(monitoring.reporting_runs, [line(hours=96), line(hours=145)])
+    assert_same_rows(runs, [("M-1", after(0), after(96), 3), ("M-1", after(145), after(145), 1)])
 
 
 def test_bad_files_are_listed_and_do_not_stop_the_ingest(
