@@ -3,19 +3,18 @@
 import argparse
 import logging
 import sys
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiftledger.jobs.consolidate import NothingLoadedError, consolidate_detected
 from shiftledger.jobs.file_ledger import FileLoader
 from shiftledger.jobs.production_run import run_production_report
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.session import build_session
-from shiftledger.sources.folders import read_inbox, read_register, stream_inbox
-from shiftledger.sources.report_files import OK
-from shiftledger.streaming.master import ingest_files
+from shiftledger.sources.folders import read_inbox, read_register
+from shiftledger.streaming.watch import FolderWatcher
 
 _POSITIONS = ("place", "row_no", "label_no")
 
@@ -36,7 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def run(options: argparse.Namespace) -> None:
     """Write the master CSV with its audit and KPI tables, and print them."""
     reports = run_production_report(*_register_and_inbox(options), options.output)
-    _show("failed_files", reports.pop("ingest_status").where(F.col("status") != OK), options)
+    del reports["ingest_status"]
+    _show("failed_files", build_session().read.parquet(f"{options.output}/failed_files"), options)
     for name, table in reports.items():
         _show(name, table, options)
 
@@ -55,14 +55,14 @@ def load(options: argparse.Namespace) -> None:
 
 
 def watch(options: argparse.Namespace) -> None:
-    """Keep adding the records of arriving files to a stored master."""
-    spark = build_session()
-    register, arrivals = read_register(spark, options.register), stream_inbox(spark, options.inbox)
-    job = ingest_files(register, arrivals, options.output)
-    if options.every:
-        job.start(processingTime=options.every).awaitTermination()
-    else:
-        _show("master", job.catch_up(), options)
+    """Take in arriving files, keep a status board of all files, and renew the master CSV."""
+    register = read_register(build_session(), options.register)
+    watcher = FolderWatcher(register, options.inbox, options.output)
+    _show("board", watcher.catch_up(), options)
+    _show("master", watcher.master.read(), options)
+    while options.every:
+        time.sleep(options.every)
+        watcher.catch_up()
 
 
 def query(options: argparse.Namespace) -> None:
@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
             "--rows", type=int, default=20, help="rows to print per table"
         )
     commands[watch].add_argument(
-        "--every", help="an interval such as '1 minute'; else catch up once"
+        "--every", type=float, help="seconds to wait between looks; else catch up once"
     )
     commands[query].add_argument("name", choices=QUERIES, metavar="name")
     commands[query].add_argument("--data-dir", required=True, help="folder of the input tables")

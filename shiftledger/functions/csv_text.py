@@ -38,6 +38,19 @@ class CsvDialect:
         """The records without their line ends, up to any quoted cell that never closes."""
         return F.regexp_extract_all(text, self._pattern(rf"\G{_NEXT_RECORD}"), 1)
 
+    def count_records(self, text: Column) -> Column:
+        """Matching only an empty group copies no record."""
+        return F.size(F.regexp_extract_all(text, self._pattern(rf"\G{_NEXT_RECORD}()"), 2))
+
+    def record_lines(self, text: Column) -> Column:
+        """Each `record` with the number of `blank` lines before it."""
+        gaps = F.regexp_extract_all(text, self._pattern(rf"\G({_BLANK_LINES}){_NEXT_RECORD}"), 1)
+        return F.zip_with(
+            self.records(text),
+            gaps,
+            lambda own, gap: F.struct(own.alias("record"), count_line_ends(gap).alias("blank")),
+        )
+
     def first_record(self, text: Column) -> Column:
         """The first record, or null if there is none."""
         return F.get(F.regexp_extract_all(text, self._pattern(rf"\A{_NEXT_RECORD}"), 1), 0)
@@ -83,6 +96,10 @@ def skip_preamble(text: Column, lines: Column | int) -> Column:
     return F.regexp_replace(text, F.concat(F.lit(line + "{0,"), F.lit(lines), F.lit("}+")), "")
 
 
+def count_line_ends(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"\r\n|\r|\n"))
+
+
 def quote(value: Column) -> Column:
     """A value as a comma-separated cell: quoted only where it must be, and empty for null."""
     quoted = F.concat(F.lit('"'), replace(value, '"', '""'), F.lit('"'))

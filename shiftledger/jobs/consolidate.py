@@ -11,7 +11,10 @@ from shiftledger.functions.quantities import coerce_numeric, holds_letters, or_z
 from shiftledger.layouts import LAYOUT_A, LAYOUT_B, LAYOUTS, Layout
 from shiftledger.operators.cell_quality import quantity_counts
 from shiftledger.operators.conform import clean_records, count_copies, deduplicate, tag_origin
+from shiftledger.operators.kpis import rollup
+from shiftledger.operators.rejections import rejection_causes
 from shiftledger.schema import MASTER_COLUMNS, RECORD_COLUMNS
+from shiftledger.session import together
 from shiftledger.sources.master_csv import write_master_csv
 from shiftledger.sources.report_files import (
     OK,
@@ -20,9 +23,10 @@ from shiftledger.sources.report_files import (
     file_statuses,
     inspect_registered,
     scan_records,
+    scan_staged_records,
 )
 from shiftledger.sources.store import replace_table
-from shiftledger.sources.workspace import checkpoint, stage
+from shiftledger.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -44,10 +48,12 @@ class Consolidation:
     Attributes:
         statuses: The register, with each file's `status` and `rows_read`.
         counted_master: The master, with each row's `copies` and the `QUALITY_FIGURES` of those.
+        totals: The master's `rollup`, from which all KPIs follow.
     """
 
     statuses: DataFrame
     counted_master: DataFrame
+    totals: DataFrame
 
     @property
     def master(self) -> DataFrame:
@@ -59,19 +65,23 @@ def consolidate(
 ) -> Consolidation:
     """Load the registered files and write `master_csv` and `failed_files` under `output_dir`.
 
-    Each file is read once, and accepted or rejected whole. If none is accepted, there is no output
-    and `NothingLoadedError` is raised.
+    Each file is read once, and accepted or rejected whole; `failed_files` has a row for each cause.
+    If none is accepted, there is no output and `NothingLoadedError` is raised.
     """
+    spark = register.sparkSession
     inspected = stage(inspect_registered(register, inbox, layouts))
-    statuses = checkpoint(file_statuses(register, inspected, layouts))
-    _require_a_loadable_file(statuses)
-
-    raw = tag_origin(scan_records(inspected, layouts)).withColumns(_row_quality())
-    sums = [F.sum(name).alias(name) for name in QUALITY_FIGURES]
-    outcome = Consolidation(statuses, checkpoint(count_copies(clean_records(raw, layouts), *sums)))
-    write_master_csv(outcome.master, output_dir)
-    _list_failed_files(statuses, output_dir)
-    return outcome
+    statuses, counted = together(
+        spark,
+        statuses=lambda: _with_a_loadable_file(file_statuses(register, inspected, layouts)),
+        master=lambda: stage(_counted_master(inspected, layouts)),
+    ).values()
+    written = together(
+        spark,
+        master=lambda: write_master_csv(counted, output_dir),
+        failed=lambda: _list_failed_files(rejection_causes(register, inspected, layouts), output_dir),
+        totals=lambda: stage(rollup(counted)),
+    )
+    return Consolidation(statuses, counted, written["totals"])
 
 
 def consolidate_detected(
@@ -83,12 +93,11 @@ def consolidate_detected(
     """
     labelled = inbox.join(register.select("file_id", "source_label"), "file_id", "left")
     detected = stage(detect_layouts(labelled, layouts))
-    statuses = checkpoint(count_records(detected, "file_name", layouts=layouts))
-    _require_a_loadable_file(statuses)
+    statuses = _with_a_loadable_file(count_records(detected, "file_name", layouts=layouts))
 
-    records = clean_records(tag_origin(scan_records(detected, layouts)), layouts)
+    records = clean_records(tag_origin(scan_staged_records(detected, layouts)), layouts)
     master = replace_table(deduplicate(records), output_dir, "master")
-    _list_failed_files(statuses, output_dir)
+    _list_failed_files(statuses.where(F.col("status") != OK).drop("rows_read"), output_dir)
     return master
 
 
@@ -109,6 +118,12 @@ def load_layout(
     return stored, figures.get
 
 
+def _counted_master(inspected: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    raw = tag_origin(scan_staged_records(inspected, layouts)).withColumns(_row_quality())
+    sums = [F.sum(name).alias(name) for name in QUALITY_FIGURES]
+    return count_copies(clean_records(raw, layouts), *sums)
+
+
 def _row_quality() -> dict[str, Column]:
     """The fault that each layout is known for: gaps in A, units in B, and rejects where counted."""
     layout, cantidad = F.col("layout"), F.col("cantidad")
@@ -119,13 +134,14 @@ def _row_quality() -> dict[str, Column]:
     }
 
 
-def _require_a_loadable_file(statuses: DataFrame) -> None:
+def _with_a_loadable_file(statuses: DataFrame) -> DataFrame:
+    statuses = stage(statuses)
     files_by_status = dict(statuses.groupBy("status").count().collect())
     if OK not in files_by_status:
         raise NothingLoadedError(statuses, files_by_status)
     log.info("Files by status: %s", files_by_status)
+    return statuses
 
 
-def _list_failed_files(statuses: DataFrame, output_dir: str) -> None:
-    failed = statuses.where(F.col("status") != OK).select("file_id", "file_name", "status")
+def _list_failed_files(failed: DataFrame, output_dir: str) -> None:
     replace_table(failed, output_dir, "failed_files")

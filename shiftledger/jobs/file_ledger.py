@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shiftledger.layouts import LAYOUTS, Layout
 from shiftledger.operators.conform import clean_records
 from shiftledger.schema import RECORD_SCHEMA
-from shiftledger.sources.report_files import OK, inspect_registered, scan_records
+from shiftledger.sources.report_files import OK, inspect_registered, scan_staged_records
 from shiftledger.sources.store import LoadTable
+from shiftledger.sources.workspace import stage, temporary_stages
 
 
 class FileLoader:
@@ -47,12 +48,16 @@ class FileLoader:
     def store_records(self, inbox: DataFrame) -> int:
         """Do the part of a load that comes before the ledger. Returns the load's number."""
         load_no = self.ledger.next_load()
-        pending = self.register.join(self.ledger.read(), "file_id", "left_anti")
-        judged = inspect_registered(pending, inbox, self.layouts).select("file_id", "status")
-        self.claims.commit(load_no, judged.distinct())
-
-        accepted = self.claims.read_load(load_no).where(F.col("status") == OK)
-        entries = self.register.join(accepted, "file_id", "left_semi")
-        raw = scan_records(inspect_registered(entries, inbox, self.layouts), self.layouts)
-        self.records.commit(load_no, clean_records(raw, self.layouts))
+        if self.records.has(load_no):
+            return load_no
+        if self.claims.has(load_no):
+            pending = self.register.join(self.claims.read_load(load_no), "file_id", "left_semi")
+        else:
+            pending = self.register.join(self.ledger.read(), "file_id", "left_anti")
+        with temporary_stages(self.register.sparkSession):
+            inspected = stage(inspect_registered(pending, inbox, self.layouts))
+            self.claims.commit(load_no, inspected.select("file_id", "status").distinct())
+            accepted = self.claims.read_load(load_no).where(F.col("status") == OK)
+            raw = scan_staged_records(inspected, self.layouts).join(accepted, "file_id", "left_semi")
+            self.records.commit(load_no, clean_records(raw, self.layouts))
         return load_no

@@ -22,7 +22,7 @@ def run_summary(run: Consolidation) -> DataFrame:
     """One row that says what a run read, what it had to repair, and who came out on top."""
 
     def leader(key: str) -> Column:
-        best = kpis.output_by(run.master, [key]).orderBy(*kpis.most_first(key)).limit(1)
+        best = kpis.output_by(run.totals, [key]).orderBy(*kpis.most_first(key)).limit(1)
         return best.select(key).scalar()
 
     def over_files(figure: Column) -> Column:
@@ -50,10 +50,10 @@ REPORTS: Mapping[str, Report] = {
     "row_reconciliation": lambda run: reconcile_rows(run.statuses, run.counted_master),
     "master_summary": lambda run: kpis.summary(run.master),
     "preview_head": lambda run: preview(run.master),
-    "kpi_by_machine": lambda run: kpis.machine_kpis(run.master),
-    "worker_ranking": lambda run: kpis.worker_ranking(run.master),
-    "top_worker_profile": lambda run: kpis.top_worker_profile(run.master),
-    "top_worker_by_origin": lambda run: kpis.top_worker_by_origin(run.master),
+    "kpi_by_machine": lambda run: kpis.machine_kpis(run.totals),
+    "worker_ranking": lambda run: kpis.worker_ranking(run.totals),
+    "top_worker_profile": lambda run: kpis.top_worker_profile(run.totals),
+    "top_worker_by_origin": lambda run: kpis.top_worker_by_origin(run.totals),
 }
 
 

@@ -54,11 +54,17 @@ def register_mismatches(register: DataFrame, detected: DataFrame) -> DataFrame:
 
 def duplicate_files(inbox: DataFrame) -> DataFrame:
     """The non-empty files with the same bytes as an earlier one. Only digests are shuffled."""
-    digests = checkpoint(
-        inbox.where(F.length("file_bytes") > 0).select(
-            "file_id", "received_at", F.sha2("file_bytes", 256).alias("digest")
+    digest = F.sha2(F.nullif("file_bytes", F.lit(b"")), 256)
+    if "piece_no" in inbox.columns:
+        # Equal files are cut alike, so they have equal lists of digests.
+        in_order = F.sort_array(F.collect_list(F.struct("piece_no", "digest")))["digest"]
+        digested = inbox.withColumn("digest", F.coalesce("digest", digest)).dropna(subset="digest")
+        digests = digested.groupBy("file_id", "received_at").agg(
+            F.sha2(F.array_join(in_order, ""), 256).alias("digest")
         )
-    )
+    else:
+        digests = inbox.select("file_id", "received_at", digest.alias("digest"))
+    digests = checkpoint(digests).dropna(subset="digest")
     originals = digests.groupBy("digest").agg(
         F.min(F.struct("received_at", "file_id"))["file_id"].alias("original_id")
     )

@@ -17,6 +17,16 @@ RELATIVE_SCALE = 30
 _FIGURES = ("total_piezas", "registros", "promedio")
 
 
+def rollup(master: DataFrame) -> DataFrame:
+    """The master summed by worker, machine and source, with the `registros` behind each sum.
+
+    It can stand in for the master wherever only output by those three is asked for.
+    """
+    return master.groupBy("operador", "maquina", "origen").agg(
+        F.sum("cantidad").alias("cantidad"), F.count("*").alias("registros")
+    )
+
+
 def output_by(master: DataFrame, keys: Sequence[str], *other_figures: Column) -> DataFrame:
     """Pieces, records and their mean for each group. Rows with a null key count nowhere."""
     # Unnamed groups are dropped by their count. A filter on the keys would be pushed below the
@@ -24,7 +34,7 @@ def output_by(master: DataFrame, keys: Sequence[str], *other_figures: Column) ->
     named = reduce(and_, (F.col(key).isNotNull() for key in keys))
     totals = master.groupBy(*keys).agg(
         F.sum("cantidad").alias("total_piezas"),
-        F.count_if(named).alias("registros"),
+        _count_records(master, named),
         *other_figures,
     )
     return with_mean(totals.where(F.col("registros") > 0))
@@ -130,10 +140,21 @@ def top_worker_profile(master: DataFrame) -> DataFrame:
 
 
 def top_worker_by_origin(master: DataFrame, labels: Sequence[str] = FIRST_QUARTER) -> DataFrame:
-    """The top worker's output in each of the listed sources in which they worked."""
-    totals = output_by(top_worker_rows(master), ["origen", "operador"])
-    return in_label_order(totals, labels).select(
-        "origen", "label_no", "operador", F.col("total_piezas").alias("piezas"), "registros"
+    """The top worker's output in each of the listed sources in which they worked, in one pass."""
+    by_source = master.groupBy("operador", "origen").agg(
+        F.sum("cantidad").alias("piezas"), _count_records(master, F.col("operador").isNotNull())
+    )
+    listed = F.when(F.col("origen").isin(*labels), F.struct("origen", "piezas", "registros"))
+    best = (
+        by_source.where(F.col("registros") > 0)
+        .groupBy("operador")
+        .agg(F.sum("piezas").alias("total_piezas"), F.collect_list(listed).alias("sources"))
+        .orderBy(*most_first("operador"))
+        .limit(1)
+    )
+    sources = best.select("operador", F.inline_outer("sources"))
+    return in_label_order(sources, labels).select(
+        "origen", "label_no", "operador", "piezas", "registros"
     )
 
 
@@ -146,7 +167,7 @@ def in_label_order(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
 def worker_profiles(master: DataFrame) -> DataFrame:
     """Each worker's output, their number of machines, and the machine on which they made most."""
     per_machine = master.groupBy("operador", "maquina").agg(
-        F.sum("cantidad").alias("piezas"), F.count("operador").alias("registros")
+        F.sum("cantidad").alias("piezas"), _count_records(master, F.col("operador").isNotNull())
     )
     candidate = F.struct(F.bitwise_not("piezas").alias("most_first"), "maquina", "piezas")
     best = F.min(F.when(F.col("maquina").isNotNull(), candidate))
@@ -169,3 +190,9 @@ def top_workers_per_machine(master: DataFrame, places: int = 3) -> DataFrame:
     return best.join(machines, "maquina").select(
         "maquina", "place", "operador", *_FIGURES, share.alias("share_pct")
     )
+
+
+def _count_records(master: DataFrame, counted: Column) -> Column:
+    """Count the records that meet a condition, in the master or in its `rollup`."""
+    weight = F.col("registros") if "registros" in master.columns else F.lit(1)
+    return F.sum(F.when(counted, weight).otherwise(0)).alias("registros")

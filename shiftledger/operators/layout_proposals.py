@@ -1,236 +1,248 @@
 """Work out how a file that fits no known layout could be read.
 
-The files that do load are the training data: they show which words begin the names of products,
-machines and workers, and which headers mark columns that nobody needs.
+The files that do load are the training data. They show which words begin the names of products,
+machines and workers, how large quantities and rejects are, and which headers mark columns that
+nobody needs. Where that leaves a doubt about a count, the doubt is reported and nothing is loaded.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.csv_text import CsvDialect, skip_preamble
 from shiftledger.functions.dates import read_date
 from shiftledger.functions.names import fold_name
-from shiftledger.functions.quantities import read_quantity
+from shiftledger.functions.quantities import (
+    clean_quantity,
+    holds_letters,
+    net_quantity,
+    or_zero,
+    read_number,
+    read_quantity,
+)
 from shiftledger.functions.text import null_if_missing
-from shiftledger.layouts import LAYOUT_A, LAYOUT_C, LAYOUTS, Layout
+from shiftledger.layouts import LAYOUT_A, LAYOUTS, Layout
 from shiftledger.operators.conform import clean_records
 from shiftledger.operators.joins import join_on_values
 from shiftledger.schema import RAW_FIELDS, RECORD_COLUMNS
-from shiftledger.sources.report_files import OK, detect_layouts, scan_records, split_records
+from shiftledger.sources.report_files import OK, detect_layouts, scan_staged_records, split_records
+from shiftledger.sources.unknown_files import STARTS_WITH_NUMBER, find_tables, proposed_csv
 from shiftledger.sources.workspace import stage
 
-DELIMITERS = (",", ";", "\t", "|")
 NAME_FIELDS = ("producto", "maquina", "operador")
+COUNT_FIELDS = ("cantidad", "rechazada")
+# A column must look like its field in at least this share of its cells, or of its sizes of number.
+MIN_CONFIDENCE = 0.5
 
-# A title or a footer fills fewer cells than this, and a line of the table at least as many.
-_TABLE_CELLS = 3
-_STARTS_WITH_NUMBER = r"(?U)\A\s*+[+-]?\d"
+_APPROVED = "aprobada"
+# Numbers are compared by size: 0, up to 3, up to 15, up to 63, and so on.
+_SIZES = 33
 
 
 def propose_layouts(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """One row per file that fits no layout, saying how to read it. Each file must be one row.
+    """One row per file that fits no layout, saying how to read it.
 
-    The `<field>_column` numbers count from 1. `confidence` is the smallest share of cells, among
-    the proposed columns, whose content looks like their field. `finding` is "readable" if the
-    proposal would load the file, else "no_table", "malformed" or "missing_column".
+    The `<field>_column` numbers count from 1. `confidence` says how well the least convincing of
+    them looks like its field. `finding` is "readable" if the proposal would load the file, else
+    "no_table", "malformed", "missing_column" or "ambiguous". The last means low confidence, or
+    that a column which was left over might hold a count too.
     """
-    return _propose(inbox, layouts).drop("names", "body", "byte_count")
+    proposals, _ = _propose(inbox, layouts)
+    return proposals.drop("is_strict")
 
 
 def recover_records(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """The cleaned records of the files that fit no layout but whose proposal is "readable"."""
+    """The cleaned records of the files that fit no layout but whose proposal is "readable".
+
+    Approved and rejected counts may carry units, unless they are named and written as in a known
+    layout, which reads them strictly.
+    """
+
+    def count(field: str) -> Column:
+        with_units = F.when(~F.col("is_strict"), read_quantity(F.col(field)))
+        return or_zero(F.coalesce(read_number(F.col(field)), with_units))
+
+    proposals, tables = _propose(inbox, layouts)
+    readable = stage(proposals.where(F.col("finding") == "readable").drop("delimiter"))
     fields = {
         field: null_if_missing(F.try_element_at("cells", f"{field}_column")) for field in RAW_FIELDS
     }
-    has_rejects = F.col("rechazada_column").isNotNull()
-    cleaned_like = F.when(has_rejects, LAYOUT_C.name).otherwise(LAYOUT_A.name)
-    readable = _propose(inbox, layouts).where(F.col("finding") == "readable")
-    raw = split_records(stage(readable), _csv()).withColumns({**fields, "layout": cleaned_like})
-    return clean_records(raw).select("file_id", *RECORD_COLUMNS)
+    pieces = F.when(F.col("rechazada_column").isNull(), clean_quantity(F.col("cantidad")))
+    raw = (
+        split_records(tables.join(readable, "file_id"), proposed_csv())
+        .withColumns({**fields, "layout": F.lit(LAYOUT_A.name)})
+        .withColumn("pieces", pieces.otherwise(net_quantity(*map(count, COUNT_FIELDS))))
+    )
+    cleaned = clean_records(raw).withColumn("cantidad", F.col("pieces"))
+    return cleaned.select("file_id", *RECORD_COLUMNS)
 
 
-def _propose(inbox: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    files = inbox.select("file_id", "file_bytes", F.col("file_bytes").alias("raw"))
+def _propose(inbox: DataFrame, layouts: Sequence[Layout]) -> tuple[DataFrame, DataFrame]:
+    """The proposals, and the pieces of the tables that they are about."""
     is_known = F.col("status") == OK
-    unknown_bytes = F.when(~is_known, F.col("raw"))
-    detected = stage(detect_layouts(files, layouts).withColumn("raw", unknown_bytes))
+    detected = detect_layouts(inbox.withColumn("raw", F.col("file_bytes")), layouts)
+    detected = stage(detected.withColumn("raw", F.when(~is_known, F.col("raw"))))
     known = detected.where(is_known).drop("raw")
+    files, tables = find_tables(detected.where(~is_known).withColumnRenamed("raw", "file_bytes"))
 
-    tables = stage(_find_tables(_decode(detected.where(~is_known))))
-    columns = _describe_columns(tables, _vocabulary(known, layouts))
-    mappings = _assign_fields(columns, known, layouts)
+    cells = scan_staged_records(known, layouts).unpivot([], NAME_FIELDS + COUNT_FIELDS, "field", "value")
+    examples = stage(cells.groupBy("field", "value").count())
+    columns = _with_names(_describe_columns(tables, examples), known, layouts)
 
     lacks_field = F.greatest(*(F.col(f"{field}_column").isNull() for field in RECORD_COLUMNS))
     finding = (
         F.when(F.col("delimiter").isNull(), "no_table")
         .when(~F.col("is_sound"), "malformed")
-        .when(lacks_field, "missing_column")
+        .when(lacks_field | F.col("lacks_rejects"), "missing_column")
+        .when(F.col("has_rival") | (F.col("confidence") < MIN_CONFIDENCE), "ambiguous")
         .otherwise("readable")
     )
-    return tables.join(mappings, "file_id", "left").withColumn("finding", finding).drop("is_sound")
-
-
-def _csv() -> CsvDialect:
-    return CsvDialect(F.col("delimiter"))
-
-
-def _decode(files: DataFrame) -> DataFrame:
-    """Tell UTF-16 by its byte-order mark or its zero bytes; take other invalid UTF-8 as Latin-1."""
-    octets, encoding = F.decode("raw", "ISO-8859-1"), F.col("encoding")
-
-    def utf16(charset: str, sound_unit: str) -> Column:
-        # Decoding would fail the job on a cut or unpaired unit, so these are dropped first.
-        sound = F.regexp_replace(octets, rf"(?s)\G((?:{sound_unit})*+)..?", "$1")
-        return F.decode(F.encode(sound, "ISO-8859-1"), charset)
-
-    guess = (
-        F.when(F.length("raw") == 0, None)
-        .when(octets.rlike(r"\A(?:\xFF\xFE|[^\x00]\x00)"), "UTF-16LE")
-        .when(octets.rlike(r"\A(?:\xFE\xFF|\x00[^\x00])"), "UTF-16BE")
-        .when(F.is_valid_utf8(F.col("raw").cast("string")), "UTF-8")
-        .otherwise("ISO-8859-1")
-    )
-    text = (
-        F.when(encoding == "UTF-16LE", utf16("UTF-16LE", r".[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF]"))
-        .when(encoding == "UTF-16BE", utf16("UTF-16BE", r"[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF]."))
-        .when(encoding == "UTF-8", F.col("raw").cast("string"))
-        .otherwise(octets)
-    )
-    return files.withColumn("encoding", guess).select(
-        "file_id", "byte_count", encoding, skip_preamble(text, lines=0).alias("text")
-    )
-
-
-def _find_tables(files: DataFrame) -> DataFrame:
-    """Pick the delimiter that makes most lines look like a table, and cut off what precedes it."""
-    text = F.col("text")
-
-    def table_lines(delimiter: str) -> Column:
-        gap = re.escape(delimiter)
-        filled_cells = f"{gap}++".join([rf"[^{gap}\r\n]++"] * _TABLE_CELLS)
-        table_line = F.lit(rf"(?<![^\r\n]){gap}*+{filled_cells}")
-        preamble = F.left(text, F.regexp_instr(text, table_line) - 1)
-        return F.struct(
-            F.regexp_count(text, table_line).alias("lines"),
-            F.lit(delimiter).alias("delimiter"),
-            F.regexp_count(preamble, F.lit(r"\r\n|\r|\n")).alias("preamble_lines"),
-        )
-
-    best = F.when(F.col("best.lines") > 0, F.col("best"))
-    has_header = ~F.exists("names", lambda cell: cell.rlike(_STARTS_WITH_NUMBER))
-    return (
-        files.withColumn("best", F.greatest(*map(table_lines, DELIMITERS)))
-        .withColumns({name: best[name] for name in ("delimiter", "preamble_lines")})
-        .withColumn("text", skip_preamble(text, F.col("preamble_lines")))
-        .withColumn("header_line", _csv().first_record(text))
-        .withColumn("names", _csv().cells(F.col("header_line")))
-        .withColumns(
-            {
-                "is_sound": _csv().is_well_formed(text, F.size("names")),
-                "header_line": F.when(has_header, F.col("header_line")),
-                "names": F.when(has_header, F.col("names")),
-                "body": F.when(has_header, _csv().after_first_record(text)).otherwise(text),
-            }
-        )
-        .drop("text", "best")
-    )
+    proposals = files.join(_assign_fields(columns), "file_id", "left").withColumn("finding", finding)
+    return proposals.drop("is_sound", "lacks_rejects", "has_rival"), tables
 
 
 def _first_word(name: Column) -> Column:
     return fold_name(F.regexp_extract(name, r"[\p{L}\p{M}]+", 0))
 
 
-def _vocabulary(known: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def _size(cell: Column) -> Column:
+    number = F.when(cell.rlike(STARTS_WITH_NUMBER), read_quantity(cell))
+    return F.ceil(F.log2(F.abs(number.cast("double")) + 1) / 2).cast("int")
+
+
+def _vocabulary(examples: DataFrame) -> DataFrame:
     """For each word that begins a name in the loadable files, the field it most often begins."""
-    names = scan_records(known, layouts).unpivot([], list(NAME_FIELDS), "field", "name")
     words = (
-        names.groupBy("field", "name")
-        .count()
-        .groupBy("field", _first_word(F.col("name")).alias("word"))
+        examples.where(F.col("field").isin(*NAME_FIELDS))
+        .groupBy("field", _first_word(F.col("value")).alias("word"))
         .agg(F.sum("count").alias("count"))
     )
     likeliest = F.max(F.struct("count", "field"))["field"]
     return words.groupBy("word").agg(F.when(F.col("word") != "", likeliest).alias("word_field"))
 
 
-def _describe_columns(tables: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """For each column: its header, the field that most cells look like, their share and mean."""
-    value = F.col("value")
+def _usual_sizes(examples: DataFrame) -> dict[str, list[float]]:
+    """For each count field, how well a number of each size fits it, from 0 to 1.
+
+    That is its share of the field's cells against the other field's, or against a floor of 5%.
+    """
+    counted = examples.where(F.col("field").isin(*COUNT_FIELDS))
+    counts = counted.groupBy("field", _size(F.col("value")).alias("size")).sum("count").dropna()
+    cells = {field: [0] * _SIZES for field in COUNT_FIELDS}
+    for field, size, count in counts.collect():
+        cells[field][size] = count
+    shares = {field: [count / max(sum(own), 1) for count in own] for field, own in cells.items()}
+    best = [max(0.05, *both) for both in zip(*shares.values(), strict=True)]
+    return {field: [a / b for a, b in zip(own, best, strict=True)] for field, own in shares.items()}
+
+
+def _describe_columns(tables: DataFrame, examples: DataFrame) -> DataFrame:
+    """For each column: its header, what most cells look like, their `share`, and their `numbers`."""
+    value, cells = F.col("value"), F.col("cells")
     values = (
-        split_records(tables, _csv())
+        split_records(tables, proposed_csv())
         .select("file_id", "names", F.posexplode("cells").alias("index", "value"))
         .withColumn("name", F.get("names", "index"))
         .groupBy("file_id", "index", "name", "value")
         .agg(F.count(null_if_missing(value)).alias("cells"))
     )
 
-    number = F.when(value.rlike(_STARTS_WITH_NUMBER), read_quantity(value))
+    def mean(figure: Column) -> Column:
+        return F.try_divide(F.sum(cells * figure), F.sum(cells))
+
     looks_like = (
         F.when(read_date(value).isNotNull(), "fecha")
-        .when(F.col("number").isNotNull(), "cantidad")
+        .when(F.col("size").isNotNull(), "number")
         .otherwise(F.col("word_field"))
     )
-    described = values.withColumns({"word": _first_word(value), "number": number})
+    numbers = F.struct(
+        *(mean(F.get(F.lit(fits), "size")).alias(f) for f, fits in _usual_sizes(examples).items()),
+        mean(F.col("size")).alias("size"),
+        mean(holds_letters(value).cast("int")).alias("with_units"),
+        # A count of rejects varies, or is 0 at times. A shift or a number of hours does neither.
+        ((F.count_if(cells > 0) > 3) | (F.min("size") == 0)).alias("varies"),
+    )
+    described = values.withColumns({"word": _first_word(value), "size": _size(value)})
     votes = (
-        join_on_values(described, vocabulary, ["word"], "left")
+        join_on_values(described, _vocabulary(examples), ["word"], "left")
         .groupBy("file_id", "index", "name", looks_like.alias("looks_like"))
-        .agg(F.sum("cells").alias("cells"), F.avg("number").alias("mean"))
+        .agg(numbers.alias("numbers"), F.sum(cells).alias("votes"))
     )
-    winner = F.max(F.struct("cells", "looks_like", "mean"))
+    winner = F.max(F.struct("votes", "looks_like", "numbers"))
     return votes.groupBy("file_id", "index", "name").agg(
         winner["looks_like"].alias("looks_like"),
-        F.try_divide(winner["cells"], F.sum("cells")).alias("share"),
-        winner["mean"].alias("mean"),
+        F.try_divide(winner["votes"], F.sum("votes")).alias("share"),
+        winner["numbers"].alias("numbers"),
     )
 
 
-def _assign_fields(columns: DataFrame, known: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Trust a header that some layout uses, whatever its case; otherwise go by the content.
-
-    Of two columns of numbers, the one with the smaller values holds the rejected pieces.
-    """
-    name, field = F.col("name"), F.col("field")
-    named_field = F.coalesce(
+def _with_names(columns: DataFrame, known: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add the field that a layout has `named` so, in any case. Drop columns known to be unused."""
+    name = F.col("name")
+    named = F.coalesce(
         *(
-            F.when(name == fold_name(F.lit(header)), raw_field)
+            F.when(name == fold_name(F.lit(header)), _APPROVED if is_approved else field)
             for layout in layouts
-            for raw_field, header in layout.headers.items()
+            for field, header in layout.headers.items()
+            for is_approved in [field == "cantidad" and layout.reports_rejects]
         )
     )
-    seen_headers = (
-        known.select(F.explode("header").alias("name"))
-        .select(fold_name(name).alias("name"), F.lit(True).alias("is_seen"))
-        .distinct()
+    seen = known.select(F.explode("header").alias("name")).distinct()
+    unused = seen.select(fold_name(name).alias("name")).where(named.isNull())
+    folded = columns.withColumn("name", fold_name(name))
+    return join_on_values(folded, unused, ["name"], "left_anti").withColumn("named", named)
+
+
+def _assign_fields(columns: DataFrame) -> DataFrame:
+    """Trust a header that some layout uses; otherwise go by the content."""
+    named, field, numbers = F.col("named"), F.col("field"), F.col("numbers")
+    file = Window.partitionBy("file_id")
+    is_number = F.col("looks_like").eqNullSafe("number")
+
+    def file_names(what: str) -> Column:
+        return F.bool_or(named.eqNullSafe(what)).over(file)
+
+    like_rejects = (numbers.rechazada > numbers.cantidad) & numbers.varies & ~F.col("is_net")
+    proposed = (
+        F.when(named == _APPROVED, "cantidad")
+        .when(named == "rechazada", F.when(~F.col("is_net"), named))
+        .when(named.isNotNull(), named)
+        .when(is_number, F.when(like_rejects, "rechazada").otherwise("cantidad"))
+        .otherwise(F.col("looks_like"))
     )
-    guessed_field = F.when(F.col("is_seen").isNull(), F.col("looks_like"))
-    candidates = (
-        join_on_values(columns.withColumn("name", fold_name(name)), seen_headers, ["name"], "left")
-        .withColumn("named_field", named_field)
-        .withColumn("field", F.coalesce("named_field", guessed_field))
+    fit = F.when(named.isNotNull(), 1.0).when(field == "cantidad", numbers.cantidad)
+    agreement = (
+        F.when(field.isin(*COUNT_FIELDS) & is_number, F.least("share", fit.otherwise(numbers.rechazada)))
+        .when(field == F.col("looks_like"), F.col("share"))
+        .otherwise(0.0)
     )
-
     best_first = Window.partitionBy("file_id", "field").orderBy(
-        F.col("named_field").isNull(),
-        F.when(field == "cantidad", F.col("mean")).desc(),
-        F.desc("share"),
-        "index",
+        named.isNull(), F.desc("agreement"), "index"
     )
-    choice = F.col("choice")
-    chosen = F.when(choice == 1, field).when((choice == 2) & (field == "cantidad"), "rechazada")
-    content_field = F.when(field == "rechazada", "cantidad").otherwise(field)
-    agreement = F.when(F.col("looks_like") == content_field, F.col("share")).otherwise(0.0)
-    positions = [
-        (F.min_by("index", F.when(field == wanted, choice)) + 1).alias(f"{wanted}_column")
-        for wanted in RAW_FIELDS
-    ]
+    chosen = F.when(F.row_number().over(best_first) == 1, field)
+
+    def of(wanted: str, figure: Column | str) -> Column:
+        return F.max_by(figure, F.when(field == wanted, 1))
+
+    # A number that was left over may be the real quantity, or smaller than it and so the rejects.
+    left_over = F.when(field.isNull() & named.isNull() & is_number, numbers)
+    is_guessed = of("cantidad", named).isNull()
+    rejects_are_open = ~F.bool_or("is_net") & of("rechazada", named).isNull()
+    has_rival = (is_guessed & (F.max(left_over.cantidad) >= MIN_CONFIDENCE)) | (
+        rejects_are_open & (F.min(left_over.size) < of("cantidad", numbers.size))
+    )
+    is_approved = of("cantidad", named).eqNullSafe(_APPROVED)
     return (
-        candidates.where(field.isNotNull())
-        .withColumn("choice", F.row_number().over(best_first))
+        columns.withColumn("is_net", file_names("cantidad"))
+        .withColumn("field", proposed)
+        .withColumn("agreement", agreement)
         .withColumn("field", chosen)
-        .where(field.isNotNull())
         .groupBy("file_id")
-        .agg(*positions, F.min(agreement).alias("confidence"))
+        .agg(
+            *((of(wanted, "index") + 1).alias(f"{wanted}_column") for wanted in RAW_FIELDS),
+            F.min(F.when(field.isNotNull(), F.col("agreement"))).alias("confidence"),
+            has_rival.eqNullSafe(True).alias("has_rival"),
+            (is_approved & of("rechazada", "index").isNull()).alias("lacks_rejects"),
+            (is_approved & (of("cantidad", numbers.with_units) < 0.5)).alias("is_strict"),
+        )
     )

@@ -9,6 +9,8 @@ from shiftledger.layouts import LAYOUT_A, LAYOUT_B, LAYOUT_C, Layout
 from shiftledger.operators import file_quality
 from shiftledger.operators.conform import clean_records, count_copies, tag_origin
 from shiftledger.operators.layout_proposals import propose_layouts, recover_records
+from shiftledger.operators.lineage import trace_copies
+from shiftledger.operators.rejections import rejection_causes
 from shiftledger.plans import inputs
 from shiftledger.schema import MASTER_COLUMNS, RAW_FIELDS
 from shiftledger.sources.report_files import (
@@ -16,6 +18,7 @@ from shiftledger.sources.report_files import (
     detect_layouts,
     file_statuses,
     inspect_registered,
+    scan_numbered_records,
     scan_records,
 )
 from shiftledger.sources.workspace import new_folder, stage
@@ -47,6 +50,17 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.select("file_id", "file_name", "status", "rows_read")
 
 
+def file_rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rejected file, the absent headers, the malformed records or the first bad byte."""
+    return rejection_causes(inputs.register(spark, data_dir), inputs.inspected_files(spark, data_dir))
+
+
+def master_record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file and line of every record, and of the copy of it that the master kept."""
+    raw = scan_numbered_records(*_register_and_inbox(spark, data_dir))
+    return trace_copies(clean_records(tag_origin(raw)))
+
+
 def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of every accepted file with their source, before deduplication."""
     return _cleaned(inputs.inspected_files(spark, data_dir)).select("file_id", *MASTER_COLUMNS)

@@ -1,16 +1,22 @@
 """An inbox that is a folder of files, and a register that is a CSV file.
 
-Names are unique within a folder, so a file's name also serves as its `file_id`.
+Names are unique within a folder, so a file's name also serves as its `file_id`. Files above
+`whole_file_bytes` are read in parallel, in pieces; no result depends on that limit.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.text import replace
-from shiftledger.sources.large_files import PIECE_LINES, read_pieces
+from shiftledger.sources import filesystem
+from shiftledger.sources.large_files import PIECE_BYTES, read_pieces
 from shiftledger.sources.workspace import stage
 
 WHOLE_FILE_BYTES = 128 * 2**20
+LISTING_SCHEMA = (
+    "file_id string, file_name string, file_path string, file_size bigint, "
+    "received_at timestamp_ntz"
+)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -29,46 +35,62 @@ def read_inbox(
     spark: SparkSession,
     folder: str,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
-    piece_lines: int = PIECE_LINES,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
-    """Read a folder's files; those above `whole_file_bytes` are read in parallel, in pieces."""
+    """Read all of a folder's files."""
+    ordinary = _ordinary_files(spark.read.format("binaryFile").load(folder), whole_file_bytes)
+    others = read_odd_sized(stage(list_odd_sized(spark, folder, whole_file_bytes)), piece_bytes)
+    return ordinary.unionByName(others, allowMissingColumns=True)
+
+
+def stream_inbox(
+    spark: SparkSession, folder: str, files_per_batch: int, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Read a folder's files as they arrive. Odd-sized ones start a batch, but are not in it."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    arrivals = reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
+    return _ordinary_files(arrivals, whole_file_bytes)
+
+
+def list_odd_sized(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The files that Spark cannot read whole: large ones, and empty ones, which yield no row."""
     files = spark.read.format("binaryFile").load(folder)
-    is_large = F.col("length") > whole_file_bytes
-    inbox = _contents(files.where(~is_large)).unionByName(
-        _zero_byte_files(files), allowMissingColumns=True
+    scanned = _described(files)
+    listed = filesystem.input_files(files).select(_name(F.col("value")).alias("file_id"))
+    empty = listed.join(scanned, "file_id", "left_anti").withColumns(
+        {"file_name": F.col("file_id"), "file_size": F.lit(0)}
     )
-    if not files.where(is_large).isEmpty():
-        pieces = read_pieces(spark, folder, whole_file_bytes, piece_lines)
-        inbox = inbox.unionByName(pieces, allowMissingColumns=True)
-    return _named(inbox)
+    large = scanned.where(F.col("file_size") > whole_file_bytes)
+    return large.unionByName(empty, allowMissingColumns=True)
 
 
-def stream_inbox(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Read a folder's files as they arrive. Each is read whole, and empty ones are not seen."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _named(_contents(reader.option("maxFilesPerTrigger", files_per_batch).load(folder)))
+def read_odd_sized(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Read the files of `list_odd_sized`."""
+    is_empty = F.col("file_size") == 0
+    empty = listing.where(is_empty).withColumn("file_bytes", F.lit(b""))
+    if (large := listing.where(~is_empty)).isEmpty():
+        return empty
+    return empty.unionByName(read_pieces(large, piece_bytes), allowMissingColumns=True)
+
 
+def _ordinary_files(files: DataFrame, whole_file_bytes: int) -> DataFrame:
+    ordinary = files.where(F.col("length").between(1, whole_file_bytes))
+    return _described(ordinary, F.col("content").alias("file_bytes"))
 
-def _contents(files: DataFrame) -> DataFrame:
+
+def _described(files: DataFrame, *more: Column) -> DataFrame:
+    name = _name(F.col("_metadata.file_path"))
     return files.select(
+        name.alias("file_id"),
+        name.alias("file_name"),
         "_metadata.file_path",
-        "_metadata.file_modification_time",
-        F.col("content").alias("file_bytes"),
-        F.col("length").alias("byte_count"),
+        F.col("length").alias("file_size"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        *more,
     )
 
 
-def _zero_byte_files(files: DataFrame) -> DataFrame:
-    """Spark lists empty files but yields no row for them, which would make them look missing."""
-    listed = files.sparkSession.createDataFrame(zip(files.inputFiles()), "file_path string")
-    scanned = files.select("_metadata.file_path")
-    name = F.substring_index("file_path", "/", -1).alias("file_path")
-    empty = stage(listed.select(name).subtract(scanned.select(name)))
-    return empty.withColumns({"file_bytes": F.lit(b""), "byte_count": F.lit(0)})
-
-
-def _named(files: DataFrame) -> DataFrame:
-    name = F.url_decode(replace(F.substring_index("file_path", "/", -1), "+", "%2B"))
-    received_at = F.col("file_modification_time").cast("timestamp_ntz")
-    named = files.withColumns({"file_id": name, "file_name": name, "received_at": received_at})
-    return named.drop("file_path", "file_modification_time")
+def _name(uri: Column) -> Column:
+    return F.url_decode(replace(F.substring_index(uri, "/", -1), "+", "%2B"))

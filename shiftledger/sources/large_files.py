@@ -3,112 +3,184 @@
 A piece is cut at a line end, which may lie inside a quoted cell. Whether it does depends on all the
 text before it. Each piece therefore reports how it ends for both ways in which it might begin, and
 a window over these two flags settles every boundary without reading any file in order.
+
+Spark's text reader would unpack a file named like an archive and forget which line ends it had, so
+the byte ranges are read through Arrow's file systems.
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.layouts import Layout, dialect
+from shiftledger.functions.csv_text import CsvDialect, count_line_ends, skip_preamble
+from shiftledger.sources.shipping import ship_package
 from shiftledger.sources.workspace import stage
 
-PIECE_LINES = 20_000
-
-_FILE = ("file_id", "layout")
+PIECE_BYTES = 4 * 2**20
+# A longer record makes its file malformed, so that a runaway quote never has to fit into a task.
+MAX_RECORD_BYTES = 128 * 2**20
 
+_PIECE = pa.schema({"file_bytes": pa.binary(), "byte_offset": pa.int64(), "digest": pa.string()})
+_SEARCH_BYTES = 2**16
 
-def read_pieces(
-    spark: SparkSession, folder: str, above_bytes: int, piece_lines: int = PIECE_LINES
-) -> DataFrame:
-    """The files larger than `above_bytes`, in pieces whose `piece_no` ascends from 0."""
-    lines = (
-        spark.read.text(folder, lineSep="\n")
-        .where(F.col("_metadata.file_size") > above_bytes)
-        .select(
-            "_metadata.file_path",
-            "_metadata.file_modification_time",
-            "_metadata.file_block_start",
-            F.concat("value", F.lit("\n")).alias("line"),
-            F.monotonically_increasing_id().alias("read_order"),
-        )
-    )
-    in_split = Window.partitionBy("file_path", "file_block_start").orderBy("read_order")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    return (
-        lines.withColumn("line_no", F.row_number().over(in_split) - 1)
-        .withColumn("piece_in_split", F.floor(F.col("line_no") / piece_lines))
-        .groupBy("file_path", "file_modification_time", "file_block_start", "piece_in_split")
-        .agg(F.array_join(in_order, "").cast("binary").alias("file_bytes"))
-        .withColumn("piece_no", F.col("file_block_start") + F.col("piece_in_split"))
-        .withColumn("byte_count", F.length("file_bytes"))
-        .drop("file_block_start", "piece_in_split")
-    )
 
+def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Cut each file (`file_path`, `file_size`) into ranges, which `piece_no` counts from 0.
 
-def make_self_contained(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Join the pieces of `text` that a quoted cell spans, and put the header before each."""
-    pieces = stage(pieces)
-    text = F.col("text")
-    carried = [name for name in pieces.columns if name not in ("piece_no", "text", "byte_count")]
-    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "text")))["text"]
-
-    boundaries = stage(_quoted_spans(pieces, layouts))
-    single = pieces.join(boundaries, [*_FILE, "piece_no"], "left_anti")
-    joined = (
-        pieces.join(boundaries, [*_FILE, "piece_no"])
-        .groupBy(*carried, "span_start")
-        .agg(
-            F.when(F.bool_and(text.isNotNull()), F.array_join(in_order, "")).alias("text"),
-            F.sum("byte_count").alias("byte_count"),
-        )
-        .withColumnRenamed("span_start", "piece_no")
-    )
-    return _repeat_header(single.unionByName(joined), layouts)
-
-
-def _quoted_spans(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The pieces that share a quoted cell with a neighbour, with the first piece of their span.
+    A piece's `file_bytes` are the lines that start in its range, the first of them at
+    `byte_offset`; they are null if the last one is too long. `digest` is that of the bare range.
+    """
+    if piece_bytes % 2:
+        raise ValueError("piece_bytes must be even, so that UTF-16 is cut between its code units")
+    longest = MAX_RECORD_BYTES
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(no, 1) for batch in batches for no in range(len(batch))):
+            start = row["piece_no"][0].as_py() * piece_bytes
+            piece = _read_piece(row["file_path"][0].as_py(), start, piece_bytes, longest)
+            content = pa.record_batch([[value] for value in piece], schema=_PIECE)
+            yield pa.record_batch(row.columns + content.columns, row.schema.names + _PIECE.names)
+
+    spark = files.sparkSession
+    ship_package(spark)
+    last = F.floor((F.col("file_size") - 1) / piece_bytes)
+    ranges = files.withColumn("piece_no", F.explode(F.sequence(F.lit(0), last)))
+    # Ranges are tiny rows, so adaptive execution must not choose the number of tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    schema = f"{ranges.schema.toDDL()}, file_bytes binary, byte_offset bigint, digest string"
+    return ranges.repartition(tasks, "file_path", "piece_no").mapInArrow(read, schema)
+
+
+def make_self_contained(
+    pieces: DataFrame, file: Sequence[str], csv: CsvDialect, preamble_lines: Column
+) -> DataFrame:
+    """Let the `text` of each piece of a `file` be the header and then whole records.
 
-    A span that never closes is left out: its first piece is malformed as it stands.
+    Adds `repeats_header`, and in `lines_through` the file's line ends up to the end of the text.
+    A piece whose text is null stays as it is.
     """
-    text, piece_no = F.col("text"), F.col("piece_no")
-    csv = dialect(layouts)
-    opens, stays_open = ~csv.is_closed(text), ~csv.is_closed(F.concat(F.lit('"'), text))
+    text, to_skip = F.col("text"), preamble_lines - F.col("lines_before")
+    is_opening = (F.col("piece_no") == 0) | (to_skip > 0)
+    tables = with_lines_before(stage(pieces), file).withColumns(
+        {
+            "text": F.when(is_opening, skip_preamble(text, to_skip)).otherwise(text),
+            "lines_through": F.col("lines_before") + count_line_ends(text),
+        }
+    )
+    return _repeat_header(_complete_records(stage(tables.drop("lines_before")), file, csv), file, csv)
+
+
+def with_lines_before(pieces: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Add the number of line ends in the `text` of the earlier pieces of the same `file`."""
+    counts = pieces.select(*file, "piece_no", count_line_ends(F.col("text")).alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy(*file).orderBy("piece_no")) - F.col("lines")
+    offsets = counts.select(*file, "piece_no", before.alias("lines_before"))
+    return pieces.join(stage(offsets), [*file, "piece_no"])
+
+
+def _read_piece(uri: str, start: int, size: int, longest: int) -> tuple[bytes | None, int, str]:
+    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    with file_system.open_input_file(path) as file:
+        digest = hashlib.sha256(file.read_at(size, start)).hexdigest()
+        begin = _next_line_start(file, start, size)
+        if begin is None or begin >= start + size:
+            return b"", start, digest
+        end = _next_line_start(file, start + size, longest)
+        return None if end is None else file.read_at(end - begin, begin), begin, digest
+
+
+def _next_line_start(file: pa.NativeFile, position: int, within: int) -> int | None:
+    """The first line start or the file's end from `position` on; None if neither is that near."""
+    if not 0 < position < file.size():
+        return min(position, file.size())
+    unit = _code_unit(file.read_at(2, 0))
+    for start in range(position - unit.itemsize, position + within, _SEARCH_BYTES):
+        data = file.read_at(_SEARCH_BYTES + unit.itemsize, start)
+        units = np.frombuffer(data, unit, len(data) // unit.itemsize)
+        feeds, returns = units == ord("\n"), units == ord("\r")
+        if len(ends := np.flatnonzero(feeds[:-1] | returns[:-1] & ~feeds[1:])):
+            return start + (int(ends[0]) + 1) * unit.itemsize
+        if start + len(data) == file.size():
+            return file.size()
+    return None
+
+
+def _code_unit(opening: bytes) -> np.dtype:
+    """UTF-16 shows by its byte-order mark, or by one zero byte in its first character."""
+    if opening == b"\xff\xfe" or opening[0] and not opening[1]:
+        return np.dtype("<u2")
+    return np.dtype(">u2" if opening == b"\xfe\xff" or opening[1] and not opening[0] else "u1")
+
+
+def _complete_records(pieces: DataFrame, file: Sequence[str], csv: CsvDialect) -> DataFrame:
+    """A piece that begins in a quoted cell hands the rest of that record to the piece it began in."""
+    text, key = F.col("text"), [*file, "piece_no"]
+    placed = pieces.join(stage(_boundaries(pieces, file, csv)), key)
+    in_order = F.sort_array(F.collect_list(F.struct("piece_no", F.left(text, "handed").alias("end"))))
+    endings = (
+        placed.where((F.col("handed") > 0) & F.col("fits"))
+        .groupBy(*file, "receiver")
+        .agg(F.array_join(in_order["end"], "").alias("ending"))
+        .withColumnRenamed("receiver", "piece_no")
+    )
+    ending = F.coalesce("ending", F.lit(""))
+    completed = {
+        "text": F.concat(F.substr(text, F.col("handed") + 1), ending),
+        "lines_through": F.col("lines_through") + count_line_ends(ending),
+    }
+    return placed.join(stage(endings), key, "left").withColumns(completed).select(pieces.columns)
+
+
+def _boundaries(pieces: DataFrame, file: Sequence[str], csv: CsvDialect) -> DataFrame:
+    """How many characters each piece has `handed` to which `receiver`, and whether that `fits`."""
+    text, piece_no = F.coalesce("text", F.lit("")), F.col("piece_no")
+    continued = F.concat(F.lit('"'), text)
+    ends_record = csv.first_record(continued).isNotNull()
+    own = F.when(ends_record, F.length(csv.after_first_record(continued))).otherwise(0)
+    flags = {
+        "opens": ~csv.is_closed(text),
+        "stays_open": ~csv.is_closed(continued),
+        "ends_record": ends_record,
+        "head": F.length(text) - own,
+    }
 
     # A piece either ends the same way however it began, or keeps the state, or flips it.
-    so_far = Window.partitionBy(*_FILE).orderBy("piece_no")
+    so_far = Window.partitionBy(*file).orderBy("piece_no")
     flips = F.count_if(F.col("opens") & ~F.col("stays_open")).over(so_far)
     settles = F.when(F.col("opens") == F.col("stays_open"), F.col("opens").cast("int"))
     last_settled = F.last(settles + F.col("flips"), ignorenulls=True).over(so_far)
     ends_open = (F.coalesce(last_settled, F.lit(0)) + F.col("flips")) % 2 == 1
-    begins_closed = ~F.lag("ends_open", 1, False).over(so_far)
-
-    span = Window.partitionBy(*_FILE, "span_start")
-    closes_later = F.bool_or(~F.col("ends_open") & (piece_no > F.col("span_start"))).over(span)
+    starts_records = F.when(~F.col("begins_open") | F.col("ends_record"), piece_no)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    fits = F.sum("handed").over(Window.partitionBy(*file, "receiver")) <= MAX_RECORD_BYTES
     return (
-        pieces.select(*_FILE, "piece_no", opens.alias("opens"), stays_open.alias("stays_open"))
+        pieces.select(*file, "piece_no", *(flag.alias(name) for name, flag in flags.items()))
         .withColumn("flips", flips)
         .withColumn("ends_open", ends_open)
-        .withColumn("span_start", F.when(begins_closed, piece_no))
-        .withColumn("span_start", F.max("span_start").over(so_far))
-        .withColumn("closes_later", closes_later)
-        .where("closes_later")
-        .select(*_FILE, "piece_no", "span_start")
+        .withColumn("begins_open", F.lag("ends_open", 1, False).over(so_far))
+        .withColumn("receiver", F.max(starts_records).over(earlier))
+        .withColumn("handed", F.when(F.col("begins_open"), F.col("head")).otherwise(0))
+        .select(*file, "piece_no", "handed", "receiver", fits.alias("fits"))
     )
 
 
-def _repeat_header(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def _repeat_header(pieces: DataFrame, file: Sequence[str], csv: CsvDialect) -> DataFrame:
     text = F.col("text")
     headers = (
-        pieces.select(*_FILE, "piece_no", dialect(layouts).first_record(text).alias("record"))
+        pieces.select(*file, "piece_no", csv.first_record(text).alias("record"))
         .where(F.col("record").isNotNull())
-        .groupBy(*_FILE)
+        .groupBy(*file)
         .agg(F.min("piece_no").alias("header_no"), F.min_by("record", "piece_no").alias("record"))
     )
-    headed = F.when(F.col("piece_no") > F.col("header_no"), F.concat("record", F.lit("\n"), text))
+    repeats = F.coalesce(F.col("piece_no") > F.col("header_no"), F.lit(False))
+    headed = F.when(repeats, F.concat("record", F.lit("\n"), text)).otherwise(text)
     return (
-        pieces.join(stage(headers), list(_FILE), "left")
-        .withColumn("text", headed.otherwise(text))
-        .drop("piece_no", "header_no", "record")
+        pieces.join(stage(headers), list(file), "left")
+        .withColumns({"text": headed, "repeats_header": repeats})
+        .drop("header_no", "record")
     )

@@ -1,11 +1,15 @@
 """The master as CSV files that spreadsheets open correctly."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.csv_text import BYTE_ORDER_MARK, CsvDialect, quote, skip_preamble
 from shiftledger.functions.partitions import row_in_partition
 from shiftledger.schema import MASTER_COLUMNS
+from shiftledger.session import side_by_side
+from shiftledger.sources import filesystem
 from shiftledger.sources.store import claim_folder
 
 FOLDER_NAME = "master_csv"
@@ -14,8 +18,6 @@ LINE_END = "\r\n"
 
 # Well below the 1,048,576 rows of a worksheet.
 RECORDS_PER_FILE = 500_000
-# Spark numbers part files with five digits, so more would no longer sort by name.
-_MOST_PARTITIONS = 100_000
 
 
 def write_master_csv(
@@ -23,8 +25,9 @@ def write_master_csv(
 ) -> None:
     """Replace `<output_dir>/master_csv` by the master, in date order across files taken by name.
 
-    Every file is UTF-8 with a byte-order mark, a header and CRLF line ends. The lines are composed
-    here because Spark's CSV writer also quotes a leading "#" and rewrites line ends inside values.
+    Every file ends in `.csv` and is UTF-8 with a byte-order mark, a header and CRLF line ends. The
+    lines are composed here and written as text, because Spark's CSV writer also quotes a leading
+    "#" and rewrites line ends inside values.
     """
     spark = master.sparkSession
     records = master.select(*MASTER_COLUMNS, F.lit(True).alias("is_record"))
@@ -36,19 +39,24 @@ def write_master_csv(
     # Ordering by every column lets the records of one busy day span several tasks.
     order = [F.asc_nulls_last(name) for name in ("fecha", "is_record", *MASTER_COLUMNS[1:])]
     ordered = opening.unionByName(records, allowMissingColumns=True).orderBy(*order)
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_PARTITIONS:
-        ordered = ordered.repartitionByRange(_MOST_PARTITIONS, *order).sortWithinPartitions(*order)
 
     cells = [quote(F.col(column).cast("string")) for column in MASTER_COLUMNS]
     line = F.when(F.col("is_record"), F.concat_ws(",", *cells))
     header = F.when(row_in_partition() % records_per_file == 0, BYTE_ORDER_MARK + HEADER)
+    folder = claim_folder(spark, output_dir, FOLDER_NAME)
     (
         ordered.select(F.concat_ws(LINE_END, header, line))
         .write.mode("overwrite")
         .options(maxRecordsPerFile=records_per_file, compression="none")
-        .text(claim_folder(spark, output_dir, FOLDER_NAME), lineSep=LINE_END)
+        .text(folder, lineSep=LINE_END)
     )
 
+    def name_as_csv(file: str) -> None:
+        task, count = re.search(r"part-(\d+)-[^/]*c(\d+)\.txt$", file).groups()
+        filesystem.rename(spark, file, f"{folder}/part-{int(task):07}-{int(count):04}.csv")
+
+    side_by_side(spark, name_as_csv, filesystem.glob(spark, f"{folder}/part-*.txt"))
+
 
 def read_csv_records(spark: SparkSession, output_dir: str) -> DataFrame:
     """The text of each exported record as `csv_record`, without its line end."""

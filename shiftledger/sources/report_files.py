@@ -7,7 +7,8 @@ large for one task (see `large_files`). Inspecting it replaces the bytes by
 * `header`: the names in its first record;
 * `positions`: where each raw field stands in the records, counting from 1;
 * `body`: the text of the other records;
-* `byte_count`: how many bytes there were, unless the source has said so already.
+* `byte_count`: how many bytes there were;
+* `bad_byte_at`: where in the file they stop being UTF-8, if they do.
 
 Any other column is carried along, down to the file's records.
 """
@@ -15,10 +16,11 @@ Any other column is carried along, down to the file's records.
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.csv_text import CsvDialect, skip_preamble
+from shiftledger.functions.csv_text import CsvDialect, count_line_ends, skip_preamble
+from shiftledger.functions.encodings import valid_utf8_length
 from shiftledger.functions.text import null_if_missing
 from shiftledger.layouts import LAYOUTS, Layout, dialect, layout_setting
 from shiftledger.schema import RAW_FIELDS
@@ -26,9 +28,10 @@ from shiftledger.sources.large_files import make_self_contained
 from shiftledger.sources.workspace import stage
 
 OK = "ok"
+MISSING = "missing"
 NO_LAYOUT = "no_layout"
 
-# A file with more text than this has its records parsed by several tasks, in blocks.
+# A staged file with more text than this has its records parsed by several tasks, in blocks.
 SHARE_OUT_ABOVE_BYTES = 16 * 2**20
 BLOCK_LINES = 2_000
 
@@ -51,7 +54,7 @@ def inspect_files(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
     inspected = _inspect_text(whole.withColumn("text", _text(layouts)), layouts).drop("file_bytes")
     if pieces is None:
         return inspected
-    return inspected.unionByName(_inspect_pieces(pieces, layouts))
+    return inspected.unionByName(_inspect_pieces(pieces, layouts), allowMissingColumns=True)
 
 
 def detect_layouts(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -73,7 +76,8 @@ def detect_layouts(inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
         names = F.explode(F.lit([layout.name for layout in layouts]))
         fitted = _inspect_pieces(pieces.withColumn("layout", names), layouts)
         accepted = F.when(F.col("status") == OK, F.col("layout"))
-        detected = detected.unionByName(fitted.withColumn("layout", accepted).drop("status"))
+        fitted = fitted.withColumn("layout", accepted).drop("status")
+        detected = detected.unionByName(fitted, allowMissingColumns=True)
     return detected.withColumn("status", F.when(F.col("layout").isNull(), NO_LAYOUT).otherwise(OK))
 
 
@@ -81,7 +85,7 @@ def count_records(
     inspected: DataFrame, *carried: str, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
     """One row per file with its status and `rows_read`, which is null for a rejected file."""
-    records = F.when(F.col("status") == OK, F.size(dialect(layouts).records(F.col("body"))))
+    records = F.when(F.col("status") == OK, dialect(layouts).count_records(F.col("body")))
     return inspected.groupBy("file_id", *carried, "status").agg(F.sum(records).alias("rows_read"))
 
 
@@ -90,53 +94,94 @@ def file_statuses(
 ) -> DataFrame:
     """The register with each file's `status` and `rows_read`; "missing" if it never arrived."""
     counted = count_records(inspected, layouts=layouts)
-    return register.join(counted, "file_id", "left").fillna({"status": "missing"})
+    return register.join(counted, "file_id", "left").fillna({"status": MISSING})
 
 
 def scan_records(
-    inspected: DataFrame,
-    layouts: Sequence[Layout] = LAYOUTS,
-    share_out_above_bytes: int = SHARE_OUT_ABOVE_BYTES,
+    inspected: DataFrame, layouts: Sequence[Layout] = LAYOUTS, share_out_above_bytes: int = 0
 ) -> DataFrame:
     """One row of raw fields for each record of the accepted files; missing cells are null.
 
-    Cells are bound by each file's own header.
+    Cells are bound by each file's own header. See `split_records` for the size.
     """
     accepted = inspected.where(F.col("status") == OK)
-    records = split_records(accepted, dialect(layouts), share_out_above_bytes)
-    for step in _field_steps():
-        records = records.withColumns(step)
-    return records.drop("status", "header", "positions", "cells")
+    return _bind_fields(split_records(accepted, dialect(layouts), share_out_above_bytes))
+
 
+def scan_staged_records(inspected: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """`scan_records` for inspected files that are stored, of which it shuffles only the large."""
+    return scan_records(inspected, layouts, SHARE_OUT_ABOVE_BYTES)
 
-def split_records(
-    files: DataFrame, csv: CsvDialect, share_out_above_bytes: int = SHARE_OUT_ABOVE_BYTES
+
+def scan_numbered_records(
+    register: DataFrame, inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """Turn each `body` into a row of `cells` per record. Only large files' text is shuffled."""
+    """The registered files' `scan_records`, each with the physical `file_line` that it starts on."""
+    csv, counts = dialect(layouts), F.col("counts")
+    measured = inbox.withColumn("lines_through", count_line_ends(_decoded()))
+    accepted = inspect_registered(register, measured, layouts).where(F.col("status") == OK)
+
+    def located(block: Column, number: Column) -> Column:
+        from_here = F.slice(counts, number + 1, F.size(counts))
+        before = F.col("lines_through") - F.aggregate(from_here, F.lit(0), lambda a, b: a + b)
+        return F.struct(block.alias("block"), before.alias("lines_before"))
+
+    blocks = (
+        accepted.withColumn("body", csv.blocks(F.col("body"), BLOCK_LINES))
+        .withColumn("counts", F.transform("body", count_line_ends))
+        .select("*", F.inline(F.transform("body", located)))
+        .drop("body", "counts")
+        .repartition("file_id", "lines_before")
+    )
+    records = blocks.select("*", F.posexplode(csv.record_lines(F.col("block"))).alias("no", "own"))
+    inner_lines = count_line_ends(F.col("own.record"))
+    so_far = Window.partitionBy("file_id", "lines_before").orderBy("no")
+    last_line = F.col("lines_before") + F.sum(F.col("own.blank") + inner_lines + 1).over(so_far)
+    numbered = records.drop("block").withColumns(
+        {"file_line": last_line - inner_lines, "cells": csv.cells(F.col("own.record"))}
+    )
+    return _bind_fields(numbered.drop("lines_before", "lines_through", "no", "own"))
+
+
+def split_records(files: DataFrame, csv: CsvDialect, share_out_above_bytes: int = 0) -> DataFrame:
+    """Turn each `body` into a row of `cells` per record, in blocks that are shared out over tasks.
+
+    That reads `files` once. Given a size, smaller files are not shuffled, but `files` is read
+    twice; this suits a Parquet table, whose statistics make the second scan cheap.
+    """
     body, is_large = F.col("body"), F.col("byte_count") > share_out_above_bytes
+    is_one_block = F.octet_length(body) < 16 * BLOCK_LINES
+    cut = F.when(is_one_block, F.array(body)).otherwise(csv.blocks(body, BLOCK_LINES))
     blocks = (
-        files.where(is_large)
-        .select("*", F.posexplode(csv.blocks(body, BLOCK_LINES)).alias("block_no", "block"))
+        (files.where(is_large) if share_out_above_bytes else files)
+        .select("*", F.posexplode(cut).alias("block_no", "block"))
         .withColumn("body", F.col("block"))
         .repartition("file_id", "block_no")
         .drop("block_no", "block")
     )
+    if share_out_above_bytes:
+        blocks = files.where(~is_large).unionByName(blocks)
     return (
-        files.where(~is_large)
-        .unionByName(blocks)
-        .withColumn("record", F.explode(csv.records(body)))
+        blocks.withColumn("record", F.explode(csv.records(body)))
         .withColumn("cells", csv.cells(F.col("record")))
-        .drop("body", "byte_count", "record")
+        .drop("body", "record")
     )
 
 
+def _bind_fields(records: DataFrame) -> DataFrame:
+    for step in _field_steps():
+        records = records.withColumns(step)
+    return records.drop("status", "header", "positions", "cells", "byte_count", "bad_byte_at")
+
+
 def _whole_files_and_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    if "byte_count" not in files.columns:
-        files = files.withColumn("byte_count", F.length("file_bytes"))
+    bad_byte_at = F.when(_decoded().isNull(), valid_utf8_length(F.col("file_bytes")))
+    files = files.withColumns({"byte_count": F.length("file_bytes"), "bad_byte_at": bad_byte_at})
     if "piece_no" not in files.columns:
         return files, None
     is_whole = F.col("piece_no").isNull()
-    return files.where(is_whole).drop("piece_no"), files.where(~is_whole)
+    in_file = F.col("byte_offset") + F.col("bad_byte_at")
+    return files.where(is_whole), files.where(~is_whole).withColumn("bad_byte_at", in_file)
 
 
 def _inspect_text(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -151,9 +196,11 @@ def _inspect_pieces(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
     A file that was tried under several layouts keeps the first that accepts it.
     """
-    text = F.when(F.col("piece_no") == 0, _text(layouts)).otherwise(_decoded())
-    texts = make_self_contained(pieces.withColumn("text", text).drop("file_bytes"), layouts)
-    parts = stage(_inspect_text(texts, layouts))
+    texts = pieces.withColumn("text", _decoded()).drop("file_bytes")
+    tables = make_self_contained(texts, ["file_id", "layout"], dialect(layouts), _preamble(layouts))
+    is_too_long = (F.col("status") == "bad_encoding") & F.col("byte_count").isNull()
+    status = F.when(is_too_long, "malformed").otherwise(F.col("status"))
+    parts = stage(_inspect_text(tables, layouts).withColumn("status", status))
 
     severity = F.array_position(F.lit(_PIECE_STATUSES), F.col("status"))
     precedence = F.array_position(F.lit([layout.name for layout in layouts]), F.col("layout"))
@@ -174,7 +221,11 @@ def _decoded() -> Column:
 
 
 def _text(layouts: Sequence[Layout]) -> Column:
-    return skip_preamble(_decoded(), layout_setting(layouts, lambda layout: layout.preamble_lines))
+    return skip_preamble(_decoded(), _preamble(layouts))
+
+
+def _preamble(layouts: Sequence[Layout]) -> Column:
+    return layout_setting(layouts, lambda layout: layout.preamble_lines)
 
 
 def _as_columns(struct: Column) -> Column:

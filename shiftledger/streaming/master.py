@@ -9,8 +9,8 @@ from shiftledger.jobs.incremental import master_table, merge_records
 from shiftledger.layouts import LAYOUTS, Layout
 from shiftledger.operators.conform import clean_records, deduplicate, tag_origin
 from shiftledger.schema import MASTER_COLUMNS
-from shiftledger.sources.report_files import OK, inspect_registered, scan_records
-from shiftledger.sources.store import LoadTable
+from shiftledger.sources.report_files import OK, inspect_registered, scan_staged_records
+from shiftledger.sources.store import CompactedTable
 from shiftledger.sources.workspace import stage
 from shiftledger.streaming.job import StreamingJob, upsert_job
 
@@ -26,16 +26,19 @@ def ingest_files(
     def apply_batch(files: DataFrame, batch_no: int) -> None:
         files = stage(files)
         rejected.commit(batch_no, files.where(F.col("status") != OK))
-        records = clean_records(tag_origin(scan_records(files, layouts)), layouts)
+        records = clean_records(tag_origin(scan_staged_records(files, layouts)), layouts)
         merge_records(master, stage(deduplicate(records)), batch_no)
 
-    return StreamingJob(inspected, apply_batch, lambda: master.read().drop("load_no"), folder)
+    def result() -> DataFrame:
+        return master.read().drop("load_no")
 
+    return StreamingJob(inspected, apply_batch, result, folder, [master, rejected])
 
-def rejected_files(register: DataFrame, folder: str) -> LoadTable:
+
+def rejected_files(register: DataFrame, folder: str) -> CompactedTable:
     """The table in which `ingest_files` lists each rejected file with its `status`."""
     schema = register.select("file_id", "file_name", F.lit("").alias("status")).schema
-    return LoadTable(register.sparkSession, f"{folder}/rejected_files", schema)
+    return CompactedTable(register.sparkSession, f"{folder}/rejected_files", schema)
 
 
 def maintain_master(records: DataFrame, folder: str) -> StreamingJob:

@@ -58,11 +58,35 @@ MASTER = [
     ("2026-02-01", "Leva", 0, "VMC-01", "Beto Paz", "Enero"),
     (None, "Leva", 64, "VMC-01", "Beto Paz", "Marzo"),
 ]
+REPORT_ROWS = {
+    "run_summary": [(5, 2, 5, 1, 1, 8, 4, 1, 144, "Sierra-A", "Ana Sol")],
+    "ingest_status": [
+        (f"{no}.csv", f"{no}.csv", *verdict)
+        for no, verdict in enumerate(
+            [("ok", 3), ("ok", 1), ("ok", 1), ("missing_column", None), ("missing", None)]
+        )
+    ],
+    "row_reconciliation": [
+        ("Enero", 1, 3, 3, 2, "OK"),
+        ("Febrero", 1, 1, 1, 1, "OK"),
+        ("Marzo", 1, 1, 1, 1, "OK"),
+        ("TOTAL", 3, 5, 5, 4, None),
+    ],
+    "master_summary": [(4, "2026-01-09", "2026-02-01", 2, 2, 2, 144, 36.0)],
+    "preview_head": [(no, *row) for no, row in enumerate(MASTER, 1)],
+    "kpi_by_machine": [
+        ("Sierra-A", 1, 80, 2, 40.0, 144, 8000 / 144, 30),
+        ("VMC-01", 2, 64, 2, 32.0, 144, 6400 / 144, 24),
+    ],
+    "worker_ranking": [("Ana Sol", 1, 80, 2, 40.0), ("Beto Paz", 2, 64, 2, 32.0)],
+    "top_worker_profile": [("Ana Sol", 80, 2, 40.0, "Sierra-A", 80)],
+    "top_worker_by_origin": [("Enero", 1, "Ana Sol", 40, 1), ("Febrero", 2, "Ana Sol", 40, 1)],
+}
 CSV_OPENING = b"\xef\xbb\xbfFecha,Producto,Cantidad,Maquina,Operador,Origen\r\n"
 
 
 def exported_files(output_dir):
-    return [path.read_bytes() for path in sorted((output_dir / "master_csv").glob("part-*"))]
+    return [path.read_bytes() for path in sorted((output_dir / "master_csv").glob("*.csv"))]
 
 
 def test_consolidation_skips_bad_files_and_replaces_earlier_output(spark, tmp_path):
@@ -76,7 +100,12 @@ def test_consolidation_skips_bad_files_and_replaces_earlier_output(spark, tmp_pa
     assert_same_rows(outcome.master, MASTER)
     assert tuples(read_master_csv(spark, str(tmp_path))) == MASTER
     failed = spark.read.parquet(str(tmp_path / "failed_files"))
-    assert_same_rows(failed, [(3, "3.csv", "missing_column"), (4, "4.csv", "missing")])
+    absent = [
+        (3, "3.csv", "missing_column", "absent_header", name, None, None)
+        for name in ("Cantidad", "Maquina", "Operador")
+    ]
+    assert_same_rows(failed, [*absent, (4, "4.csv", "missing", "missing", None, None, None)])
+    assert {path.suffix for path in (tmp_path / "master_csv").glob("part-*")} == {".csv"}
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -195,8 +224,9 @@ def test_the_command_line_runs_from_folder_to_reports(spark, tmp_path, folder_op
     output = tmp_path / "output"
     folders = {path.name for path in output.iterdir() if path.is_dir()}
     assert folders == {"master_csv", "failed_files", *REPORTS}
-    summary = spark.read.parquet(str(output / "run_summary"))
-    assert tuples(summary) == [(5, 2, 5, 1, 1, 8, 4, 1, 144, "Sierra-A", "Ana Sol")]
+    for name, rows in REPORT_ROWS.items():
+        assert_same_rows(spark.read.parquet(str(output / name)), rows)
+    assert set(REPORT_ROWS) == set(REPORTS)
     assert "missing_column" in capsys.readouterr().out
 
 

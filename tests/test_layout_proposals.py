@@ -7,6 +7,7 @@ from shiftledger.operators.conform import clean_records
 from shiftledger.operators.layout_proposals import propose_layouts, recover_records
 from shiftledger.plans import files
 from shiftledger.schema import RAW_FIELDS, RECORD_COLUMNS
+from shiftledger.sources.folders import read_inbox
 from shiftledger.sources.report_files import detect_layouts, scan_records
 from tests.support import assert_same_rows, register_and_inbox, tuples
 
@@ -25,16 +26,17 @@ FOREIGN = {
     "When": "fecha",
     "What": "producto",
 }
+LEGACY = {LAYOUT_C.headers[field]: field for field in FOREIGN.values()}
 
 
-def table(columns, delimiter=",", with_header=True):
+def table(columns, delimiter=",", with_header=True, unit=" pzas"):
     chance = random.Random(len(columns))
     lines = [list(columns)] if with_header else []
     for _ in range(12):
         cells = {
             "fecha": f"{chance.randint(1, 28)}/02/2026",
             "producto": chance.choice(["PIÑÓN 3", '"Eje 2,5"""', "N/A"]),
-            "cantidad": f"{chance.randint(100, 300)} pzas",
+            "cantidad": f"{chance.randint(100, 300)}{unit}",
             "rechazada": str(chance.randint(0, 9)),
             "maquina": f"Torno {chance.randint(1, 99)}",
             "operador": f"Ana {chance.choice(['Sol', 'Paz'])}",
@@ -77,7 +79,8 @@ def test_proposals_recover_how_files_were_written(spark):
         ("only a title\n", ("UTF-8", None, None, *positions({}), "no_table")),
         ("", (None, None, None, *positions({}), "no_table")),
     ]
-    contents = [content for content, _ in cases] + [table(STANDARD | {"Turno": None})]
+    loadable = [table(STANDARD | {"Turno": None}), "\n\n\n" + table(LEGACY, unit="")]
+    contents = [content for content, _ in cases] + loadable
     _, inbox = register_and_inbox(spark, [("", "", content) for content in contents])
 
     columns = [
@@ -92,17 +95,64 @@ def test_proposals_recover_how_files_were_written(spark):
 
 
 def test_recovered_records_equal_those_of_the_same_report_in_a_known_layout(spark):
-    known = table({LAYOUT_C.headers[field]: field for field in FOREIGN.values()})
-    contents = [
-        "\n\n\n" + known, ("Title\n" + table(FOREIGN, "|")).encode("utf-16"), known + '"cut'
-    ]
+    known = table(LEGACY, unit="")
+    foreign = "Title\n" + table(FOREIGN, "|")
+    contents = ["\n\n\n" + known, foreign.encode("utf-16"), known + '"cut']
     _, inbox = register_and_inbox(spark, [("", "", content) for content in contents])
 
     loaded = tuples(clean_records(scan_records(detect_layouts(inbox))).select(*RECORD_COLUMNS))
-    assert len(loaded) == 12
+    assert len(loaded) == 12 and min(record[2] for record in loaded) > 90
     assert_same_rows(recover_records(inbox), [(1, *record) for record in loaded])
 
 
+def test_no_quantity_is_invented(spark):
+    record = "09/02/2026,Piñón 3,101,Torno 1,Ana Sol"
+    known, unknown = ",".join(STANDARD), "When,What,Made,On,Who"
+    with_unit = record.replace("101", "101 pzas")
+    with_rejects = "\n".join(f"{with_unit},{rejects}" for rejects in (2, 5, 7, 9))
+    cases = [
+        (f"FECHA,PRODUCTO,CANT_APROBADA,MAQUINA,OPERADOR\n{record}", "missing_column", []),
+        (f"{known},Horas\n{record},8".encode("latin-1"), "readable", [101]),
+        (f"{unknown},Shift\n{with_unit},2", "ambiguous", []),
+        (f"{unknown},Bad\n{with_rejects}", "readable", [99, 96, 94, 92]),
+        (f"{unknown},Order\n{record},50001", "readable", [101]),
+        (f"{unknown},Target\n{record},120", "ambiguous", []),
+        (f"{known}\n{record}\n09/02/2026,Piñó".encode()[:-1], "malformed", []),
+        (f"{known},2do turno\n{record},no".encode("latin-1"), "readable", [101]),
+        (f"{known.lower()}\n09/02/2026,Qué,101,Torno 1,Ana Sol", "ambiguous", []),
+    ]
+    contents = [content for content, *_ in cases] + ["\n\n\n" + table(LEGACY, unit="")]
+    _, inbox = register_and_inbox(spark, [("", "", content) for content in contents])
+
+    proposals = propose_layouts(inbox).orderBy("file_id").collect()
+    assert [row.finding for row in proposals] == [finding for _, finding, _ in cases]
+    assert {row.cantidad_column for row in proposals} == {3}
+    assert proposals[6].encoding == "UTF-8"
+    expected = [
+        (no, "2026-02-09", "Piñón 3", pieces, "Torno-1", "Ana Sol")
+        for no, (*_, quantities) in enumerate(cases)
+        for pieces in quantities
+    ]
+    assert_same_rows(recover_records(inbox), expected)
+
+
+def test_a_file_in_pieces_gets_the_proposal_that_it_gets_whole(spark, tmp_path):
+    broken = table(FOREIGN, "|").replace("Eje 2,5", "Eje\n2,5")
+    contents = [
+        "\n\n\n" + table(LEGACY, unit=""),
+        ("A title that runs on for longer than a piece\n" * 3 + broken).encode("utf-16"),
+        table(FOREIGN, ";", with_header=False).replace("\r\n", "\r"),
+        table(STANDARD).encode("latin-1"),
+        table(FOREIGN) + '"cut',
+    ]
+    for no, content in enumerate(contents):
+        (tmp_path / str(no)).write_bytes(content.encode() if isinstance(content, str) else content)
+    whole, cut = read_inbox(spark, str(tmp_path)), read_inbox(spark, str(tmp_path), 10, 40)
+    assert_same_rows(propose_layouts(cut), tuples(propose_layouts(whole)))
+    recovered = recover_records(cut).groupBy("file_id").count()
+    assert_same_rows(recovered, [("1", 12), ("2", 12), ("3", 12)])
+
+
 def test_exactly_the_files_without_a_layout_get_a_proposal(spark, awkward_dir):
     undetected = files.detect_file_layout(spark, awkward_dir).where("layout IS NULL")
     proposals = files.map_unknown_layouts(spark, awkward_dir)

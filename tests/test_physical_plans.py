@@ -10,9 +10,10 @@ from shiftledger.operators.joins import join_on_values
 from shiftledger.operators.ranking import with_position
 from shiftledger.plans import inputs
 from shiftledger.plans.catalog import QUERIES
+from shiftledger.sources.report_files import inspect_registered, scan_records
 from shiftledger.sources.tables import REPORTS, spread
 from tests.awkward_tables import MORNING, write_tables
-from tests.support import settings
+from tests.support import as_on_a_cluster, register_and_inbox, settings
 
 EAGER_SKEW_HANDLING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -73,6 +74,28 @@ def test_scans_read_only_the_columns_needed(spark, medium_dir, plan_of):
     assert columns_read == {"fecha:string", "dia_de_produccion:string"}
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("scan_report_files", "file_bytes"),
+        ("ingest_sources", "file_bytes"),
+        ("file_rejection_causes", "file_bytes"),
+        ("top_worker_by_origin", "cant_aprobada"),
+    ],
+)
+def test_inputs_are_scanned_once(spark, medium_dir, plan_of, name, column):
+    with as_on_a_cluster(spark):
+        plan = plan_of(QUERIES[name](spark, medium_dir), "formatted")
+    assert len(re.findall(f"ReadSchema: .*{column}", plan)) == 1
+
+
+def test_a_large_file_is_parsed_by_several_tasks(spark):
+    content = "Fecha,Producto,Cantidad,Maquina,Operador\n" + ",Eje,1\n" * 40_000
+    inspected = inspect_registered(*register_and_inbox(spark, [("enero", "A", content)]))
+    with as_on_a_cluster(spark):
+        assert scan_records(inspected).select(F.spark_partition_id()).distinct().count() >= 5
+
+
 def test_top_rows_are_found_without_a_full_sort(spark, medium_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["preview_head"](spark, medium_dir))
     per_group = plan_of(QUERIES["top_workers_per_machine"](spark, medium_dir))

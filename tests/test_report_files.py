@@ -10,7 +10,7 @@ from shiftledger.operators.conform import clean_records
 from shiftledger.schema import RAW_FIELDS, RECORD_COLUMNS
 from shiftledger.sources import report_files
 from shiftledger.sources.folders import read_inbox, read_register
-from tests.support import assert_same_rows, register_and_inbox, settings, tuples
+from tests.support import assert_same_rows, register_and_inbox, tuples
 
 HEADER_A = "Fecha,Producto,Cantidad,Maquina,Operador"
 HEADER_C = "FECHA,PRODUCTO,CANT_APROBADA,CANT_RECHAZADA,MAQUINA,OPERADOR"
@@ -144,13 +144,9 @@ def test_scrambled_files_are_read_like_by_character(spark, monkeypatch, share_ou
 def test_files_in_pieces_are_read_like_by_character(spark, tmp_path):
     files = {f"{no}.csv": file for no, file in enumerate(scrambled_files(count=120, length=120))}
     register, folder = write_folder(spark, tmp_path, files)
-    tiny_splits = {
-        "spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.maxPartitionNum": "8"
-    }
-    with settings(spark, tiny_splits):
-        inbox = read_inbox(spark, folder, whole_file_bytes=80, piece_lines=3)
-        assert inbox.where("piece_no >= 100").count() > 100
-        assert_read_like_by_character(register, inbox, files)
+    inbox = read_inbox(spark, folder, whole_file_bytes=80, piece_bytes=16)
+    assert inbox.where("piece_no > 0").count() > 100
+    assert_read_like_by_character(register, inbox, files)
 
 
 def test_one_bad_piece_rejects_its_file_and_layouts_are_detected_in_pieces(spark, tmp_path):
@@ -162,7 +158,7 @@ def test_one_bad_piece_rejects_its_file_and_layouts_are_detected_in_pieces(spark
     }
     _, folder = write_folder(spark, tmp_path, files)
     detected = report_files.detect_layouts(
-        read_inbox(spark, folder, whole_file_bytes=80, piece_lines=5)
+        read_inbox(spark, folder, whole_file_bytes=80, piece_bytes=120)
     )
     assert_same_rows(
         report_files.count_records(detected, "layout"),
