@@ -1,9 +1,10 @@
 """Names that are written in several ways, and the one spelling to use for each."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.names import fold_machine, fold_worker
+from shiftledger.functions.text import replace
 from shiftledger.operators.components import with_component
 from shiftledger.operators.joins import join_on_values
 from shiftledger.operators.kpis import output_by
@@ -12,43 +13,53 @@ from shiftledger.sources.workspace import checkpoint
 
 def machine_variants(master: DataFrame) -> DataFrame:
     """The machine spellings that differ from another only in case, gaps or punctuation."""
-    spellings = output_by(master, ["maquina"]).withColumn("folded", fold_machine(F.col("maquina")))
     return (
-        _with_group_figures(checkpoint(spellings), "maquina", "folded")
-        .where((F.col("spellings") > 1) & (F.col("folded") != ""))
+        machine_spellings(master)
+        .where(F.col("spellings") > 1)
         .select("maquina", "folded", "preferred", "registros", "total_piezas", "group_piezas")
     )
 
 
+def machine_spellings(master: DataFrame) -> DataFrame:
+    """Every machine spelling that has a letter or digit, with the `preferred` one of its kind."""
+    spellings = output_by(master, ["maquina"]).withColumn("folded", fold_machine(F.col("maquina")))
+    named = checkpoint(spellings).where(F.col("folded") != "")
+    return _with_group_figures(named, "maquina", "folded")
+
+
 def resolve_workers(master: DataFrame) -> DataFrame:
     """Group worker spellings that a chain of single typos connects, case and accents aside."""
-    spellings = checkpoint(
-        output_by(master, ["operador"]).withColumns(
-            {"folded": fold_worker(F.col("operador")), "id": F.monotonically_increasing_id()}
-        )
-    ).where(F.col("folded") != "")
-    forms = spellings.groupBy("folded").agg(F.min("id").alias("id"))
-    groups = with_component(forms, F.col("id"), link_within_one_edit(forms, "folded", "id"))
-    grouped = checkpoint(join_on_values(spellings, groups.drop("id"), ["folded"]))
-    return _with_group_figures(grouped, "operador", "component").select(
-        "operador", "preferred", "registros", "spellings", "group_piezas"
+    grouped = _united_by_typos(master, "operador", fold_worker(F.col("operador")), "(?s).")
+    return grouped.select("operador", "preferred", "registros", "spellings", "group_piezas")
+
+
+def resolve_products(master: DataFrame) -> DataFrame:
+    """Like `resolve_workers`, but spaces never matter and only letters are mistyped, not sizes."""
+    folded = replace(fold_worker(F.col("producto")), " ")
+    return _united_by_typos(master, "producto", folded, r"\p{L}").select(
+        "producto", "preferred", "registros", "total_piezas", "spellings", "group_piezas"
     )
 
 
-def link_within_one_edit(texts: DataFrame, text: str, node: str) -> DataFrame:
+def link_within_one_edit(
+    texts: DataFrame, text: str, node: str, editable: str = "(?s)."
+) -> DataFrame:
     """Edges that connect all distinct texts one insertion, deletion or replacement apart.
 
-    Each text yields a pattern "before * after" for each of its characters and gaps, where the star
-    stands for one character or none. Two texts are one edit apart exactly when they share a
-    pattern. So no pairs are compared: every text is linked to the first of each of its patterns.
-    A pattern fits at most one text per Unicode character, and travels as a 128-bit hash.
+    Each text yields a pattern "before * after" for each of its gaps and `editable` characters,
+    where the star stands for one such character or none. Two texts are one edit apart exactly when
+    they share a pattern. So no pairs are compared: every text is linked to the first of each of its
+    patterns. A pattern fits at most one text per Unicode character, and travels as a 128-bit hash.
     """
     slot = F.col("slot")
     before = F.left(text, F.shiftright(slot, 1))
     after = F.substr(text, F.shiftright(slot + 1, 1) + 1)
+    starred = F.substr(text, F.shiftright(slot, 1) + 1, F.lit(1))
     halves = [F.xxhash64(F.lit(seed), "before", "after").alias(f"hash_{seed}") for seed in (0, 1)]
     patterns = (
-        texts.withColumn("slot", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
+        _sharing_a_half(texts.select(node, text), text, node)
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
+        .where((slot % 2 == 0) | starred.rlike(editable))
         .select(node, before.alias("before"), after.alias("after"))
         .select(node, *halves)
     )
@@ -56,6 +67,32 @@ def link_within_one_edit(texts: DataFrame, text: str, node: str) -> DataFrame:
     return patterns.select(F.col(node).alias("src"), first.alias("dst"))
 
 
+def _sharing_a_half(texts: DataFrame, text: str, node: str) -> DataFrame:
+    """One edit spares the first or last half of the shorter text, so other texts need no patterns.
+
+    A text's patterns cost the square of its length, and this rules out nearly all long remarks.
+    """
+    lengths = F.length(text), F.length(text) - 1
+    keys = [
+        F.xxhash64(F.lit(side), length, take(text, F.shiftright(length, 1)))
+        for length in lengths
+        for side, take in enumerate((F.left, F.right))
+    ]
+    halves = texts.select(node, F.explode(F.array(*keys)).alias("half"))
+    shared = halves.groupBy("half").count().where(F.col("count") > 1)
+    return texts.join(join_on_values(halves, shared, ["half"], "left_semi"), node, "left_semi")
+
+
+def _united_by_typos(master: DataFrame, name: str, folded: Column, editable: str) -> DataFrame:
+    numbered = {"folded": folded, "id": F.monotonically_increasing_id()}
+    spellings = checkpoint(output_by(master, [name]).withColumns(numbered)).where("folded != ''")
+    forms = checkpoint(spellings.groupBy("folded").agg(F.min("id").alias("id")))
+    links = link_within_one_edit(forms, "folded", "id", editable)
+    groups = with_component(forms, F.col("id"), links)
+    grouped = checkpoint(join_on_values(spellings, groups.drop("id"), ["folded"]))
+    return _with_group_figures(grouped, name, "component")
+
+
 def _with_group_figures(spellings: DataFrame, name: str, group: str) -> DataFrame:
     most_used = F.min(F.struct((-F.col("registros")).alias("most_first"), name))[name]
     groups = spellings.groupBy(group).agg(

@@ -47,6 +47,11 @@ def machine_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.machine_variants(inputs.history(spark, data_dir))
 
 
+def product_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of a product, old or new, with the preferred one; sizes are kept apart."""
+    return spellings.resolve_products(inputs.old_and_new_master(spark, data_dir))
+
+
 def resolve_worker_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a worker's name with the preferred one, so that output adds up."""
     return spellings.resolve_workers(inputs.history(spark, data_dir))

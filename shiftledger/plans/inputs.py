@@ -13,6 +13,7 @@ from shiftledger.operators.conform import (
     union_all,
 )
 from shiftledger.operators.deliveries import current_lines
+from shiftledger.schema import MASTER_COLUMNS
 from shiftledger.sources.report_files import inspect_registered
 from shiftledger.sources.tables import HISTORY, INBOX, REGISTER, REPORTS, spread
 
@@ -69,6 +70,12 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(HISTORY.read(spark, data_dir))
 
 
+def old_and_new_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `history` and the `master` together, with each row once."""
+    new = records(spark, data_dir).select(*MASTER_COLUMNS)
+    return deduplicate(new.unionByName(HISTORY.read(spark, data_dir)))
+
+
 def register(spark: SparkSession, data_dir: str) -> DataFrame:
     return REGISTER.read(spark, data_dir)
 

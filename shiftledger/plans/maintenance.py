@@ -1,12 +1,15 @@
 """Queries that set up a stored table, update it, and return what it then holds."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import local_time
-from shiftledger.jobs import incremental, publish
+from shiftledger.jobs import incremental, line_history, publish, star_schema
 from shiftledger.jobs.file_ledger import FileLoader
-from shiftledger.operators.conform import clean_records, deduplicate
+from shiftledger.operators.conform import clean_records, count_copies
 from shiftledger.operators.deliveries import in_deliveries, latest_deliveries
 from shiftledger.operators.joins import rows_not_in
 from shiftledger.plans import inputs
@@ -15,12 +18,13 @@ from shiftledger.sources.tables import HISTORY
 from shiftledger.sources.workspace import new_folder, stage
 
 SECOND_LOAD_FROM = "2026-02-15"
+COMPACTION_DAYS = (datetime.date(2026, 2, 1), datetime.date(2026, 4, 1))
 
 
 def merge_into_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current reports into the stored master of earlier months, storing no row twice."""
     master = incremental.master_table(spark, new_folder(spark, "master"))
-    incremental.merge_records(master, inputs.history(spark, data_dir), load_no=1)
+    master.commit(1, inputs.history(spark, data_dir))
     records = stage(inputs.master(spark, data_dir))
     incremental.merge_records(master, records, load_no=2)
     return incremental.merge_outcomes(master, records, load_no=2)
@@ -77,6 +81,36 @@ def resume_interrupted_load(
 
 def publish_monthly_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish old and new master rows by production month, and return each month's figures."""
-    records = inputs.records(spark, data_dir).select(*MASTER_COLUMNS)
-    master = deduplicate(records.unionByName(HISTORY.read(spark, data_dir)))
+    master = inputs.old_and_new_master(spark, data_dir)
     return publish.month_figures(publish.publish_by_month(master, new_folder(spark, "published")))
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish old and new master rows as facts and dimensions, and return the facts by name."""
+    output_dir = new_folder(spark, "star")
+    star_schema.publish_star_schema(inputs.old_and_new_master(spark, data_dir), output_dir)
+    return star_schema.read_facts(spark, output_dir)
+
+
+def report_line_history(
+    spark: SparkSession, data_dir: str, second_load_from: str = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Load the reports in two parts, and return every version of every line with its validity."""
+    table = line_history.history_table(spark, new_folder(spark, "line-history"))
+    records = inputs.records(spark, data_dir)
+    is_early = F.col("received_at") < local_time(second_load_from)
+    line_history.add_to_history(table, records.where(is_early), load_no=1)
+    line_history.add_to_history(table, records.where(~is_early), load_no=2)
+    return table.read().drop("deliveries")
+
+
+def compact_daily_loads(
+    spark: SparkSession, data_dir: str, cut_offs: Sequence[datetime.date] = COMPACTION_DAYS
+) -> DataFrame:
+    """Store the master by day of arrival, merge the days before each cut-off, and describe it."""
+    master = incremental.master_table(spark, new_folder(spark, "daily-master"))
+    first_day = F.unix_date(F.min("received_at").cast("date")).alias("load_no")
+    master.create(count_copies(inputs.records(spark, data_dir), first_day))
+    for day in cut_offs:
+        master.compact(before=(day - datetime.date(1970, 1, 1)).days)
+    return incremental.storage_figures(master)

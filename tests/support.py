@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from shiftledger.schema import MASTER_SCHEMA
 from shiftledger.sources.tables import INBOX, REGISTER
-from tests.awkward_tables import MORNING, TABLES
+from tests.awkward_tables import MORNING
 
 
 def frame(spark, rows, schema):
@@ -42,8 +43,8 @@ def tuples(rows):
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table.name} AS FROM '{table.path(data_dir)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.sql(statement)
         return list(result.columns), result.fetchall()
 

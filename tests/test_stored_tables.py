@@ -1,17 +1,21 @@
 """Tables that are updated load by load, including loads that stop midway or are repeated."""
 
+import datetime
 import random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from shiftledger.jobs import incremental, publish
+from shiftledger.functions.dates import local_time
+from shiftledger.jobs import incremental, line_history, publish, star_schema
 from shiftledger.jobs.file_ledger import FileLoader
 from shiftledger.plans import inputs
 from shiftledger.plans.sql import sql_for
+from shiftledger.schema import MASTER_SCHEMA
 from shiftledger.sources import workspace
 from shiftledger.sources.store import KeyedTable
+from tests.awkward_tables import MORNING
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -87,6 +91,104 @@ def test_a_stopped_merge_leaves_the_old_master_and_a_rerun_completes_it(
     assert untouched.items() <= files_in(tmp_path).items()
 
 
+def test_a_load_reads_only_the_parts_that_it_touches(spark, tmp_path):
+    master = incremental.master_table(spark, str(tmp_path / "master"))
+    lines = incremental.current_lines_table(spark, str(tmp_path / "lines"))
+
+    def load(load_no, report_id, row):
+        incremental.merge_records(master, master_frame(spark, [row]), load_no)
+        line = frame(spark, [("A", report_id, 1, MORNING, *row)], lines.schema.toDDL())
+        incremental.upsert_deliveries(lines, line, load_no)
+
+    load(1, 1, OLD)
+    master.compact(before=2)
+    # The stored files are corrupted on purpose: reading one would fail the loads that follow.
+    for path in files_in(tmp_path):
+        path.write_bytes(b"unreadable")
+    for load_no in (2, 3):
+        load(load_no, 1 + incremental.REPORTS_PER_RANGE, NEW)
+    assert [master.read_load(load_no).count() for load_no in (2, 3)] == [1, 0]
+
+
+def test_compaction_changes_no_record_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    later = ("2026-01-03", *NEW[1:])
+    rows = [(*OLD, 1), (*NEW, 1), (*BLANK, 2), (*later, 3), ("2026-01-04", *NEW[1:], 5)]
+    master = incremental.master_table(spark, str(tmp_path / "master"))
+    master.create(frame(spark, rows, f"{MASTER_SCHEMA}, load_no int"))
+    master.compact(before=3)
+    stored = files_in(tmp_path)
+    untouched = {path: stored[path] for path in stored if "2026-01" not in path.parent.name}
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("shiftledger.sources.filesystem.touch", lambda *_: 1 / 0)
+        master.compact(before=5)
+    assert_same_rows(master.read(), rows)
+    master.compact(before=5)
+    master.commit(3, master_frame(spark, [later]))
+
+    assert_same_rows(master.read(), rows)
+    assert len(untouched) == 2 and untouched.items() <= files_in(tmp_path).items()
+    assert len(files_in(tmp_path)) == 4 and master.superseded() == []
+    expected = [
+        ("month", "2025-12", 1, 1, 5),
+        ("month", "2026-01", 2, 2, 14),
+        ("month", "undated", 1, 1, 0),
+        ("load", "1970-01-06", 1, 1, 7),
+    ]
+    assert_same_rows(incremental.storage_figures(master), expected)
+
+
+def test_compaction_lists_but_never_removes_what_an_earlier_run_wrote(spark, tmp_path):
+    incremental.master_table(spark, str(tmp_path)).commit(1, master_frame(spark, [OLD]))
+    master = incremental.master_table(spark, str(tmp_path))
+    master.compact(before=2)
+    assert master.superseded() == [str(tmp_path / "load_no=1")]
+    assert_same_rows(master.read(), [(*OLD, 1)])
+    assert master.next_load() == 2
+
+
+@pytest.mark.parametrize("loads", [[(0, 1), (2, 3, 4)], [(0, 4), (3, 1), (2,), (3, 1)]])
+def test_line_history_does_not_depend_on_the_order_of_loads(spark, tmp_path, loads):
+    at = [MORNING + datetime.timedelta(days) for days in range(5)]
+    deliveries = [{1: OLD, 2: BLANK}, {1: OLD, 2: BLANK}, {1: NEW}, {1: OLD, 2: BLANK}, {1: OLD}]
+    table = line_history.history_table(spark, str(tmp_path))
+    schema = incremental.current_lines_table(spark, "").schema.toDDL()
+    for load_no, days in enumerate(loads):
+        lines = [("A", 7, no, at[day], *row) for day in days for no, row in deliveries[day].items()]
+        line_history.add_to_history(table, frame(spark, lines * 2, schema), load_no)
+
+    history = table.read().drop("layout", "report_id", "deliveries")
+    expected = [
+        (1, 1, at[0], at[2], "changed", *OLD),
+        (1, 2, at[2], at[3], "changed", *NEW),
+        (1, 3, at[3], None, None, *OLD),
+        (2, 1, at[0], at[2], "withdrawn", *BLANK),
+        (2, 2, at[3], at[4], "withdrawn", *BLANK),
+    ]
+    assert_same_rows(history, expected)
+    assert_same_rows(line_history.as_known_at(history, local_time(str(at[2]))), expected[1:2])
+
+
+def test_a_star_schema_unites_spellings_and_is_replaced_whole(spark, tmp_path, monkeypatch):
+    day, folder = "2026-01-02", str(tmp_path)
+    rows = [
+        (day, "Brida 3/8", 5, "M-1", "Ana Sol", "Enero"),
+        (day, "Brida 3/8", 6, "M-1", "Ana Sol", "Enero"),
+        (day, "Brda 3/8", 7, "m 1", "ANA SAL", "Enero"),
+        ("ayer", " ", -1, "--", None, "Mayo"),
+    ]
+    star_schema.publish_star_schema(master_frame(spark, rows), folder)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("shiftledger.sources.filesystem.touch", lambda *_: 1 / 0)
+        star_schema.publish_star_schema(master_frame(spark, []), folder)
+
+    united = (datetime.date(2026, 1, 2), "Brida 3/8", "M-1", "Ana Sol", "Enero", 3, 18)
+    unknown = (None, None, None, None, "Mayo", 1, -1)
+    assert_same_rows(star_schema.read_facts(spark, folder), [united, unknown])
+    spellings = spark.read.parquet(f"{star_schema.current_edition(spark, folder)}/spellings_maquina")
+    assert_same_rows(spellings, [("--", None, 1), ("M-1", "M-1", 2), ("m 1", "M-1", 2)])
+
+
 def test_upserts_do_not_depend_on_how_lines_are_split_ordered_or_replayed(
     spark, awkward_dir, tmp_path
 ):
