@@ -10,13 +10,12 @@ from shiftledger.llm.words import Words
 from tests.llm.corpus import (
     ascii_lower,
     assert_columns_untouched,
-    assert_query_matches_sql,
     docs_frame,
     odd_rows,
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
 
 QUESTION = prose("question", 20)
 ITEMS = [
@@ -94,4 +93,4 @@ def test_empty_tables(spark):
 
 def test_query_matches_its_sql(spark, medium_dir):
     found = queries.benchmark_overlap(spark, medium_dir)
-    assert_query_matches_sql(found, medium_dir, sql.BENCHMARK_OVERLAP)
+    assert_matches_sql(found, medium_dir, sql.BENCHMARK_OVERLAP)

@@ -12,14 +12,13 @@ from shiftledger.llm.exact_duplicates import (
 from tests.llm.corpus import (
     ascii_lower,
     assert_columns_untouched,
-    assert_query_matches_sql,
     assert_runs_no_python,
     docs_frame,
     odd_rows,
     sha256,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 ROWS = [
     *((no, f"text {no // 2}" if no % 3 else ("Hot É", "hOT É")[no % 2]) for no in range(300)),
@@ -69,4 +68,4 @@ def test_empty_table(spark):
 
 def test_query_matches_its_sql(spark, medium_dir):
     found = queries.exact_duplicates(spark, medium_dir)
-    assert_query_matches_sql(found, medium_dir, sql.EXACT_DUPLICATES)
+    assert_matches_sql(found, medium_dir, sql.EXACT_DUPLICATES)

@@ -17,13 +17,12 @@ from shiftledger.llm.prefix_filter import pairs_across_groups
 from tests.llm.corpus import (
     ascii_lower,
     assert_columns_untouched,
-    assert_query_matches_sql,
     docs_frame,
     odd_rows,
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
 
 
 def shingles(text, width):
@@ -80,7 +79,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_query_matches_its_sql(spark, medium_dir):
     found = queries.near_duplicates(spark, medium_dir)
-    assert_query_matches_sql(found, medium_dir, sql.NEAR_DUPLICATES)
+    assert_matches_sql(found, medium_dir, sql.NEAR_DUPLICATES)
 
 
 def test_neither_boilerplate_nor_a_settled_group_is_paired(spark):

@@ -10,14 +10,13 @@ from shiftledger.llm.kmer_packets import unpack
 from shiftledger.llm.repeated_spans import remove_repeated_spans
 from shiftledger.llm.words import Words
 from tests.llm.corpus import (
-    assert_query_matches_sql,
     docs_frame,
     odd_rows,
     plan_of,
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 
 def words_of(text):
@@ -92,6 +91,6 @@ def test_empty_table(spark):
 
 def test_query_matches_its_sql_and_shuffles_the_texts_once(spark, medium_dir):
     found = queries.repeated_passages(spark, medium_dir)
-    assert_query_matches_sql(found, medium_dir, sql.REPEATED_PASSAGES)
+    assert_matches_sql(found, medium_dir, sql.REPEATED_PASSAGES)
     shuffles = re.findall(r"REPARTITION_BY_COL, \[plan_id=(\d+)\]", plan_of(found))
     assert len(set(shuffles)) == 1
