@@ -141,8 +141,9 @@ def _paths(value: Column, depth: int) -> Column:
     def onward(step: Column) -> Column:
         return F.transform(_paths(step.to, depth - 1), lambda rest: F.concat(step.label, rest))
 
-    deeper = F.flatten(F.transform(steps, onward)) if depth else F.when(steps.isNotNull(), F.array())
-    return F.coalesce(deeper, F.array(F.lit("")))
+    if depth == 0:
+        return F.when(steps.isNull(), F.array(F.lit(""))).otherwise(F.array())
+    return F.coalesce(F.flatten(F.transform(steps, onward)), F.array(F.lit("")))
 
 
 def _step(label: Column, to: Column) -> Column:

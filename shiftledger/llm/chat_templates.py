@@ -91,9 +91,8 @@ def format_conversations(
     keyed = records.select("conv_id", part.alias("part"), number.alias("number"), "turns")
     in_part = Window.partitionBy("conv_id", "part")
     placed = keyed.withColumn("record", F.row_number().over(in_part.orderBy("number", "turns")))
-    turns = placed.select(
-        "conv_id", "part", "record", F.posexplode(F.transform("turns", rendered)).alias("no", "turn")
-    )
+    each_turn = F.posexplode(F.transform("turns", rendered)).alias("no", "turn")
+    turns = placed.select("conv_id", "part", "record", each_turn)
 
     whole = F.concat("turn.head", "turn.text", F.lit(template.after_text))
     end = F.sum(F.length(whole)).over(in_part.orderBy("record", "no")) - len(template.after_text)

@@ -99,7 +99,7 @@ def with_language(docs: DataFrame, model: LanguageModel, min_score: float = MIN_
 def drop_unidentified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Drop the rows that are `und` or ambiguous; with no language learned, those without letters."""
+    """Drop rows that are `und` or ambiguous; with no language learned, those without letters."""
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rejected = (F.col("lang_pred") == UNDETERMINED) | F.col("ambiguous")

@@ -125,7 +125,8 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         keys = hyperminhash.band_keys(_registers(batch["registers"]), similarity.band_size)
         return [pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1])]
 
-    banded = with_computed(nodes.select("node", "n_shingles", "registers"), band, "keys array<long>")
+    sketches = nodes.select("node", "n_shingles", "registers")
+    banded = with_computed(sketches, band, "keys array<long>")
     bands = banded.select("node", "n_shingles", F.explode("keys").alias("bucket"))
     size = F.count("*").alias("size")
     return stage(with_group_figures(bands, "bucket", "node", size, having=F.col("size") > 1))
@@ -186,7 +187,8 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = rows.join(groups, "node", "left")
+    return grouped.withColumn("component", F.coalesce("component", "node"))
 
 
 def _labelled(rows: DataFrame, nodes: DataFrame) -> DataFrame:

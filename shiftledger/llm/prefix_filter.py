@@ -52,7 +52,8 @@ def pairs_across_groups(elements: DataFrame, sets: DataFrame, threshold: Fractio
 def _reaches(elements: DataFrame) -> DataFrame:
     """Elements with the same `holders` act alike, so each node has one `reach` for all of them."""
     figures = F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("node")).alias("holders")
-    shared = with_group_figures(elements, "element", "node", *figures, having=F.col("frequency") > 1)
+    is_shared = F.col("frequency") > 1
+    shared = with_group_figures(elements, "element", "node", *figures, having=is_shared)
     common_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "holders")
     counted = shared.groupBy("node", "frequency", "holders").count()
     return counted.select("node", "holders", F.sum("count").over(common_first).alias("reach"))

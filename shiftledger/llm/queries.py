@@ -51,7 +51,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicate_groups(_texts(spark, data_dir))
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
     """Each document's SentencePiece ids, and the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL, tokenizers)
     encoded = with_piece_ids(_texts(spark, data_dir), model, decode=True)

@@ -82,7 +82,7 @@ def with_secrets(
 
 
 def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
-    """The postings (`trigram`, `doc_key`) of the given lower-case trigrams, or of all ASCII ones."""
+    """The postings (`trigram`, `doc_key`) of the given lower-case trigrams, or all ASCII ones."""
     pattern = r"\p{ASCII}{3}" if trigrams is None else _alternatives(sorted(trigrams))
     found = F.regexp_extract_all(whole_text(), F.lit(f"(?i)(?=({pattern}))"))
     lowered = F.array_distinct(F.transform(F.array_distinct(found), lambda t: F.lower(t)))

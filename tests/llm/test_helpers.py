@@ -52,7 +52,8 @@ def test_empty_runs_sum_to_zero():
 
 
 def test_batches_are_cut_by_bytes_and_lose_no_row():
-    batch = pa.record_batch({"text": ["x" * (BATCH_BYTES // 2)] * 4 + [None, "y" * 3 * BATCH_BYTES]})
+    halves = ["x" * (BATCH_BYTES // 2)] * 4
+    batch = pa.record_batch({"text": [*halves, None, "y" * 3 * BATCH_BYTES]})
     assert [len(small) for small in small_batches([batch, batch.slice(0, 0)])] == [2, 2, 2]
 
 

@@ -19,7 +19,8 @@ from tests.llm.corpus import assert_columns_untouched, docs_frame, odd_rows, wit
 from tests.support import frame, tuples
 
 LABELLED = "doc_id long, text string, lang string"
-ALPHABETS = {f"l{no}": "abcdefghijklmnop" for no in range(7)} | {"cy": "абвгдеж", "zh": "梦想中文字"}
+ALPHABETS = {f"l{no}": "abcdefghijklmnop" for no in range(7)}
+ALPHABETS |= {"cy": "абвгдеж", "zh": "梦想中文字"}
 
 
 def text_in(language, seed, words=30):

@@ -52,7 +52,9 @@ def hard_texts():
     draw = random.Random(3)
     sliding, original, boilerplate = prose(1, 400), prose(2, 150), prose(3, 60)
     chain = [sliding[start : start + 103] for start in (*range(0, 150, 11), 155, 166)]
-    cloud = [[f"x{draw.random()}" if draw.random() < 0.02 else w for w in original] for _ in range(90)]
+    cloud = [
+        [f"edit{no}" if draw.random() < 0.02 else word for word in original] for no in range(90)
+    ]
     framed = [boilerplate + prose(f"own{no}", 3 + no % 25) for no in range(100)]
     on_the_line = [prose(f"line{no}", 8)[:length] for no in range(20) for length in (6, 7, 8)]
     short = [["Tiny", "text"], ["tiny", "TEXT"], ["tiny"], ["É"], ["é"]]

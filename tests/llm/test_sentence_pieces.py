@@ -52,7 +52,8 @@ def test_null_ids_and_empty_table(spark):
 
 
 def test_query_equals_the_library(spark, medium_dir):
-    encoded = [(r.doc_id, LIBRARY.encode(r.text)) for r in DOCUMENTS.read(spark, medium_dir).collect()]
+    docs = DOCUMENTS.read(spark, medium_dir).collect()
+    encoded = [(row.doc_id, LIBRARY.encode(row.text)) for row in docs]
     expected = [
         (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(LIBRARY.decode(ids)))
         for doc_id, ids in encoded
