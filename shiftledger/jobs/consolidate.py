@@ -78,7 +78,7 @@ def consolidate(
     written = together(
         spark,
         master=lambda: write_master_csv(counted, output_dir),
-        failed=lambda: _list_failed_files(rejection_causes(register, inspected, layouts), output_dir),
+        failed=lambda: _list_failures(rejection_causes(register, inspected, layouts), output_dir),
         totals=lambda: stage(rollup(counted)),
     )
     return Consolidation(statuses, counted, written["totals"])
@@ -97,7 +97,7 @@ def consolidate_detected(
 
     records = clean_records(tag_origin(scan_staged_records(detected, layouts)), layouts)
     master = replace_table(deduplicate(records), output_dir, "master")
-    _list_failed_files(statuses.where(F.col("status") != OK).drop("rows_read"), output_dir)
+    _list_failures(statuses.where(F.col("status") != OK).drop("rows_read"), output_dir)
     return master
 
 
@@ -143,5 +143,5 @@ def _with_a_loadable_file(statuses: DataFrame) -> DataFrame:
     return statuses
 
 
-def _list_failed_files(failed: DataFrame, output_dir: str) -> None:
+def _list_failures(failed: DataFrame, output_dir: str) -> None:
     replace_table(failed, output_dir, "failed_files")

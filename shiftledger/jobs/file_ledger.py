@@ -9,7 +9,7 @@ from shiftledger.layouts import LAYOUTS, Layout
 from shiftledger.operators.conform import clean_records
 from shiftledger.schema import RECORD_SCHEMA
 from shiftledger.sources.report_files import OK, inspect_registered, scan_staged_records
-from shiftledger.sources.store import LoadTable
+from shiftledger.sources.store import CompactedTable, LoadTable
 from shiftledger.sources.workspace import stage, temporary_stages
 
 
@@ -28,10 +28,10 @@ class FileLoader:
         self.layouts = layouts
         spark = register.sparkSession
         file_id = f"file_id {register.schema['file_id'].dataType.simpleString()}"
-        counts = "rows_stored bigint, piezas_stored bigint"
+        entry = f"{file_id}, status string, rows_stored bigint, piezas_stored bigint"
         self.claims = LoadTable(spark, f"{folder}/claims", f"{file_id}, status string")
         self.records = LoadTable(spark, f"{folder}/records", f"{file_id}, {RECORD_SCHEMA}")
-        self.ledger = LoadTable(spark, f"{folder}/ledger", f"{file_id}, status string, {counts}")
+        self.ledger = CompactedTable(spark, f"{folder}/ledger", entry)
 
     def load(self, inbox: DataFrame) -> int:
         """Run the next load, or complete one that was stopped. Returns its number."""
@@ -43,6 +43,7 @@ class FileLoader:
         )
         entries = self.claims.read_load(load_no).join(stored, "file_id", "left")
         self.ledger.commit(load_no, entries.fillna({"rows_stored": 0, "piezas_stored": 0}))
+        self.ledger.tidy()
         return load_no
 
     def store_records(self, inbox: DataFrame) -> int:
@@ -58,6 +59,7 @@ class FileLoader:
             inspected = stage(inspect_registered(pending, inbox, self.layouts))
             self.claims.commit(load_no, inspected.select("file_id", "status").distinct())
             accepted = self.claims.read_load(load_no).where(F.col("status") == OK)
-            raw = scan_staged_records(inspected, self.layouts).join(accepted, "file_id", "left_semi")
+            files = inspected.join(accepted, "file_id", "left_semi")
+            raw = scan_staged_records(files, self.layouts)
             self.records.commit(load_no, clean_records(raw, self.layouts))
         return load_no

@@ -42,9 +42,9 @@ def merge_records(master: LoadTable, records: DataFrame, load_no: int) -> None:
 
 
 def storage_figures(master: CompactedTable) -> DataFrame:
-    """What each month's segment and each load holds, in a master whose loads are numbered by day."""
-    day = F.date_from_unix_date("load_no").cast("string")
-    months = master.read_segments().withColumns({"kind": F.lit("month"), "segment": master.partition})
+    """What each month's segment and each load holds; loads are numbered by days since 1970."""
+    month, day = master.partition, F.date_from_unix_date("load_no").cast("string")
+    months = master.read_segments().withColumns({"kind": F.lit("month"), "segment": month})
     loads = master.read_unmerged().withColumns({"kind": F.lit("load"), "segment": day})
     return (
         months.unionByName(loads)

@@ -25,7 +25,7 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def add_to_history(table: KeyedTable, records: DataFrame, load_no: int) -> None:
-    """Apply cleaned report lines, in any order or split; only their reports are read and written."""
+    """Apply cleaned report lines, in any order or split; only their reports are touched."""
     line = [*LINE_KEY, *MASTER_COLUMNS]
     arrived = stage(records.select(*line, "received_at"))
     stored = stage(table.read(among=arrived.select(*REPORT_KEY).distinct()))

@@ -20,7 +20,11 @@ from shiftledger.sources.workspace import stage
 
 DIMENSIONS = ("work_day", "producto", "maquina", "operador", "origen")
 
-_SPELLINGS = {"producto": resolve_products, "maquina": machine_spellings, "operador": resolve_workers}
+_SPELLINGS = {
+    "producto": resolve_products,
+    "maquina": machine_spellings,
+    "operador": resolve_workers,
+}
 
 
 def publish_star_schema(master: DataFrame, output_dir: str) -> None:

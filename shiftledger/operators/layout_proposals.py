@@ -85,7 +85,8 @@ def _propose(inbox: DataFrame, layouts: Sequence[Layout]) -> tuple[DataFrame, Da
     known = detected.where(is_known).drop("raw")
     files, tables = find_tables(detected.where(~is_known).withColumnRenamed("raw", "file_bytes"))
 
-    cells = scan_staged_records(known, layouts).unpivot([], NAME_FIELDS + COUNT_FIELDS, "field", "value")
+    records = scan_staged_records(known, layouts)
+    cells = records.unpivot([], NAME_FIELDS + COUNT_FIELDS, "field", "value")
     examples = stage(cells.groupBy("field", "value").count())
     columns = _with_names(_describe_columns(tables, examples), known, layouts)
 
@@ -97,7 +98,8 @@ def _propose(inbox: DataFrame, layouts: Sequence[Layout]) -> tuple[DataFrame, Da
         .when(F.col("has_rival") | (F.col("confidence") < MIN_CONFIDENCE), "ambiguous")
         .otherwise("readable")
     )
-    proposals = files.join(_assign_fields(columns), "file_id", "left").withColumn("finding", finding)
+    proposals = files.join(_assign_fields(columns), "file_id", "left")
+    proposals = proposals.withColumn("finding", finding)
     return proposals.drop("is_sound", "lacks_rejects", "has_rival"), tables
 
 
@@ -137,7 +139,7 @@ def _usual_sizes(examples: DataFrame) -> dict[str, list[float]]:
 
 
 def _describe_columns(tables: DataFrame, examples: DataFrame) -> DataFrame:
-    """For each column: its header, what most cells look like, their `share`, and their `numbers`."""
+    """For each column: its header, what most cells look like, their `share` and `numbers`."""
     value, cells = F.col("value"), F.col("cells")
     values = (
         split_records(tables, proposed_csv())
@@ -196,12 +198,9 @@ def _with_names(columns: DataFrame, known: DataFrame, layouts: Sequence[Layout])
 def _assign_fields(columns: DataFrame) -> DataFrame:
     """Trust a header that some layout uses; otherwise go by the content."""
     named, field, numbers = F.col("named"), F.col("field"), F.col("numbers")
-    file = Window.partitionBy("file_id")
     is_number = F.col("looks_like").eqNullSafe("number")
-
-    def file_names(what: str) -> Column:
-        return F.bool_or(named.eqNullSafe(what)).over(file)
-
+    # Nothing is ever subtracted from a quantity whose header says that it is the net output.
+    is_net = F.bool_or(named.eqNullSafe("cantidad")).over(Window.partitionBy("file_id"))
     like_rejects = (numbers.rechazada > numbers.cantidad) & numbers.varies & ~F.col("is_net")
     proposed = (
         F.when(named == _APPROVED, "cantidad")
@@ -211,8 +210,9 @@ def _assign_fields(columns: DataFrame) -> DataFrame:
         .otherwise(F.col("looks_like"))
     )
     fit = F.when(named.isNotNull(), 1.0).when(field == "cantidad", numbers.cantidad)
+    fit = fit.otherwise(numbers.rechazada)
     agreement = (
-        F.when(field.isin(*COUNT_FIELDS) & is_number, F.least("share", fit.otherwise(numbers.rechazada)))
+        F.when(field.isin(*COUNT_FIELDS) & is_number, F.least("share", fit))
         .when(field == F.col("looks_like"), F.col("share"))
         .otherwise(0.0)
     )
@@ -233,7 +233,7 @@ def _assign_fields(columns: DataFrame) -> DataFrame:
     )
     is_approved = of("cantidad", named).eqNullSafe(_APPROVED)
     return (
-        columns.withColumn("is_net", file_names("cantidad"))
+        columns.withColumn("is_net", is_net)
         .withColumn("field", proposed)
         .withColumn("agreement", agreement)
         .withColumn("field", chosen)

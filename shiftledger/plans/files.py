@@ -52,7 +52,8 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rejected file, the absent headers, the malformed records or the first bad byte."""
-    return rejection_causes(inputs.register(spark, data_dir), inputs.inspected_files(spark, data_dir))
+    register, inbox = _register_and_inbox(spark, data_dir)
+    return rejection_causes(register, inspect_registered(register, inbox))
 
 
 def master_record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def make_self_contained(
             "lines_through": F.col("lines_before") + count_line_ends(text),
         }
     )
-    return _repeat_header(_complete_records(stage(tables.drop("lines_before")), file, csv), file, csv)
+    completed = _complete_records(stage(tables.drop("lines_before")), file, csv)
+    return _repeat_header(completed, file, csv)
 
 
 def with_lines_before(pieces: DataFrame, file: Sequence[str]) -> DataFrame:
@@ -118,10 +119,11 @@ def _code_unit(opening: bytes) -> np.dtype:
 
 
 def _complete_records(pieces: DataFrame, file: Sequence[str], csv: CsvDialect) -> DataFrame:
-    """A piece that begins in a quoted cell hands the rest of that record to the piece it began in."""
+    """A piece that begins in a quoted cell hands the end of that record back to its start."""
     text, key = F.col("text"), [*file, "piece_no"]
     placed = pieces.join(stage(_boundaries(pieces, file, csv)), key)
-    in_order = F.sort_array(F.collect_list(F.struct("piece_no", F.left(text, "handed").alias("end"))))
+    end = F.left(text, "handed").alias("end")
+    in_order = F.sort_array(F.collect_list(F.struct("piece_no", end)))
     endings = (
         placed.where((F.col("handed") > 0) & F.col("fits"))
         .groupBy(*file, "receiver")

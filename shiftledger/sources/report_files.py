@@ -116,7 +116,7 @@ def scan_staged_records(inspected: DataFrame, layouts: Sequence[Layout] = LAYOUT
 def scan_numbered_records(
     register: DataFrame, inbox: DataFrame, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """The registered files' `scan_records`, each with the physical `file_line` that it starts on."""
+    """The registered files' `scan_records`, with the physical `file_line` that each starts on."""
     csv, counts = dialect(layouts), F.col("counts")
     measured = inbox.withColumn("lines_through", count_line_ends(_decoded()))
     accepted = inspect_registered(register, measured, layouts).where(F.col("status") == OK)

@@ -10,6 +10,7 @@ no longer read, and `superseded` lists them for whoever looks after the storage.
 
 import re
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -133,11 +134,13 @@ class LoadTable:
         self._written.add(folder)
         filesystem.touch(self.spark, f"{folder}/{marker}")
 
-    def _scan(self, loads: Sequence[int], parts: str = _ALL_PARTS, *extra: StructField) -> DataFrame:
+    def _scan(
+        self, loads: Sequence[int], parts: str = _ALL_PARTS, *extra: StructField
+    ) -> DataFrame:
         folders = list(map(self._folder, loads))
         if parts != _ALL_PARTS:
-            patterns = (f"{folder}/part={parts}" for folder in folders)
-            folders = [path for pattern in patterns for path in filesystem.glob(self.spark, pattern)]
+            found = (filesystem.glob(self.spark, f"{folder}/part={parts}") for folder in folders)
+            folders = list(chain.from_iterable(found))
         return self._read_folders(self.path, folders, *extra)
 
     def _read_folders(self, base: str, folders: Sequence[str], *extra: StructField) -> DataFrame:

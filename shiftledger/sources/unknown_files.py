@@ -33,7 +33,8 @@ def find_tables(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     piece_no = F.coalesce("piece_no", F.lit(0)) if in_pieces else F.lit(0)
     pieces = files.select("file_id", piece_no.alias("piece_no"), "file_bytes")
     text = decoded(F.col("file_bytes"), F.col("encoding"))
-    texts = stage(pieces.join(_encodings(pieces), "file_id").withColumn("text", text).drop("file_bytes"))
+    encoded = pieces.join(_encodings(pieces), "file_id")
+    texts = stage(encoded.withColumn("text", text).drop("file_bytes"))
 
     preamble = F.coalesce("preamble_lines", F.lit(0))
     if in_pieces:
@@ -100,21 +101,20 @@ def _shapes(texts: DataFrame) -> DataFrame:
 
     best = F.greatest(*map(table_lines, DELIMITERS)).alias("best")
     found = F.when(F.col("best.lines") > 0, F.col("best"))
-    return (
-        texts.withColumn("text", text)
-        .groupBy("file_id")
-        .agg(best)
-        .select("file_id", found.delimiter.alias("delimiter"), found.preamble.alias("preamble_lines"))
+    shapes = texts.withColumn("text", text).groupBy("file_id").agg(best)
+    return shapes.select(
+        "file_id", found.delimiter.alias("delimiter"), found.preamble.alias("preamble_lines")
     )
 
 
 def _split_off_header(tables: DataFrame) -> DataFrame:
-    """The first record is data if it holds a date or a bare number, or mostly starts with digits."""
+    """A header holds no date or bare number, and under a third of it starts with digits."""
     csv, text = proposed_csv(), F.col("text")
     holds_value = F.exists("names", lambda c: read_date(c).isNotNull() | read_number(c).isNotNull())
     numbered = F.filter("names", lambda cell: cell.rlike(STARTS_WITH_NUMBER))
     has_header = F.col("has_header")
-    body = F.when(has_header | F.col("repeats_header"), csv.after_first_record(text)).otherwise(text)
+    is_headed = has_header | F.col("repeats_header")
+    body = F.when(is_headed, csv.after_first_record(text)).otherwise(text)
     is_sound = text.isNotNull() & ~F.col("is_damaged") & csv.is_well_formed(text, F.size("names"))
     return (
         tables.withColumn("header_line", csv.first_record(text))

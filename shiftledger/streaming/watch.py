@@ -59,7 +59,7 @@ class FolderWatcher:
         )
 
     def catch_up(self) -> DataFrame:
-        """Handle all that has arrived, renew `master_csv` if any file loads, and return the board."""
+        """Handle what has arrived, renew `master_csv` if any file loads, and return the board."""
         if not self.board.loads():
             awaited = self.register.select("file_id", F.lit(MISSING).alias("status"))
             self.board.commit(0, awaited.to(self.board.schema))
@@ -71,7 +71,8 @@ class FolderWatcher:
         return board
 
     def _take_in(self, ordinary: DataFrame, load_no: int) -> None:
-        files = stage(ordinary.unionByName(self._claim_odd_sized(load_no), allowMissingColumns=True))
+        odd_sized = self._claim_odd_sized(load_no)
+        files = stage(ordinary.unionByName(odd_sized, allowMissingColumns=True))
         inspected = stage(inspect_registered(self.register, files, self.layouts))
         raw = tag_origin(scan_staged_records(inspected, self.layouts))
         records = stage(clean_records(raw, self.layouts).select("file_id", *MASTER_COLUMNS))

@@ -48,7 +48,7 @@ def preferred_spellings(names, fold, is_editable):
 @pytest.fixture(scope="module")
 def master(chosen_dir):
     columns = "work_day, producto, maquina, operador, origen, cantidad, fecha"
-    return {row for name in ("history", "report_lines") for row in rows_of(chosen_dir, name, columns)}
+    return {*rows_of(chosen_dir, "history", columns), *rows_of(chosen_dir, "report_lines", columns)}
 
 
 @pytest.fixture(scope="module")

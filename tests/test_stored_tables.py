@@ -185,7 +185,8 @@ def test_a_star_schema_unites_spellings_and_is_replaced_whole(spark, tmp_path, m
     united = (datetime.date(2026, 1, 2), "Brida 3/8", "M-1", "Ana Sol", "Enero", 3, 18)
     unknown = (None, None, None, None, "Mayo", 1, -1)
     assert_same_rows(star_schema.read_facts(spark, folder), [united, unknown])
-    spellings = spark.read.parquet(f"{star_schema.current_edition(spark, folder)}/spellings_maquina")
+    edition = star_schema.current_edition(spark, folder)
+    spellings = spark.read.parquet(f"{edition}/spellings_maquina")
     assert_same_rows(spellings, [("--", None, 1), ("M-1", "M-1", 2), ("m 1", "M-1", 2)])
 
 

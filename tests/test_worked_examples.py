@@ -111,7 +111,8 @@ def test_a_skipped_month_leaves_no_previous_place(spark):
 
 
 def test_reject_rates_and_their_control_limit(spark):
-    rows = [raw("C", "100", "0"), raw("C", "80", "20", "06/01/2026"), raw("C", "50", "x", None, None)]
+    rows = [raw("C", "100", "0"), raw("C", "80", "20", "06/01/2026")]
+    rows += [raw("C", "50", "x", fecha=None, maquina=None)]
     counts = rejects.inspection_counts(frame(spark, rows, RAW))
     everything = [("producto", "Eje"), ("operador", "Ana"), ("total", "total")]
     rates = [("maquina", "M-1", 2, 180, 20, 10.0), *((*own, 3, 230, 20, 8.0) for own in everything)]
