@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CAPACITY = 1_200_000
+# In scripts without spaces a word is a whole sentence, which would only fill the memory.
+LONGEST_WORD = 32
 
 
 class WordMemo:
@@ -28,7 +30,9 @@ class WordMemo:
         places = [place for place, ids in enumerate(packed) if ids is None]
         unknown = [words[place] for place in places]
         for place, word, ids in zip(places, unknown, self._encode(unknown), strict=True):
-            packed[place] = self._known[word] = ids
+            packed[place] = ids
+            if len(word) <= LONGEST_WORD:
+                self._known[word] = ids
         if len(self._known) > self._capacity:
             self._known = dict(islice(self._known.items(), self._capacity // 2))
         by_word = pa.array(packed, pa.binary()).take(coded.indices)

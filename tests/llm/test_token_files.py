@@ -49,6 +49,14 @@ def test_a_full_memo_still_answers_rightly():
         assert memo.packed_ids(pa.array([["a", "b", "a"], [], ["c", "d"]])) == [b"ABA", b"", b"CD"]
 
 
+def test_only_short_words_are_remembered():
+    asked = []
+    memo = WordMemo(lambda words: asked.extend(words) or words)
+    for _ in range(2):
+        memo.packed_ids(pa.array([["short", "long" * 10]]))
+    assert asked == [b"short", b"long" * 10, b"long" * 10]
+
+
 @pytest.mark.parametrize(
     ("name", "end_id", "by_word"), [(WORD_TOKENIZER, 1, True), ("byte_bpe_50k.json", 70_000, False)]
 )
