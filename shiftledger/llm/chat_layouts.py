@@ -82,15 +82,16 @@ LAYOUTS: Layouts = {
 
 
 def with_turns(rows: DataFrame, record: Column, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """Add the `fingerprint`, `layout` and canonical `turns` (role, text) of each JSON `record`.
+    """Add the `fingerprint`, `layout` and canonical `turns` (role, text) of each `record`.
 
-    A record that is null, not JSON or of no known layout keeps its row, with null for layout and
-    turns. A field that is present but null reads as empty. For typed columns, see `as_record`.
+    That is a variant: `try_parse_json` of JSON text, or `as_record` of typed columns. A record that
+    is null or of no known layout keeps its row, with null for layout and turns. A field that is
+    present but null reads as empty.
     """
     readers = _layouts_by_paths(layouts)
     known = sorted({path for paths in readers for path in paths})
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
-    parsed = rows.select(packed_row(), F.try_parse_json(record).alias("record"))
+    parsed = rows.select(packed_row(), record.alias("record"))
 
     found = F.transform(_paths(F.col("record"), depth), lambda path: F.substr(path, F.lit(2)))
     fingerprint = F.md5(F.array_join(F.array_intersect(F.lit(known), found), "\n"))
@@ -110,8 +111,8 @@ def with_turns(rows: DataFrame, record: Column, layouts: Layouts = LAYOUTS) -> D
 
 
 def as_record(*columns: str) -> Column:
-    """Typed columns, nested or not, as a JSON record in which null fields are still present."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    """Typed columns, nested or not, as a record in which null fields are still present."""
+    return F.to_variant_object(F.struct(*columns))
 
 
 def _layouts_by_paths(layouts: Layouts) -> dict[tuple[str, ...], str]:

@@ -57,7 +57,7 @@ def brute_force(rows):
 def test_fingerprints_select_the_layout_of_mixed_records(spark):
     lines = [*(json.dumps(record) for record, *_ in RECORDS), "{not json", None]
     rows = with_clashing_columns(frame(spark, enumerate(lines), "no int, line string"))
-    found = sorted(with_turns(rows, F.col("line")).collect())
+    found = sorted(with_turns(rows, F.try_parse_json("line")).collect())
     expected = [(layout, turns) for _, layout, turns in RECORDS] + [(None, None)] * 2
     assert [(row.layout, row.turns) for row in found] == expected
     assert found[0].fingerprint == found[1].fingerprint != found[2].fingerprint
@@ -70,7 +70,7 @@ def test_typed_columns_are_records_too(spark):
 
 def test_layouts_that_cannot_be_told_apart_are_refused(spark):
     with pytest.raises(ValueError, match="both have"):
-        with_turns(spark.range(1), F.lit("{}"), {**LAYOUTS, "again": LAYOUTS["prompt"]})
+        with_turns(spark.range(1), as_record("id"), {**LAYOUTS, "again": LAYOUTS["prompt"]})
 
 
 def test_rendering_escapes_control_strings_and_masks_the_answers(spark):
@@ -97,7 +97,7 @@ def test_hostile_and_odd_rows_read_back(spark):
 
     rows = [(no % 50, draw.choice([None, no // 100]), role(), hostile()) for no in range(600)]
     rows += [(99, turn, role(), hostile()) for turn in range(-300, 700)]
-    rows += [*rows[:5], (None, 0, "assistant", None), (None, 1, "assistant", "long " * 200_000)]
+    rows += [*rows[:5], (None, 0, "assistant", None), (None, 1, "assistant", "long " * 4_200_000)]
     found = chat_round_trip(with_clashing_columns(frame(spark, rows, CONVERSATIONS.schema)))
     assert_same_rows(found.drop("formatted_chars"), brute_force(rows))
     assert_runs_no_python(found)

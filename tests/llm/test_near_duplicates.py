@@ -22,7 +22,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 
 def shingles(text, width):
