@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.functions.dates import work_month
 from shiftledger.operators.kpis import most_first, output_by, with_mean
 from shiftledger.operators.ranking import top_rows_per_group
 from shiftledger.operators.trends import with_work_day
@@ -34,7 +35,8 @@ def daily_output(records: DataFrame, folder: str) -> StreamingJob:
     """
     key = ["maquina", "work_day"]
     schema = f"maquina string, work_day date, {_TOTALS}, last_received_at timestamp_ntz"
-    table = KeyedTable(records.sparkSession, f"{folder}/daily_output", schema, key)
+    month = work_month(F.col("work_day"))
+    table = KeyedTable(records.sparkSession, f"{folder}/daily_output", schema, key, partition=month)
     seen = sightings(records, MASTER_COLUMNS, F.max("received_at").alias("received_at"))
 
     def apply_batch(arrived: DataFrame, batch_no: int) -> None:
