@@ -1,5 +1,7 @@
 """Names of products, machines and workers."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ GAP_BEFORE_SUFFIX = r"(?U)(?<=[\p{L}\p{N}_])\s++(?=[A-Z]\z)"
 
 _WORDS = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase} ]+"
 _WORD_BREAK = '" '
+# An unpadded name whose words all start after a space. Java tests listed characters fastest.
+_LETTER = f"[{string.ascii_letters}áéíóúüñÁÉÍÓÚÜÑ]"
+_SIZE_MARK = f'[{string.digits}/.,"#-]'
+_NEEDS_ONLY_INITCAP = rf"\A(?! )(?:{_LETTER}*+{_SIZE_MARK}*+(?: |\z))*+\z(?<! )"
 _NEEDS_NO_HYPHEN = r"(?U)\A\S++(?: \p{L}\S++)*+\z"
 
 
@@ -25,6 +31,7 @@ def normalize_product(cell: Column) -> Column:
     """
     unquoted = replace(trim(cell), '"')
     name = replace(F.initcap(F.regexp_replace(unquoted, _WORDS, _WORD_BREAK + "$0")), _WORD_BREAK)
+    name = F.when(cell.rlike(_NEEDS_ONLY_INITCAP), F.initcap(replace(cell, '"'))).otherwise(name)
     for particle in PARTICLES:
         name = replace(name, f" {particle.capitalize()} ", f" {particle} ")
     return name
