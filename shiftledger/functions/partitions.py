@@ -1,9 +1,14 @@
-"""Where a row stands in its partition."""
+"""Where a row stands in its partition, and sharing costly rows out over partitions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def row_in_partition() -> Column:
     """Counts from 0. `monotonically_increasing_id` keeps this number in its lower 33 bits."""
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
+def share_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition rows that cost far more than their size says, so no tasks may be coalesced."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

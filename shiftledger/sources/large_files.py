@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.csv_text import CsvDialect, count_line_ends, skip_preamble
+from shiftledger.functions.partitions import share_out
 from shiftledger.sources.shipping import ship_package
 from shiftledger.sources.workspace import stage
 
@@ -46,14 +47,11 @@ def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
             content = pa.record_batch([[value] for value in piece], schema=_PIECE)
             yield pa.record_batch(row.columns + content.columns, row.schema.names + _PIECE.names)
 
-    spark = files.sparkSession
-    ship_package(spark)
+    ship_package(files.sparkSession)
     last = F.floor((F.col("file_size") - 1) / piece_bytes)
     ranges = files.withColumn("piece_no", F.explode(F.sequence(F.lit(0), last)))
-    # Ranges are tiny rows, so adaptive execution must not choose the number of tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = f"{ranges.schema.toDDL()}, file_bytes binary, byte_offset bigint, digest string"
-    return ranges.repartition(tasks, "file_path", "piece_no").mapInArrow(read, schema)
+    return share_out(ranges, "file_path", "piece_no").mapInArrow(read, schema)
 
 
 def make_self_contained(

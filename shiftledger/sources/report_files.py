@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.csv_text import CsvDialect, count_line_ends, skip_preamble
 from shiftledger.functions.encodings import valid_utf8_length
+from shiftledger.functions.partitions import share_out
 from shiftledger.functions.text import null_if_missing
 from shiftledger.layouts import LAYOUTS, Layout, dialect, layout_setting
 from shiftledger.schema import RAW_FIELDS
@@ -131,8 +132,8 @@ def scan_numbered_records(
         .withColumn("counts", F.transform("body", count_line_ends))
         .select("*", F.inline(F.transform("body", located)))
         .drop("body", "counts")
-        .repartition("file_id", "lines_before")
     )
+    blocks = share_out(blocks, "file_id", "lines_before")
     records = blocks.select("*", F.posexplode(csv.record_lines(F.col("block"))).alias("no", "own"))
     inner_lines = count_line_ends(F.col("own.record"))
     so_far = Window.partitionBy("file_id", "lines_before").orderBy("no")
@@ -156,11 +157,13 @@ def split_records(files: DataFrame, csv: CsvDialect, share_out_above_bytes: int
         (files.where(is_large) if share_out_above_bytes else files)
         .select("*", F.posexplode(cut).alias("block_no", "block"))
         .withColumn("body", F.col("block"))
-        .repartition("file_id", "block_no")
-        .drop("block_no", "block")
+        .drop("block")
     )
     if share_out_above_bytes:
-        blocks = files.where(~is_large).unionByName(blocks)
+        large = blocks.repartition("file_id", "block_no").drop("block_no")
+        blocks = files.where(~is_large).unionByName(large)
+    else:
+        blocks = share_out(blocks, "file_id", "block_no").drop("block_no")
     return (
         blocks.withColumn("record", F.explode(csv.records(body)))
         .withColumn("cells", csv.cells(F.col("record")))
