@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 GOLDEN = 0x9E3779B97F4A7C15
 
@@ -63,9 +64,10 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def from_binary(column: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
+def from_binary(column: pa.Array, dtype: str) -> np.ndarray:
     """The values in all rows of a binary column, end to end."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column), b"")
+    return np.frombuffer(joined.as_py(), dtype)
 
 
 def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ the gaps between their word positions in the block. A k-mer's coordinate in the
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shiftledger.llm.arrays import (
     bounds_of,
@@ -42,11 +43,11 @@ def pack(block: int, hashes: np.ndarray, positions: np.ndarray, buckets: int) ->
 
 def unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints and coordinates in one bucket's packets, sorted by both."""
-    packets = packets.sort_by("block")
-    sizes = np.array([len(packed) // 4 for packed in packets["fingerprints"].to_pylist()])
-    reached = bounds_of(from_varints(from_binary(packets["gaps"], "u1")))
-    origins = packets["block"].to_numpy().astype(np.int64) * BLOCK_SPAN
+    (batch,) = packets.sort_by("block").combine_chunks().to_batches()
+    sizes = pc.binary_length(batch["fingerprints"]).to_numpy() // 4
+    reached = bounds_of(from_varints(from_binary(batch["gaps"], "u1")))
+    origins = batch["block"].to_numpy().astype(np.int64) * BLOCK_SPAN
     coordinates = reached[1:] + np.repeat(origins - reached[bounds_of(sizes)[:-1]], sizes)
-    fingerprints = from_binary(packets["fingerprints"], "<i4").astype(np.int64)
+    fingerprints = from_binary(batch["fingerprints"], "<i4").astype(np.int64)
     ordered = np.sort(fingerprints << 32 | np.arange(len(fingerprints)))
     return (ordered >> 32).astype(np.int32), coordinates[ordered & 0xFFFFFFFF]

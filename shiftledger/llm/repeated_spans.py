@@ -32,7 +32,10 @@ WINDOW = 13
 BLOCK_BYTES = 6 << 20
 
 _EDGES = "bucket int, fingerprint int, colour long, anchor long"
-_SPANS = "block int, start int, n_words int"
+_VISITS = "block int, start int, n_words int"
+_SPELLED = (
+    "block int, n_words int, spelling binary, doc_id long, firsts array<int>, others array<int>"
+)
 # The lowest bit of a fingerprint says that its edge is private to a block.
 _PRIVATE = 1
 
@@ -58,13 +61,9 @@ def remove_repeated_spans(
     packets = blocks.applyInArrow(lambda rows: _send_kmers(rows, window, count), PACKETS)
     buckets = packets.groupBy("bucket")
     paths = _compacted(buckets.applyInArrow(_repeated_edges, _EDGES), window)
-    visits = buckets.cogroup(paths.groupBy("bucket")).applyInArrow(_visits, f"{_SPANS}, path long")
-    spelled = blocks.cogroup(visits.groupBy("block")).applyInArrow(
-        _spell, f"{_SPANS}, doc_id long, spelling binary"
-    )
-    first_id = F.min("doc_id").over(Window.partitionBy("spelling"))
-    copies = spelled.withColumn("first_id", first_id).where(F.col("doc_id") > F.col("first_id"))
-    left = blocks.cogroup(copies.select("block", "start", "n_words").groupBy("block")).applyInArrow(
+    visits = buckets.cogroup(paths.groupBy("bucket")).applyInArrow(_visits, _VISITS)
+    spelled = blocks.cogroup(visits.groupBy("block")).applyInArrow(_spell, _SPELLED)
+    left = blocks.cogroup(_later_copies(spelled).groupBy("block")).applyInArrow(
         _cut, "doc_id long, n_words long, n_removed long, text string, count long"
     )
     return left.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
@@ -83,7 +82,7 @@ def _compacted(edges: DataFrame, window: int) -> DataFrame:
     the remaining nodes are in turn the start of a path and its end.
     """
     leaving = edges.withColumnRenamed("anchor", "node")
-    arriving = edges.select("colour", (F.col("anchor") + 1).alias("node"), F.lit(True).alias("ends"))
+    arriving = edges.selectExpr("colour", "anchor + 1 AS node", "true AS ends")
     tips = leaving.join(arriving, ["colour", "node"], "full").where(
         F.col("bucket").isNull() | F.col("ends").isNull()
     )
@@ -92,6 +91,13 @@ def _compacted(edges: DataFrame, window: int) -> DataFrame:
     return tips.select("bucket", "fingerprint", n_words.cast("int").alias("n_words")).dropna()
 
 
+def _later_copies(spelled: DataFrame) -> DataFrame:
+    """The `starts` of the spans to cut. A spelling has at most one row for each block."""
+    is_later = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("spelling"))
+    starts = F.when(is_later, F.concat("firsts", "others")).otherwise(F.col("others"))
+    return spelled.select("block", "n_words", starts.alias("starts")).where(F.size("starts") > 0)
+
+
 class _Block:
     """A block's documents in a fixed order, so that every pass and retry numbers words alike."""
 
@@ -124,8 +130,8 @@ def _repeated_edges(packets: pa.Table) -> pa.Table:
     fingerprints, coordinates = unpack(packets)
     starts, sizes = equal_runs(fingerprints)
     starts, sizes = starts[sizes > 1], sizes[sizes > 1]
-    in_two_blocks = coordinates[starts] // BLOCK_SPAN < coordinates[starts + sizes - 1] // BLOCK_SPAN
-    repeats = in_two_blocks | (fingerprints[starts] & _PRIVATE > 0)
+    first_block, last_block = coordinates[[starts, starts + sizes - 1]] // BLOCK_SPAN
+    repeats = (first_block < last_block) | (fingerprints[starts] & _PRIVATE > 0)
     starts, sizes = starts[repeats], sizes[repeats]
 
     anchors = coordinates[starts]
@@ -141,7 +147,7 @@ def _repeated_edges(packets: pa.Table) -> pa.Table:
 
 
 def _visits(packets: pa.Table, paths: pa.Table) -> pa.Table:
-    """Every occurrence of the paths that start in this bucket, named by the path's anchor."""
+    """Every occurrence of the paths that start in this bucket."""
     fingerprints, coordinates = unpack(packets)
     wanted = paths["fingerprint"].to_numpy()
     starts = np.searchsorted(fingerprints, wanted, side="left")
@@ -152,28 +158,47 @@ def _visits(packets: pa.Table, paths: pa.Table) -> pa.Table:
             "block": block.astype(np.int32),
             "start": start.astype(np.int32),
             "n_words": np.repeat(paths["n_words"].to_numpy(), sizes),
-            "path": np.repeat(coordinates[starts] * 2 + (wanted & _PRIVATE), sizes),
         }
     )
 
 
 def _spell(rows: pa.Table, visits: pa.Table) -> pa.Table:
-    """Digest each visit's real words, salted by its path so that no group outgrows an edge."""
+    """Group a block's visits by a digest of their real words.
+
+    Each `spelling` has the block's smallest `doc_id` with it, and its starts there and elsewhere.
+    """
     block = _Block(rows)
-    starts, lengths, paths = (visits[name].to_numpy() for name in ("start", "n_words", "path"))
-    spellings = [
-        blake2b(block.words.phrase(start, length), digest_size=16, salt=path.to_bytes(8)).digest()
-        for start, length, path in zip(starts.tolist(), lengths.tolist(), paths.tolist(), strict=True)
-    ]
-    doc_ids = block.rows["doc_id"].take(block.words.texts_of(starts))
-    located = visits.drop_columns("path").append_column("doc_id", doc_ids)
-    return located.append_column("spelling", pa.array(spellings, pa.binary()))
+    starts, lengths = visits["start"].to_numpy(), visits["n_words"].to_numpy()
+    phrases = map(block.words.phrase, starts.tolist(), lengths.tolist())
+    digests = pa.array((blake2b(own, digest_size=16).digest() for own in phrases), pa.binary())
+    spellings = digests.dictionary_encode()
+
+    order = np.lexsort([starts, spellings.indices.to_numpy()])
+    heads, sizes = equal_runs(spellings.indices.to_numpy()[order])
+    starts = starts[order]
+    doc_ids = block.rows["doc_id"].take(block.words.texts_of(starts)).to_numpy()
+    in_first = doc_ids == np.repeat(doc_ids[heads], sizes)
+
+    def starts_where(chosen: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(bounds_of(chosen)[bounds_of(sizes)], starts[chosen])
+
+    return pa.table(
+        {
+            "block": np.full(len(heads), block.number, np.int32),
+            "n_words": lengths[order[heads]],
+            "spelling": spellings.dictionary,
+            "doc_id": doc_ids[heads],
+            "firsts": starts_where(in_first),
+            "others": starts_where(~in_first),
+        }
+    )
 
 
 def _cut(rows: pa.Table, copies: pa.Table) -> pa.Table:
-    block = _Block(rows)
-    starts = copies["start"].to_numpy()
-    removed = covered(starts, starts + copies["n_words"].to_numpy(), len(block.words))
+    block, listed = _Block(rows), copies["starts"].combine_chunks()
+    starts = listed.flatten().to_numpy()
+    lengths = np.repeat(copies["n_words"].to_numpy(), listed.value_lengths().to_numpy())
+    removed = covered(starts, starts + lengths, len(block.words))
     left, _ = block.words.cut(block.texts, removed)
     return pa.table(
         {

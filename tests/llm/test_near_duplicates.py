@@ -79,6 +79,10 @@ def test_one_row_of_each_group_stays(spark):
     assert_columns_untouched(kept, docs)
 
 
+def test_empty_table(spark):
+    assert near_duplicate_groups(with_clashing_columns(docs_frame(spark, []))).isEmpty()
+
+
 def test_query_matches_its_sql(spark, medium_dir):
     found = queries.near_duplicates(spark, medium_dir)
     assert_matches_sql(found, medium_dir, sql.NEAR_DUPLICATES)

@@ -92,5 +92,6 @@ def test_empty_table(spark):
 def test_query_matches_its_sql_and_shuffles_the_texts_once(spark, medium_dir):
     found = queries.repeated_passages(spark, medium_dir)
     assert_matches_sql(found, medium_dir, sql.REPEATED_PASSAGES)
+    found.collect()
     shuffles = re.findall(r"REPARTITION_BY_COL, \[plan_id=(\d+)\]", plan_of(found))
     assert len(set(shuffles)) == 1
