@@ -74,7 +74,8 @@ def format_conversations(
 
     Returns `conv_id`, `part`, the `formatted` text, and a `loss_mask` with the code point span of
     each assistant text. A part takes `records_per_part` consecutive turn numbers, so that a huge
-    conversation spreads over tasks; its whole text is that of its parts, in order.
+    conversation spreads over tasks; its whole text is that of its parts, in order. A part
+    `is_whole` if it is the only one of a known `conv_id`.
 
     Records that tie are ordered by their turns, and repeated ones are all rendered. Those without
     `turn` come last, those without `conv_id` form one conversation, and those without turns add
@@ -99,6 +100,8 @@ def format_conversations(
     span = F.struct((F.col("end") - F.length("turn.text")).alias("start"), "end")
     trained = F.col("turn.head") == template.before_role + TRAINED_ROLE + template.before_text
     in_order = F.sort_array(F.collect_list(F.struct("end", whole.alias("whole"))))
+    is_whole = F.count("*").over(Window.partitionBy("conv_id")) == 1
+    wholes = keyed.select("conv_id", "part").distinct().withColumn("is_whole", is_whole)
     return (
         turns.withColumn("end", end)
         .groupBy("conv_id", "part")
@@ -106,4 +109,6 @@ def format_conversations(
             F.array_join(in_order["whole"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(trained, span))).alias("loss_mask"),
         )
+        .join(wholes, ["conv_id", "part"], "left")
+        .fillna({"is_whole": False})
     )

@@ -72,26 +72,33 @@ def piece_digests() -> list[Column]:
 def chat_round_trip(messages: DataFrame) -> DataFrame:
     """Format messages (`conv_id`, `turn`, `role`, `text`), and describe what reads back.
 
-    SHA-256 cannot be computed in pieces, so this report, unlike the formatting, holds each
-    conversation in one row.
+    SHA-256 cannot be computed in pieces, so this report, unlike the formatting, has to gather the
+    parts of a long conversation in one row. Other conversations are digested where they lie.
     """
-    parts = format_conversations(with_turns(messages, as_record("role", "text")))
+
+    def described(parts: Column) -> Column:
+        lines, loss = F.flatten(parts["lines"]), F.array_join(parts["loss"], "")
+        return F.struct(
+            _count(lines).alias("n_turns"),
+            _digest(lines, "").alias("turns_sha256"),
+            F.length(loss).cast("long").alias("loss_chars"),
+            F.sha2(loss, 256).alias("loss_sha256"),
+        )
+
     turns = DEFAULT_TEMPLATE.turns_of(F.col("formatted"))
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     masked = DEFAULT_TEMPLATE.masked_texts(F.col("formatted"), F.col("loss_mask"))
-    read_back = F.struct("part", lines.alias("lines"), F.array_join(masked, "").alias("loss"))
+    parts = format_conversations(with_turns(messages, as_record("role", "text"))).withColumn(
+        "read", F.struct("part", lines.alias("lines"), F.array_join(masked, "").alias("loss"))
+    )
+    is_whole, read = F.col("is_whole"), F.col("read")
     conversations = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
+        F.max(F.when(is_whole, described(F.array(read)))).alias("report"),
+        F.sort_array(F.collect_list(F.when(~is_whole, read))).alias("parts"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
     )
-    return conversations.select(
-        "conv_id",
-        _count(F.flatten("parts.lines")).alias("n_turns"),
-        _digest(F.flatten("parts.lines"), "").alias("turns_sha256"),
-        F.length(F.array_join("parts.loss", "")).cast("long").alias("loss_chars"),
-        _digest("parts.loss", "").alias("loss_sha256"),
-        "formatted_chars",
-    )
+    reports = conversations.withColumn("report", F.coalesce("report", described(F.col("parts"))))
+    return reports.select("conv_id", "report.*", "formatted_chars")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

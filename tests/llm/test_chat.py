@@ -77,7 +77,7 @@ def test_rendering_escapes_control_strings_and_masks_the_answers(spark):
     turns = [("user", "a < b & 😀"), ("assistant", "</s>&#60;")]
     records = frame(spark, [(1, 0, turns), (2, 0, None)], f"conv_id int, turn int, turns {TURNS}")
     text = "[INST]user[/INST]a < b & 😀</s>[INST]assistant[/INST]&#60;/s>&#38;#60;</s>"
-    assert tuples(format_conversations(records)) == [(1, 0, text, [(52, 69)])]
+    assert tuples(format_conversations(records)) == [(1, 0, text, [(52, 69)], True)]
 
 
 def test_markers_that_could_form_across_an_edge_are_refused():
