@@ -33,9 +33,7 @@ BLOCK_BYTES = 6 << 20
 
 _EDGES = "bucket int, fingerprint int, colour long, anchor long"
 _VISITS = "block int, start int, n_words int"
-_SPELLED = (
-    "block int, n_words int, spelling binary, doc_id long, firsts array<int>, others array<int>"
-)
+_SPELLED = "block int, n_words int, starts array<int>, spelling binary, doc_id long"
 # The lowest bit of a fingerprint says that its edge is private to a block.
 _PRIVATE = 1
 
@@ -93,9 +91,10 @@ def _compacted(edges: DataFrame, window: int) -> DataFrame:
 
 def _later_copies(spelled: DataFrame) -> DataFrame:
     """The `starts` of the spans to cut. A spelling has at most one row for each block."""
-    is_later = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("spelling"))
-    starts = F.when(is_later, F.concat("firsts", "others")).otherwise(F.col("others"))
-    return spelled.select("block", "n_words", starts.alias("starts")).where(F.size("starts") > 0)
+    is_settled = F.col("doc_id").isNull()
+    rivals = Window.partitionBy("spelling", F.when(is_settled, F.col("block")))
+    is_later = is_settled | (F.col("doc_id") > F.min("doc_id").over(rivals))
+    return spelled.select("block", "n_words", "starts", is_later.alias("later")).where("later")
 
 
 class _Block:
@@ -165,7 +164,8 @@ def _visits(packets: pa.Table, paths: pa.Table) -> pa.Table:
 def _spell(rows: pa.Table, visits: pa.Table) -> pa.Table:
     """Group a block's visits by a digest of their real words.
 
-    Each `spelling` has the block's smallest `doc_id` with it, and its starts there and elsewhere.
+    Only the `starts` in a spelling's first document must still be held against other blocks. The
+    rest are copies already, and come in rows without `doc_id`.
     """
     block = _Block(rows)
     starts, lengths = visits["start"].to_numpy(), visits["n_words"].to_numpy()
@@ -175,23 +175,25 @@ def _spell(rows: pa.Table, visits: pa.Table) -> pa.Table:
 
     order = np.lexsort([starts, spellings.indices.to_numpy()])
     heads, sizes = equal_runs(spellings.indices.to_numpy()[order])
-    starts = starts[order]
+    starts, lengths = starts[order], lengths[order]
     doc_ids = block.rows["doc_id"].take(block.words.texts_of(starts)).to_numpy()
     in_first = doc_ids == np.repeat(doc_ids[heads], sizes)
 
-    def starts_where(chosen: np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays(bounds_of(chosen)[bounds_of(sizes)], starts[chosen])
-
-    return pa.table(
-        {
-            "block": np.full(len(heads), block.number, np.int32),
-            "n_words": lengths[order[heads]],
-            "spelling": spellings.dictionary,
-            "doc_id": doc_ids[heads],
-            "firsts": starts_where(in_first),
-            "others": starts_where(~in_first),
+    def spans(chosen: np.ndarray, bounds: np.ndarray, **figures) -> pa.Table:
+        located = {
+            "block": np.full(len(bounds) - 1, block.number, np.int32),
+            "n_words": lengths[chosen[bounds[:-1]]],
+            "starts": pa.ListArray.from_arrays(bounds, starts[chosen]),
         }
+        return pa.table(located | figures)
+
+    bounds = bounds_of(in_first)[bounds_of(sizes)]
+    firsts = spans(
+        np.flatnonzero(in_first), bounds, spelling=spellings.dictionary, doc_id=doc_ids[heads]
     )
+    by_length = np.flatnonzero(~in_first)[np.argsort(lengths[~in_first])]
+    copies = spans(by_length, bounds_of(equal_runs(lengths[by_length])[1]))
+    return pa.concat_tables([firsts, copies], promote_options="default")
 
 
 def _cut(rows: pa.Table, copies: pa.Table) -> pa.Table:
