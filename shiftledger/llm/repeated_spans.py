@@ -14,6 +14,7 @@ A k-mer that is everywhere overloads no bucket. Its occurrences within a block f
 salted by the block, and only those in the block's first document with it join the shared edge.
 """
 
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from shiftledger.llm.arrays import bounds_of, covered, equal_runs, mix, ranks, run_sums
 from shiftledger.llm.kmer_packets import BLOCK_SPAN, PACKETS, pack, unpack
 from shiftledger.llm.tables import whole_text
-from shiftledger.llm.tasks import as_strings, utf8
+from shiftledger.llm.tasks import as_strings, utf8, with_computed
 from shiftledger.llm.words import Words
 from shiftledger.sources.shipping import ship_package
 
@@ -68,9 +69,18 @@ def remove_repeated_spans(
 
 
 def _dealt_into_blocks(texts: DataFrame, count: int) -> GroupedData:
-    """The only shuffle of the texts; all three passes reuse it. Identical rows become one."""
+    """The only shuffle of the texts; all three passes reuse it. Identical rows become one.
+
+    Texts travel in Zstandard, which packs prose much tighter than the shuffle's own codec.
+    """
+
+    def compress(batch: pa.RecordBatch) -> tuple:
+        codec, whole = pa.Codec("zstd"), utf8(batch["text"])
+        return list(map(len, whole)), [codec.compress(text, asbytes=True) for text in whole]
+
     dealt = texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(count)))
-    return dealt.repartition("block").groupBy("block", "doc_id", "text").count().groupBy("block")
+    packed = with_computed(dealt, compress, "size int, packed binary").drop("text")
+    return packed.repartition("block").groupBy(packed.columns).count().groupBy("block")
 
 
 def _compacted(edges: DataFrame, window: int) -> DataFrame:
@@ -101,9 +111,11 @@ class _Block:
     """A block's documents in a fixed order, so that every pass and retry numbers words alike."""
 
     def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.rows = rows.sort_by([("doc_id", "ascending"), ("packed", "ascending")])
         self.number = rows["block"][0].as_py()
-        self.texts = utf8(self.rows["text"])
+        decompress = partial(pa.Codec("zstd").decompress, asbytes=True)
+        packed, sizes = self.rows["packed"].to_pylist(), self.rows["size"].to_pylist()
+        self.texts = list(map(decompress, packed, sizes))
         self.words = Words(self.texts)
 
 

@@ -80,7 +80,8 @@ def test_the_text_around_a_cut_is_untouched(spark):
 
 
 def test_a_passage_in_every_document_reaches_its_shared_edge_once_a_block():
-    rows = pa.table({"block": [7] * 500, "doc_id": range(500), "text": ["a b c"] * 500})
+    text = {"size": 5, "packed": pa.compress(b"a b c", "zstd", asbytes=True)}
+    rows = pa.Table.from_pylist([{"block": 7, "doc_id": no, **text} for no in range(500)])
     fingerprints, _ = unpack(repeated_spans._send_kmers(rows, window=3, buckets=1))
     assert sorted(np.unique(fingerprints, return_counts=True)[1]) == [1, 500]
 
