@@ -35,6 +35,7 @@ BLOCK_BYTES = 6 << 20
 _EDGES = "bucket int, fingerprint int, colour long, anchor long"
 _VISITS = "block int, start int, n_words int"
 _SPELLED = "block int, n_words int, starts array<int>, spelling binary, doc_id long"
+_STARTS_PER_ROW = 256
 # The lowest bit of a fingerprint says that its edge is private to a block.
 _PRIVATE = 1
 
@@ -102,7 +103,7 @@ def _compacted(edges: DataFrame, window: int) -> DataFrame:
 def _later_copies(spelled: DataFrame) -> DataFrame:
     """The `starts` of the spans to cut. A spelling has at most one row for each block."""
     is_settled = F.col("doc_id").isNull()
-    rivals = Window.partitionBy("spelling", F.when(is_settled, F.col("block")))
+    rivals = Window.partitionBy("spelling", F.when(is_settled, F.hash("block", "starts")))
     is_later = is_settled | (F.col("doc_id") > F.min("doc_id").over(rivals))
     return spelled.select("block", "n_words", "starts", is_later.alias("later")).where("later")
 
@@ -204,7 +205,8 @@ def _spell(rows: pa.Table, visits: pa.Table) -> pa.Table:
         np.flatnonzero(in_first), bounds, spelling=spellings.dictionary, doc_id=doc_ids[heads]
     )
     by_length = np.flatnonzero(~in_first)[np.argsort(lengths[~in_first])]
-    copies = spans(by_length, bounds_of(equal_runs(lengths[by_length])[1]))
+    bounds = bounds_of(equal_runs(lengths[by_length])[1])
+    copies = spans(by_length, np.union1d(bounds, np.arange(0, bounds[-1], _STARTS_PER_ROW)))
     return pa.concat_tables([firsts, copies], promote_options="default")
 
 
