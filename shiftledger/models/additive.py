@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.dates import read_date
 from shiftledger.functions.names import fold_name
 from shiftledger.functions.quantities import or_zero
-from shiftledger.operators.joins import join_on_values
+from shiftledger.operators.joins import KEY_ROWS, attach_figures, key_rows
 from shiftledger.sources.store import replace_table
 
 LINE_FACTORS = ("maquina", "producto", "operador", "weekday")
@@ -47,7 +47,8 @@ class AdditiveModel:
         residual = F.col(target) - F.col("prediction")
         effect = (F.sum(residual) / (F.count("*") + shrinkage)).alias("effect")
         for factor in factors:
-            effects = replace_table(fitted.groupBy(factor).agg(effect), folder, f"{factor}_effects")
+            learned = fitted.groupBy(factor).agg(effect, key_rows())
+            effects = replace_table(learned, folder, f"{factor}_effects")
             fitted = _add_effects(fitted, effects, factor)
         summary = rows.sparkSession.range(1, numPartitions=1).select(
             F.lit(list(factors)).alias("factors"), F.lit(mean).alias("mean")
@@ -59,13 +60,13 @@ class AdditiveModel:
         """Add `prediction`. A value that training never saw has no effect."""
         predicted = rows.withColumn("prediction", F.lit(self.summary.mean))
         for factor in self.summary.factors:
-            reader = self.spark.read.schema(f"{factor} string, effect double")
+            reader = self.spark.read.schema(f"{factor} string, effect double, {KEY_ROWS} bigint")
             effects = reader.parquet(f"{self.folder}/{factor}_effects")
             predicted = _add_effects(predicted, effects, factor)
         return predicted
 
 
 def _add_effects(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
-    joined = join_on_values(rows, effects, [factor], "left")
+    joined = attach_figures(rows, effects, factor, "left")
     prediction = F.col("prediction") + or_zero(F.col("effect"))
     return joined.withColumn("prediction", prediction).drop("effect")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.quantities import or_zero
-from shiftledger.operators.joins import join_on_values
+from shiftledger.operators.joins import KEY_ROWS, join_by_lane, key_rows, with_lane
 from shiftledger.sources.workspace import stage
 
 
@@ -25,7 +25,7 @@ def worker_machine_effects(
 
     unexplained = F.col("deviation") - F.col("registros") * F.col("effect")
     workers = (
-        join_on_values(pairs, machines.select("maquina", "effect"), ["maquina"])
+        join_by_lane(pairs, machines.select("maquina", "effect", KEY_ROWS), "maquina")
         .groupBy("operador")
         .agg(
             F.sum("registros").alias("registros"),
@@ -45,7 +45,10 @@ def worker_machine_effects(
 
 
 def _pairs(master: DataFrame, penalty: float) -> DataFrame:
-    """For each worker and machine, the records and the sum of their centred log quantities."""
+    """For each worker and machine, the records and the sum of their centred log quantities.
+
+    The pairs are salted here, once for the joins of all steps.
+    """
     sums = stage(
         master.where(F.col("cantidad") > 0)
         .dropna(subset=["operador", "maquina"])
@@ -53,12 +56,16 @@ def _pairs(master: DataFrame, penalty: float) -> DataFrame:
         .agg(F.count("*").alias("registros"), F.sum(F.log("cantidad")).alias("log_sum"))
     )
     mean = sums.agg(F.try_divide(F.sum("log_sum"), F.sum("registros"))).scalar()
-    pairs = sums.withColumn("deviation", F.col("log_sum") - F.col("registros") * mean)
+    pairs = sums
+    for key in ("operador", "maquina"):
+        pairs = with_lane(pairs, sums.groupBy(key).agg(key_rows()), key)
+    pairs = pairs.withColumn("deviation", F.col("log_sum") - F.col("registros") * mean)
     workers = pairs.groupBy("operador").agg(
         (F.sum("registros") + penalty).alias("worker_weight"),
         F.sum("deviation").alias("worker_deviation"),
+        key_rows(),
     )
-    return stage(join_on_values(pairs.drop("log_sum"), workers, ["operador"]))
+    return stage(join_by_lane(pairs.drop("log_sum"), workers, "operador"))
 
 
 def _machine_system(pairs: DataFrame, penalty: float) -> DataFrame:
@@ -71,6 +78,7 @@ def _machine_system(pairs: DataFrame, penalty: float) -> DataFrame:
         (F.sum(registros * (1 - share)) + penalty).alias("diagonal"),
         ((F.sum(share) + 1) * penalty).alias("row_sum"),
         F.sum(F.col("deviation") - share * F.col("worker_deviation")).alias("residual"),
+        key_rows(),
     )
     return system.withColumns(
         {"effect": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")}
@@ -107,13 +115,14 @@ def _solve(state: DataFrame, pairs: DataFrame, tolerance: float, max_steps: int)
 def _with_image(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """Multiply `direction` by the matrix, going from machines to their workers and back."""
     registros = F.col("registros")
+    response = F.sum(registros * F.col("direction") / F.col("worker_weight"))
     workers = (
-        join_on_values(pairs, state.select("maquina", "direction"), ["maquina"])
+        join_by_lane(pairs, state.select("maquina", "direction", KEY_ROWS), "maquina")
         .groupBy("operador")
-        .agg(F.sum(registros * F.col("direction") / F.col("worker_weight")).alias("response"))
+        .agg(response.alias("response"), key_rows())
     )
     absorbed = (
-        join_on_values(pairs, workers, ["operador"])
+        join_by_lane(pairs, workers, "operador")
         .groupBy("maquina")
         .agg(F.sum(registros * F.col("response")).alias("absorbed"))
     )

@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_ROWS = "key_rows"
+ROWS_PER_LANE = 1_000_000
+MAX_HOT_KEYS = 5_000
+MAX_HOT_KEY_BYTES = 1_000
+
 
 def join_on_values(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on `keys`, matching nulls too, and keep the left side's key columns.
 
-    This is also the join for attaching per-key figures to rows. Adaptive execution splits a hot
-    key only where both sides were shuffled for the join itself. A plain join would reuse the
-    shuffle that aggregated the figures, and so forgo the split; a null-safe one never does.
+    Adaptive execution splits a hot key only where both sides were shuffled for the join itself. A
+    plain join with per-key figures would reuse the shuffle that aggregated them, and so forgo the
+    split; a null-safe one never does.
     """
     condition = [F.col(f"left.{key}").eqNullSafe(F.col(f"right.{key}")) for key in keys]
     joined = left.alias("left").join(right.alias("right"), condition, how)
@@ -28,3 +33,44 @@ def rows_not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     """
     matches = join_on_values(stored.select(*keys), rows.select(*keys), keys, "left_semi")
     return join_on_values(rows, matches, keys, "left_anti")
+
+
+def key_rows() -> Column:
+    """The aggregate by which a table of per-key figures tells which of its keys are hot."""
+    return F.count("*").alias(KEY_ROWS)
+
+
+def attach_figures(rows: DataFrame, figures: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join stored `figures`, which have one row with `key_rows` for each text `key`.
+
+    Hot keys are salted, so they spread over tasks even without adaptive execution.
+    """
+    return join_by_lane(with_lane(rows, figures, key), figures, key, how).drop(_lane_of(key))
+
+
+def with_lane(rows: DataFrame, figures: DataFrame, key: str) -> DataFrame:
+    """Deal each key's rows into one lane for every `ROWS_PER_LANE` of its `key_rows`.
+
+    A hash of the row picks the lane, so a retried task picks the same. Only a bounded list of the
+    largest keys is broadcast; the rows of any other key all take its first lane.
+    """
+    is_short = F.zeroifnull(F.octet_length(key)) <= MAX_HOT_KEY_BYTES
+    hot = figures.where((_lane_count() > 1) & is_short).select(key, _lane_count().alias("_lanes"))
+    hottest = F.broadcast(hot.orderBy(F.desc("_lanes"), key).limit(MAX_HOT_KEYS))
+    lane = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_lanes", F.lit(1))).alias(_lane_of(key))
+    return join_on_values(rows, hottest, [key], "left").select(*rows.columns, lane)
+
+
+def join_by_lane(rows: DataFrame, figures: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join the rows of `with_lane` to figures that have the `key_rows` they were dealt by."""
+    lanes = F.explode(F.sequence(F.lit(0), _lane_count() - 1))
+    copies = figures.withColumn(_lane_of(key), lanes).drop(KEY_ROWS)
+    return join_on_values(rows, copies, [key, _lane_of(key)], how)
+
+
+def _lane_of(key: str) -> str:
+    return f"{key}_lane"
+
+
+def _lane_count() -> Column:
+    return F.greatest(F.ceil(F.col(KEY_ROWS) / ROWS_PER_LANE), F.lit(1))

@@ -5,15 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shiftledger.operators import joins
 from shiftledger.operators.deliveries import current_lines
-from shiftledger.operators.joins import join_on_values
+from shiftledger.operators.joins import attach_figures, join_on_values, key_rows
 from shiftledger.operators.ranking import with_position
 from shiftledger.plans import inputs
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.sources.report_files import inspect_registered, scan_records
 from shiftledger.sources.tables import REPORTS, spread
 from tests.awkward_tables import MORNING, write_tables
-from tests.support import as_on_a_cluster, register_and_inbox, settings
+from tests.support import as_on_a_cluster, assert_same_rows, register_and_inbox, settings, tuples
 
 EAGER_SKEW_HANDLING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -122,6 +123,30 @@ def test_a_hot_key_is_split_when_its_figures_are_joined_back(spark, hot_report,
             assert "skew=true" in plan_of(rows)
 
 
+@pytest.mark.parametrize("hottest", ["M-1", None])
+def test_salting_spreads_a_hot_key_and_loses_no_row(spark, monkeypatch, hottest):
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 50)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
+    machine = F.when(F.col("id") % 2 == 0, (F.col("id") % 200).cast("string")).otherwise(hottest)
+    rows = spark.range(20_000).withColumn("maquina", machine)
+    figures = rows.groupBy("maquina").agg(F.count("*").alias("size"), key_rows())
+    with as_on_a_cluster(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = attach_figures(rows, figures, "maquina")
+        loads = tuples(joined.groupBy(F.spark_partition_id(), "size").count())
+    assert joined.columns == ["id", "maquina", "size"]
+    for size in (100, 10_000):
+        assert sum(count for _, own, count in loads if own == size) == 10_000
+    assert max(count for *_, count in loads) < 2_500
+
+
+@pytest.mark.parametrize("name", ["quantity_outliers", "worker_machine_effects"])
+def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    unsalted = tuples(QUERIES[name](spark, awkward_dir))
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
+    assert unsalted
+    assert_same_rows(QUERIES[name](spark, awkward_dir), unsalted)
+
+
 def test_a_hot_group_is_numbered_by_several_tasks(spark, hot_report):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = with_position(hot_report, ["line_no"], "place", within=["report_id"])
