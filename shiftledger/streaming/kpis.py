@@ -9,9 +9,12 @@ from shiftledger.operators.ranking import top_rows_per_group
 from shiftledger.operators.trends import with_work_day
 from shiftledger.schema import MASTER_COLUMNS
 from shiftledger.sources.store import CompactedTable, KeyedTable
+from shiftledger.sources.workspace import stage
 from shiftledger.streaming.counting import accumulated, first_copies, sightings
 from shiftledger.streaming.job import StreamingJob
 
+SOURCE_PARTS = 64
+
 _TOTALS = "total_piezas bigint, registros bigint"
 
 
@@ -59,18 +62,31 @@ def worker_leaderboard(records: DataFrame, folder: str, places: int = 10) -> Str
     """Each source's best workers, published after every batch.
 
     All workers' totals are kept, since a negative quantity can push one off the board and let
-    another on.
+    another on. Only then is that source ranked anew; otherwise its leaders are held against just
+    the workers in the batch.
     """
     spark, key = records.sparkSession, ["origen", "operador"]
     worker = f"operador string, {_TOTALS}"
-    totals = KeyedTable(spark, f"{folder}/worker_totals", f"origen string, {worker}", key)
+    source = F.pmod(F.xxhash64("origen"), F.lit(SOURCE_PARTS))
+    totals = KeyedTable(
+        spark, f"{folder}/worker_totals", f"origen string, {worker}", key, partition=source
+    )
     boards = CompactedTable(spark, f"{folder}/leaderboard", f"origen string, place int, {worker}")
 
     def apply_batch(new_records: DataFrame, batch_no: int) -> None:
-        totals.commit(batch_no, accumulated(totals, output_by(new_records, key), batch_no))
-        order = most_first("operador")
-        board = top_rows_per_group(totals.read(), order, places, "place", ["origen"])
+        changed = stage(accumulated(totals, output_by(new_records, key), batch_no))
+        totals.commit(batch_no, changed)
+        contenders = _contenders(boards.read_last_load().drop("place"), changed, totals)
+        board = top_rows_per_group(contenders, most_first("operador"), places, "place", ["origen"])
         boards.commit(batch_no, board)
 
     changes = first_copies(records, MASTER_COLUMNS)
     return StreamingJob(changes, apply_batch, boards.read_last_load, folder, [totals, boards])
+
+
+def _contenders(leaders: DataFrame, changed: DataFrame, totals: KeyedTable) -> DataFrame:
+    """The current totals of all who can be on the next board."""
+    after_batch = leaders.join(changed.selectExpr(*totals.key, "total_piezas AS now"), totals.key)
+    reopened = after_batch.where(F.col("now") < F.col("total_piezas")).select("origen")
+    unchanged = leaders.join(changed, totals.key, "left_anti")
+    return unchanged.unionByName(changed).unionByName(totals.read(among=reopened)).distinct()

@@ -141,6 +141,21 @@ def test_a_negative_quantity_lets_another_worker_on_the_board(deliver, deliver_a
     assert_same_rows(deliver(job, []), [("Febrero", 1, "Beto", 8, 1)])
 
 
+def test_a_board_is_renewed_without_reading_the_totals_of_other_sources(deliver, tmp_path):
+    def job(records, folder):
+        return kpis.worker_leaderboard(records, folder, places=2)
+
+    deliver(job, [(*line(operador="Eva")[:-1], "Enero")])
+    # Deliberately corrupted, so that the job fails if it reads these totals again.
+    for file in (tmp_path / "job/worker_totals").rglob("*.parquet"):
+        file.write_bytes(b"not Parquet")
+    deliver(job, [line(), line(cantidad=8, operador="Beto"), line(cantidad=7, operador="Ciro")])
+    assert_same_rows(
+        deliver(job, [line(cantidad=2, operador="Ciro")]),
+        [("Enero", 1, "Eva", 10, 1), ("Febrero", 1, "Ana", 10, 1), ("Febrero", 2, "Ciro", 9, 2)],
+    )
+
+
 def test_a_resent_report_takes_back_its_earlier_delivery(deliver, deliver_and_crash):
     job = corrections.corrected_totals
     assert_same_rows(deliver(job, [line(), line(), line(line_no=2)]), [("Febrero", "M-1", 20, 2)])
