@@ -14,7 +14,7 @@ sets. So no link is false, and a true one is missed with about `miss_probability
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
@@ -30,7 +30,14 @@ from shiftledger.llm.arrays import bounds_of, from_binary, owners, to_binary
 from shiftledger.llm.groups import components, look_up, with_group_figures
 from shiftledger.llm.prefix_filter import pairs_across_groups
 from shiftledger.llm.tables import packed_row, unpacked, whole_text
-from shiftledger.llm.tasks import Batches, map_partitions, utf8, with_computed
+from shiftledger.llm.tasks import (
+    Batches,
+    map_partitions,
+    unpacked_texts,
+    utf8,
+    with_computed,
+    with_packed_text,
+)
 from shiftledger.llm.words import Words
 from shiftledger.operators.ranking import top_rows_per_group
 from shiftledger.sources.workspace import stage
@@ -59,6 +66,8 @@ class Similarity:
 
 DEFAULT_SIMILARITY = Similarity()
 
+_SKETCH = "n_shingles long, registers binary"
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
@@ -91,11 +100,12 @@ def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 def _with_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `digest`, `n_shingles`, `component_id` and, unless it is alone, `component`."""
     texts = docs.select("doc_id", whole_text().alias("text"), _text_digest().alias("digest"))
-    sketch = partial(_sketch, similarity)
-    rows = stage(with_computed(texts, sketch, "n_shingles long, registers binary").drop("text"))
+    sketched = with_computed(texts, lambda batch: _sketch(utf8(batch["text"]), similarity), _SKETCH)
+    rows = stage(sketched.drop("text"))
     nodes = _distinct_texts(rows)
     members = _bucket_members(nodes, similarity)
-    candidates = _with_texts(nodes.join(members.select("node").distinct(), "node"), texts)
+    in_buckets = nodes.join(members.select("node").distinct(), "node")
+    candidates = _with_texts(in_buckets, texts, similarity)
 
     groups = components(_links(_pivot_pairs(members), candidates, similarity))
     unsettled = stage(candidates.join(_unsettled(members, groups), "node"))
@@ -132,11 +142,18 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(with_group_figures(bands, "bucket", "node", size, having=F.col("size") > 1))
 
 
-def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each node's text from its first row; the id in the key spreads a text's copies."""
+def _with_texts(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Fetch each node's `packed` text from its first row; the id in the key spreads its copies.
+
+    These texts are sketched again, so that the sketches of all the others need no second shuffle.
+    """
+
+    def sketch(batch: pa.RecordBatch) -> tuple:
+        return _sketch(unpacked_texts(batch["packed"]), similarity)
+
     key = _row_key(F.col("digest"))
-    wanted = nodes.select(key, "node", "n_shingles", "registers")
-    return stage(texts.select(key, "text").join(wanted, "key").dropDuplicates(["key"]).drop("key"))
+    fetched = with_packed_text(texts.select(key, "text")).join(nodes.select(key, "node"), "key")
+    return stage(with_computed(fetched.dropDuplicates(["key"]).drop("key"), sketch, _SKETCH))
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
@@ -169,17 +186,17 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _shingle_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def unnest(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            hashes, sizes = _shingle_hashes(batch, similarity)
+            hashes, sizes = _shingle_hashes(unpacked_texts(batch["packed"]), similarity)
             yield np.repeat(batch["node"].to_numpy(), sizes), hashes.view(np.int64)
 
-    return map_partitions(texts.select("node", "text"), unnest, "node long, element long")
+    return map_partitions(texts.select("node", "packed"), unnest, "node long, element long")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (`src`, `dst`) that are similar enough. One `dst` may be in very many of them."""
 
     def end(name: str, prefix: str) -> DataFrame:
-        details = (F.col(own).alias(prefix + own) for own in ("n_shingles", "registers", "text"))
+        details = (F.col(own).alias(prefix + own) for own in ("n_shingles", "registers", "packed"))
         return texts.select(F.col("node").alias(name), *details)
 
     detailed = look_up(stage(pairs), end("dst", "dst_"), "dst", "src").join(end("src", ""), "src")
@@ -212,21 +229,23 @@ def _is_first() -> Column:
     return F.col("doc_id").eqNullSafe(F.col("component_id"))
 
 
-def _shingle_hashes(batch: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_hashes(
+    texts: Iterable[bytes], similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, end to end, and how many each text has."""
-    words = Words([text.lower() for text in utf8(batch["text"])])
+    words = Words([text.lower() for text in texts])
     counts = words.window_counts(similarity.shingle_words, keep_short=True)
     _, hashes = words.windows(similarity.shingle_words, keep_short=True)
     for start, stop in pairwise(bounds_of(counts)):
         hashes[start:stop].sort()
-    texts = owners(counts)
+    owner = owners(counts)
     fresh = np.ones(len(hashes), bool)
-    fresh[1:] = (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])
-    return hashes[fresh], np.bincount(texts[fresh], minlength=len(counts))
+    fresh[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return hashes[fresh], np.bincount(owner[fresh], minlength=len(counts))
 
 
-def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> tuple:
-    hashes, sizes = _shingle_hashes(batch, similarity)
+def _sketch(texts: Iterable[bytes], similarity: Similarity) -> tuple:
+    hashes, sizes = _shingle_hashes(texts, similarity)
     registers = hyperminhash.sketches(hashes, sizes, similarity.registers)
     return sizes, to_binary(registers, np.arange(len(sizes) + 1) * similarity.registers)
 
@@ -251,5 +270,5 @@ def _confirm(similarity: Similarity, batches: Batches) -> Iterator[tuple]:
             batch["dst_n_shingles"].to_numpy(),
         )
         likely = batch.filter(estimates >= similarity.least_estimate)
-        verdicts = map(similar, utf8(likely["text"]), utf8(likely["dst_text"]))
+        verdicts = map(similar, *(unpacked_texts(likely[end]) for end in ("packed", "dst_packed")))
         yield likely.select(["src", "dst"]).filter(np.fromiter(verdicts, bool)).columns

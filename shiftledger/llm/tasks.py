@@ -20,6 +20,8 @@ ROW_BYTES = BATCH_BYTES // BATCH_ROWS
 
 Batches = Iterator[pa.RecordBatch]
 
+_PACKED_TEXT = pa.field("packed", pa.struct({"size": pa.int32(), "frame": pa.binary()}))
+
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Batches:
     """Cut batches so that each holds about `BATCH_BYTES` of text, or ends with a longer text.
@@ -30,6 +32,8 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Batches:
         sizes = np.full(len(batch), ROW_BYTES)
         if "text" in batch.schema.names:
             sizes += pc.binary_length(batch["text"].cast(pa.binary())).fill_null(0).to_numpy()
+        elif _PACKED_TEXT in batch.schema:
+            sizes += batch["packed"].field("size").to_numpy()
         starts, _ = equal_runs(bounds_of(sizes)[:-1] // BATCH_BYTES)
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
@@ -85,6 +89,22 @@ def with_computed(
     return rows.mapInArrow(run, result)
 
 
+def with_packed_text(rows: DataFrame) -> DataFrame:
+    """Replace `text` by `packed`, in Zstandard, which packs prose much tighter than a shuffle."""
+
+    def compress(batch: pa.RecordBatch) -> list:
+        codec = pa.Codec("zstd")
+        return [[(len(text), codec.compress(text, asbytes=True)) for text in utf8(batch["text"])]]
+
+    return with_computed(rows, compress, "packed struct<size: int, frame: binary>").drop("text")
+
+
+def unpacked_texts(packed: pa.StructArray) -> Iterator[bytes]:
+    """The bytes of each text of `with_packed_text`, one at a time."""
+    codec = pa.Codec("zstd")
+    return (codec.decompress(own["frame"], own["size"], asbytes=True) for own in packed.to_pylist())
+
+
 def drop_where(
     docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], rejected: Column
 ) -> DataFrame:

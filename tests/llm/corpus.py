@@ -12,7 +12,7 @@ DOCS = "doc_id long, text string"
 CLASHING = (
     "row others key digest kept score ambiguous lane block count node component place Keep_ID "
     "text_sha256 group_size contaminated item_ids hits secrets admitted doc_key piece_ids "
-    "statistics lang_pred language n_words registers turns layout record part"
+    "statistics lang_pred language n_words registers turns layout record part packed"
 ).split()
 
 

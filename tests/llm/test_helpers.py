@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm.arrays import from_varints, run_sums, to_varints
 from shiftledger.llm.groups import components, look_up, with_group_figures
-from shiftledger.llm.tasks import BATCH_BYTES, small_batches
+from shiftledger.llm.tasks import BATCH_BYTES, small_batches, unpacked_texts, with_packed_text
 from shiftledger.llm.words import Words
 from tests.support import as_on_a_cluster, frame, tuples
 
@@ -57,6 +57,16 @@ def test_batches_are_cut_by_bytes_and_lose_no_row():
     assert [len(small) for small in small_batches([batch, batch.slice(0, 0)])] == [2, 2, 2]
 
 
+def test_packed_texts_come_back_in_batches_cut_by_their_full_size(spark):
+    originals = [*["x" * BATCH_BYTES] * 3, None, "", "梦\x00"]
+    rows = frame(spark, [(text,) for text in originals], "text string")
+    packed = with_packed_text(rows).toArrow().combine_chunks()
+    assert packed.nbytes < 1000
+    batches = [list(unpacked_texts(own["packed"])) for own in small_batches(packed.to_batches())]
+    assert list(map(len, batches)) == [1, 1, 1, 3]
+    assert sum(batches, []) == [(text or "").encode() for text in originals]
+
+
 def test_a_hot_key_spreads_over_tasks(spark):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(20_000).withColumn("key", key)
