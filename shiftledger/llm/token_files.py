@@ -25,7 +25,7 @@ from tokenizers import AddedToken, Tokenizer
 from shiftledger.llm.arrays import bounds_of, to_binary
 from shiftledger.llm.elias_fano import EliasFano
 from shiftledger.llm.tables import whole_text
-from shiftledger.llm.tasks import Batches, map_partitions, strings
+from shiftledger.llm.tasks import Batches, map_partitions, strings, utf8
 from shiftledger.llm.word_memo import WordMemo
 
 CHUNKS = (
@@ -43,6 +43,7 @@ _FILE_OPTIONS = {
 }
 _WORD_END = "\n"
 _PROBE = "It's  two\twords,\n\nor 3 4 \r\n more.\x0b\x0cEnd "
+_SENTENCES = " The Éclair, A Tower and Käse. McCoy's U.S. e.g., Wait... Yes,no 3.5 X."
 
 
 def write_token_files(
@@ -95,11 +96,13 @@ class _Encoder:
         self._memo = None
         if by_word:
             self._memo = WordMemo(self._encode_words)
+            self._simplifies = _ignores_simplifying(self._tokenizer)
             self._tokenizer.add_special_tokens([AddedToken(_WORD_END, normalized=False)])
 
     def documents(self, texts: pa.Array) -> list[bytes]:
         if self._memo:
-            packed = self._memo.packed_ids(pc.ascii_split_whitespace(texts))
+            words = pc.ascii_split_whitespace(_simplified(texts) if self._simplifies else texts)
+            packed = self._memo.packed_ids(words)
         else:
             packed = map(self._packed, self._ids(strings(texts)))
         return [ids + self._end for ids in packed]
@@ -174,3 +177,26 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     return ids(_PROBE) == [token for word in _PROBE.split() for token in ids(word)]
+
+
+def _simplified(texts: pa.Array) -> pa.Array:
+    """Lower each word's initial and set full stops and commas apart, so that more words repeat.
+
+    Only ASCII letters count. A capital stays if a combining mark (U+0300 or above) may follow it.
+    """
+    whole = utf8(texts)
+    data, bounds = np.frombuffer(bytearray().join(whole), "u1"), bounds_of(list(map(len, whole)))
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_initial = (data[:-2] == ord(" ")) & is_letter[1:-1] & (data[2:] < 0xCC)
+    data[1:-1] |= is_initial * np.uint8(0x20)
+    stops = np.flatnonzero(is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+    spaced = np.insert(data, stops, ord(" "))
+    return to_binary(spaced, bounds + np.searchsorted(stops, bounds)).view(pa.string())
+
+
+def _ignores_simplifying(tokenizer: Tokenizer) -> bool:
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([_SENTENCES, *added, ""])
+    both = [probe, *strings(_simplified(pa.array([probe])))]
+    original, simplified = tokenizer.encode_batch_fast(both, add_special_tokens=False)
+    return original.ids == simplified.ids

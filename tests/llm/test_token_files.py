@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from itertools import accumulate
 
@@ -80,6 +81,20 @@ def test_files_hold_every_row_in_id_order(spark, tmp_path, name, end_id, by_word
     assert_same_rows(read_token_files(spark, folder, 15), [r for r in in_order if r.doc_id == 15])
 
 
+@pytest.mark.parametrize("heeds_case", [False, True])
+def test_capitals_and_punctuation_encode_by_word_as_in_the_library(spark, tmp_path, heeds_case):
+    tokenizer, file = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), str(tmp_path / "t.json")
+    if heeds_case:
+        tokenizer.normalizer = None
+    tokenizer.save(file)
+    bits = [*"  ..,,JWISaesä'!3@[\n\u030c\u030a\u0307", "<|endoftext|>", "<|Endoftext|>"]
+    draw = random.Random(0)
+    rows = [(no, "".join(draw.choices(bits, k=no % 40))) for no in range(4000)]
+    write_token_files(docs_frame(spark, rows), str(tmp_path), file, 1, by_word=True)
+    stored = read_token_files(spark, str(tmp_path)).select("doc_id", "ids")
+    assert_same_rows(stored, [(no, packed(tokenizer, text, 1)) for no, text in rows])
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_used_by_word(spark, tmp_path):
     file = tokenizer_file("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="white space"):
