@@ -1,39 +1,103 @@
-"""Remembering the token ids of words, since a corpus keeps repeating the same ones."""
+"""Remembering the token ids of words, since a corpus keeps repeating the same ones.
 
+Words and ids lie in flat arrays. That takes a quarter of the memory of a dictionary, and all words
+of a batch are looked up at once.
+"""
+
+from array import array
 from collections.abc import Callable, Iterable
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CAPACITY = 1_200_000
+from shiftledger.llm.arrays import bounds_of, from_binary
+from shiftledger.llm.words import hash_ranges
+
+CAPACITY = 2_000_000
 # In scripts without spaces a word is a whole sentence, which would only fill the memory.
 LONGEST_WORD = 32
 
+_VACANT = -1
+
 
 class WordMemo:
     """Encodes texts word by word, and asks `encode` only for words that it does not remember.
 
     At `capacity` it forgets the half that it learned last: common words show up early and stay.
+    Hashes only say where to look; a word is recognised by its bytes.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], capacity: int = CAPACITY):
         self._encode = encode
         self._capacity = capacity
-        self._known = {}
+        self._words, self._ids = _GrowingColumn(), _GrowingColumn()
+        self._slots = np.full(2 * capacity + 1, _VACANT, np.int32)
 
     def packed_ids(self, texts: pa.ListArray) -> list[bytes]:
         """For each text, given as a list of its words, their packed ids end to end."""
+        if len(self._words) == self._capacity:
+            self._forget_from(self._capacity // 2)
         coded = pc.dictionary_encode(texts.values.cast(pa.binary()))
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(packed) if ids is None]
-        unknown = [words[place] for place in places]
-        for place, word, ids in zip(places, unknown, self._encode(unknown), strict=True):
-            packed[place] = ids
-            if len(word) <= LONGEST_WORD:
-                self._known[word] = ids
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        by_word = pa.array(packed, pa.binary()).take(coded.indices)
+        by_word = self._ids_of(coded.dictionary).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, by_word), b"").to_pylist()
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        entries, slots = self._find(words)
+        is_new = entries == _VACANT
+        new_words = words.filter(is_new)
+        encoded = self._encode(new_words.to_numpy(zero_copy_only=False).tolist())
+        new_ids = pa.array(encoded, pa.binary())
+        known_ids = self._ids.take(pa.array(entries, mask=is_new))
+        self._remember(new_words, new_ids, slots[is_new])
+        return pc.replace_with_mask(known_ids, is_new, new_ids)
+
+    def _find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """By linear probing, each word's entry and the slot at which the search for it ended."""
+        bounds = bounds_of(pc.binary_length(words).to_numpy())
+        padded = from_binary(words, "u1").tobytes() + bytes(8)
+        slots = (hash_ranges(padded, bounds[:-1], bounds[1:]) % len(self._slots)).astype(np.int64)
+        searching = np.arange(len(words))
+        while len(searching := searching[self._slots[slots[searching]] != _VACANT]):
+            stored = self._words.take(self._slots[slots[searching]])
+            differs = pc.not_equal(stored, words.take(searching))
+            searching = searching[differs.to_numpy(zero_copy_only=False)]
+            slots[searching] = (slots[searching] + 1) % len(self._slots)
+        return self._slots[slots], slots
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        """Of words that want the same slot one gets it; the others are learned when they recur."""
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= LONGEST_WORD)
+        _, winners = np.unique(slots[short], return_index=True)
+        chosen = short[winners][: self._capacity - len(self._words)]
+        self._slots[slots[chosen]] = len(self._words) + np.arange(len(chosen))
+        self._words.extend(words.take(chosen))
+        self._ids.extend(ids.take(chosen))
+
+    def _forget_from(self, entry: int) -> None:
+        """The search for a word passes only earlier entries, so it survives the loss of later."""
+        self._slots[self._slots >= entry] = _VACANT
+        self._words.truncate(entry)
+        self._ids.truncate(entry)
+
+
+class _GrowingColumn:
+    """Byte strings in Arrow's layout, which can be added to without copying the earlier ones."""
+
+    def __init__(self):
+        self._offsets, self._data = array("i", [0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def extend(self, values: pa.Array) -> None:
+        ends = len(self._data) + np.cumsum(pc.binary_length(values).to_numpy())
+        self._offsets.frombytes(ends.astype(np.int32).tobytes())
+        self._data += from_binary(values, "u1").tobytes()
+
+    def truncate(self, length: int) -> None:
+        del self._data[self._offsets[length] :], self._offsets[length + 1 :]
+
+    def take(self, rows: np.ndarray | pa.Array) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(rows)

@@ -16,6 +16,23 @@ _SPACES = int.from_bytes(b" " * 8)
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
+def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of `data`, and 0 for an empty one.
+
+    Ranges are read eight bytes at a time, so `data` must go on for eight bytes after the last.
+    """
+    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    pieces = (ends - starts + 7) >> 3
+    place = ranks(pieces)
+    at = np.repeat(starts, pieces) + 8 * place
+    values = octets[at] ^ _SPACES
+    values &= _FIRST_BYTES[np.minimum(np.repeat(ends, pieces) - at, 8)]
+    values += (place + 1).view(np.uint64) * GOLDEN
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mix(values), out=sums[1:])
+    return np.diff(sums[bounds_of(pieces)])
+
+
 class Words:
     """The words of some UTF-8 texts, numbered through all of them.
 
@@ -42,15 +59,8 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, which is read eight bytes at a time."""
-        octets = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
-        pieces = (self.sizes + 7) >> 3
-        place = ranks(pieces)
-        at = np.repeat(self._starts, pieces) + 8 * place
-        values = octets[at] ^ _SPACES
-        values &= _FIRST_BYTES[np.minimum(np.repeat(self._ends, pieces) - at, 8)]
-        values += (place + 1).view(np.uint64) * GOLDEN
-        return np.add.reduceat(mix(values), bounds_of(pieces)[:-1])
+        """A 64-bit hash of each word."""
+        return hash_ranges(self._data, self._starts, self._ends)
 
     def window_counts(self, width: int, keep_short: bool = False) -> np.ndarray:
         """How many windows each text has. With `keep_short`, too few words still make one."""

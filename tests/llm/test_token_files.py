@@ -50,6 +50,28 @@ def test_a_full_memo_still_answers_rightly():
         assert memo.packed_ids(pa.array([["a", "b", "a"], [], ["c", "d"]])) == [b"ABA", b"", b"CD"]
 
 
+@given(
+    st.lists(st.lists(st.lists(st.text("a\0 é", max_size=3) | st.text(min_size=30)), max_size=4)),
+    st.integers(0, 40),
+)
+@settings(max_examples=300, deadline=None)
+def test_colliding_and_forgotten_words_get_their_own_ids(batches, capacity):
+    memo = WordMemo(lambda words: [word[::-1] * (len(word) % 3) for word in words], capacity)
+    for texts in batches * 2:
+        words = [[word.encode() for word in text] for text in texts]
+        expected = [b"".join(word[::-1] * (len(word) % 3) for word in text) for text in words]
+        assert memo.packed_ids(pa.array(words, pa.list_(pa.binary()))) == expected
+
+
+def test_early_words_outlast_a_flood_of_rare_ones():
+    asked = []
+    memo = WordMemo(lambda words: asked.extend(words) or words, capacity=50)
+    memo.packed_ids(pa.array([["common"]]))
+    for batch in range(20):
+        memo.packed_ids(pa.array([["common", *(f"rare-{batch}-{no}" for no in range(30))]]))
+    assert asked.count(b"common") == 1
+
+
 def test_only_short_words_are_remembered():
     asked = []
     memo = WordMemo(lambda words: asked.extend(words) or words)
