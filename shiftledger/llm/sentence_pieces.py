@@ -5,10 +5,13 @@ compatible: merging their joined text from scratch gives the same two pieces. So
 the longest piece that matches, falls back to shorter ones while that is incompatible, and steps
 back when none fits. Only one compatible sequence leads to any position, so a position that has
 failed once is marked and never entered again, which keeps the work linear in the text.
+
+No merge can cross a seam, the place between two bytes that are neighbours in no piece. Texts are
+cut into words at their seams, and a word is encoded only when it is not remembered.
 """
 
-import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -16,21 +19,21 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from shiftledger.llm.arrays import bounds_of
+from shiftledger.llm.arrays import bounds_of, to_binary
 from shiftledger.llm.tasks import strings, with_computed
 from shiftledger.llm.word_memo import WordMemo
 
 REMEMBERED_PAIRS = 1 << 17
-REMEMBERED_WORDS = 340_000
+REMEMBERED_WORDS = 1_200_000
 
 _SPACE = "▁".encode()
-_CUT = b"\xff"
-_CROSSES_WORDS = re.compile("[^▁]▁")
+# A byte that UTF-8 never uses stands for the space mark, which then has seams of its own.
+_SPACE_BYTE = b"\xff"
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 def with_piece_ids(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
@@ -69,7 +72,7 @@ class BacktrackingEncoder:
         numbers = [no for no in range(len(model)) if not any(test(no) for test in special)]
         self._scores = {model.id_to_piece(no): model.get_score(no) for no in numbers}
         self._byte_ids = [no for no in range(len(model)) if model.is_byte(no)]
-        self._by_word = not any(map(_CROSSES_WORDS.search, self._scores))
+        self._is_seam = _seams(self._scores, has_byte_pieces=bool(self._byte_ids))
 
         # A piece that merging does not arrive at can never be part of an encoding.
         reachable = [piece for piece in self._scores if self._merge(piece) == [piece]]
@@ -84,9 +87,7 @@ class BacktrackingEncoder:
         self._memo = WordMemo(lambda words: map(self._packed_ids, words), REMEMBERED_WORDS)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        normalised = [self.model.normalize(text).encode() for text in texts]
-        marked = list(map(_mark_words, normalised)) if self._by_word else normalised
-        packed = self._memo.packed_ids(pc.split_pattern(pa.array(marked, pa.binary()), _CUT))
+        packed = self._memo.packed_ids(self._words(texts))
         bounds = bounds_of([len(ids) // 4 for ids in packed]).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
 
@@ -120,8 +121,19 @@ class BacktrackingEncoder:
         if self.encode(probes).to_pylist() != self.model.encode(probes, num_threads=1):
             raise ValueError("only BPE models without user-defined or unused pieces are supported")
 
+    def _words(self, texts: list[str]) -> pa.ListArray:
+        """Each text, normalised and cut at its seams."""
+        normalised = [_as_bytes(self.model.normalize(text)) for text in texts]
+        data = np.frombuffer(b"".join(normalised), np.uint8)
+        bounds = bounds_of(list(map(len, normalised)))
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self._is_seam[data[:-1], data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), to_binary(data, cuts))
+
     def _packed_ids(self, word: bytes) -> bytes:
-        pieces = self.pieces(word.decode())
+        pieces = self.pieces(word.replace(_SPACE_BYTE, _SPACE).decode())
         if not self._byte_ids:
             pieces = self._without_unknown_runs(pieces)
         return b"".join([self._ids.get(piece) or self._fallback(piece) for piece in pieces])
@@ -174,9 +186,21 @@ def _decoded(model: SentencePieceProcessor, ids: pa.ListArray) -> list[str]:
     return [model.decode(row.values.to_numpy().tolist()) if row.values else "" for row in ids]
 
 
-def _mark_words(text: bytes) -> bytes:
-    """Put a byte that UTF-8 never uses before each run of spaces."""
-    return text.replace(_SPACE, _CUT + _SPACE).replace(_SPACE + _CUT, _SPACE)
+def _seams(pieces: Iterable[str], has_byte_pieces: bool) -> np.ndarray:
+    """For every two bytes, whether a text may be cut between them.
+
+    Without byte pieces a run of unknown characters must stay whole, so only spaces open a word.
+    """
+    is_seam = np.full((256, 256), has_byte_pieces)
+    is_seam[:, ord(_SPACE_BYTE)] = True
+    is_seam[:, _CONTINUATION_BYTES] = False
+    for neighbours in {pair for piece in pieces for pair in pairwise(_as_bytes(piece))}:
+        is_seam[neighbours] = False
+    return is_seam
+
+
+def _as_bytes(normalised: str) -> bytes:
+    return normalised.encode().replace(_SPACE, _SPACE_BYTE)
 
 
 def _packed(ids: list[int]) -> bytes:

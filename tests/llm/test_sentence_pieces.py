@@ -30,6 +30,18 @@ def test_ids_equal_the_librarys(encoder, text):
     assert encoder.encode([text]).to_pylist() == [LIBRARY.encode(text)]
 
 
+@given(batch=st.lists(texts, max_size=6))
+@settings(max_examples=300, deadline=None)
+def test_no_word_runs_on_into_the_next_text(encoder, batch):
+    assert encoder.encode(batch).to_pylist() == [LIBRARY.encode(text) for text in batch]
+
+
+def test_no_piece_is_cut_at_a_seam(encoder):
+    spelled = [LIBRARY.id_to_piece(no).replace("▁", " ") for no in range(len(LIBRARY))]
+    framed = [f"7{piece}, x{piece}.\n{piece}{piece}" for piece in spelled]
+    assert encoder.encode(framed).to_pylist() == LIBRARY.encode(framed)
+
+
 @pytest.mark.parametrize("unit", [" ", "=", "a", "ab", "\n", "-", "0", "梦", "\U0010ffff"])
 def test_runs_in_which_merges_tie(encoder, unit):
     runs = [unit * count + end for count in (*range(70), 5001) for end in ("", "x")]
