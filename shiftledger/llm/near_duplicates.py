@@ -40,6 +40,7 @@ from shiftledger.llm.tasks import (
 )
 from shiftledger.llm.words import Words
 from shiftledger.operators.ranking import top_rows_per_group
+from shiftledger.operators.sieves import Sieve
 from shiftledger.sources.workspace import stage
 
 
@@ -82,14 +83,23 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """Keep exactly one row of each group, even where several rows carry its smallest id."""
-    firsts = _with_groups(docs, similarity).where(_is_first())
+    """Keep exactly one row of each group, even where several rows carry its smallest id.
+
+    A row that is first in its group and alone with its id stays where it is read. Only the texts
+    of the others are shuffled.
+    """
+    grouped = stage(_with_groups(docs, similarity))
+    ids = grouped.groupBy("doc_id").agg(((F.count("*") == 1) & F.every(_is_first())).alias("stays"))
+    doubtful = Sieve(ids.where(~F.col("stays")), ["doc_id"])
+
+    firsts = doubtful.caught(grouped).where(_is_first())
     row_key = _row_key(F.col("digest"))
     alone = F.when(F.col("component").isNull(), row_key)
     keys = firsts.groupBy("component", alone).agg(F.min(row_key).alias("key")).select("key")
-    rows = docs.select(_row_key(_text_digest()), packed_row())
-    kept = rows.join(keys, "key", "left_semi")
-    return unpacked(top_rows_per_group(kept, ["row.doc_id"], 1, "place", ["key"]))
+    rows = docs.select("doc_id", _row_key(_text_digest()), packed_row())
+    kept = doubtful.caught(rows).join(keys, "key", "left_semi")
+    winners = top_rows_per_group(kept, ["doc_id"], 1, "place", ["key"])
+    return unpacked(doubtful.missed(rows).select("row").union(winners.select("row")))
 
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:

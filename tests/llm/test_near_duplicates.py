@@ -22,7 +22,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame, shuffles
 
 
 def shingles(text, width):
@@ -79,6 +79,20 @@ def test_one_row_of_each_group_stays(spark):
     assert_columns_untouched(kept, docs)
 
 
+def unrelated_texts_and_a_copy():
+    texts = [" ".join(prose(no, 4000)) for no in range(60)]
+    return list(enumerate([*texts, texts[0] + " more"])), sum(map(len, texts))
+
+
+def test_dropping_shuffles_little_more_than_grouping(spark):
+    rows, size = unrelated_texts_and_a_copy()
+    with shuffles(spark) as grouping:
+        near_duplicate_groups(docs_frame(spark, rows)).collect()
+    with shuffles(spark) as dropping:
+        assert_same_rows(drop_near_duplicates(docs_frame(spark, rows)), rows[:-1])
+    assert dropping.bytes - grouping.bytes < size / 10
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(with_clashing_columns(docs_frame(spark, []))).isEmpty()
 

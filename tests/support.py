@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -96,6 +98,24 @@ def as_on_a_cluster(spark):
     )
 
 
+@contextmanager
+def shuffles(spark):
+    """Once the block has ended: the `rows` and `bytes` that its jobs wrote to shuffles."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages = list(map(core.statusStore().lastStageAttempt, numbers))
+    moved.rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    moved.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def _agrees(value, wanted):
     if isinstance(value, float) and isinstance(wanted, float):
         return math.isclose(value, wanted, rel_tol=1e-9, abs_tol=1e-9)
