@@ -43,6 +43,12 @@ def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, int]:
+    """Number the distinct values from 0; returns each item's number, and how many there are."""
+    coded = pc.dictionary_encode(values)
+    return coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+
+
 def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each run between `bounds`, which span all of `values`; 0 for an empty run."""
     sums = np.zeros(len(bounds) - 1)

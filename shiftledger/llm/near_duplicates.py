@@ -17,7 +17,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,11 +26,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.llm import hyperminhash
-from shiftledger.llm.arrays import bounds_of, from_binary, owners, to_binary
+from shiftledger.llm.arrays import bounds_of, equal_runs, from_binary, owners, to_binary
 from shiftledger.llm.groups import components, look_up, with_group_figures
 from shiftledger.llm.prefix_filter import pairs_across_groups
 from shiftledger.llm.tables import packed_row, unpacked, whole_text
 from shiftledger.llm.tasks import (
+    BATCH_BYTES,
     Batches,
     map_partitions,
     unpacked_texts,
@@ -102,11 +103,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     return unpacked(doubtful.missed(rows).select("row").union(winners.select("row")))
 
 
-def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    words = text.lower().split()
-    return set(zip(*(words[skip:] for skip in range(min(width, len(words)))), strict=False))
-
-
 def _with_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `digest`, `n_shingles`, `component_id` and, unless it is alone, `component`."""
     texts = docs.select("doc_id", whole_text().alias("text"), _text_digest().alias("digest"))
@@ -114,7 +110,7 @@ def _with_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = stage(sketched.drop("text"))
     nodes = _distinct_texts(rows)
     members = _bucket_members(nodes, similarity)
-    in_buckets = nodes.join(members.select("node").distinct(), "node")
+    in_buckets = stage(nodes.drop("registers").join(members.select("node").distinct(), "node"))
     candidates = _with_texts(in_buckets, texts, similarity)
 
     groups = components(_links(_pivot_pairs(members), candidates, similarity))
@@ -149,20 +145,24 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     banded = with_computed(sketches, band, "keys array<long>")
     bands = banded.select("node", "n_shingles", F.explode("keys").alias("bucket"))
     size = F.count("*").alias("size")
-    return stage(with_group_figures(bands, "bucket", "node", size, having=F.col("size") > 1))
+    is_shared = F.col("size") > 1
+    shared = Sieve(bands.groupBy("bucket").agg(size).where(is_shared), ["bucket"])
+    return stage(with_group_figures(shared.caught(bands), "bucket", "node", size, having=is_shared))
 
 
 def _with_texts(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Fetch each node's `packed` text from its first row; the id in the key spreads its copies.
 
     These texts are sketched again, so that the sketches of all the others need no second shuffle.
+    The other texts are left where they are read.
     """
 
     def sketch(batch: pa.RecordBatch) -> tuple:
         return _sketch(unpacked_texts(batch["packed"]), similarity)
 
     key = _row_key(F.col("digest"))
-    fetched = with_packed_text(texts.select(key, "text")).join(nodes.select(key, "node"), "key")
+    wanted = Sieve(nodes, ["doc_id"]).caught(texts).select(_row_key(_text_digest()), "text")
+    fetched = with_packed_text(wanted).join(nodes.select(key, "node"), "key")
     return stage(with_computed(fetched.dropDuplicates(["key"]).drop("key"), sketch, _SKETCH))
 
 
@@ -265,13 +265,6 @@ def _registers(column: pa.Array) -> np.ndarray:
 
 
 def _confirm(similarity: Similarity, batches: Batches) -> Iterator[tuple]:
-    shingles = lru_cache(maxsize=4)(partial(shingle_set, width=similarity.shingle_words))
-
-    def similar(left_text: bytes, right_text: bytes) -> bool:
-        left, right = shingles(left_text), shingles(right_text)
-        shared = len(left & right)
-        return shared >= similarity.threshold * (len(left) + len(right) - shared)
-
     for batch in batches:
         estimates = hyperminhash.jaccard_estimates(
             _registers(batch["registers"]),
@@ -280,5 +273,21 @@ def _confirm(similarity: Similarity, batches: Batches) -> Iterator[tuple]:
             batch["dst_n_shingles"].to_numpy(),
         )
         likely = batch.filter(estimates >= similarity.least_estimate)
-        verdicts = map(similar, *(unpacked_texts(likely[end]) for end in ("packed", "dst_packed")))
-        yield likely.select(["src", "dst"]).filter(np.fromiter(verdicts, bool)).columns
+        ends = likely["packed"], likely["dst_packed"]
+        sizes = sum(end.field("size").to_numpy().astype(np.int64) for end in ends)
+        for start, count in zip(*equal_runs(bounds_of(sizes)[:-1] // BATCH_BYTES), strict=True):
+            left, right = (list(unpacked_texts(end.slice(start, count))) for end in ends)
+            verdicts = _are_similar(left, right, similarity)
+            yield likely.slice(start, count).select(["src", "dst"]).filter(verdicts).columns
+
+
+def _are_similar(left: list[bytes], right: list[bytes], similarity: Similarity) -> list[bool]:
+    """Compare the full sets of each pair of texts. Shingles are numbered exactly, not hashed."""
+    words, width = Words([text.lower() for text in left + right]), similarity.shingle_words
+    side, pair = np.divmod(owners(words.window_counts(width, keep_short=True)), len(left))
+    held = np.sort(pair << 33 | words.window_numbers(width) << 1 | side)
+    by_side = held[equal_runs(held)[0]] >> 1
+    by_pair = by_side[equal_runs(by_side)[0]]
+    both, union = (np.bincount(own >> 32, minlength=len(left)) for own in (by_side, by_pair))
+    sizes = zip((both - union).tolist(), union.tolist(), strict=True)
+    return [shared >= similarity.threshold * total for shared, total in sizes]

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftledger.functions.partitions import share_out
 from shiftledger.llm.groups import every_lane, lane_of, lanes_for, with_group_figures
 from shiftledger.operators.joins import join_on_values
 from shiftledger.sources.workspace import stage
@@ -35,7 +36,9 @@ def pairs_across_groups(elements: DataFrame, sets: DataFrame, threshold: Fractio
     )
     contested = stage(join_on_values(viable, _contests(viable), ["holders"]))
 
-    anyone = contested.withColumn("lane", lane_of("node", F.col("lanes")))
+    # Few rows can make very many pairs, so their size must not decide the number of tasks.
+    in_lanes = contested.withColumn("lane", lane_of("node", F.col("lanes")))
+    anyone = share_out(in_lanes, "holders", "lane")
     outsiders = contested.where(F.col("component") != F.col("largest")).select(
         "holders",
         every_lane(F.col("lanes")).alias("lane"),

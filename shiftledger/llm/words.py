@@ -5,7 +5,7 @@ from functools import cached_property
 
 import numpy as np
 
-from shiftledger.llm.arrays import GOLDEN, bounds_of, mix, ranks
+from shiftledger.llm.arrays import GOLDEN, bounds_of, mix, numbered, ranks, to_binary
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -82,6 +82,22 @@ class Words:
         firsts = np.repeat(self.bounds[:-1], counts) + ranks(counts)
         return firsts, mix(sums[firsts + np.repeat(padding, counts)])
 
+    def window_numbers(self, width: int) -> np.ndarray:
+        """A number for every window, short ones too, that only windows with its words share."""
+        data = np.frombuffer(self._data, np.uint8)
+        words, vocabulary = numbered(to_binary(data[data != ord(" ")], bounds_of(self.sizes)))
+        padding = width * np.arange(len(self.counts))
+        padded = np.zeros(len(self) + width * len(self.counts), np.int64)
+        padded[np.arange(len(self)) + np.repeat(padding, self.counts)] = words + 1
+        counts = self.window_counts(width, keep_short=True)
+        firsts = np.repeat(self.bounds[:-1] + padding, counts) + ranks(counts)
+        codes, limit, base = np.zeros(len(firsts), np.int64), 1, vocabulary + 1
+        for place in range(width):
+            if limit * base >= 2**63:
+                codes, limit = numbered(codes)
+            codes, limit = codes * base + padded[firsts + place], limit * base
+        return numbered(codes)[0]
+
     def texts_of(self, words: np.ndarray) -> np.ndarray:
         """The text that each of these words belongs to."""
         return np.searchsorted(self.bounds, words, side="right") - 1

@@ -31,6 +31,18 @@ def test_windows_hash_alike_exactly_when_their_words_are_alike(texts, width, kee
     assert len(set(zip(expected, hashes, strict=True))) == len(set(expected)) == len(set(hashes))
 
 
+@given(texts, st.sampled_from([1, 2, 4, 70]))
+@settings(deadline=None)
+def test_windows_are_numbered_alike_exactly_when_their_words_are_alike(texts, width):
+    expected = [
+        tuple(own[start : start + width])
+        for own in map(bytes.split, texts)
+        for start in range(max(len(own) - width + 1, bool(own)))
+    ]
+    numbers = Words(texts).window_numbers(width)
+    assert len(set(zip(expected, numbers, strict=True))) == len(set(expected)) == len(set(numbers))
+
+
 def test_long_words_differ_by_the_order_of_their_parts():
     assert len(set(Words([b"aaaaaaaabbbbbbbb bbbbbbbbaaaaaaaa aaaaaaaa"]).hashes)) == 3
 

@@ -22,7 +22,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_matches_sql, assert_same_rows, frame, shuffles
+from tests.support import as_on_a_cluster, assert_matches_sql, assert_same_rows, frame, shuffles
 
 
 def shingles(text, width):
@@ -93,6 +93,14 @@ def test_dropping_shuffles_little_more_than_grouping(spark):
     assert dropping.bytes - grouping.bytes < size / 10
 
 
+def test_texts_without_a_likely_partner_are_never_shuffled(spark):
+    rows, size = unrelated_texts_and_a_copy()
+    with as_on_a_cluster(spark), shuffles(spark) as moved:
+        dropped = near_duplicate_groups(docs_frame(spark, rows)).where("NOT kept")
+        assert_same_rows(dropped.select("doc_id", "component_id"), [(60, 0)])
+    assert moved.bytes < size / 3
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(with_clashing_columns(docs_frame(spark, []))).isEmpty()
 
