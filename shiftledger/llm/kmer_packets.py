@@ -24,8 +24,10 @@ BLOCK_SPAN = 1 << 32
 
 def pack(block: int, hashes: np.ndarray, positions: np.ndarray, buckets: int) -> pa.Table:
     """A hash's high half chooses the bucket, and its low half is the fingerprint."""
-    bucket = ((hashes >> 32) * buckets >> 32).view(np.int64)
-    order = np.argsort(bucket * BLOCK_SPAN + positions)
+    bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    # Stable sorts are fastest here: positions are mostly in order, and buckets have few bits.
+    order = np.argsort(positions, kind="stable")
+    order = order[np.argsort(bucket[order], kind="stable")]
     bucket, positions = bucket[order], positions[order]
     starts, sizes = equal_runs(bucket)
     gaps = np.diff(positions, prepend=0)

@@ -121,9 +121,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat an earlier document, and a digest of the others."""
-    kept_words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    spaced = F.regexp_replace("text", r"[\x09-\x0D]", " ")
+    kept_words = F.trim(F.regexp_replace(spaced, "  +", " "))
     return remove_repeated_spans(_texts(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", _digest(kept_words, " ").alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 
 

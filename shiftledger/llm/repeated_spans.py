@@ -4,7 +4,7 @@
    coordinate. A bucket keeps the edges that repeat.
 2. An edge's `anchor` is its least coordinate, and its `colour` hashes where its other occurrences
    lie from there. A path runs on without branching exactly if the next edge has the same colour and
-   the next anchor. So a self-join of the edges on these nodes finds where paths begin and end.
+   the next anchor. So the edges meet in their anchor's block, which joins them into paths.
 3. The first edge of each path looks up the coordinates at which the whole path occurs.
 4. The words at those coordinates are read, and only occurrences that really spell the same are
    copies. Colliding fingerprints therefore merely split a path.
@@ -14,26 +14,39 @@ A k-mer that is everywhere overloads no bucket. Its occurrences within a block f
 salted by the block, and only those in the block's first document with it join the shared edge.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from functools import cached_property, partial
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from shiftledger.llm.arrays import bounds_of, covered, equal_runs, mix, ranks, run_sums
+from shiftledger.llm.arrays import (
+    bounds_of,
+    covered,
+    equal_runs,
+    from_binary,
+    mix,
+    ranks,
+    run_sums,
+    to_binary,
+)
 from shiftledger.llm.kmer_packets import BLOCK_SPAN, PACKETS, pack, unpack
 from shiftledger.llm.tables import whole_text
-from shiftledger.llm.tasks import as_strings, utf8, with_computed
+from shiftledger.llm.tasks import BATCH_BYTES, as_strings, utf8, with_computed
 from shiftledger.llm.words import Words
 from shiftledger.sources.shipping import ship_package
 
 WINDOW = 13
 BLOCK_BYTES = 6 << 20
 
-_EDGES = "bucket int, fingerprint int, colour long, anchor long"
-_VISITS = "block int, start int, n_words int"
+# All that a bucket has for a block travels in one row, as the raw bytes of arrays.
+_EDGES = "block int, fingerprints binary, colours binary, anchors binary, bucket int"
+_VISITS = "block int, starts binary, lengths binary"
+_PATHS = "bucket int, fingerprint int, n_words int"
 _SPELLED = "block int, n_words int, starts array<int>, spelling binary, doc_id long"
 _STARTS_PER_ROW = 256
 # The lowest bit of a fingerprint says that its edge is private to a block.
@@ -60,7 +73,8 @@ def remove_repeated_spans(
 
     packets = blocks.applyInArrow(lambda rows: _send_kmers(rows, window, count), PACKETS)
     buckets = packets.groupBy("bucket")
-    paths = _compacted(buckets.applyInArrow(_repeated_edges, _EDGES), window)
+    edges = buckets.applyInArrow(_repeated_edges, _EDGES).groupBy("block")
+    paths = edges.applyInArrow(lambda anchored: _compacted(anchored, window), _PATHS)
     visits = buckets.cogroup(paths.groupBy("bucket")).applyInArrow(_visits, _VISITS)
     spelled = blocks.cogroup(visits.groupBy("block")).applyInArrow(_spell, _SPELLED)
     left = blocks.cogroup(_later_copies(spelled).groupBy("block")).applyInArrow(
@@ -84,20 +98,36 @@ def _dealt_into_blocks(texts: DataFrame, count: int) -> GroupedData:
     return packed.repartition("block").groupBy(packed.columns).count().groupBy("block")
 
 
-def _compacted(edges: DataFrame, window: int) -> DataFrame:
-    """The first edge and `n_words` of each maximal path without branches.
+def _compacted(edges: pa.Table, window: int) -> pa.Table:
+    """The first edge and `n_words` of each maximal path without branches that a block anchors.
 
-    A node at which one edge arrives and one leaves is inside a path. Along one colour in one block,
-    the remaining nodes are in turn the start of a path and its end.
+    A word anchors at most one shared and one private edge, so the block's size bounds their number.
     """
-    leaving = edges.withColumnRenamed("anchor", "node")
-    arriving = edges.selectExpr("colour", "anchor + 1 AS node", "true AS ends")
-    tips = leaving.join(arriving, ["colour", "node"], "full").where(
-        F.col("bucket").isNull() | F.col("ends").isNull()
+    colours, anchors = _values(edges, "colours", "<u8"), _values(edges, "anchors")
+    order = np.lexsort([anchors, colours])
+    colours, anchors = colours[order], anchors[order]
+    runs_on = (colours[1:] == colours[:-1]) & (anchors[1:] == anchors[:-1] + 1)
+    heads = np.flatnonzero(np.concatenate([[True], ~runs_on]))
+    sizes = pc.binary_length(edges["anchors"]).to_numpy() // anchors.itemsize
+    return pa.table(
+        {
+            "bucket": np.repeat(edges["bucket"].to_numpy(), sizes)[order[heads]],
+            "fingerprint": _values(edges, "fingerprints")[order[heads]],
+            "n_words": (np.diff(heads, append=len(order)) + window - 1).astype(np.int32),
+        }
     )
-    along = Window.partitionBy("colour", F.expr(f"node div {BLOCK_SPAN}")).orderBy("node")
-    n_words = F.lead("node").over(along) - F.col("node") + window - 1
-    return tips.select("bucket", "fingerprint", n_words.cast("int").alias("n_words")).dropna()
+
+
+def _by_block(blocks: np.ndarray, **arrays: np.ndarray) -> pa.Table:
+    """One row for each of the `blocks`, with the bytes of its items in each array."""
+    order = np.argsort(blocks)
+    starts, sizes = equal_runs(blocks[order])
+    packed = {name: to_binary(own[order], bounds_of(sizes)) for name, own in arrays.items()}
+    return pa.table({"block": blocks[order[starts]].astype(np.int32), **packed})
+
+
+def _values(rows: pa.Table, name: str, dtype: str = "<i4") -> np.ndarray:
+    return from_binary(rows[name].combine_chunks(), dtype)
 
 
 def _later_copies(spelled: DataFrame) -> DataFrame:
@@ -117,27 +147,57 @@ class _Block:
         decompress = partial(pa.Codec("zstd").decompress, asbytes=True)
         packed, sizes = self.rows["packed"].to_pylist(), self.rows["size"].to_pylist()
         self.texts = list(map(decompress, packed, sizes))
-        self.words = Words(self.texts)
+
+    @cached_property
+    def slices(self) -> list[slice]:
+        """Runs of texts so short that their working arrays stay in the processor's cache."""
+        starts, sizes = equal_runs(bounds_of(self.rows["size"].to_numpy())[:-1] // BATCH_BYTES)
+        return list(map(slice, starts.tolist(), (starts + sizes).tolist()))
+
+    def pieces(self) -> Iterator[tuple[slice, int, Words]]:
+        """Each of the `slices`, with the position of its first word in the block and its words."""
+        first = 0
+        for own in self.slices:
+            words = Words(self.texts[own])
+            yield own, first, words
+            first += len(words)
 
 
 def _send_kmers(rows: pa.Table, window: int, buckets: int) -> pa.Table:
     block = _Block(rows)
     with_id = block.rows["doc_id"].drop_null().to_numpy()
-    doc_ids = np.repeat(with_id, block.words.window_counts(window)[: len(with_id)])
-    positions, hashes = (own[: len(doc_ids)] for own in block.words.windows(window))
-
-    order = np.argsort(hashes)
-    positions, hashes, doc_ids = positions[order], hashes[order], doc_ids[order]
-    starts, sizes = equal_runs(hashes)
+    found = []
+    for _, first, words in block.pieces():
+        starts, hashes = words.windows(window)
+        found.append((words.window_counts(window), starts + first, hashes))
+    counts, positions, hashes = map(np.concatenate, zip(*found, strict=True))
+    doc_ids = np.repeat(with_id, counts[: len(with_id)])
+    positions, hashes = positions[: len(doc_ids)], hashes[: len(doc_ids)]
+
+    repeated = _maybe_repeated(hashes)
+    repeated = repeated[np.argsort(hashes[repeated])]
+    starts, sizes = equal_runs(hashes[repeated])
+    doc_ids = doc_ids[repeated]
     in_first = doc_ids == np.repeat(np.minimum.reduceat(doc_ids, starts), sizes)
-    in_several = ~np.repeat(np.logical_and.reduceat(in_first, starts), sizes)
+    in_several = repeated[~np.repeat(np.logical_and.reduceat(in_first, starts), sizes)]
+    is_shared = np.ones(len(hashes), bool)
+    is_shared[repeated] = in_first
 
-    shared = (hashes[in_first] | _PRIVATE) ^ _PRIVATE
+    shared = (hashes[is_shared] | _PRIVATE) ^ _PRIVATE
     private = mix(hashes[in_several] + block.number) | _PRIVATE
-    sent = np.concatenate([positions[in_first], positions[in_several]])
+    sent = np.concatenate([positions[is_shared], positions[in_several]])
     return pack(block.number, np.concatenate([shared, private]), sent, buckets)
 
 
+def _maybe_repeated(hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes that share their high half. A plain sort beats an indirect one."""
+    keys = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    like_next = np.zeros(len(keys), bool)
+    like_next[:-1] = keys[1:] ^ keys[:-1] < 1 << 32
+    return (keys[like_next | np.roll(like_next, 1)] & 0xFFFFFFFF).view(np.int64)
+
+
 def _repeated_edges(packets: pa.Table) -> pa.Table:
     fingerprints, coordinates = unpack(packets)
     starts, sizes = equal_runs(fingerprints)
@@ -148,14 +208,13 @@ def _repeated_edges(packets: pa.Table) -> pa.Table:
 
     anchors = coordinates[starts]
     offsets = coordinates[np.repeat(starts, sizes) + ranks(sizes)] - np.repeat(anchors, sizes)
-    return pa.table(
-        {
-            "bucket": pa.repeat(packets["bucket"][0], len(starts)),
-            "fingerprint": fingerprints[starts],
-            "colour": np.add.reduceat(mix(offsets), bounds_of(sizes)[:-1]).view(np.int64),
-            "anchor": anchors,
-        }
+    edges = _by_block(
+        anchors // BLOCK_SPAN,
+        fingerprints=fingerprints[starts].astype("<i4"),
+        colours=np.add.reduceat(mix(offsets), bounds_of(sizes)[:-1]).astype("<u8"),
+        anchors=(anchors % BLOCK_SPAN).astype("<i4"),
     )
+    return edges.append_column("bucket", pa.repeat(packets["bucket"][0], len(edges)))
 
 
 def _visits(packets: pa.Table, paths: pa.Table) -> pa.Table:
@@ -165,13 +224,8 @@ def _visits(packets: pa.Table, paths: pa.Table) -> pa.Table:
     starts = np.searchsorted(fingerprints, wanted, side="left")
     sizes = np.searchsorted(fingerprints, wanted, side="right") - starts
     block, start = np.divmod(coordinates[np.repeat(starts, sizes) + ranks(sizes)], BLOCK_SPAN)
-    return pa.table(
-        {
-            "block": block.astype(np.int32),
-            "start": start.astype(np.int32),
-            "n_words": np.repeat(paths["n_words"].to_numpy(), sizes),
-        }
-    )
+    lengths = np.repeat(paths["n_words"].to_numpy(), sizes)
+    return _by_block(block, starts=start.astype("<i4"), lengths=lengths.astype("<i4"))
 
 
 def _spell(rows: pa.Table, visits: pa.Table) -> pa.Table:
@@ -181,15 +235,21 @@ def _spell(rows: pa.Table, visits: pa.Table) -> pa.Table:
     rest are copies already, and come in rows without `doc_id`.
     """
     block = _Block(rows)
-    starts, lengths = visits["start"].to_numpy(), visits["n_words"].to_numpy()
-    phrases = map(block.words.phrase, starts.tolist(), lengths.tolist())
-    digests = pa.array((blake2b(own, digest_size=16).digest() for own in phrases), pa.binary())
-    spellings = digests.dictionary_encode()
+    starts, lengths = _values(visits, "starts"), _values(visits, "lengths")
+    order = np.argsort(starts)
+    starts, lengths = starts[order], lengths[order]
+    digests, texts = [], []
+    for own, first, words in block.pieces():
+        here = slice(*np.searchsorted(starts, [first, first + len(words)]))
+        phrases = words.phrases(starts[here] - first, lengths[here])
+        digests += [blake2b(phrase, digest_size=16).digest() for phrase in phrases]
+        texts.append(words.texts_of(starts[here] - first) + own.start)
+    spellings = pa.array(digests, pa.binary()).dictionary_encode()
 
     order = np.lexsort([starts, spellings.indices.to_numpy()])
     heads, sizes = equal_runs(spellings.indices.to_numpy()[order])
     starts, lengths = starts[order], lengths[order]
-    doc_ids = block.rows["doc_id"].take(block.words.texts_of(starts)).to_numpy()
+    doc_ids = block.rows["doc_id"].take(np.concatenate(texts)[order]).to_numpy()
     in_first = doc_ids == np.repeat(doc_ids[heads], sizes)
 
     def spans(chosen: np.ndarray, bounds: np.ndarray, **figures) -> pa.Table:
@@ -214,13 +274,20 @@ def _cut(rows: pa.Table, copies: pa.Table) -> pa.Table:
     block, listed = _Block(rows), copies["starts"].combine_chunks()
     starts = listed.flatten().to_numpy()
     lengths = np.repeat(copies["n_words"].to_numpy(), listed.value_lengths().to_numpy())
-    removed = covered(starts, starts + lengths, len(block.words))
-    left, _ = block.words.cut(block.texts, removed)
+    order = np.argsort(starts)
+    starts, stops = starts[order], (starts + lengths)[order]
+    left, n_words, n_removed = [], [], []
+    for own, first, words in block.pieces():
+        here = slice(*np.searchsorted(starts, [first, first + len(words)]))
+        removed = covered(starts[here] - first, stops[here] - first, len(words))
+        left += words.cut(block.texts[own], removed)[0]
+        n_words.append(words.counts)
+        n_removed.append(run_sums(removed, words.bounds))
     return pa.table(
         {
             "doc_id": block.rows["doc_id"],
-            "n_words": block.words.counts,
-            "n_removed": run_sums(removed, block.words.bounds).astype(np.int64),
+            "n_words": np.concatenate(n_words),
+            "n_removed": np.concatenate(n_removed).astype(np.int64),
             "text": as_strings(left),
             "count": block.rows["count"],
         }

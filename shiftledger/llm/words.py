@@ -1,6 +1,6 @@
 """The words of a batch of texts, found and hashed in bulk."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -106,6 +106,14 @@ class Words:
         """Consecutive words, joined by single spaces."""
         return b" ".join(self._data[self._starts[first] : self._ends[first + count - 1]].split())
 
+    def phrases(self, firsts: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
+        """Many a `phrase`. One whose words are single-spaced already is merely sliced out."""
+        lasts, letters = firsts + counts - 1, bounds_of(self.sizes)
+        starts, ends = self._starts[firsts], self._ends[lasts]
+        is_plain = ends - starts == letters[lasts + 1] - letters[firsts] + counts - 1
+        for start, end, plain in zip(starts.tolist(), ends.tolist(), is_plain.tolist(), strict=True):
+            yield self._data[start:end] if plain else b" ".join(self._data[start:end].split())
+
     def cut(self, texts: Sequence[bytes], marked: np.ndarray) -> tuple[list[bytes], list[list]]:
         """Cut each run of marked words out of `texts`, which may differ from ours in case.
 

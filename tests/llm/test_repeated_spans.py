@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, shuffles, tuples
 
 
 def words_of(text):
@@ -86,6 +86,13 @@ def test_a_passage_in_every_document_reaches_its_shared_edge_once_a_block():
     assert sorted(np.unique(fingerprints, return_counts=True)[1]) == [1, 500]
 
 
+def test_long_copies_are_shuffled_in_far_fewer_rows_than_they_have_words(spark):
+    rows = [(no, (" \n" if no % 2 else " ").join(prose(no % 3, 50_000))) for no in range(6)]
+    with shuffles(spark) as moved:
+        assert_equals_brute_force(spark, rows, 13, block_bytes=1 << 20)
+    assert moved.rows < 5000
+
+
 def test_empty_table(spark):
     assert tuples(remove_repeated_spans(docs_frame(spark, []))) == []
 
