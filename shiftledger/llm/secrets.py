@@ -25,13 +25,15 @@ class Rule:
     """A kind of secret: the leftmost, non-overlapping, non-empty matches of a Java `pattern`.
 
     The secret is the capture `group`, which must end where the match ends. A match whose secret is
-    shorter than `min_length` is dropped, though it still uses up its text.
+    shorter than `min_length` is dropped, though it still uses up its text. The span that is
+    reported is the secret's, or with `whole_match` that of the match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -41,6 +43,7 @@ GENERIC_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=12,
+        whole_match=True,
     ),
     Rule("access", "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16,}"),
@@ -127,22 +130,28 @@ def _candidates(postings: DataFrame, queries: Sequence[Query]) -> DataFrame:
 def _spans(text: Column, rule: Rule, number: int) -> Column:
     """Locate a rule's secrets: a match ends after all gaps and matches up to and including it."""
     pattern = F.lit(rule.pattern)
+    matches = F.regexp_extract_all(text, pattern, 0)
     steps = F.zip_with(
-        F.split(text, pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
+    )
+    lengths = F.zip_with(
+        matches,
+        F.regexp_extract_all(text, pattern, rule.group),
+        lambda match, secret: F.when(
+            F.length(secret) >= rule.min_length, F.length(match if rule.whole_match else secret)
+        ),
     )
     spans = F.zip_with(
         _running_sums(steps),
-        F.regexp_extract_all(text, pattern, rule.group),
-        lambda end, secret: F.struct(
-            (end - F.length(secret)).alias("start"),
+        lengths,
+        lambda end, length: F.struct(
+            (end - length).alias("start"),
             F.lit(number).alias("rule"),
             end.alias("end"),
             F.lit(rule.kind).alias("kind"),
         ),
     )
-    long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    long_enough = F.filter(spans, lambda span: span["start"].isNotNull())
     return F.when(text.rlike(rule.pattern), long_enough)
 
 
