@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftledger.jobs.incremental import LINE_KEY, report_range
+from shiftledger.operators.deliveries import resent_reports
 from shiftledger.operators.joins import join_on_values
 from shiftledger.schema import DELIVERY_KEY, MASTER_COLUMNS, MASTER_SCHEMA, REPORT_KEY
 from shiftledger.sources.store import KeyedTable
@@ -21,7 +22,8 @@ _SCHEMA = (
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _SCHEMA, _VERSION_KEY, partition=report_range())
+    parts = report_range()
+    return KeyedTable(spark, path, _SCHEMA, _VERSION_KEY, partition=parts, family=REPORT_KEY)
 
 
 def add_to_history(table: KeyedTable, records: DataFrame, load_no: int) -> None:
@@ -30,8 +32,11 @@ def add_to_history(table: KeyedTable, records: DataFrame, load_no: int) -> None:
     arrived = stage(records.select(*line, "received_at"))
     stored = stage(table.read(among=arrived.select(*REPORT_KEY).distinct()))
     known = stored.select(*line, F.explode("deliveries").alias("received_at"))
-    versions = stage(line_versions(arrived.unionByName(known)))
-    table.commit(load_no, versions, removed=stored.join(versions, _VERSION_KEY, "left_anti"))
+    lines = arrived.unionByName(known)
+    resent = resent_reports(lines)
+    versions = stage(line_versions(stage(resent.caught(lines))))
+    removed = stage(resent.caught(stored).join(versions, _VERSION_KEY, "left_anti"))
+    table.commit(load_no, versions.unionByName(_first_versions(resent.missed(lines))), removed)
 
 
 def as_known_at(history: DataFrame, moment: Column) -> DataFrame:
@@ -63,3 +68,14 @@ def line_versions(lines: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list("received_at")).alias("deliveries"),
         )
     )
+
+
+def _first_versions(lines: DataFrame) -> DataFrame:
+    """The versions of reports with a single delivery. Copies of a line stay copies."""
+    opened = {
+        "version_no": F.lit(1),
+        "valid_to": F.lit(None).cast("timestamp_ntz"),
+        "ended_by": F.lit(None).cast("string"),
+        "deliveries": F.array("received_at"),
+    }
+    return lines.withColumns(opened).withColumnRenamed("received_at", "valid_from")

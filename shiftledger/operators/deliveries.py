@@ -4,11 +4,15 @@ A delivery is the rows of one report with the same `received_at`. Rows that also
 `line_no` are copies. Lines are always shuffled by line, so a very long report spreads over tasks.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.quantities import or_zero
 from shiftledger.operators.joins import join_on_values
+from shiftledger.operators.sieves import Sieve
 from shiftledger.schema import DELIVERY_KEY, RECORD_COLUMNS, REPORT_KEY
 
 
@@ -20,6 +24,19 @@ def in_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     return join_on_values(rows, deliveries.select(*DELIVERY_KEY), DELIVERY_KEY, "left_semi")
 
 
+def resent_reports(*lines: DataFrame) -> Sieve:
+    """Catches the reports that have several deliveries, or a line without a full key.
+
+    The lines of all others are current as they stand, and need to be compared with nothing.
+    """
+    key = [*DELIVERY_KEY, "line_no"]
+    keys = reduce(DataFrame.union, (rows.select(*key) for rows in lines))
+    is_keyed = reduce(and_, (F.col(name).isNotNull() for name in key))
+    sent_once = F.every(is_keyed) & (F.min("received_at") == F.max("received_at"))
+    reports = keys.groupBy(*REPORT_KEY).agg(sent_once.alias("sent_once"))
+    return Sieve(reports.where(~F.col("sent_once")), REPORT_KEY)
+
+
 def current_lines(rows: DataFrame) -> DataFrame:
     """The lines of each report's latest delivery, each once."""
     return in_deliveries(rows.distinct(), latest_deliveries(rows))

@@ -16,7 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from shiftledger.operators.ranges import in_ranges
+from shiftledger.operators.ranking import top_rows_per_group
+from shiftledger.operators.sieves import Sieve
 from shiftledger.sources import filesystem
+from shiftledger.sources.workspace import PARQUET_CODEC
 
 LOADS_BEFORE_MERGE = 50
 
@@ -180,7 +184,7 @@ class CompactedTable(LoadTable):
     def create(self, rows: DataFrame) -> None:
         """Start a new table with many loads at once, which the rows name in `load_no`."""
         parts = self._in_parts(rows.select(*self.schema.names, "load_no"), "load_no")
-        parts.write.partitionBy("load_no", "part").parquet(self.path)
+        parts.write.partitionBy("load_no", "part").parquet(self.path, compression=PARQUET_CODEC)
         for folder in filesystem.glob(self.spark, self._folder("*")):
             self._mark(self._folder(folder.rpartition("=")[2]), _COMMITTED)
 
@@ -239,6 +243,9 @@ class KeyedTable(LoadTable):
     A load holds only what it changed, and reading picks each key's newest row. Once
     `loads_per_snapshot` loads have piled up, the next is written in full, and the earlier ones are
     no longer read. A `partition` must follow from the key.
+
+    `family` names key columns whose rows tend to come in one load, such as a report's lines. Only
+    families that span loads are then shuffled for reading, and a load may hold copies of a row.
     """
 
     _REMOVED = StructField("removed", BooleanType())
@@ -251,9 +258,11 @@ class KeyedTable(LoadTable):
         key: Sequence[str],
         loads_per_snapshot: int | None = None,
         partition: Column | None = None,
+        family: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema, partition)
         self.key = list(key)
+        self.family = list(family)
         self.loads_per_snapshot = loads_per_snapshot or LOADS_BEFORE_MERGE
 
     def commit(self, load_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -288,6 +297,9 @@ class KeyedTable(LoadTable):
         if where is not None:
             versions = versions.where(where | F.col("removed"))
         if among is not None:
+            if self.family:
+                typed = among.to(versions.select(among.columns).schema)
+                versions = Sieve(typed, among.columns).caught(versions)
             versions = versions.join(among, among.columns, "left_semi")
         current = self._current(versions) if len(live) > 1 else versions.where(~F.col("removed"))
         return current.select(*self.schema.names)
@@ -304,7 +316,24 @@ class KeyedTable(LoadTable):
         start = max(set(snapshots).intersection(loads), default=0)
         return [load_no for load_no in loads if load_no >= start]
 
+    def _in_parts(self, rows: DataFrame, *within: str) -> DataFrame:
+        if not self.family:
+            return super()._in_parts(rows, *within)
+        place = [*within, "part", *self.key]
+        ranged = in_ranges(rows.withColumn("part", self.partition), place)
+        values = [name for name in self.schema.names if name not in self.key]
+        return top_rows_per_group(ranged, ["removed", *values], 1, "copy", place).drop("copy")
+
     def _current(self, versions: DataFrame) -> DataFrame:
+        if not self.family:
+            return self._newest(versions)
+        spans_loads = (F.min("load_no") < F.max("load_no")).alias("spans_loads")
+        families = versions.groupBy(*self.family).agg(spans_loads)
+        revised = Sieve(families.where("spans_loads"), self.family)
+        settled = revised.missed(versions).where(~F.col("removed"))
+        return settled.unionByName(self._newest(revised.caught(versions)))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("load_no"))
         return (
             versions.withColumn("age", F.row_number().over(newest_first))
@@ -315,4 +344,4 @@ class KeyedTable(LoadTable):
 
 def _overwrite(rows: DataFrame, folder: str, *partition_by: str) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder)
+    writer.partitionBy(*partition_by).parquet(folder, compression=PARQUET_CODEC)

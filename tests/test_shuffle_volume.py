@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftledger.operators import sieves
-from tests.support import tuples
+from shiftledger.plans.catalog import QUERIES
+from shiftledger.plans.sql import sql_for
+from tests.awkward_tables import MORNING, write_tables
+from tests.support import as_on_a_cluster, assert_matches_sql, settings, shuffles, tuples
+
+LINES = 10_000
 
 
 @pytest.mark.parametrize("words", [2, sieves.WORDS])
@@ -15,3 +20,40 @@ def test_a_sieve_catches_every_wanted_value_and_loses_no_row(spark, monkeypatch,
     caught, missed = ([no for no, _ in tuples(own(rows))] for own in (sieve.caught, sieve.missed))
     assert {*range(30), *range(500, 530)} <= set(caught)
     assert missed and sorted(caught + missed) == list(range(1000))
+
+
+@pytest.fixture(scope="module")
+def plant_dir(tmp_path_factory):
+    """Made-up reports of which one was sent again and one loaded twice, and a history as long."""
+
+    def record(no, month):
+        day = f"{month}-{no // 400 + 1:02}"
+        return day, f"Eje {no % 7}", no, f"M-{no % 11}", f"Ana {str(no % 53) * 3}"
+
+    def line(no, received_at):
+        return no // 100, no % 100, "febrero", received_at, *map(str, record(no, "2026-02"))
+
+    days = [MORNING.replace(month=2, day=day) for day in (1, 20)]
+    lines = [line(no, days[2 * no // LINES]) for no in range(LINES)]
+    lines += lines[100:200] + [line(no, days[1]) for no in range(50)]
+    history = [(*record(no, "2025-11"), "Noviembre") for no in range(LINES)]
+    tables = {"report_a": lines, "master_history": history}
+    return write_tables(tmp_path_factory.mktemp("plant"), tables)
+
+
+@pytest.fixture
+def shuffles_per_line(spark, plant_dir):
+    """Checks a query against its SQL, and returns the rows that it shuffled for each line."""
+
+    def measure(name):
+        with as_on_a_cluster(spark), shuffles(spark) as moved:
+            # Many splits, as a table of any real size has.
+            with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+                assert_matches_sql(QUERIES[name](spark, plant_dir), plant_dir, sql_for(name))
+        return moved.rows / LINES
+
+    return measure
+
+
+def test_the_history_shuffles_a_report_sent_once_only_once(shuffles_per_line):
+    assert shuffles_per_line("report_line_history") < 1.5
