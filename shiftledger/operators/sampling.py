@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.operators.joins import join_on_values
+from shiftledger.operators.joins import KEY_ROWS, attach_figures
 from shiftledger.operators.ranking import with_position
 from shiftledger.schema import MASTER_COLUMNS, RECORD_COLUMNS
+from shiftledger.sources.workspace import stage
 
 _BUCKET_BITS = 10
 
@@ -18,7 +19,8 @@ def audit_sample(master: DataFrame, one_in: int = 50, seed: int = 0) -> DataFram
     only the records up to that bucket are sorted.
     """
     nulls = [F.col(column).isNull() for column in MASTER_COLUMNS]
-    tickets = master.withColumn("ticket", F.xxhash64(F.lit(seed), *MASTER_COLUMNS, *nulls))
+    records = stage(master.select(*MASTER_COLUMNS))
+    tickets = records.withColumn("ticket", F.xxhash64(F.lit(seed), *MASTER_COLUMNS, *nulls))
     tickets = tickets.withColumn("bucket", F.shiftright("ticket", 64 - _BUCKET_BITS))
 
     source = Window.partitionBy("origen")
@@ -31,7 +33,9 @@ def audit_sample(master: DataFrame, one_in: int = 50, seed: int = 0) -> DataFram
         .groupBy("origen", "source_rows")
         .agg(F.max("bucket").alias("last_bucket"))
     )
-    candidates = join_on_values(tickets, last_buckets, ["origen"]).where(
+    # Sources are few and large. Staged, their limits are broadcast, or else joined in lanes.
+    limits = stage(last_buckets.withColumn(KEY_ROWS, F.col("source_rows")))
+    candidates = attach_figures(tickets, limits, "origen").where(
         F.col("bucket") <= F.col("last_bucket")
     )
     return (

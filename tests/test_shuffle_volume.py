@@ -57,3 +57,9 @@ def shuffles_per_line(spark, plant_dir):
 
 def test_the_history_shuffles_a_report_sent_once_only_once(shuffles_per_line):
     assert shuffles_per_line("report_line_history") < 1.5
+
+
+def test_a_sample_never_gathers_the_records_of_a_source(spark, plant_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), shuffles(spark) as moved:
+        assert len(QUERIES["audit_sample"](spark, plant_dir).collect()) == LINES / 50
+    assert moved.rows < 1.5 * LINES
