@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.dates import work_day, work_month
 from shiftledger.functions.quantities import or_zero
 from shiftledger.operators.deliveries import in_deliveries, latest_deliveries
-from shiftledger.operators.joins import join_on_values, rows_not_in
+from shiftledger.operators.joins import join_on_values, rows_not_in, shared_values
 from shiftledger.operators.kpis import output_by, with_mean
 from shiftledger.schema import MASTER_COLUMNS, MASTER_SCHEMA, REPORT_KEY
 from shiftledger.sources.store import CompactedTable, KeyedTable, LoadTable
@@ -22,6 +22,8 @@ LINE_KEY = (*REPORT_KEY, "line_no")
 REPORTS_PER_RANGE = 4096
 REPORT_RANGES = 256
 
+_DAY_OF_SOURCE = ("fecha", "origen")
+
 
 def master_table(spark: SparkSession, path: str) -> CompactedTable:
     """The stored master, in parts by production month."""
@@ -33,12 +35,17 @@ def report_range() -> Column:
     return F.pmod(F.floor(F.col("report_id") / REPORTS_PER_RANGE), F.lit(REPORT_RANGES))
 
 
-def merge_records(master: LoadTable, records: DataFrame, load_no: int) -> None:
+def merge_records(
+    master: LoadTable, records: DataFrame, load_no: int, arranged: bool = False
+) -> None:
     """Insert those of the distinct `records` that the master lacks.
 
-    Only the months in which they were made are read, and no stored row is rewritten.
+    Only the months in which they were made are read, and no stored row is rewritten. A large load
+    should come `arranged` by date: then just the days that its sources have stored are shuffled.
     """
-    master.commit(load_no, rows_not_in(records, master.read(near=records), MASTER_COLUMNS))
+    coarse = _DAY_OF_SOURCE if arranged else ()
+    lacking = rows_not_in(records, master.read(near=records), MASTER_COLUMNS, coarse)
+    master.commit(load_no, lacking, arranged=arranged)
 
 
 def storage_figures(master: CompactedTable) -> DataFrame:
@@ -59,8 +66,11 @@ def storage_figures(master: CompactedTable) -> DataFrame:
 
 def merge_outcomes(master: LoadTable, records: DataFrame, load_no: int) -> DataFrame:
     """The master after a merge, each row "inserted" by it, "matched" by `records`, or "kept"."""
-    offered = records.withColumn("outcome", F.lit("matched"))
-    earlier = join_on_values(master.read(before=load_no), offered, MASTER_COLUMNS, "left")
+    stored = master.read(before=load_no)
+    shared = shared_values(records, stored, _DAY_OF_SOURCE)
+    offered = shared.caught(records).withColumn("outcome", F.lit("matched"))
+    compared = join_on_values(shared.caught(stored), offered, MASTER_COLUMNS, "left")
+    earlier = compared.unionByName(shared.missed(stored), allowMissingColumns=True)
     inserted = master.read_load(load_no).withColumn("outcome", F.lit("inserted"))
     return earlier.drop("load_no").fillna({"outcome": "kept"}).unionByName(inserted)
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.operators.sieves import Sieve
+
 KEY_ROWS = "key_rows"
 ROWS_PER_LANE = 1_000_000
 MAX_HOT_KEYS = 5_000
@@ -25,12 +27,27 @@ def join_on_values(
     return joined.drop(*(F.col(f"right.{key}") for key in keys))
 
 
-def rows_not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def shared_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Sieve:
+    """Catches the rows of either side whose values in `columns` occur on both."""
+    sides = (rows.select(*columns).distinct() for rows in (left, right))
+    return Sieve(join_on_values(*sides, columns), columns)
+
+
+def rows_not_in(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], coarse: Sequence[str] = ()
+) -> DataFrame:
     """The rows that match no stored row on `keys`.
 
     The stored side is first cut down to its matches. If Spark finds `rows` small enough to
     broadcast, a large stored table is then scanned but never shuffled.
+
+    `coarse` names some of the keys, which many rows share. Only rows whose values in those occur on
+    both sides are then shuffled, however large the sides are.
     """
+    if coarse:
+        shared = shared_values(rows, stored, coarse)
+        compared = rows_not_in(shared.caught(rows), shared.caught(stored), keys)
+        return shared.missed(rows).unionByName(compared)
     matches = join_on_values(stored.select(*keys), rows.select(*keys), keys, "left_semi")
     return join_on_values(rows, matches, keys, "left_anti")
 

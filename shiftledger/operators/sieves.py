@@ -16,13 +16,15 @@ class Sieve:
 
     It is a table of at most `WORDS` 64-bit words, so it can always be broadcast. It catches every
     wanted value, and the more others the fuller it is, so an exact step must follow. Rows with
-    equal values share their fate. The columns must have the same types wherever they are sifted.
+    equal values share their fate.
     """
 
     def __init__(self, wanted: DataFrame, columns: Sequence[str]) -> None:
-        code, one = F.xxhash64(*columns), F.lit(1).cast("long")
+        values = (F.col(field.name).try_cast(field.dataType) for field in wanted[[*columns]].schema)
+        code, one = F.xxhash64(*values), F.lit(1).cast("long")
         places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
-        self._bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, p) for p in places))
+        bits = (F.call_function("shiftleft", one, place) for place in places)
+        self._bits = reduce(Column.bitwiseOR, bits)
         self._word = F.pmod(code, F.lit(WORDS))
         words = wanted.groupBy(self._word.alias("_word"))
         self._words = F.broadcast(stage(words.agg(F.bit_or(self._bits).alias("_bits"))))

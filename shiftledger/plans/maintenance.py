@@ -13,7 +13,7 @@ from shiftledger.operators.conform import clean_records, count_copies
 from shiftledger.operators.deliveries import in_deliveries, latest_deliveries
 from shiftledger.operators.joins import rows_not_in
 from shiftledger.plans import inputs
-from shiftledger.schema import MASTER_COLUMNS
+from shiftledger.schema import BY_DATE, MASTER_COLUMNS
 from shiftledger.sources.tables import HISTORY
 from shiftledger.sources.workspace import new_folder, stage
 
@@ -24,9 +24,9 @@ COMPACTION_DAYS = (datetime.date(2026, 2, 1), datetime.date(2026, 4, 1))
 def merge_into_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current reports into the stored master of earlier months, storing no row twice."""
     master = incremental.master_table(spark, new_folder(spark, "master"))
-    master.commit(1, inputs.history(spark, data_dir))
-    records = stage(inputs.master(spark, data_dir))
-    incremental.merge_records(master, records, load_no=2)
+    master.commit(1, inputs.history(spark, data_dir, BY_DATE), arranged=True)
+    records = stage(inputs.master(spark, data_dir, BY_DATE))
+    incremental.merge_records(master, records, load_no=2, arranged=True)
     return incremental.merge_outcomes(master, records, load_no=2)
 
 

@@ -76,10 +76,13 @@ class LoadTable:
     def has(self, load_no: int) -> bool:
         return bool(self._marked(self._folder(load_no), f"{_COMMITTED}*"))
 
-    def commit(self, load_no: int, rows: DataFrame) -> None:
-        """Store `rows` as a load, unless that load is committed already."""
+    def commit(self, load_no: int, rows: DataFrame, *, arranged: bool = False) -> None:
+        """Store `rows` as a load, unless that load is committed already.
+
+        Rows that are `arranged` so that each task has few parts are written without a shuffle.
+        """
         if not self.has(load_no):
-            self._write(self._folder(load_no), rows.select(*self.schema.names), _COMMITTED)
+            self._write(self._folder(load_no), rows.select(self.schema.names), _COMMITTED, arranged)
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows with their `load_no`, optionally as they stood before some load.
@@ -123,9 +126,11 @@ class LoadTable:
         parts = rows.select(self.partition.cast("string")).distinct().collect()
         return "{" + ",".join(part for (part,) in parts) + "}"
 
-    def _write(self, folder: str, rows: DataFrame, marker: str) -> None:
+    def _write(self, folder: str, rows: DataFrame, marker: str, arranged: bool = False) -> None:
         if self.partition is None:
             _overwrite(rows, folder)
+        elif arranged:
+            _overwrite(rows.withColumn("part", self.partition), folder, "part")
         else:
             _overwrite(self._in_parts(rows), folder, "part")
         self._mark(folder, marker)

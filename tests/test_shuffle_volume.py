@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftledger.operators import sieves
+from shiftledger.operators.ranges import in_ranges
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.plans.sql import sql_for
 from tests.awkward_tables import MORNING, write_tables
@@ -63,3 +64,15 @@ def test_a_sample_never_gathers_the_records_of_a_source(spark, plant_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), shuffles(spark) as moved:
         assert len(QUERIES["audit_sample"](spark, plant_dir).collect()) == LINES / 50
     assert moved.rows < 1.5 * LINES
+
+
+def test_a_merge_shuffles_old_and_new_rows_once_each(shuffles_per_line):
+    assert shuffles_per_line("merge_into_master") < 2.5
+
+
+def test_a_flood_of_copies_collapses_before_it_is_dealt_into_ranges(spark):
+    rows = spark.range(200_000).select(F.when(F.col("id") < 1000, F.col("id")).alias("key"))
+    with shuffles(spark) as moved:
+        kept = tuples(in_ranges(rows, ["key"]).distinct())
+    assert len(kept) == 1001 and {key for (key,) in kept} == {None, *range(1000)}
+    assert moved.rows < 2000
