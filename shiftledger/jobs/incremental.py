@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import work_day, work_month
 from shiftledger.functions.quantities import or_zero
-from shiftledger.operators.deliveries import in_deliveries, latest_deliveries
+from shiftledger.operators.deliveries import in_deliveries, latest_deliveries, resent_reports
 from shiftledger.operators.joins import join_on_values, rows_not_in, shared_values
 from shiftledger.operators.kpis import output_by, with_mean
 from shiftledger.schema import MASTER_COLUMNS, MASTER_SCHEMA, REPORT_KEY
@@ -78,7 +78,7 @@ def merge_outcomes(master: LoadTable, records: DataFrame, load_no: int) -> DataF
 def current_lines_table(spark: SparkSession, path: str) -> KeyedTable:
     envelope = "layout string, report_id bigint, line_no int, received_at timestamp_ntz"
     schema = f"{envelope}, {MASTER_SCHEMA}"
-    return KeyedTable(spark, path, schema, LINE_KEY, partition=report_range())
+    return KeyedTable(spark, path, schema, LINE_KEY, partition=report_range(), family=REPORT_KEY)
 
 
 def upsert_deliveries(table: KeyedTable, records: DataFrame, load_no: int) -> None:
@@ -87,13 +87,16 @@ def upsert_deliveries(table: KeyedTable, records: DataFrame, load_no: int) -> No
     A newer delivery replaces the stored lines and removes those that it no longer has. An older
     one is ignored, and further lines of the stored delivery are added to it.
     """
-    arrived = stage(records.select(*table.schema.names).distinct())
+    arrived = stage(records.select(*table.schema.names))
     stored = stage(table.read(among=arrived.select(*REPORT_KEY).distinct()))
-    latest = stage(latest_deliveries(arrived.unionByName(stored)))
+    resent = resent_reports(arrived, stored)
+    rivals = stage(resent.caught(arrived))
+    latest = stage(latest_deliveries(rivals.unionByName(stored)))
 
-    current = in_deliveries(arrived, latest)
+    current = in_deliveries(rivals, latest)
     outdated = join_on_values(stored, latest, latest.columns, "left_anti")
-    table.commit(load_no, current, removed=outdated.join(current, list(LINE_KEY), "left_anti"))
+    removed = stage(outdated.join(current, list(LINE_KEY), "left_anti"))
+    table.commit(load_no, current.unionByName(resent.missed(arrived)), removed)
 
 
 def worker_kpi_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -76,3 +76,7 @@ def test_a_flood_of_copies_collapses_before_it_is_dealt_into_ranges(spark):
         kept = tuples(in_ranges(rows, ["key"]).distinct())
     assert len(kept) == 1001 and {key for (key,) in kept} == {None, *range(1000)}
     assert moved.rows < 2000
+
+
+def test_an_upsert_shuffles_a_report_sent_once_only_once(shuffles_per_line):
+    assert shuffles_per_line("upsert_resent_reports") < 1.5
