@@ -4,46 +4,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.jobs.incremental import report_range
-from shiftledger.operators.joins import join_on_values
-from shiftledger.schema import DELIVERY_KEY, REPORT_KEY
+from shiftledger.operators.deliveries import resent_reports
+from shiftledger.operators.joins import join_on_values, rows_not_in
+from shiftledger.operators.ranges import in_ranges
+from shiftledger.schema import BY_LINE, DELIVERY_KEY, REPORT_KEY
 from shiftledger.sources.store import CompactedTable, KeyedTable
-from shiftledger.streaming.counting import accumulated, first_copies
-from shiftledger.streaming.job import StreamingJob, store_batch
+from shiftledger.sources.workspace import stage
+from shiftledger.streaming.counting import accumulated
+from shiftledger.streaming.job import StreamingJob
 
 _PAIR = ["origen", "maquina"]
 _TOTALS_SCHEMA = "origen string, maquina string, total_piezas bigint, registros bigint"
-_DELIVERY_SCHEMA = "layout string, report_id bigint, received_at timestamp_ntz"
+_LINE_SCHEMA = (
+    "layout string, report_id bigint, received_at timestamp_ntz, line_no int, "
+    "origen string, maquina string, cantidad bigint"
+)
 
 
 def corrected_totals(records: DataFrame, folder: str) -> StreamingJob:
     """Pieces and lines per source and machine, over the latest delivery of each report.
 
-    Each batch stores what its new lines contribute, summed per delivery. For the reports that it
-    touches, the totals then lose what was current before it and gain what is current after it.
+    Each batch stores the lines that no earlier one brought, so the stream itself keeps no state.
+    For the reports that it touches, the totals then lose what was current before it and gain what
+    is current after it.
     """
     spark = records.sparkSession
     totals = KeyedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, _PAIR)
-    contributions = CompactedTable(
-        spark, f"{folder}/contributions", f"{_DELIVERY_SCHEMA}, {_TOTALS_SCHEMA}", report_range()
-    )
+    contributions = CompactedTable(spark, f"{folder}/contributions", _LINE_SCHEMA, report_range())
+    line = contributions.schema.names
 
-    def apply_batch(new_lines: DataFrame, batch_no: int) -> None:
-        added = new_lines.groupBy(*DELIVERY_KEY, *_PAIR).agg(
-            F.sum("cantidad").alias("total_piezas"), F.count("*").alias("registros")
-        )
-        store_batch(contributions, added, batch_no)
-        reports = contributions.read_load(batch_no).select(*REPORT_KEY).distinct()
-        touched = contributions.read(near=reports).join(reports, list(REPORT_KEY), "left_semi")
+    def apply_batch(lines: DataFrame, batch_no: int) -> None:
+        arrived = stage(lines)
+        unseen = rows_not_in(arrived, contributions.read(near=arrived), line, coarse=DELIVERY_KEY)
+        contributions.commit(batch_no, in_ranges(unseen, BY_LINE).distinct(), arranged=True)
+        added = contributions.read_load(batch_no)
+        changes = _net_changes(added, contributions.read(near=added), batch_no)
 
-        updated = accumulated(totals, _net_changes(touched, batch_no), batch_no)
+        updated = accumulated(totals, changes, batch_no)
         is_gone = F.col("registros") == 0
         totals.commit(batch_no, updated.where(~is_gone), removed=updated.where(is_gone))
 
-    changes = first_copies(records, [*DELIVERY_KEY, "line_no", *_PAIR, "cantidad"])
-    return StreamingJob(changes, apply_batch, totals.read, folder, [totals, contributions])
+    tables = [totals, contributions]
+    return StreamingJob(records.select(*line), apply_batch, totals.read, folder, tables)
+
 
+def _net_changes(added: DataFrame, contributions: DataFrame, batch_no: int) -> DataFrame:
+    """The lines of a report sent once simply count; only the others are held against its past."""
+    resent = resent_reports(contributions)
+    reports = resent.caught(added).select(*REPORT_KEY).distinct()
+    touched = resent.caught(contributions).join(reports, list(REPORT_KEY), "left_semi")
+    plain, sign = resent.missed(added).withColumn("sign", F.lit(1)), F.col("sign")
+    return (
+        plain.unionByName(_signed(touched, batch_no).select(plain.columns))
+        .where(F.col("maquina").isNotNull() & (sign != 0))
+        .groupBy(*_PAIR)
+        .agg(F.sum(sign * F.col("cantidad")).alias("total_piezas"), F.sum(sign).alias("registros"))
+    )
 
-def _net_changes(contributions: DataFrame, batch_no: int) -> DataFrame:
+
+def _signed(contributions: DataFrame, batch_no: int) -> DataFrame:
+    """Add a `sign`: 1 for a line that the batch made current, -1 for one that it superseded."""
     received_at, was_known = F.col("received_at"), F.col("load_no") < batch_no
     latest = contributions.groupBy(*REPORT_KEY).agg(
         F.max(received_at).alias("latest_now"),
@@ -52,9 +72,4 @@ def _net_changes(contributions: DataFrame, batch_no: int) -> DataFrame:
     is_current = received_at == F.col("latest_now")
     was_current = was_known & (received_at == F.col("latest_before"))
     sign = is_current.cast("int") - was_current.cast("int")
-    return (
-        join_on_values(contributions, latest, REPORT_KEY)
-        .where(F.col("maquina").isNotNull() & (sign != 0))
-        .groupBy(*_PAIR)
-        .agg(*(F.sum(sign * F.col(name)).alias(name) for name in ("total_piezas", "registros")))
-    )
+    return join_on_values(contributions, latest, REPORT_KEY).withColumn("sign", sign)

@@ -164,6 +164,13 @@ def test_a_resent_report_takes_back_its_earlier_delivery(deliver, deliver_and_cr
     assert_same_rows(totals, [("Febrero", "M-2", 20, 2)])
 
 
+def test_corrected_totals_know_a_line_again_without_a_state_store(deliver, tmp_path):
+    job = corrections.corrected_totals
+    deliver(job, [line(), line(line_no=2)])
+    assert_same_rows(deliver(job, [line(line_no=2), line(line_no=3)]), [("Febrero", "M-1", 30, 3)])
+    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
 def test_a_late_arrival_unites_two_runs(deliver, deliver_and_crash):
     runs = deliver(monitoring.reporting_runs, [line(), line(hours=96)])
     assert_same_rows(runs, [("M-1", after(0), after(0), 1), ("M-1", after(96), after(96), 1)])
