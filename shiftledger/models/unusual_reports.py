@@ -77,16 +77,28 @@ def rank_deliveries(deliveries: DataFrame, norms: DataFrame, limit: float = 4.0)
 
 def _unknown_names(lines: DataFrame) -> DataFrame:
     """How many lines' worth of a delivery's names occur in no other delivery."""
+
+    def is_constant(column: str) -> Column:
+        is_full = F.count(column) == F.count("*")
+        return (F.count(column) == 0) | (is_full & (F.min(column) == F.max(column)))
+
+    # A name leaves each task as one row of fixed width, however many deliveries use it.
     uses = (
         lines.unpivot(list(DELIVERY_KEY), list(_NAMES), "field", "name")
-        .groupBy("field", "name", *DELIVERY_KEY)
-        .count()
+        .groupBy("field", "name", "layout")
+        .agg(
+            F.min("report_id").alias("report_id"),
+            F.min("received_at").alias("received_at"),
+            F.count("*").alias("count"),
+            (is_constant("report_id") & is_constant("received_at")).alias("alone"),
+        )
     )
     names = uses.groupBy("field", "name").agg(
-        F.count("*").alias("deliveries"), F.min(F.struct(*DELIVERY_KEY, "count")).alias("use")
+        (F.every("alone") & (F.count("*") == 1)).alias("alone"),
+        F.min(F.struct(*DELIVERY_KEY, "count")).alias("use"),
     )
     return (
-        names.where(F.col("deliveries") == 1)
+        names.where("alone")
         .select("use.*")
         .groupBy(*DELIVERY_KEY)
         .agg((F.sum("count") / len(_NAMES)).alias("unknown_names"))

@@ -10,7 +10,9 @@ from shiftledger.models.forecast import backtest_forecast
 from shiftledger.models.imputation import impute_quantities
 from shiftledger.models.reject_risk import predict_reject_risk
 from shiftledger.operators import sampling, sketches
+from shiftledger.operators.ranges import in_ranges
 from shiftledger.plans import inputs
+from shiftledger.schema import BY_LINE
 from shiftledger.sources.store import replace_table
 from shiftledger.sources.tables import HISTORY
 from shiftledger.sources.workspace import checkpoint, new_folder
@@ -78,7 +80,7 @@ def cluster_machine_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_unusual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All deliveries ranked by how far they are from normal for their layout, with the reason."""
-    lines = inputs.cells(spark, data_dir).drop("source_label").distinct()
+    lines = in_ranges(inputs.cells(spark, data_dir).drop("source_label"), BY_LINE).distinct()
     deliveries = checkpoint(unusual_reports.describe_deliveries(lines))
     norms = replace_table(
         unusual_reports.learn_norms(deliveries), new_folder(spark, "unusual"), "norms"

@@ -80,3 +80,9 @@ def test_a_flood_of_copies_collapses_before_it_is_dealt_into_ranges(spark):
 
 def test_an_upsert_shuffles_a_report_sent_once_only_once(shuffles_per_line):
     assert shuffles_per_line("upsert_resent_reports") < 1.5
+
+
+def test_names_are_not_shuffled_once_for_every_delivery(spark, plant_dir):
+    with as_on_a_cluster(spark), shuffles(spark) as moved:
+        assert len(QUERIES["flag_unusual_reports"](spark, plant_dir).collect()) == 101
+    assert moved.rows < 1.3 * LINES
