@@ -12,6 +12,7 @@ from shiftledger.jobs.file_ledger import FileLoader
 from shiftledger.operators.conform import clean_records, count_copies
 from shiftledger.operators.deliveries import in_deliveries, latest_deliveries
 from shiftledger.operators.joins import rows_not_in
+from shiftledger.operators.ranges import in_ranges
 from shiftledger.plans import inputs
 from shiftledger.schema import BY_DATE, MASTER_COLUMNS
 from shiftledger.sources.tables import HISTORY
@@ -110,7 +111,8 @@ def compact_daily_loads(
     """Store the master by day of arrival, merge the days before each cut-off, and describe it."""
     master = incremental.master_table(spark, new_folder(spark, "daily-master"))
     first_day = F.unix_date(F.min("received_at").cast("date")).alias("load_no")
-    master.create(count_copies(inputs.records(spark, data_dir), first_day))
+    arrivals = stage(inputs.records(spark, data_dir).select(*MASTER_COLUMNS, "received_at"))
+    master.create(count_copies(in_ranges(arrivals, BY_DATE), first_day), arranged=True)
     for day in cut_offs:
         master.compact(before=(day - datetime.date(1970, 1, 1)).days)
     return incremental.storage_figures(master)

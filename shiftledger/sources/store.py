@@ -23,6 +23,7 @@ from shiftledger.sources import filesystem
 from shiftledger.sources.workspace import PARQUET_CODEC
 
 LOADS_BEFORE_MERGE = 50
+SMALL_FILE_BYTES = 1 << 20
 
 _COMMITTED = "_COMMITTED"
 _COMMITTED_IN_FULL = "_COMMITTED_IN_FULL"
@@ -186,9 +187,10 @@ class CompactedTable(LoadTable):
     def has(self, load_no: int) -> bool:
         return any(load_no <= last for last in self._compactions()) or super().has(load_no)
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Start a new table with many loads at once, which the rows name in `load_no`."""
-        parts = self._in_parts(rows.select(*self.schema.names, "load_no"), "load_no")
+        rows = rows.select(*self.schema.names, "load_no", self.partition.alias("part"))
+        parts = rows if arranged else self._in_parts(rows, "load_no")
         parts.write.partitionBy("load_no", "part").parquet(self.path, compression=PARQUET_CODEC)
         for folder in filesystem.glob(self.spark, self._folder("*")):
             self._mark(self._folder(folder.rpartition("=")[2]), _COMMITTED)
@@ -207,11 +209,18 @@ class CompactedTable(LoadTable):
         return self._scan(self.loads())
 
     def compact(self, before: int) -> None:
-        """Merge the loads before a load number into the segments."""
+        """Merge the loads before a load number into the segments.
+
+        Only the rows of small files are shuffled together; tasks join larger files end to end.
+        """
         if loads := self._loads_before(before):
             rows = self._scan(loads)
-            merged = rows.unionByName(self.read_segments(self._parts_of(rows)))
-            self._write(self._compaction(loads[-1]), merged, _COMMITTED)
+            segments = self.read_segments(self._parts_of(rows))
+            is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+            small = rows.where(is_small).unionByName(segments.where(is_small))
+            large = rows.where(~is_small).unionByName(segments.where(~is_small))
+            merged = self._in_parts(small).drop("part").unionByName(large)
+            self._write(self._compaction(loads[-1]), merged, _COMMITTED, arranged=True)
         super().tidy()
 
     def tidy(self) -> None:

@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shiftledger.jobs.incremental import master_table
 from shiftledger.operators import sieves
 from shiftledger.operators.ranges import in_ranges
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.plans.sql import sql_for
+from shiftledger.sources import store
+from shiftledger.sources.tables import HISTORY
 from tests.awkward_tables import MORNING, write_tables
 from tests.support import as_on_a_cluster, assert_matches_sql, settings, shuffles, tuples
 
@@ -86,3 +89,14 @@ def test_names_are_not_shuffled_once_for_every_delivery(spark, plant_dir):
     with as_on_a_cluster(spark), shuffles(spark) as moved:
         assert len(QUERIES["flag_unusual_reports"](spark, plant_dir).collect()) == 101
     assert moved.rows < 1.3 * LINES
+
+
+def test_a_compaction_shuffles_only_small_files(spark, plant_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "SMALL_FILE_BYTES", 5000)
+    master, rows = master_table(spark, str(tmp_path)), HISTORY.read(spark, plant_dir)
+    master.commit(1, rows.where("cantidad >= 10"))
+    master.commit(2, rows.where("cantidad < 10"))
+    with shuffles(spark) as moved:
+        master.compact(before=3)
+    assert sorted(tuples(master.read_segments().drop("load_no"))) == sorted(tuples(rows))
+    assert master.loads() == [] and moved.rows < 100
