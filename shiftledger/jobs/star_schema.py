@@ -6,7 +6,7 @@ tables are written and checked, so a reader sees either the old set or the new o
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.quantities import or_zero
@@ -14,12 +14,16 @@ from shiftledger.operators.joins import join_on_values
 from shiftledger.operators.ranking import with_position
 from shiftledger.operators.spellings import machine_spellings, resolve_products, resolve_workers
 from shiftledger.operators.trends import with_work_day
+from shiftledger.schema import BY_WORKER
 from shiftledger.session import side_by_side
 from shiftledger.sources.store import LoadTable
-from shiftledger.sources.workspace import stage
+from shiftledger.sources.workspace import PARQUET_CODEC, stage
 
 DIMENSIONS = ("work_day", "producto", "maquina", "operador", "origen")
+BROADCAST_BYTES = 64 << 20
 
+# From the smallest to the largest. Rows travel to the workers' table with keys for all else.
+_BY_SIZE = ("origen", "work_day", "producto", "maquina", "operador")
 _SPELLINGS = {
     "producto": resolve_products,
     "maquina": machine_spellings,
@@ -33,22 +37,22 @@ def publish_star_schema(master: DataFrame, output_dir: str) -> None:
     A dimension's null member stands for unknown. Raises `ValueError`, and publishes nothing, if the
     written tables do not add up to the master.
     """
-    spark, master = master.sparkSession, stage(with_work_day(master))
+    spark = master.sparkSession
+    ordered = with_work_day(master).sortWithinPartitions(*BY_WORKER)
+    master = stage(ordered.select(*DIMENSIONS, "cantidad"))
     edition = f"edition-{uuid.uuid4().hex}"
     folder = f"{output_dir}/{edition}"
 
     keys = side_by_side(spark, lambda name: _write_dimension(master, name, folder), DIMENSIONS)
     keyed = master
-    for name in DIMENSIONS:
-        keyed = join_on_values(keyed, keys[name].select(name, f"{name}_key"), [name])
+    for name in _BY_SIZE:
+        keyed = join_on_values(keyed, _lookup(keys[name], name), [name])
     figures = F.count("*").alias("registros"), or_zero(F.sum("cantidad")).alias("total_piezas")
-    _write(keyed.groupBy(*(f"{name}_key" for name in DIMENSIONS)).agg(*figures), f"{folder}/facts")
+    facts = keyed.groupBy(*(f"{name}_key" for name in DIMENSIONS)).agg(*figures)
+    facts = facts.sortWithinPartitions(*(f"{name}_key" for name in reversed(_BY_SIZE)))
+    facts, expected = _write(facts, f"{folder}/facts"), master.agg(*figures).first()
+    side_by_side(spark, lambda name: _check_keys(facts, name, folder, expected), DIMENSIONS)
 
-    # A key without a member would lose records here, and a key with two would double them.
-    sums = (or_zero(F.sum(name)) for name in ("registros", "total_piezas"))
-    written, expected = _named_facts(spark, folder).agg(*sums).first(), master.agg(*figures).first()
-    if written != expected:
-        raise ValueError(f"{folder} adds up to {tuple(written)}, not to {tuple(expected)}")
     editions = _editions(spark, output_dir)
     editions.commit(editions.next_load(), spark.range(1).select(F.lit(edition).alias("edition")))
 
@@ -77,15 +81,32 @@ def _write_dimension(master: DataFrame, name: str, folder: str) -> DataFrame:
     return _write(join_on_values(united, members, ["preferred"]), f"{folder}/spellings_{name}")
 
 
+def _check_keys(facts: DataFrame, name: str, folder: str, expected: Row) -> None:
+    """A key without a member would lose records here, and a key with two would double them."""
+    sums = [or_zero(F.sum(own)).alias(own) for own in ("registros", "total_piezas")]
+    members, key = facts.sparkSession.read.parquet(f"{folder}/dim_{name}"), f"{name}_key"
+    written = facts.groupBy(key).agg(*sums).join(members, key).agg(*sums).first()
+    if written != expected:
+        raise ValueError(f"{folder} adds up to {tuple(written)}, not to {tuple(expected)}")
+
+
+def _lookup(table: DataFrame, name: str) -> DataFrame:
+    """A written table's values and keys, to be broadcast if they measure few enough bytes."""
+    pairs = table.select(name, f"{name}_key")
+    row_bytes = F.zeroifnull(F.octet_length(F.col(name).cast("string"))) + 32
+    (size,) = pairs.agg(or_zero(F.sum(row_bytes))).first()
+    return F.broadcast(pairs) if size <= BROADCAST_BYTES else pairs
+
+
 def _named_facts(spark: SparkSession, folder: str) -> DataFrame:
     facts = spark.read.parquet(f"{folder}/facts")
-    for name in DIMENSIONS:
-        facts = facts.join(spark.read.parquet(f"{folder}/dim_{name}"), f"{name}_key")
+    for name in reversed(_BY_SIZE):
+        facts = facts.join(_lookup(spark.read.parquet(f"{folder}/dim_{name}"), name), f"{name}_key")
     return facts.select(*DIMENSIONS, "registros", "total_piezas")
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -14,7 +14,7 @@ from shiftledger.operators.deliveries import in_deliveries, latest_deliveries
 from shiftledger.operators.joins import rows_not_in
 from shiftledger.operators.ranges import in_ranges
 from shiftledger.plans import inputs
-from shiftledger.schema import BY_DATE, MASTER_COLUMNS
+from shiftledger.schema import BY_DATE, BY_WORKER, MASTER_COLUMNS
 from shiftledger.sources.tables import HISTORY
 from shiftledger.sources.workspace import new_folder, stage
 
@@ -89,7 +89,8 @@ def publish_monthly_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish old and new master rows as facts and dimensions, and return the facts by name."""
     output_dir = new_folder(spark, "star")
-    star_schema.publish_star_schema(inputs.old_and_new_master(spark, data_dir), output_dir)
+    master = inputs.old_and_new_master(spark, data_dir, BY_WORKER)
+    star_schema.publish_star_schema(master, output_dir)
     return star_schema.read_facts(spark, output_dir)
 
 

@@ -100,3 +100,7 @@ def test_a_compaction_shuffles_only_small_files(spark, plant_dir, tmp_path, monk
         master.compact(before=3)
     assert sorted(tuples(master.read_segments().drop("load_no"))) == sorted(tuples(rows))
     assert master.loads() == [] and moved.rows < 100
+
+
+def test_facts_are_not_shuffled_for_every_dimension(shuffles_per_line):
+    assert shuffles_per_line("publish_star_schema") < 6
