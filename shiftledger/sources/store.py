@@ -9,7 +9,7 @@ no longer read, and `superseded` lists them for whoever looks after the storage.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -356,6 +356,31 @@ class KeyedTable(LoadTable):
         )
 
 
+class CombiningTable(KeyedTable):
+    """A `KeyedTable` whose upserts combine a key's figures with the stored ones; no key is removed.
+
+    `combine` has an associative aggregate, such as `min`, for each column outside the key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        **combine: Callable[[str], Column],
+    ) -> None:
+        super().__init__(spark, path, schema, key)
+        self._figures = [aggregate(name).alias(name) for name, aggregate in combine.items()]
+
+    def commit(self, load_no: int, rows: DataFrame) -> None:
+        """Upsert `rows`, in which keys may repeat, unless the load is committed already."""
+        super().commit(load_no, rows.groupBy(*self.key).agg(*self._figures))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*self.key, "removed").agg(*self._figures)
+
+
 def _overwrite(rows: DataFrame, folder: str, *partition_by: str) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(folder, compression=PARQUET_CODEC)

@@ -1,6 +1,7 @@
 """Streaming jobs that maintain the master."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from shiftledger.layouts import LAYOUTS, Layout
 from shiftledger.operators.conform import clean_records, deduplicate, tag_origin
 from shiftledger.schema import MASTER_COLUMNS
 from shiftledger.sources.report_files import OK, inspect_registered, scan_staged_records
-from shiftledger.sources.store import CompactedTable
+from shiftledger.sources.store import CombiningTable, CompactedTable
 from shiftledger.sources.workspace import stage
-from shiftledger.streaming.job import StreamingJob, upsert_job
+from shiftledger.streaming.job import StreamingJob, store_batch
 
 
 def ingest_files(
@@ -42,9 +43,12 @@ def rejected_files(register: DataFrame, folder: str) -> CompactedTable:
 
 
 def maintain_master(records: DataFrame, folder: str) -> StreamingJob:
-    """Keep each cleaned record once, with the times of its first and last arrival."""
-    arrivals = records.groupBy(*MASTER_COLUMNS).agg(
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    return upsert_job(arrivals, list(MASTER_COLUMNS), folder, "master")
+    """Keep each cleaned record once, with the times of its first and last arrival.
+
+    The stored master is the job's only memory; no second copy of it is kept as streaming state.
+    """
+    times = {"first_received_at": F.min, "last_received_at": F.max}
+    arrivals = records.select(*MASTER_COLUMNS, *map(F.col("received_at").alias, times))
+    path = f"{folder}/master"
+    table = CombiningTable(records.sparkSession, path, arrivals.schema, MASTER_COLUMNS, **times)
+    return StreamingJob(arrivals, partial(store_batch, table), table.read, folder, [table])

@@ -95,6 +95,14 @@ def test_the_master_keeps_first_and_last_arrivals_across_a_crash(deliver, delive
     )
 
 
+def test_the_master_combines_arrivals_without_a_state_store(deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "LOADS_BEFORE_MERGE", 2)
+    for hours in (5, 1, 9, 4):
+        stored = deliver(master.maintain_master, [line(hours=hours), line(hours=3)])
+    assert_same_rows(stored, [(*line()[4:], after(1), after(9))])
+    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
 def test_feed_quality_counts_a_replayed_batch_once(deliver, deliver_and_crash):
     deliver_and_crash(monitoring.feed_quality, [line(), line(fecha="ayer")])
     periods = deliver(monitoring.feed_quality, [line(cantidad=None, maquina=None)])
