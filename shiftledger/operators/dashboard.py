@@ -1,9 +1,8 @@
 """Cross-tabulations of the master for dashboards."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,27 +10,50 @@ from pyspark.sql import functions as F
 from shiftledger.functions.quantities import percent
 from shiftledger.operators.kpis import output_by, with_mean
 from shiftledger.schema import FIRST_QUARTER
+from shiftledger.sources.workspace import stage
 
 CUBE_DIMENSIONS = ("origen", "maquina", "producto")
 
+_WORKER = "_worker"
+
 
 def output_cube(master: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """Output and distinct workers for every subset of the dimensions.
 
     Null always means "all": a record without a value is left out of the subsets that need it.
     """
-    is_known = [(F.grouping(name) == 1) | F.col(name).isNotNull() for name in dimensions]
-    cells = master.cube(*dimensions).agg(
-        F.sum("cantidad").alias("total_piezas"),
-        F.count("*").alias("registros"),
-        F.count_distinct("operador").alias("operadores"),
-        reduce(and_, is_known).alias("known"),
-    )
-    return with_mean(cells.where("known")).select(
+    figures = {"total_piezas": F.col("cantidad"), "registros": F.lit(1)}
+    by_worker, subsets = master.withColumns({_WORKER: F.col("operador"), **figures}), []
+    for depth in range(len(dimensions), -1, -1):
+        by_worker = stage(by_worker.groupBy(*dimensions[:depth], _WORKER).agg(*_sums()))
+        subsets.append(_subsets_with_last(by_worker, dimensions[:depth]))
+    cells = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), subsets)
+    return with_mean(cells.where(F.col("registros") > 0)).select(
         *dimensions, "total_piezas", "registros", "promedio", "operadores"
     )
 
 
+def _subsets_with_last(by_worker: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The cells of all subsets of `dimensions` that hold the last one.
+
+    A worker's rows with one value of that dimension meet in a task. It can tell alone in which
+    cells the worker counts, so no row is shuffled once for every subset.
+    """
+    optional, last = dimensions[:-1], dimensions[-1:]
+    rows = by_worker.repartition(*last, _WORKER) if optional else by_worker
+    for name in last:
+        rows = rows.where(F.col(name).isNotNull())
+    for name in optional:
+        rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
+    if optional:
+        rows = rows.groupBy(*dimensions, _WORKER).agg(*_sums())
+    return rows.groupBy(*dimensions).agg(*_sums(), F.count(_WORKER).alias("operadores"))
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("total_piezas", "registros")]
+
+
 def machine_output_by_source(master: DataFrame, labels: Sequence[str] = FIRST_QUARTER) -> DataFrame:
     """Each machine's output with a column per listed source, and the change between neighbours."""
     origen = F.col("origen")

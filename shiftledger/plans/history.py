@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.operators import dashboard, kpis, record_quality, spellings, staffing, trends
 from shiftledger.plans import inputs
+from shiftledger.schema import BY_WORKER
 from shiftledger.sources.tables import HISTORY
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output for every combination of source, machine and product, with all subtotals."""
-    return dashboard.output_cube(inputs.history(spark, data_dir))
+    return dashboard.output_cube(inputs.history(spark, data_dir, BY_WORKER))
 
 
 def top_workers_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from shiftledger.jobs.incremental import master_table
 from shiftledger.operators import sieves
+from shiftledger.operators.dashboard import output_cube
 from shiftledger.operators.ranges import in_ranges
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.plans.sql import sql_for
 from shiftledger.sources import store
 from shiftledger.sources.tables import HISTORY
+from shiftledger.sources.workspace import stage
 from tests.awkward_tables import MORNING, write_tables
 from tests.support import as_on_a_cluster, assert_matches_sql, settings, shuffles, tuples
 
@@ -104,3 +106,10 @@ def test_a_compaction_shuffles_only_small_files(spark, plant_dir, tmp_path, monk
 
 def test_facts_are_not_shuffled_for_every_dimension(shuffles_per_line):
     assert shuffles_per_line("publish_star_schema") < 6
+
+
+def test_the_cube_shuffles_no_record_once_for_every_subset(spark, plant_dir):
+    scattered = stage(HISTORY.read(spark, plant_dir).repartition(40))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), shuffles(spark) as moved:
+        assert_matches_sql(output_cube(scattered), plant_dir, sql_for("dashboard_cube"))
+    assert moved.rows < 2 * LINES
