@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.operators import kpis, ordering
 from shiftledger.plans import inputs
+from shiftledger.schema import BY_DATE
 from shiftledger.sources.master_csv import read_csv_records, read_master_csv, write_master_csv
 from shiftledger.sources.store import replace_table
 from shiftledger.sources.workspace import new_folder
@@ -62,5 +63,5 @@ def summary_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export(spark: SparkSession, data_dir: str) -> str:
     output_dir = new_folder(spark, "export")
-    write_master_csv(inputs.master(spark, data_dir), output_dir)
+    write_master_csv(inputs.master(spark, data_dir, BY_DATE), output_dir)
     return output_dir

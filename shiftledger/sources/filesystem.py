@@ -28,6 +28,14 @@ def create(spark: SparkSession, file: str, content: bytes) -> None:
         stream.write(content)
 
 
+def fill_if_empty(spark: SparkSession, file: str, content: bytes) -> None:
+    """Give a file of zero bytes a small content, and leave any other as it is."""
+    file_system, path = _resolve(spark, file)
+    if file_system.getFileStatus(path).getLen() == 0:
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(content)
+
+
 def rename(spark: SparkSession, file: str, new_file: str) -> None:
     file_system, path = _resolve(spark, file)
     if not file_system.rename(path, _resolve(spark, new_file)[1]):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.csv_text import BYTE_ORDER_MARK, CsvDialect, quote, skip_preamble
 from shiftledger.functions.partitions import row_in_partition
-from shiftledger.schema import MASTER_COLUMNS
+from shiftledger.schema import BY_DATE, MASTER_COLUMNS
 from shiftledger.session import side_by_side
 from shiftledger.sources import filesystem
 from shiftledger.sources.store import claim_folder
@@ -27,21 +27,13 @@ def write_master_csv(
 
     Every file ends in `.csv` and is UTF-8 with a byte-order mark, a header and CRLF line ends. The
     lines are composed here and written as text, because Spark's CSV writer also quotes a leading
-    "#" and rewrites line ends inside values.
+    "#" and rewrites line ends inside values. A master in ranges `BY_DATE` is not shuffled again.
     """
     spark = master.sparkSession
-    records = master.select(*MASTER_COLUMNS, F.lit(True).alias("is_record"))
-    # This row sorts first and holds no record, so that even an empty master gets its header.
-    opening = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("fecha"), F.lit(False).alias("is_record")
-    )
-
     # Ordering by every column lets the records of one busy day span several tasks.
-    order = [F.asc_nulls_last(name) for name in ("fecha", "is_record", *MASTER_COLUMNS[1:])]
-    ordered = opening.unionByName(records, allowMissingColumns=True).orderBy(*order)
+    ordered = master.select(*MASTER_COLUMNS).orderBy(*map(F.asc_nulls_last, BY_DATE))
 
-    cells = [quote(F.col(column).cast("string")) for column in MASTER_COLUMNS]
-    line = F.when(F.col("is_record"), F.concat_ws(",", *cells))
+    line = F.concat_ws(",", *(quote(F.col(column).cast("string")) for column in MASTER_COLUMNS))
     header = F.when(row_in_partition() % records_per_file == 0, BYTE_ORDER_MARK + HEADER)
     folder = claim_folder(spark, output_dir, FOLDER_NAME)
     (
@@ -55,7 +47,10 @@ def write_master_csv(
         task, count = re.search(r"part-(\d+)-[^/]*c(\d+)\.txt$", file).groups()
         filesystem.rename(spark, file, f"{folder}/part-{int(task):07}-{int(count):04}.csv")
 
-    side_by_side(spark, name_as_csv, filesystem.glob(spark, f"{folder}/part-*.txt"))
+    # Spark's first task writes a file even without records, and that needs its header too.
+    files = filesystem.glob(spark, f"{folder}/part-*.txt")
+    filesystem.fill_if_empty(spark, min(files), (BYTE_ORDER_MARK + HEADER + LINE_END).encode())
+    side_by_side(spark, name_as_csv, files)
 
 
 def read_csv_records(spark: SparkSession, output_dir: str) -> DataFrame:

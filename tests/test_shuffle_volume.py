@@ -113,3 +113,7 @@ def test_the_cube_shuffles_no_record_once_for_every_subset(spark, plant_dir):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), shuffles(spark) as moved:
         assert_matches_sql(output_cube(scattered), plant_dir, sql_for("dashboard_cube"))
     assert moved.rows < 2 * LINES
+
+
+def test_an_export_is_deduplicated_and_ordered_by_one_shuffle(shuffles_per_line):
+    assert shuffles_per_line("export_master_csv") < 1.5
