@@ -117,3 +117,7 @@ def test_the_cube_shuffles_no_record_once_for_every_subset(spark, plant_dir):
 
 def test_an_export_is_deduplicated_and_ordered_by_one_shuffle(shuffles_per_line):
     assert shuffles_per_line("export_master_csv") < 1.5
+
+
+def test_a_round_trip_through_csv_takes_one_shuffle(shuffles_per_line):
+    assert shuffles_per_line("sink_csv") < 1.5
