@@ -13,11 +13,15 @@ BY_MONTH = "master_by_month"
 BY_SOURCE = "master_by_source"
 
 
-def publish_by_month(master: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the table for BI tools: the master with a real `work_day`, by `work_month`."""
+def publish_by_month(master: DataFrame, output_dir: str, arranged: bool = False) -> DataFrame:
+    """Replace the table for BI tools: the master with a real `work_day`, by `work_month`.
+
+    A master that is `arranged` in ranges of dates is written without a shuffle.
+    """
     dated = with_work_day(master).withColumn("work_month", work_month(F.col("work_day")))
     # Rebalancing gives a thin month one file, and splits a busy one over many tasks.
-    return replace_table(dated.hint("rebalance", "work_month"), output_dir, BY_MONTH, "work_month")
+    by_month = dated if arranged else dated.hint("rebalance", "work_month")
+    return replace_table(by_month, output_dir, BY_MONTH, "work_month")
 
 
 def month_figures(published: DataFrame) -> DataFrame:

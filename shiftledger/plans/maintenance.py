@@ -82,8 +82,9 @@ def resume_interrupted_load(
 
 def publish_monthly_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish old and new master rows by production month, and return each month's figures."""
-    master = inputs.old_and_new_master(spark, data_dir)
-    return publish.month_figures(publish.publish_by_month(master, new_folder(spark, "published")))
+    master = inputs.old_and_new_master(spark, data_dir, BY_DATE)
+    published = publish.publish_by_month(master, new_folder(spark, "published"), arranged=True)
+    return publish.month_figures(published)
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

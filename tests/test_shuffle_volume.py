@@ -121,3 +121,7 @@ def test_an_export_is_deduplicated_and_ordered_by_one_shuffle(shuffles_per_line)
 
 def test_a_round_trip_through_csv_takes_one_shuffle(shuffles_per_line):
     assert shuffles_per_line("sink_csv") < 1.5
+
+
+def test_publishing_by_month_shuffles_old_and_new_rows_once_each(shuffles_per_line):
+    assert shuffles_per_line("publish_monthly_master") < 2.5
