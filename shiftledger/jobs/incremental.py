@@ -22,7 +22,7 @@ LINE_KEY = (*REPORT_KEY, "line_no")
 REPORTS_PER_RANGE = 4096
 REPORT_RANGES = 256
 
-_DAY_OF_SOURCE = ("fecha", "origen")
+DAY_OF_SOURCE = ("fecha", "origen")
 
 
 def master_table(spark: SparkSession, path: str) -> CompactedTable:
@@ -43,7 +43,7 @@ def merge_records(
     Only the months in which they were made are read, and no stored row is rewritten. A large load
     should come `arranged` by date: then just the days that its sources have stored are shuffled.
     """
-    coarse = _DAY_OF_SOURCE if arranged else ()
+    coarse = DAY_OF_SOURCE if arranged else ()
     lacking = rows_not_in(records, master.read(near=records), MASTER_COLUMNS, coarse)
     master.commit(load_no, lacking, arranged=arranged)
 
@@ -67,7 +67,7 @@ def storage_figures(master: CompactedTable) -> DataFrame:
 def merge_outcomes(master: LoadTable, records: DataFrame, load_no: int) -> DataFrame:
     """The master after a merge, each row "inserted" by it, "matched" by `records`, or "kept"."""
     stored = master.read(before=load_no)
-    shared = shared_values(records, stored, _DAY_OF_SOURCE)
+    shared = shared_values(records, stored, DAY_OF_SOURCE)
     offered = shared.caught(records).withColumn("outcome", F.lit("matched"))
     compared = join_on_values(shared.caught(stored), offered, MASTER_COLUMNS, "left")
     earlier = compared.unionByName(shared.missed(stored), allowMissingColumns=True)

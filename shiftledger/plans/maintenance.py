@@ -46,9 +46,9 @@ def upsert_resent_reports(
 def refresh_worker_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the workers' KPIs of earlier months, then add the records that are new since."""
     table = incremental.worker_kpi_table(spark, new_folder(spark, "worker-kpis"))
-    incremental.add_to_worker_kpis(table, inputs.history(spark, data_dir), load_no=1)
-    counted = HISTORY.read(spark, data_dir)
-    new_records = rows_not_in(inputs.master(spark, data_dir), counted, MASTER_COLUMNS)
+    incremental.add_to_worker_kpis(table, inputs.history(spark, data_dir, BY_WORKER), load_no=1)
+    counted, records = HISTORY.read(spark, data_dir), inputs.master(spark, data_dir, BY_WORKER)
+    new_records = rows_not_in(stage(records), counted, MASTER_COLUMNS, incremental.DAY_OF_SOURCE)
     incremental.add_to_worker_kpis(table, new_records, load_no=2)
     return incremental.worker_kpi_outcomes(table, load_no=2)
 

@@ -125,3 +125,7 @@ def test_a_round_trip_through_csv_takes_one_shuffle(shuffles_per_line):
 
 def test_publishing_by_month_shuffles_old_and_new_rows_once_each(shuffles_per_line):
     assert shuffles_per_line("publish_monthly_master") < 2.5
+
+
+def test_refreshing_kpis_shuffles_old_and_new_rows_once_each(shuffles_per_line):
+    assert shuffles_per_line("refresh_worker_kpis") < 2.5
