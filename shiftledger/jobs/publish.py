@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shiftledger.functions.dates import work_month
 from shiftledger.operators.conform import deduplicate
 from shiftledger.operators.trends import with_work_day
-from shiftledger.schema import MASTER_COLUMNS, MASTER_SCHEMA
+from shiftledger.schema import BY_DATE, MASTER_COLUMNS, MASTER_SCHEMA
 from shiftledger.sources.store import claim_folder, replace_table
+from shiftledger.sources.workspace import PARQUET_CODEC
 
 BY_MONTH = "master_by_month"
 BY_SOURCE = "master_by_source"
@@ -47,8 +48,8 @@ def reload_source(records: DataFrame, origen: str, output_dir: str) -> None:
     spark = records.sparkSession
     table = claim_folder(spark, output_dir, BY_SOURCE)
     key = spark.range(1, numPartitions=1).select(_folder_key(F.lit(origen))).first()[0]
-    rows = deduplicate(records.where(F.col("origen") == origen))
-    rows.write.mode("overwrite").parquet(f"{table}/source={key}")
+    rows = deduplicate(records.where(F.col("origen") == origen), BY_DATE)
+    rows.write.mode("overwrite").parquet(f"{table}/source={key}", compression=PARQUET_CODEC)
 
 
 def read_by_source(spark: SparkSession, output_dir: str) -> DataFrame:

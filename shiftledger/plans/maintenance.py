@@ -10,7 +10,7 @@ from shiftledger.functions.dates import local_time
 from shiftledger.jobs import incremental, line_history, publish, star_schema
 from shiftledger.jobs.file_ledger import FileLoader
 from shiftledger.operators.conform import clean_records, count_copies
-from shiftledger.operators.deliveries import in_deliveries, latest_deliveries
+from shiftledger.operators.deliveries import in_deliveries, latest_deliveries, resent_reports
 from shiftledger.operators.joins import rows_not_in
 from shiftledger.operators.ranges import in_ranges
 from shiftledger.plans import inputs
@@ -56,9 +56,11 @@ def refresh_worker_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_one_source(spark: SparkSession, data_dir: str, origen: str = "Febrero") -> DataFrame:
     """Store the master, then rebuild one source from only the latest deliveries of its reports."""
     output_dir = new_folder(spark, "master")
-    publish.store_by_source(inputs.master(spark, data_dir), output_dir)
-    latest = latest_deliveries(inputs.cells(spark, data_dir))
-    corrected = in_deliveries(inputs.spread_cells(spark, data_dir), latest)
+    publish.store_by_source(inputs.master(spark, data_dir, BY_DATE), output_dir)
+    cells, lines = inputs.cells(spark, data_dir), inputs.spread_cells(spark, data_dir)
+    resent = resent_reports(cells)
+    latest = latest_deliveries(resent.caught(cells))
+    corrected = in_deliveries(resent.caught(lines), latest).unionByName(resent.missed(lines))
     publish.reload_source(clean_records(inputs.as_raw(corrected)), origen, output_dir)
     return publish.read_by_source(spark, output_dir)
 

@@ -129,3 +129,7 @@ def test_publishing_by_month_shuffles_old_and_new_rows_once_each(shuffles_per_li
 
 def test_refreshing_kpis_shuffles_old_and_new_rows_once_each(shuffles_per_line):
     assert shuffles_per_line("refresh_worker_kpis") < 2.5
+
+
+def test_a_reload_joins_only_the_lines_of_resent_reports(shuffles_per_line):
+    assert shuffles_per_line("reload_one_source") < 2.5
