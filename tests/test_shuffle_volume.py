@@ -104,8 +104,13 @@ def test_a_compaction_shuffles_only_small_files(spark, plant_dir, tmp_path, monk
     assert master.loads() == [] and moved.rows < 100
 
 
-def test_facts_are_not_shuffled_for_every_dimension(shuffles_per_line):
-    assert shuffles_per_line("publish_star_schema") < 6
+def test_facts_are_not_shuffled_for_every_dimension(spark, plant_dir):
+    with as_on_a_cluster(spark), shuffles(spark) as moved:
+        with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+            facts = QUERIES["publish_star_schema"](spark, plant_dir).collect()
+    assert sum(fact.registros for fact in facts) == 2 * LINES
+    assert sum(fact.total_piezas for fact in facts) == 2 * sum(range(LINES))
+    assert moved.rows < 6 * LINES
 
 
 def test_the_cube_shuffles_no_record_once_for_every_subset(spark, plant_dir):
