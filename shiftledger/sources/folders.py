@@ -57,13 +57,11 @@ def list_odd_sized(
 ) -> DataFrame:
     """The files that Spark cannot read whole: large ones, and empty ones, which yield no row."""
     files = spark.read.format("binaryFile").load(folder)
-    scanned = _described(files)
     listed = filesystem.input_files(files).select(_name(F.col("value")).alias("file_id"))
-    empty = listed.join(scanned, "file_id", "left_anti").withColumns(
-        {"file_name": F.col("file_id"), "file_size": F.lit(0)}
+    sized = listed.join(_described(files), "file_id", "left").withColumns(
+        {"file_name": F.col("file_id"), "file_size": F.zeroifnull("file_size")}
     )
-    large = scanned.where(F.col("file_size") > whole_file_bytes)
-    return large.unionByName(empty, allowMissingColumns=True)
+    return sized.where(~F.col("file_size").between(1, whole_file_bytes))
 
 
 def read_odd_sized(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:

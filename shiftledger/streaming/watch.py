@@ -11,6 +11,7 @@ from shiftledger.layouts import LAYOUTS, Layout
 from shiftledger.operators.conform import clean_records, deduplicate, tag_origin
 from shiftledger.operators.rejections import CAUSE_SCHEMA, rejection_causes
 from shiftledger.schema import MASTER_COLUMNS
+from shiftledger.session import small_file_session
 from shiftledger.sources import folders
 from shiftledger.sources.master_csv import write_master_csv
 from shiftledger.sources.report_files import MISSING, OK, inspect_registered, scan_staged_records
@@ -40,7 +41,7 @@ class FolderWatcher:
         files_per_batch: int = FILES_PER_BATCH,
         whole_file_bytes: int = folders.WHOLE_FILE_BYTES,
     ) -> None:
-        self.spark = spark = register.sparkSession
+        self.spark = spark = small_file_session(register.sparkSession)
         self.register, self.folder, self.output_dir = register, folder, output_dir
         self.layouts, self.whole_file_bytes = layouts, whole_file_bytes
         self.master = master_table(spark, f"{output_dir}/master")
@@ -50,6 +51,7 @@ class FolderWatcher:
         )
         self._odd_sized = CompactedTable(spark, f"{output_dir}/odd_sized", folders.LISTING_SCHEMA)
         self._exported_before = None
+        self._has_searched = False
         self._job = StreamingJob(
             folders.stream_inbox(spark, folder, files_per_batch, whole_file_bytes),
             lambda files, batch_no: self._take_in(files, batch_no + 1),
@@ -63,6 +65,7 @@ class FolderWatcher:
         if not self.board.loads():
             awaited = self.register.select("file_id", F.lit(MISSING).alias("status"))
             self.board.commit(0, awaited.to(self.board.schema))
+        self._has_searched = False
         board = self._job.catch_up()
         if self._exported_before != (next_load := self.board.next_load()):
             if not board.where(F.col("status") == OK).isEmpty():
@@ -82,9 +85,18 @@ class FolderWatcher:
         self.board.commit(load_no, _board_entries(files, inspected, records))
 
     def _claim_odd_sized(self, load_no: int) -> DataFrame:
-        """The new empty and large files. Their list is committed, so a replay takes the same."""
-        listed = folders.list_odd_sized(self.spark, self.folder, self.whole_file_bytes)
-        self._odd_sized.commit(load_no, listed.join(self._odd_sized.read(), "file_id", "left_anti"))
+        """The new empty and large files. Their list is committed, so a replay takes the same.
+
+        A catch-up handles the files that were there when it began, so it searches the folder once.
+        """
+        if not self._odd_sized.has(load_no):
+            claimed = self._odd_sized.read()
+            new = claimed.limit(0)
+            if not self._has_searched:
+                listed = folders.list_odd_sized(self.spark, self.folder, self.whole_file_bytes)
+                new = listed.join(claimed, "file_id", "left_anti")
+            self._odd_sized.commit(load_no, new)
+            self._has_searched = True
         return folders.read_odd_sized(self._odd_sized.read_load(load_no))
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,8 @@ from shiftledger.operators.conform import clean_records, tag_origin
 from shiftledger.operators.file_quality import duplicate_files, header_drift, register_mismatches
 from shiftledger.operators.lineage import trace_copies
 from shiftledger.operators.rejections import rejection_causes
-from shiftledger.sources import large_files
+from shiftledger.session import FILES_PER_TASK, small_file_session
+from shiftledger.sources import folders, large_files
 from shiftledger.sources.folders import WHOLE_FILE_BYTES, read_inbox
 from shiftledger.sources.master_csv import read_master_csv
 from shiftledger.sources.report_files import (
@@ -21,7 +23,7 @@ from shiftledger.sources.report_files import (
 )
 from shiftledger.streaming.watch import FolderWatcher
 from tests.awkward_tables import MORNING
-from tests.support import assert_same_rows, register_and_inbox, tuples
+from tests.support import assert_same_rows, register_and_inbox, settings, tuples
 from tests.test_report_files import HEADER_A, HEADER_C, write_folder
 
 any_size = pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 1])
@@ -171,3 +173,44 @@ def test_the_watcher_accounts_for_every_file_across_a_stop(spark, tmp_path):
     assert tuples(exported) == [("Buje", 2), ("Eje", 5), ("Leva", 1)]
     causes = watcher.rejections.read().select("file_id", "cause")
     assert_same_rows(causes, [("void", "zero_bytes"), ("bad", "too_many_cells")])
+
+
+def test_the_watcher_searches_its_folder_once_for_each_catch_up(spark, tmp_path, monkeypatch):
+    files = {"bare": (LAYOUT_A, HEADER_A), "void": (LAYOUT_A, ""), "late": (LAYOUT_A, None)}
+    register, folder = write_folder(spark, tmp_path, files)
+    monkeypatch.setattr(folders, "list_odd_sized", search := Mock(wraps=folders.list_odd_sized))
+    watcher = FolderWatcher(register, folder, str(tmp_path / "output"), files_per_batch=1)
+    arrived = [("bare", "ok"), ("void", "empty")]
+
+    assert_same_rows(watcher.catch_up()["file_id", "status"], [*arrived, ("late", "missing")])
+    assert watcher.board.loads() == [0, 1, 2] and search.call_count == 1
+
+    (tmp_path / "inbox" / "late").touch()
+    assert_same_rows(watcher.catch_up()["file_id", "status"], [*arrived, ("late", "empty")])
+    assert search.call_count == 2
+
+
+def test_the_watcher_reads_many_small_files_in_few_tasks(spark, tmp_path, monkeypatch):
+    files = {str(no): (LAYOUT_A, HEADER_A) for no in range(300)}
+    register, folder = write_folder(spark, tmp_path, files)
+    batches = []
+
+    def measure(watcher, arrived, load_no):
+        batches.append((arrived.count(), arrived.rdd.getNumPartitions()))
+
+    monkeypatch.setattr(FolderWatcher, "_take_in", measure)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        FolderWatcher(register, folder, str(tmp_path / "output")).catch_up()
+    assert batches == [(300, 2)]
+
+
+@pytest.mark.parametrize("split", ["1000000", "16m", "2GB"])
+def test_a_session_for_small_files_keeps_settings_and_bounds_its_tasks(spark, tmp_path, split):
+    for no in range(FILES_PER_TASK + 1):
+        (tmp_path / str(no)).write_text("x")
+    own = {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.minPartitionNum": "1"}
+    with settings(spark, own):
+        before, session = spark.conf.getAll, small_file_session(spark)
+        assert spark.conf.getAll == before
+    assert session.conf.getAll.items() >= before.items()
+    assert session.read.format("binaryFile").load(str(tmp_path)).rdd.getNumPartitions() == 2
