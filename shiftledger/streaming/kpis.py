@@ -6,16 +6,25 @@ from pyspark.sql import functions as F
 from shiftledger.functions.dates import work_month
 from shiftledger.operators.kpis import most_first, output_by, with_mean
 from shiftledger.operators.ranking import top_rows_per_group
+from shiftledger.operators.sieves import Sieve
 from shiftledger.operators.trends import with_work_day
 from shiftledger.schema import MASTER_COLUMNS
+from shiftledger.session import small_file_session
 from shiftledger.sources.store import CompactedTable, KeyedTable
 from shiftledger.sources.workspace import stage
-from shiftledger.streaming.counting import accumulated, first_copies, sightings
+from shiftledger.streaming.counting import accumulated, first_copies
 from shiftledger.streaming.job import StreamingJob
 
 SOURCE_PARTS = 64
+# A machine day with more arrivals than this is counted by several tasks.
+BUSY_DAY_ARRIVALS = 500_000
 
 _TOTALS = "total_piezas bigint, registros bigint"
+_MACHINE_DAY = ["maquina", "work_day"]
+_ARRIVAL = (
+    "work_day date, maquina string, operador string, producto string, cantidad bigint, "
+    "origen string, received_at timestamp_ntz"
+)
 
 
 def machine_kpis(records: DataFrame, folder: str) -> StreamingJob:
@@ -34,28 +43,24 @@ def machine_kpis(records: DataFrame, folder: str) -> StreamingJob:
 def daily_output(records: DataFrame, folder: str) -> StreamingJob:
     """Output per machine and production day; a late record corrects the day it belongs to.
 
-    Only a record's first copy counts towards the output, but every copy is an arrival.
+    Only a record's first copy counts towards the output, but every copy is an arrival. Arrivals
+    are stored by production month, and each batch counts anew the machine days that it adds to,
+    so the stream itself keeps no state.
     """
-    key = ["maquina", "work_day"]
+    spark, key = small_file_session(records.sparkSession), _MACHINE_DAY
     schema = f"maquina string, work_day date, {_TOTALS}, last_received_at timestamp_ntz"
     month = work_month(F.col("work_day"))
-    table = KeyedTable(records.sparkSession, f"{folder}/daily_output", schema, key, partition=month)
-    seen = sightings(records, MASTER_COLUMNS, F.max("received_at").alias("received_at"))
+    table = KeyedTable(spark, f"{folder}/daily_output", schema, key, partition=month)
+    arrivals = CompactedTable(spark, f"{folder}/arrivals", _ARRIVAL, month)
 
-    def apply_batch(arrived: DataFrame, batch_no: int) -> None:
-        days = (
-            with_work_day(arrived)
-            .dropna(subset=key)
-            .groupBy(*key)
-            .agg(
-                F.sum(F.when(F.col("is_new"), F.col("cantidad"))).alias("total_piezas"),
-                F.count_if("is_new").alias("registros"),
-                F.max("received_at").alias("last_received_at"),
-            )
-        )
-        table.commit(batch_no, accumulated(table, days, batch_no, last_received_at=F.max))
+    def apply_batch(lines: DataFrame, batch_no: int) -> None:
+        arrivals.commit(batch_no, with_work_day(lines).dropna(subset=key), arranged=True)
+        arrived = arrivals.read_load(batch_no)
+        nearby = arrivals.read(near=arrived.select("work_day").distinct())
+        table.commit(batch_no, _recounted_days(nearby, batch_no))
 
-    return StreamingJob(seen, apply_batch, table.read, folder, [table])
+    changes = records.select(*MASTER_COLUMNS, "received_at")
+    return StreamingJob(changes, apply_batch, table.read, folder, [table, arrivals])
 
 
 def worker_leaderboard(records: DataFrame, folder: str, places: int = 10) -> StreamingJob:
@@ -84,6 +89,32 @@ def worker_leaderboard(records: DataFrame, folder: str, places: int = 10) -> Str
     return StreamingJob(changes, apply_batch, boards.read_last_load, folder, [totals, boards])
 
 
+def _recounted_days(arrivals: DataFrame, batch_no: int) -> DataFrame:
+    """The output of the machine days that a batch added to, counted from all their `arrivals`.
+
+    One shuffle by day both removes copies and sums. Only busy days are spread by whole records.
+    """
+    key, load_no = _MACHINE_DAY, F.col("load_no")
+    is_in_batch, is_busy = load_no == batch_no, F.count("*") > BUSY_DAY_ARRIVALS
+    needs_care = F.bool_or(is_in_batch) & (F.bool_or(~is_in_batch) | is_busy)
+    days = arrivals.groupBy(*key).agg(is_busy.alias("is_busy"), needs_care.alias("needs_care"))
+    days = stage(days.where("needs_care"))
+    rows = arrivals.where(is_in_batch).union(Sieve(days, key).caught(arrivals.where(~is_in_batch)))
+
+    record = [*key, "operador", "producto", "cantidad", "origen"]
+    latest = [F.max(name).alias(name) for name in ("received_at", "load_no")]
+
+    def output(copies: DataFrame) -> DataFrame:
+        return output_by(copies.groupBy(*record).agg(*latest), key, *latest)
+
+    if (busy_days := days.where("is_busy")).isEmpty():
+        totals = output(rows.repartition(*key))
+    else:
+        busy = Sieve(busy_days, key)
+        totals = output(busy.missed(rows).repartition(*key)).union(output(busy.caught(rows)))
+    return totals.where(is_in_batch).withColumnRenamed("received_at", "last_received_at")
+
+
 def _contenders(leaders: DataFrame, changed: DataFrame, totals: KeyedTable) -> DataFrame:
     """The current totals of all who can be on the next board."""
     after_batch = leaders.join(changed.selectExpr(*totals.key, "total_piezas AS now"), totals.key)

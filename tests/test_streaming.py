@@ -139,6 +139,26 @@ def test_a_date_far_ahead_closes_no_day(deliver, deliver_and_crash):
     )
 
 
+@pytest.mark.parametrize("busy_above", [2, 1000])
+def test_days_are_recounted_without_a_state_store(deliver, tmp_path, monkeypatch, busy_above):
+    monkeypatch.setattr(kpis, "BUSY_DAY_ARRIVALS", busy_above)
+    monkeypatch.setattr(store, "LOADS_BEFORE_MERGE", 2)
+    unsigned, march = line(operador=None), line(fecha="2026-03-01")
+    assert deliver(kpis.daily_output, [line(fecha="2026-02-30"), line(maquina=None)]).isEmpty()
+    deliver(kpis.daily_output, [line(hours=9), line(), unsigned, line(maquina="M-2")])
+    deliver(kpis.daily_output, [march])
+    days = deliver(kpis.daily_output, [unsigned, line(operador="", hours=1), march])
+    assert_same_rows(
+        days,
+        [
+            ("M-1", datetime.date(2026, 2, 9), 30, 3, after(9)),
+            ("M-2", datetime.date(2026, 2, 9), 10, 1, after(0)),
+            ("M-1", datetime.date(2026, 3, 1), 10, 1, after(0)),
+        ],
+    )
+    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
 def test_a_negative_quantity_lets_another_worker_on_the_board(deliver, deliver_and_crash):
     def job(records, folder):
         return kpis.worker_leaderboard(records, folder, places=1)
