@@ -9,6 +9,9 @@ A cell that starts with a double quote is quoted: delimiters and line ends in it
 quotes mean one, and text after the closing quote is appended. Any other quote is literal.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -103,7 +106,8 @@ def count_line_ends(text: Column) -> Column:
 def quote(value: Column) -> Column:
     """A value as a comma-separated cell: quoted only where it must be, and empty for null."""
     quoted = F.concat(F.lit('"'), replace(value, '"', '""'), F.lit('"'))
-    return F.coalesce(F.when(value.rlike(r'\A(?>[^,"\r\n]*)\z'), value), quoted, F.lit(""))
+    needs_quotes = reduce(or_, map(value.contains, ',"\r\n'))
+    return F.coalesce(F.when(needs_quotes, quoted), value, F.lit(""))
 
 
 def _unquote(cell: Column) -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.operators import kpis, ordering
+from shiftledger.operators.conform import deduplicate
 from shiftledger.plans import inputs
-from shiftledger.schema import BY_DATE
+from shiftledger.schema import BY_DATE_AND_MACHINE
 from shiftledger.sources.master_csv import read_csv_records, read_master_csv, write_master_csv
 from shiftledger.sources.store import replace_table
 from shiftledger.sources.workspace import new_folder
@@ -63,5 +64,6 @@ def summary_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export(spark: SparkSession, data_dir: str) -> str:
     output_dir = new_folder(spark, "export")
-    write_master_csv(inputs.master(spark, data_dir, BY_DATE), output_dir)
+    master = deduplicate(inputs.records(spark, data_dir), BY_DATE_AND_MACHINE, packed=True)
+    write_master_csv(master, output_dir, arranged=True)
     return output_dir

@@ -21,17 +21,23 @@ RECORDS_PER_FILE = 500_000
 
 
 def write_master_csv(
-    master: DataFrame, output_dir: str, records_per_file: int = RECORDS_PER_FILE
+    master: DataFrame,
+    output_dir: str,
+    records_per_file: int = RECORDS_PER_FILE,
+    *,
+    arranged: bool = False,
 ) -> None:
     """Replace `<output_dir>/master_csv` by the master, in date order across files taken by name.
 
     Every file ends in `.csv` and is UTF-8 with a byte-order mark, a header and CRLF line ends. The
     lines are composed here and written as text, because Spark's CSV writer also quotes a leading
-    "#" and rewrites line ends inside values. A master in ranges `BY_DATE` is not shuffled again.
+    "#" and rewrites line ends inside values. A master that is `arranged` in ranges of an order
+    which begins with the date is not shuffled again, and is sorted by its dates alone.
     """
     spark = master.sparkSession
     # Ordering by every column lets the records of one busy day span several tasks.
-    ordered = master.select(*MASTER_COLUMNS).orderBy(*map(F.asc_nulls_last, BY_DATE))
+    rows, order = master.select(*MASTER_COLUMNS), list(map(F.asc_nulls_last, BY_DATE))
+    ordered = rows.sortWithinPartitions(order[0]) if arranged else rows.orderBy(order)
 
     line = F.concat_ws(",", *(quote(F.col(column).cast("string")) for column in MASTER_COLUMNS))
     header = F.when(row_in_partition() % records_per_file == 0, BYTE_ORDER_MARK + HEADER)

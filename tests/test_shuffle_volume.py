@@ -5,15 +5,25 @@ from pyspark.sql import functions as F
 
 from shiftledger.jobs.incremental import master_table
 from shiftledger.operators import sieves
+from shiftledger.operators.conform import deduplicate
 from shiftledger.operators.dashboard import output_cube
 from shiftledger.operators.ranges import in_ranges
+from shiftledger.plans import inputs
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.plans.sql import sql_for
+from shiftledger.schema import BY_DATE, BY_DATE_AND_MACHINE
 from shiftledger.sources import store
 from shiftledger.sources.tables import HISTORY
 from shiftledger.sources.workspace import stage
 from tests.awkward_tables import MORNING, write_tables
-from tests.support import as_on_a_cluster, assert_matches_sql, settings, shuffles, tuples
+from tests.support import (
+    as_on_a_cluster,
+    assert_matches_sql,
+    master_frame,
+    settings,
+    shuffles,
+    tuples,
+)
 
 LINES = 10_000
 
@@ -128,6 +138,27 @@ def test_a_round_trip_through_csv_takes_one_shuffle(shuffles_per_line):
     assert shuffles_per_line("sink_csv") < 1.5
 
 
+def test_a_round_trip_through_csv_shuffles_fewer_bytes_than_its_columns_take(spark, plant_dir):
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        with shuffles(spark) as in_columns:
+            expected = tuples(inputs.master(spark, plant_dir, BY_DATE))
+        with shuffles(spark) as moved:
+            assert sorted(tuples(QUERIES["sink_csv"](spark, plant_dir))) == sorted(expected)
+    assert moved.bytes < 0.85 * in_columns.bytes
+
+
+def test_packed_rows_keep_every_value_and_the_order_of_their_dates(spark):
+    # Made-up cells, of the very characters that mark, separate and escape packed values.
+    cells = [None, "", "-", "+", " ", "ñ", "\0", "\1", "\2", "\0\1", "\1\1", "\1\2", "\0\2", "+\0"]
+    counts = [None, -(2**63), 0, 2**63 - 1]
+    rows = [(day, own, count, own, day, own) for day in cells for own in cells for count in counts]
+    with as_on_a_cluster(spark):
+        master = deduplicate(master_frame(spark, rows * 2), BY_DATE_AND_MACHINE, packed=True)
+        kept = tuples(master.sortWithinPartitions(F.asc_nulls_last("fecha")))
+    assert len(kept) == len(rows) and set(kept) == set(rows)
+    assert kept == sorted(kept, key=lambda row: (row[0] is None, row[0]))
+
+
 def test_publishing_by_month_shuffles_old_and_new_rows_once_each(shuffles_per_line):
     assert shuffles_per_line("publish_monthly_master") < 2.5
 
